@@ -1,0 +1,62 @@
+"""Running the jobs of one plan side by side, each as soon as the jobs it needs are done."""
+
+import logging
+from collections.abc import Callable, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from dataclasses import dataclass
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+log = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class Step:
+    name: str
+    run: Callable[[], None]
+    after: Sequence[str] = ()
+
+
+class RunFailedError(RuntimeError):
+    """Some steps failed. Those that depend on them were skipped; all others have finished."""
+
+    def __init__(self, failed: dict[str, BaseException], skipped: list[str]) -> None:
+        super().__init__(f"failed: {', '.join(failed)}; skipped: {', '.join(skipped) or 'none'}")
+        self.failed = failed
+        self.skipped = skipped
+
+
+def run_steps(spark: SparkSession, steps: Sequence[Step]) -> None:
+    """Run ``steps``, in which each must be listed after the steps that it names."""
+    outcomes: dict[str, Future[bool]] = {}
+
+    def attempt(step: Step, earlier: list[Future[bool]]) -> bool:
+        if not all(outcome.exception() is None and outcome.result() for outcome in earlier):
+            return False
+        log.info("starting %s", step.name)
+        step.run()
+        log.info("finished %s", step.name)
+        return True
+
+    with ThreadPoolExecutor(max(len(steps), 1)) as threads:
+        for step in steps:
+            earlier = [outcomes[name] for name in step.after]
+            outcomes[step.name] = threads.submit(_in_session(spark, attempt), step, earlier)
+
+    failed = {name: done.exception() for name, done in outcomes.items() if done.exception()}
+    if failed:
+        skipped = [name for name in outcomes if name not in failed and not outcomes[name].result()]
+        raise RunFailedError(failed, skipped) from next(iter(failed.values()))
+
+
+def run_together(spark: SparkSession, *jobs: Callable[[], object]) -> list:
+    """Run independent jobs side by side and return their results."""
+    with ThreadPoolExecutor(max(len(jobs), 1)) as threads:
+        outcomes = [threads.submit(_in_session(spark, job)) for job in jobs]
+    return [outcome.result() for outcome in outcomes]
+
+
+def _in_session(spark: SparkSession, job: Callable) -> Callable:
+    """Let a thread's Spark jobs carry the caller's job group and tags, so they can be cancelled."""
+    return inheritable_thread_target(spark)(job)
