@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from touchpoint.events.registrations import APP_USERS, USER
 from touchpoint.functions.labels import ABSENT_SOURCES, ORGANIC, or_default
-from touchpoint.functions.numbers import billed_revenue, figure, ratio, total
+from touchpoint.functions.numbers import billed_revenue, plain_number, ratio, total
 from touchpoint.ingest.feeds import parse_files, with_cells
 from touchpoint.ingest.logs import TOPUP_LOG
 from touchpoint.lake import Lake
@@ -48,10 +48,9 @@ def _shrunk_mean(amount: Column, observations: Column, overall: Column) -> Colum
 def count_postbacks(records: DataFrame) -> DataFrame:
     """Installs and stated revenue per campaign and conversion value; a withheld value is null."""
     cells = with_cells(records, (*_CAMPAIGN, "conversion_value", "revenue_usd"))
-    value = F.col("conversion_value").try_cast("int")
+    value = plain_number(F.col("conversion_value"), "int")
     value = F.when(value.between(0, MAX_CONVERSION_VALUE), value).alias("conversion_value")
-    states_revenue = (F.col("feed") == REVENUE_FEED) & F.col("revenue_usd").isNotNull()
-    revenue = F.when(states_revenue, figure(F.col("revenue_usd"), "double"))
+    revenue = F.when(F.col("feed") == REVENUE_FEED, plain_number(F.col("revenue_usd"), "double"))
     return cells.groupBy(*_campaign_labels(), value).agg(
         F.count_if(F.col("feed").isin(*INSTALL_FEEDS)).alias("installs"),
         F.count(revenue).alias("statements"),

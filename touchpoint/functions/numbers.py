@@ -13,9 +13,14 @@ _NOTATION = {
 }
 
 
+def plain_number(text: Column, kind: str) -> Column:
+    """Read plain notation as an ``int`` or a ``double``. Anything else is null."""
+    return F.when(text.rlike(_NOTATION[kind]), text.try_cast(kind))
+
+
 def figure(text: Column, kind: str) -> Column:
-    """Read plain notation as an ``int`` or a ``double``. Anything else, such as 'N/A', is 0."""
-    return F.coalesce(F.when(text.rlike(_NOTATION[kind]), text.try_cast(kind)), F.lit(0))
+    """A figure in a partner report, where text such as 'N/A' stands for 0."""
+    return F.coalesce(plain_number(text, kind), F.lit(0))
 
 
 def flag(text: Column) -> Column:

@@ -76,8 +76,11 @@ def load_topups(lake: Lake, scope: Scope = EVERYTHING) -> None:
     TOPUP_EXTRACTS.merge(lake.store, extracts.select(*TOPUP_EXTRACTS.key).distinct())
     seen = TOPUP_EXTRACTS.read(lake.store)
     topups = current_topups(extracts)
-    if scope != EVERYTHING:
+    if TOPUP_LOG.table.exists(lake.store):
+        # An older extract does not replace the stored row, but it does add to its versions.
+        stored = TOPUPS.schema.conform(lake.rows(TOPUP_LOG)).join(topups, "trans_id", "left_semi")
         seen = seen.join(topups, "trans_id", "left_semi")
+        topups = current_topups(topups.unionByName(stored))
     versions = seen.groupBy("trans_id").agg(F.count("*").alias("versions"))
     TOPUP_LOG.table.merge(lake.store, topups.join(versions, "trans_id"))
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from touchpoint.analytics.activity import read_player_days
 from touchpoint.functions.numbers import total
 from touchpoint.lake import Lake
-from touchpoint.learning.fitting import classifier, fit, save_fitted, scaled, with_prediction
+from touchpoint.learning.fitting import fit_chance, save_fitted, scaled, with_prediction
 from touchpoint.operators.columns import greatest_value
 from touchpoint.operators.lineage import materialize
 
@@ -56,9 +56,8 @@ def churn_prediction(spark: SparkSession, source: str, store: str | None = None)
     lake = Lake.open(spark, source, store)
     days = materialize(read_player_days(lake).drop("regist_date", "first_topup"))
     last_day = F.lit(greatest_value(days.where("logins > 0"), "day")).cast("date")
-    training = describe_active_players(days, F.date_sub(last_day, 2 * HORIZON_DAYS))
-    training = materialize(training.withColumnRenamed("churned", "label"))
-    model = fit(training, list(churn_features()), classifier())
+    training = materialize(describe_active_players(days, F.date_sub(last_day, 2 * HORIZON_DAYS)))
+    model = fit_chance(training, list(churn_features()), F.col("churned"))
     save_fitted(lake.store, "churn", model)
     players = describe_active_players(days, F.date_sub(last_day, HORIZON_DAYS))
     scored = with_prediction(players, model, "score")

@@ -3,10 +3,11 @@
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,26 +21,43 @@ def scaled(amount: Column) -> Column:
     return F.log1p(F.greatest(amount, F.lit(0)))
 
 
-def classifier() -> Estimator:
-    return LogisticRegression(regParam=REGULARIZATION, tol=1e-4)
-
-
-def fit(examples: DataFrame, features: Sequence[str], estimator: Estimator) -> PipelineModel:
-    """Fit to the column ``label``. If it never varies, the model predicts that value, or 0."""
-    examples = examples.select(*features, F.col("label").cast("double"))
+def fit_chance(examples: DataFrame, features: Sequence[str], label: Column) -> PipelineModel:
+    """Logistic regression on a label of 0 or 1. A label that never varies gives a constant."""
+    assembler = _assembler(features)
+    examples = assembler.transform(examples).select("features", label.cast("double").alias("label"))
     least, greatest = examples.agg(F.min("label"), F.max("label")).first()
     if least == greatest:
-        constant = f"SELECT *, DOUBLE({least or 0}) AS prediction FROM __THIS__"
-        return PipelineModel([SQLTransformer(statement=constant)])
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    return Pipeline(stages=[assembler, estimator]).fit(examples)
+        return PipelineModel([assembler, _column("chance", f"DOUBLE({least or 0})")])
+    classifier = LogisticRegression(regParam=REGULARIZATION, tol=1e-4, predictionCol="")
+    return PipelineModel([assembler, classifier.fit(examples)])
+
+
+def fit_amount(examples: DataFrame, features: Sequence[str], label: Column) -> PipelineModel:
+    """A hurdle model for an amount that is mostly zero and sometimes huge.
+
+    One part gives the chance of a positive amount, the other its size. The size is fitted on a log
+    scale, kept within the sizes seen, and scaled so that it adds up to the training total.
+    """
+    chance = fit_chance(examples, features, label > 0)
+    positive = _assembler(features).transform(examples.where(label > 0))
+    positive = positive.select("features", label.alias("size"), F.log(label).alias("label"))
+    least, greatest = positive.agg(F.min("label"), F.max("label")).first()
+    if least is None:
+        return chance
+    if least == greatest:
+        return PipelineModel([*chance.stages, _column("amount", f"exp({least}D)")])
+    regression = LinearRegression(regParam=REGULARIZATION, predictionCol="log_size").fit(positive)
+    size = f"exp(least(greatest(log_size, {least}D), {greatest}D))"
+    scale = regression.transform(positive).selectExpr(f"sum(size) / sum({size})").first()[0]
+    return PipelineModel([*chance.stages, regression, _column("amount", f"{scale}D * {size}")])
 
 
 def with_prediction(rows: DataFrame, model: PipelineModel, name: str) -> DataFrame:
-    """Add a model's forecast or, for a classifier, the probability of the label 1."""
+    """Add a model's chance or, if it has an amount too, the expected amount."""
     predicted = model.transform(rows)
-    is_classifier = "probability" in predicted.columns
-    value = vector_to_array("probability")[1] if is_classifier else F.col("prediction")
+    value = F.col("chance") if "chance" in predicted.columns else vector_to_array("probability")[1]
+    if "amount" in predicted.columns:
+        value *= F.col("amount")
     return predicted.select(*rows.columns, value.alias(name))
 
 
@@ -55,3 +73,11 @@ def load_fitted(store: Folder, name: str) -> PipelineModel:
     if not versions:
         raise FileNotFoundError(f"no fitted model in {folder.path}")
     return PipelineModel.load((folder / versions[-1]).path)
+
+
+def _assembler(features: Sequence[str]) -> VectorAssembler:
+    return VectorAssembler(inputCols=list(features), outputCol="features")
+
+
+def _column(name: str, expression: str) -> SQLTransformer:
+    return SQLTransformer(statement=f"SELECT *, {expression} AS {name} FROM __THIS__")

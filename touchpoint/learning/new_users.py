@@ -5,22 +5,13 @@ those of the following two weeks. The outcome of these users is known but was ne
 each result doubles as a held-out test.
 """
 
-from pyspark.ml import Estimator
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchpoint.analytics.activity import read_player_days
 from touchpoint.functions.numbers import total
 from touchpoint.lake import Lake
-from touchpoint.learning.fitting import (
-    REGULARIZATION,
-    classifier,
-    fit,
-    save_fitted,
-    scaled,
-    with_prediction,
-)
+from touchpoint.learning.fitting import fit_amount, fit_chance, save_fitted, scaled, with_prediction
 from touchpoint.operators.columns import greatest_value
 from touchpoint.operators.lineage import materialize
 
@@ -28,9 +19,6 @@ from touchpoint.operators.lineage import materialize
 LAST_EARLY_DAY = 2
 LAST_OUTCOME_DAY = 14
 
-# In training, one user's revenue counts up to this much, so a few whales cannot bend the fit.
-REVENUE_CEILING = 2_000_000
-
 NEW_USER = ("game_code", "account_id", "regist_date")
 
 
@@ -66,31 +54,28 @@ def describe_new_users(days: DataFrame) -> DataFrame:
     )
 
 
-def _predict_held_out(
-    lake: Lake, model_name: str, label: Column, estimator: Estimator, prediction: str
-) -> DataFrame:
+def _training_and_held_out(lake: Lake) -> tuple[DataFrame, DataFrame]:
     users = materialize(describe_new_users(read_player_days(lake)))
     last_day = F.lit(greatest_value(users, "last_login_date")).cast("date")
     age = F.datediff(last_day, "regist_date")
-    training = users.where(age >= 2 * LAST_OUTCOME_DAY).withColumn("label", label)
-    model = fit(training, list(early_features()), estimator)
-    save_fitted(lake.store, model_name, model)
     held_out = users.where(age.between(LAST_OUTCOME_DAY, 2 * LAST_OUTCOME_DAY - 1))
-    return with_prediction(held_out, model, prediction)
+    return users.where(age >= 2 * LAST_OUTCOME_DAY), held_out
 
 
 def payer_propensity(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
-    """The chance that each recent user pays on days 3 to 14, by logistic regression."""
+    """The chance that each recent user pays on days 3 to 14. The fitted model is stored."""
     lake = Lake.open(spark, source, store)
-    scored = _predict_held_out(lake, "payer_propensity", F.col("paid_later"), classifier(), "score")
-    return scored.select(*NEW_USER, "paid_later", "score")
+    training, held_out = _training_and_held_out(lake)
+    model = fit_chance(training, list(early_features()), F.col("paid_later"))
+    save_fitted(lake.store, "payer_propensity", model)
+    return with_prediction(held_out, model, "score").select(*NEW_USER, "paid_later", "score")
 
 
 def early_revenue_forecast(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
-    """Each recent user's expected revenue on days 3 to 14, by log-linear (Poisson) regression."""
-    label = F.least(F.greatest("later_revenue", F.lit(0)), F.lit(REVENUE_CEILING))
-    estimator = GeneralizedLinearRegression(family="poisson", regParam=REGULARIZATION, tol=1e-2)
-    forecast = _predict_held_out(
-        Lake.open(spark, source, store), "early_revenue", label, estimator, "predicted_revenue"
-    )
+    """Each recent user's expected revenue on days 3 to 14. The fitted model is stored."""
+    lake = Lake.open(spark, source, store)
+    training, held_out = _training_and_held_out(lake)
+    model = fit_amount(training, list(early_features()), F.col("later_revenue"))
+    save_fitted(lake.store, "early_revenue", model)
+    forecast = with_prediction(held_out, model, "predicted_revenue")
     return forecast.select(*NEW_USER, "early_revenue", "later_revenue", "predicted_revenue")

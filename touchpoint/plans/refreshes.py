@@ -5,7 +5,6 @@ then, and then runs the ordinary job on it. The result marks the rows that the j
 shows what late and corrected data a refresh picks up and what it leaves stale.
 """
 
-from collections.abc import Callable
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,18 +24,15 @@ BEHIND_BEFORE_RELOAD = timedelta(days=14)
 
 
 def refresh_touched_users(
-    lake: Lake,
-    game: str | None,
-    run_date: date,
-    since: date | None = None,
-    model: Dataset = DIM_USER,
+    lake: Lake, game: str | None, day: date, since: date | None = None, model: Dataset = DIM_USER
 ) -> None:
-    """Refresh the users named by any login or top-up loaded since a day.
+    """Refresh the users named by any recently loaded login or top-up.
 
     The eight-day refresh only reaches users who registered within it. This one keeps the last
-    login and first purchase of older users current too.
+    login and first purchase of older users current too. ``day`` is the run date, and ``since``
+    the first day of loads that count as recent: three days earlier by default.
     """
-    since = since or run_date - BEHIND_BEFORE_REFRESH
+    since = since or day - BEHIND_BEFORE_REFRESH
 
     def named_in(log: RawTable) -> DataFrame:
         rows = lake.raw(log, Scope.on(None, game_code=game)).where(~log.arrived_before(since))
@@ -44,17 +40,20 @@ def refresh_touched_users(
 
     touched = named_in(ACCOUNT_LOGINS).union(named_in(TOPUPS)).distinct()
     users = lake.derive(model, game).join(touched, list(PLAYER), "left_semi")
-    model.table.merge(lake.store, stamped(users, run_date))
+    model.table.merge(lake.store, stamped(users, day))
 
 
 def _refresh_from_behind(
-    lake: Lake, model: Dataset, log: RawTable, refresh: Callable[..., None] = load_model
+    lake: Lake, model: Dataset, log: RawTable, touched_users: bool = False
 ) -> DataFrame:
-    """Run ``refresh`` for the last day of ``log`` on the table as it stood three days earlier."""
+    """Refresh, for the last day of ``log``, the table as it stood three days earlier."""
     run_date = greatest_value(lake.raw(log), log.day_column)
     if run_date is not None:
         load_model(lake.as_of(run_date - BEHIND_BEFORE_REFRESH), model)
-        refresh(lake, model=model, game=None, run_date=run_date)
+        if touched_users:
+            refresh_touched_users(lake, None, run_date, model=model)
+        else:
+            load_model(lake, model, run_date=run_date)
     rows = model.table.read(lake.store)
     return rows.withColumn("refreshed", F.col(LAST_RUN_DATE).isNotNull()).drop(LAST_RUN_DATE)
 
@@ -77,7 +76,7 @@ def dim_user_lookback_refresh(spark: SparkSession, source: str) -> DataFrame:
 def dim_user_touched_refresh(spark: SparkSession, source: str) -> DataFrame:
     """The user table after a refresh of every user with newly loaded logins or top-ups."""
     lake = Lake.open(spark, source)
-    return _refresh_from_behind(lake, DIM_USER_APP, ACCOUNT_LOGINS, refresh_touched_users)
+    return _refresh_from_behind(lake, DIM_USER_APP, ACCOUNT_LOGINS, touched_users=True)
 
 
 def model_full_reload(spark: SparkSession, source: str) -> DataFrame:

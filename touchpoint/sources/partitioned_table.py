@@ -81,7 +81,8 @@ class PartitionedTable:
         partitions = scope.only_by(self.partition_by)
         in_partitions = partitions.condition(self.day_column)
         if partitions != scope:
-            neighbours = self.read(store).where(in_partitions & ~scope.condition(self.day_column))
+            in_scope = scope.condition(self.day_column).eqNullSafe(True)
+            neighbours = self.read(store).where(in_partitions & ~in_scope)
             rows = self.schema.conform(rows).unionByName(neighbours)
         old_files = self._files(store, in_partitions)
         self.overwrite(store, rows)
