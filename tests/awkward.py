@@ -12,7 +12,7 @@ from tests.support import at, day
 
 DAYS = (0, 1, 5, 6, 7, 14, 15, 21, 22, 30, 33, 36)
 REPORT_DAYS = (0, 6, 34)
-ODD_GAME = "a b/c=d%41*"
+ODD_GAME = "a b/c=d%41*:{x,y}[é]+#?\\"
 
 GAMES = [
     dict(game_code="alpha", android_app_id="a", ios_app_id="i", is_web=1, web_bundle_id="site"),
@@ -171,7 +171,9 @@ class _Maker(random.Random):
 
     def web_event(self) -> dict:
         time = f"{self.time() or at(0):%Y-%m-%d %H:%M:%S}" + self.pick("", ".250", ".000 UTC")
-        junk = (None, "", "Invalid Date", "0000-00-00 00:00:00", "2025-02-30 01:00:00", "2025-03-09")
+        junk = (
+            None, "", "Invalid Date", "0000-00-00 00:00:00", "2025-02-30 01:00:00", "2025-03-09"
+        )
         return dict(
             connector=self.pick(*["north"] * 9, "south"),
             drop_date=day(self.choice(REPORT_DAYS)),
@@ -249,7 +251,9 @@ class _Maker(random.Random):
             width = len(header) + self.pick(0, 0, 0, -1, 1)
             lines += [",".join(self.choices(cells, k=width))] * self.pick(1, 1, 2)
         end = self.pick("\n", "\r\n")
-        body = self.pick("", "\N{BYTE ORDER MARK}", end) + end.join(lines) + self.pick("", end, end * 2)
+        body = self.pick("", "\N{BYTE ORDER MARK}", end) + end.join(lines) + self.pick(
+            "", end, end * 2
+        )
         offset = self.pick(4, 5, 7)
         return dict(
             connector=self.pick("north", "north", "else/where"),

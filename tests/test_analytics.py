@@ -76,9 +76,13 @@ def test_suggestions_pass_only_through_registered_users_of_the_same_game(spark,
     def line(user, device, source=None, game="a", name="af_login"):
         payload = json.dumps({"af_fid": user})
         report = dict(game_code=game, report="r", report_date=day(0), platform="pc")
-        return dict(report, event_name=name, event_value=payload, device_id=device, media_source=source)
+        return dict(
+            report, event_name=name, event_value=payload, device_id=device, media_source=source
+        )
 
-    lines = [line("known", "d1", "net_a"), line("near", "d1"), line("near", "d2"), line("far", "d2")]
+    lines = [
+        line("known", "d1", "net_a"), line("near", "d1"), line("near", "d2"), line("far", "d2")
+    ]
     lines += [line("guest", device, name="af_ad_view") for device in ("d1", "d3")]
     lines += [line("cut off", "d3"), line("elsewhere", "d1", game="b")]
     found = queries.attribution_link_propagation(spark, write_source(tmp_path, app_events=lines))
@@ -163,7 +167,9 @@ def test_spend_percentiles(spark, source):
         spend[row["game_code"]][row["account_id"]] += row["revenue"]
     sums = {game: sorted((+payers).values()) for game, payers in spend.items() if +payers}
     found = rows_of(queries.approx_spend_percentiles(spark, source))
-    assert [row[:2] for row in found] == [(g, p) for g in sorted(sums) for p in (25, 50, 75, 90, 99)]
+    assert [row[:2] for row in found] == [
+        (g, p) for g in sorted(sums) for p in (25, 50, 75, 90, 99)
+    ]
     for game, percentile, payers, estimate in found:
         first, last = bisect_left(sums[game], estimate) + 1, bisect_right(sums[game], estimate)
         slack = 0.005 * payers + 1
@@ -181,7 +187,9 @@ def test_heavy_hitters(spark, source):
 
 
 def test_a_value_on_exactly_one_percent_is_found_among_unique_ones(spark):
-    sender = F.when(F.col("id").between(70_000, 71_999), "bot").otherwise(F.col("id").cast("string"))
+    sender = F.when(F.col("id").between(70_000, 71_999), "bot").otherwise(
+        F.col("id").cast("string")
+    )
     lines = spark.range(200_000, numPartitions=16).select(sender.alias("ip"))
     assert rows_of(heavy_hitters(lines, "ip")) == [("ip", "bot", 200_000, 2_000)]
 
@@ -225,7 +233,9 @@ def test_planted_fraud_is_found_and_honest_installs_are_not(spark, planted_fraud
     flagged = scored.groupby("media_source")["is_suspect"].mean()
     assert flagged[["injector", "farm", "resetter"]].min() == 1
     assert flagged[["honest_a", "honest_b"]].max() < 0.02
-    assert set(scored.loc[scored["media_source"] == "farm", "reasons"]) == {"shared_address,no_play"}
+    assert set(scored.loc[scored["media_source"] == "farm", "reasons"]) == {
+        "shared_address,no_play"
+    }
 
 
 def test_only_the_fraudulent_partners_are_challenged(spark, planted_fraud):
@@ -263,7 +273,9 @@ def test_postbacks_recover_revenue_that_they_never_state(spark, tmp_path):
         postback_file("skad_inapps", "conversion_value,revenue_usd", statements),
         postback_file("skad_installs", "Conversion Value,Media Source,Campaign", installs),
     ]
-    found = queries.privacy_postback_revenue_estimate(spark, write_source(tmp_path, feed_files=files))
+    found = queries.privacy_postback_revenue_estimate(
+        spark, write_source(tmp_path, feed_files=files)
+    )
     assert dict(rows_of(found, "campaign", "blended_revenue_usd")) == pytest.approx(truth, rel=0.05)
 
 
@@ -271,7 +283,9 @@ def test_the_blend_weighs_postbacks_against_attributed_users(spark, tmp_path):
     def user(number: int, campaign: str, platform: str = "ios") -> dict:
         payload = json.dumps({"user_id": number, "af_fid": number})
         line = dict(game_code="a", report="r", report_date=day(0), event_name="af_login")
-        return dict(line, platform=platform, event_value=payload, media_source="net", campaign=campaign)
+        return dict(
+            line, platform=platform, event_value=payload, media_source="net", campaign=campaign
+        )
 
     topup = dict(game_code="a", topup_date=day(0), loaded_at=at(1), topup_amount=6)
     source = write_source(
@@ -280,7 +294,9 @@ def test_the_blend_weighs_postbacks_against_attributed_users(spark, tmp_path):
         topups=[dict(topup, trans_id=n, account_id=n) for n in (1, 2, 3)],
         feed_files=[
             postback_file("skad_inapps", "conversion_value,revenue_usd", ["1,2.0", "1,", "1,N/A"]),
-            postback_file("skad_installs", "conversion_value,media_source,campaign", ["1,net,both"] * 3),
+            postback_file(
+                "skad_installs", "conversion_value,media_source,campaign", ["1,net,both"] * 3
+            ),
         ],
     )
     found = queries.privacy_postback_revenue_estimate(spark, source, units_per_dollar=500)

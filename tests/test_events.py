@@ -3,7 +3,7 @@
 import pytest
 
 from tests.awkward import REPORT_DAYS
-from tests.support import assert_as_defined, assert_same_rows, at, day, defined_rows, rows_of
+from tests.support import assert_as_defined, assert_same_rows, day, defined_rows, rows_of
 from touchpoint.events.app import APP, APP_LOGIN, load_app_table_day, load_app_tables
 from touchpoint.events.installs import INSTALL_TABLE, load_install_day
 from touchpoint.events.registrations import (
@@ -65,7 +65,9 @@ def test_web_jobs_refuse_a_game_without_a_connector(lake, game):
 @pytest.mark.parametrize(
     "channel, load, prefix", [(APP, load_app_tables, "app"), (WEBSITE, load_web_tables, "web")]
 )
-def test_one_pass_fills_every_table_as_its_own_job_would(lake, awkward_source, channel, load, prefix):
+def test_one_pass_fills_every_table_as_its_own_job_would(
+    lake, awkward_source, channel, load, prefix
+):
     load(lake, Scope.between(day(0), day(6)))
     load(lake, Scope.between(day(6), day(40)))
     for route in channel.routes:

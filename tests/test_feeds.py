@@ -24,7 +24,9 @@ def source(request, awkward_source) -> str:
 
 
 def delivered(body: str, offset: int = 0) -> dict:
-    return dict(connector="north", feed="visits", drop_date=day(offset), arrived_at=at(1), body=body)
+    return dict(
+        connector="north", feed="visits", drop_date=day(offset), arrived_at=at(1), body=body
+    )
 
 
 def test_stored_drops_read_back_to_the_delivered_values(spark, source):
@@ -43,7 +45,9 @@ def test_whatever_a_csv_writer_writes_is_read_back(spark, records):
 def test_very_long_fields_and_records_are_read_whole(spark):
     body = 'a\n"' + 'x""\n' * 200_000 + '"\n' + '"",' * 100_000
     parsed = parse_files(spark.createDataFrame([(body,)], "body string"))
-    assert rows_of(parsed, "cell_values", "is_ragged") == [([""], True), (['x"\n' * 200_000], False)]
+    assert rows_of(parsed, "cell_values", "is_ragged") == [
+        ([""], True), (['x"\n' * 200_000], False)
+    ]
 
 
 def test_a_drop_is_stored_as_csv_and_replaced_on_its_own(lake_of, store):
@@ -75,7 +79,9 @@ def test_header_catalog(spark, source):
     per_feed, expected = Counter(file["feed"] for file in files), []
     for (feed, column), seen in sightings.items():
         names, ids, days = map(set, zip(*seen))
-        expected.append((feed, column, sorted(names), len(ids), per_feed[feed], min(days), max(days)))
+        expected.append(
+            (feed, column, sorted(names), len(ids), per_feed[feed], min(days), max(days))
+        )
     assert_same_rows(rows_of(feed_header_catalog(spark, source)), expected)
 
 

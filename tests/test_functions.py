@@ -41,12 +41,16 @@ def test_wall_clock_text_is_read_strictly(spark):
         "2025-03-09 02:30:00.123 UTC": datetime(2025, 3, 9, 2, 30),
         "2024-02-29 23:59:59": datetime(2024, 2, 29, 23, 59, 59),
     }
-    invalid = ["2025-02-29 00:00:00", "2025-01-01 24:00:00", "2025-01-01T00:00:00", "2025-1-1 0:0:0"]
+    invalid = [
+        "2025-02-29 00:00:00", "2025-01-01 24:00:00", "2025-01-01T00:00:00", "2025-1-1 0:0:0"
+    ]
     assert_maps(spark, parse_wall_clock, cases | dict.fromkeys([*invalid, "", None]))
 
 
 def test_time_arithmetic_ignores_daylight_saving(spark):
-    before, skipped = datetime(2025, 3, 9, 1, 30, 0, 700_000), datetime(2025, 3, 9, 2, 30, 0, 500_000)
+    before, skipped = datetime(2025, 3, 9, 1, 30, 0, 700_000), datetime(
+        2025, 3, 9, 2, 30, 0, 500_000
+    )
     times = spark.createDataFrame([(before, skipped)], "a timestamp_ntz, b timestamp_ntz")
     a, b = F.col("a"), F.col("b")
     result = times.select(

@@ -61,7 +61,7 @@ def test_a_refused_delivery_writes_nothing(lake, game, platform):
 
 
 def test_partner_pulls_are_landed_and_loaded_in_any_order(lake):
-    everything = lake.derive(PARTNER_FIGURES, "alpha").where("platform = 'android'")
+    everything = lake.derive(PARTNER_FIGURES, Scope.of(game_code="alpha", platform="android"))
     expected = rows_of(PARTNER_FIGURES.table.schema.conform(everything))
     for offset in (8, 6, 7, 6):
         land_partner_pull(lake, "alpha", "android", day(offset))
@@ -126,13 +126,13 @@ def test_exports_are_read_by_their_own_headers(spark, lake_of, tmp_path):
     pull = "partner_reports/game_code=007/platform=android/pull_date="
     files = {
         f"{pull}{day(1)}/old layout.csv": (
-            "\N{BYTE ORDER MARK}Date,Agency/PMD (af_prt),Media Source (pid),Campaign (c),Installs\r\n"
-            f'{day(0)},agency,net_a,"two\nlines, ""quoted""",5\r\nnot a date,,,,1\r\n'
+            "\N{BYTE ORDER MARK}Date,Agency/PMD (af_prt),Media Source (pid),Campaign (c),Installs"
+            f'\r\n{day(0)},agency,net_a,"two\nlines, ""quoted""",5\r\nnot a date,,,,1\r\n'
         ),
-        f"{pull}{day(1)}/new.csv": f"Installs,Extra,Media Source (pid),Date\nN/A,x,Organic,{day(1)}\n",
+        f"{pull}{day(1)}/new.csv": f"Installs,X,Media Source (pid),Date\nN/A,x,Organic,{day(1)}\n",
         f"{pull}{day(1)}/empty.csv": "",
         f"{pull}{day(2)}/later.csv": f"Date,Installs\n{day(2)},9\n",
-        "cohort_exports/game_code=007/a.csv": f"Cohort Day,Adset Name,Average eCPI\n{day(0)},,0.5\n",
+        "cohort_exports/game_code=007/a.csv": f"Cohort Day,Adset Name,Average eCPI\n{day(0)},,0.5",
     }
     for name, text in files.items():
         path = tmp_path / "exports" / name
@@ -143,7 +143,8 @@ def test_exports_are_read_by_their_own_headers(spark, lake_of, tmp_path):
 
     assert lake.raw(PARTNER_REPORTS).select("line_id").distinct().count() == 4
     load_partner_pull(lake, "007", "android", day(1))
-    assert rows_of(lake.rows(PARTNER_FIGURES), "report_date", "partner", "campaign", "installs") == [
+    figures = lake.rows(PARTNER_FIGURES)
+    assert rows_of(figures, "report_date", "partner", "campaign", "installs") == [
         (day(0), "agency", 'two\nlines, "quoted"', 5),
         (day(1), "", "organic", 0),
     ]

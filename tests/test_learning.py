@@ -21,14 +21,16 @@ PLAYER = ["game_code", "account_id"]
 
 @cache
 def facts(source: str) -> tuple[pd.DataFrame, pd.DataFrame]:
-    """Logins and transactions with ``ago`` (days before the last login) and the player's ``age``."""
+    """Logins and transactions with ``ago`` (days before the last login) and account ``age``."""
     logins = pd.DataFrame(defined_rows(source, "fact_login"))
     paid = pd.DataFrame(defined_rows(source, "fact_transaction"))
     last = logins["login_date"].max()
     logins["ago"] = [(last - when).days for when in logins["login_date"]]
     paid["ago"] = [(last - when).days for when in paid["topup_date"]]
     joined = logins.groupby(PLAYER)["ago"].max().rename("joined_ago")
-    return tuple(rows.join(joined, on=PLAYER).eval("age = joined_ago - ago") for rows in (logins, paid))
+    return tuple(
+        rows.join(joined, on=PLAYER).eval("age = joined_ago - ago") for rows in (logins, paid)
+    )
 
 
 def players(rows: pd.DataFrame) -> set[tuple]:
@@ -55,7 +57,9 @@ def test_payer_propensity(spark):
     scored = queries.payer_propensity(spark, sample("sf0.1")).toPandas()
     held_out = players(logins.query("14 <= joined_ago <= 27"))
     assert players(scored) == held_out and len(scored) == len(held_out) >= 1000
-    assert players(scored.query("paid_later == 1")) == held_out & players(paid.query("3 <= age <= 14"))
+    assert players(scored.query("paid_later == 1")) == held_out & players(
+        paid.query("3 <= age <= 14")
+    )
     outcome = scored["paid_later"]
     assert area_under_curve(outcome, scored["score"]) >= 0.8
     assert log_loss(outcome, scored["score"]) < log_loss(outcome, outcome.mean())
@@ -147,7 +151,9 @@ def test_without_anything_to_learn_the_prediction_is_constant(spark, tmp_path, f
     ]
     source = write_source(tmp_path, games=GAMES, account_logins=logins)
     assert set(rows_of(queries.payer_propensity(spark, source), "score")) == {(0.0,)}
-    assert set(rows_of(queries.early_revenue_forecast(spark, source), "predicted_revenue")) == {(0.0,)}
+    assert set(
+        rows_of(queries.early_revenue_forecast(spark, source), "predicted_revenue")
+    ) == {(0.0,)}
     assert len(set(rows_of(queries.churn_prediction(spark, source), "score"))) == 1
     segments = queries.player_segments(spark, source)
     pairs = set(rows_of(segments, "days_since_login", "segment"))

@@ -99,7 +99,9 @@ def test_funnel(spark, dice):
 def test_median(spark, dice):
     rows = [(key, (value - 20) * 10 ** (key % 5)) for key, _, value in timed_rows(dice, 500, 40)]
     frame = spark.createDataFrame([*rows, (0, None)], "key int, value bigint")
-    expected = [(key, statistics.median(v for (v,) in group)) for key, group in by_key(rows).items()]
+    expected = [
+        (key, statistics.median(v for (v,) in group)) for key, group in by_key(rows).items()
+    ]
     assert rows_of(exact_median(frame, ["key"], "value", "median")) == expected
 
 

@@ -1,5 +1,6 @@
 """The daily run, model refreshes and the backfill: order, failures, stops and repeats."""
 
+from dataclasses import replace
 from datetime import date, timedelta
 
 import pytest
@@ -7,6 +8,7 @@ import pytest
 from tests.awkward import GAMES
 from tests.support import assert_as_defined, assert_same_rows, at, day, defined_rows, rows_of
 from touchpoint.analytics.cohorts import cohort_retention
+from touchpoint.ingest.reports import LandedSource
 from touchpoint.models.devices import FACT_DEVICE
 from touchpoint.models.loading import LAST_RUN_DATE, load_model
 from touchpoint.models.logins import FACT_LOGIN
@@ -73,7 +75,9 @@ def test_a_reload_drops_vanished_keys_of_its_game_only(lake_of):
 
 def test_refreshed_totals_count_the_whole_history(lake_of):
     tiers = [dict(game_code="alpha", tier=1, min_revenue=1500)]
-    topups = [topup(1, day(0), 1), topup(2, day(19), 1), topup(3, day(20), 1), topup(4, day(21), -1)]
+    topups = [
+        topup(1, day(0), 1), topup(2, day(19), 1), topup(3, day(20), 1), topup(4, day(21), -1)
+    ]
     lake = lake_of(games=GAMES, vip_tiers=tiers, topups=topups)
     load_model(lake, FACT_VIP_LEVEL, "alpha", day(21))
     stored = rows_of(lake.rows(FACT_VIP_LEVEL), "topup_date", "total_revenue", "current_vip_level")
@@ -89,7 +93,9 @@ def test_a_refresh_includes_the_whole_of_its_last_day(lake_of):
 
 
 def test_a_placeholder_date_is_no_first_purchase(lake_of):
-    lake = lake_of(games=GAMES, account_logins=[login(1, 0)], topups=[topup(1, date(1970, 1, 1), 1)])
+    lake = lake_of(
+        games=GAMES, account_logins=[login(1, 0)], topups=[topup(1, date(1970, 1, 1), 1)]
+    )
     assert rows_of(lake.rows(DIM_USER), "is_paid", "first_purchase_date") == [(1, None)]
 
 
@@ -133,3 +139,22 @@ def test_a_backfill_resumes_without_redoing_finished_dates(lake, awkward_source,
     assert backfill_logins(lake, day(0), day(36)) == [(day(8), day(11)), (day(17), day(36))]
     assert backfill_logins(lake, day(0), day(36)) == []
     assert_as_defined(lake.rows(FACT_LOGIN), awkward_source, "login_backfill_resume")
+
+
+def test_a_day_can_run_entirely_from_its_landed_files(lake_of):
+    body = "Bundle ID,event_name,event_time,af_web_id,event_value\n"
+    body += f'site,af_login,{at(3)},browser,"{{""af_fid"": 1}}"'
+    drop = dict(connector="north", feed="website_events", drop_date=day(3), arrived_at=at(4))
+    line = dict(game_code="alpha", platform="ios", report_date=day(3), event_time=at(3, hours=1))
+    line |= dict(device_id="phone", media_source="net_a", event_name="af_registration")
+    lake = lake_of(
+        games=GAMES[:1],
+        account_logins=[login(1, 3)],
+        app_events=[dict(line, report="in_app_events_report", event_value='{"user_id": 1}')],
+        app_installs=[dict(line, report="installs_report", idfv="vendor")],
+        feed_files=[dict(drop, body=body)],
+    )
+    run_daily(replace(lake, source=LandedSource(lake.store, lake.source)), day(3))
+    devices = rows_of(FACT_DEVICE.table.read(lake.store), "platform", "device_id", "web_id")
+    assert devices == [("ios", "phone", ""), ("web", "", "browser")]
+    assert rows_of(DIM_USER.table.read(lake.store), "media_source") == [("net_a",)]

@@ -27,7 +27,9 @@ STREAMS = {
     ),
     "stream_login_counts": (totals.start_login_counts, totals.LIVE_LOGINS, [ACCOUNT_LOGINS]),
     "stream_vip_status": (totals.start_vip_status, totals.LIVE_VIP_STATUS, [TOPUPS]),
-    "stream_hourly_revenue": (totals.start_hourly_revenue, totals.LIVE_HOURLY_REVENUE, [APP_EVENTS]),
+    "stream_hourly_revenue": (
+        totals.start_hourly_revenue, totals.LIVE_HOURLY_REVENUE, [APP_EVENTS]
+    ),
     "stream_web_sessions": (start_web_sessions, WEB_SESSIONS, [WEB_EVENTS]),
 }
 

@@ -52,13 +52,17 @@ def test_replacing_a_scope_leaves_everything_else(store, frame):
 
 
 def test_a_scope_without_new_rows_is_emptied(store, frame):
-    BY_DAY.replace(store, frame((ODD_GAME, 1, day(0), ""), ("", 2, day(0), ""), ("a", 3, day(1), "")))
+    BY_DAY.replace(
+        store, frame((ODD_GAME, 1, day(0), ""), ("", 2, day(0), ""), ("a", 3, day(1), ""))
+    )
     BY_DAY.replace(store, frame(), Scope.on(day(0)))
     assert rows_of(BY_DAY.read(store), "id") == [(3,)]
 
 
 def test_a_scope_may_be_narrower_than_a_partition(store, frame):
-    BY_DAY.replace(store, frame(("a", 1, day(0), "ios"), ("a", 2, day(0), "pc"), ("a", 3, day(0), None)))
+    BY_DAY.replace(
+        store, frame(("a", 1, day(0), "ios"), ("a", 2, day(0), "pc"), ("a", 3, day(0), None))
+    )
     BY_DAY.replace(store, frame(("a", 4, day(0), "ios")), Scope.on(day(0), note="ios"))
     assert rows_of(BY_DAY.read(store), "id") == [(2,), (3,), (4,)]
 
@@ -108,9 +112,13 @@ def test_a_merge_rewrites_only_the_weeks_it_touches(store, frame):
     KEYED.merge(store, frame(*(("a", week, day(7 * week), "old") for week in range(4))))
     before, earlier_view = KEYED.version(store).writes, KEYED.read(store)
     KEYED.merge(store, frame(("a", 0, day(21), "moved")))
-    unchanged = {part for part, write in KEYED.version(store).writes.items() if before[part] == write}
+    unchanged = {
+        part for part, write in KEYED.version(store).writes.items() if before[part] == write
+    }
     assert unchanged == {f"game_code=a/week={day(7)}", f"game_code=a/week={day(14)}"}
-    assert rows_of(KEYED.read(store), "id", "note") == [(0, "moved"), (1, "old"), (2, "old"), (3, "old")]
+    assert rows_of(KEYED.read(store), "id", "note") == [
+        (0, "moved"), (1, "old"), (2, "old"), (3, "old")
+    ]
     assert rows_of(earlier_view, "note") == [("old",)] * 4
     assert len(KEYED.superseded_folders(store)) == 2
 
@@ -130,7 +138,9 @@ def test_rows_are_stored_in_key_order(store, frame):
 
 def test_runs_for_different_games_may_overlap(spark, store, frame):
     games = ["a", "b", "c", "d"]
-    run_together(spark, *(partial(KEYED.merge, store, frame((game, 1, day(0), ""))) for game in games))
+    run_together(
+        spark, *(partial(KEYED.merge, store, frame((game, 1, day(0), ""))) for game in games)
+    )
     assert rows_of(KEYED.read(store), "game_code") == [(game,) for game in games]
 
 
@@ -148,7 +158,9 @@ def test_overlapping_runs_for_the_same_rows_do_not_lose_an_update(store, frame):
 
 
 _LOAD = st.dictionaries(
-    st.tuples(st.sampled_from(["a", ""]), st.integers(0, 2)), st.sampled_from([None, day(0), day(9)])
+    st.tuples(st.sampled_from(["a", ""]), st.integers(0, 2)), st.sampled_from(
+        [None, day(0), day(9)]
+    )
 )
 
 

@@ -23,7 +23,9 @@ INJECTION_SECONDS = 10
 
 def first_installs(installs: DataFrame) -> DataFrame:
     """Each device's first reported install, if that one has a time."""
-    first = first_per_key(installs.where(is_filled("device_id")), DEVICE, ["report_date", "line_id"])
+    first = first_per_key(
+        installs.where(is_filled("device_id")), DEVICE, ["report_date", "line_id"]
+    )
     timed = first.where(F.col("event_time").isNotNull())
     return timed.select(*DEVICE, "event_time", "platform", "media_source")
 

@@ -57,7 +57,9 @@ def credit_by_removal(installs: DataFrame, events: DataFrame) -> DataFrame:
         F.col("state").alias("media_source"),
         base.alias("base_probability"),
         F.when(effect > 1 - NEGLIGIBLE, 0.0).otherwise(base - loss).alias("probability_without"),
-        F.when(base > 0, F.when(effect < NEGLIGIBLE, 0.0).otherwise(effect)).alias("removal_effect"),
+        F.when(base > 0, F.when(effect < NEGLIGIBLE, 0.0).otherwise(effect)).alias(
+            "removal_effect"
+        ),
     )
 
 

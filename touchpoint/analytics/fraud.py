@@ -38,8 +38,9 @@ SHARED_ADDRESS_DEVICES = 5
 BLANK_ADVERTISING_ID = "00000000-0000-0000-0000-000000000000"
 
 SUSPECT_SCORE = 0.5
-# A partner is challenged if its suspect share is this many standard errors above the others'.
-CHALLENGE_Z = 3.0
+# A partner is challenged if its suspect share is this many standard errors above the others'. The
+# bar is high because every source of every game is tested at once.
+CHALLENGE_Z = 4.0
 
 
 def _signals() -> dict[str, Column]:
@@ -86,7 +87,9 @@ def gather_evidence(lines: DataFrame, events: DataFrame) -> DataFrame:
     return (
         installs.drop("ip", "hardware_id")
         .join(_devices_sharing(installs, "ip", "devices_on_ip"), list(DEVICE), "left")
-        .join(_devices_sharing(installs, "hardware_id", "devices_on_hardware"), list(DEVICE), "left")
+        .join(
+            _devices_sharing(installs, "hardware_id", "devices_on_hardware"), list(DEVICE), "left"
+        )
         .join(played, list(DEVICE), "left")
         .fillna({"devices_on_ip": 1, "devices_on_hardware": 1, "events": 0})
     )
@@ -96,7 +99,9 @@ def score_installs(evidence: DataFrame) -> DataFrame:
     """Add the ``reasons`` that apply, the ``fraud_score`` from 0 to 1, and ``is_suspect``."""
     signals = _signals()
     innocent = (
-        F.when(applies, 1 - SIGNAL_WEIGHTS[name]).otherwise(1.0) for name, applies in signals.items()
+        F.when(
+            applies, 1 - SIGNAL_WEIGHTS[name]
+        ).otherwise(1.0) for name, applies in signals.items()
     )
     score = F.round(1 - reduce(operator.mul, innocent), 6)
     reasons = F.concat_ws(",", *(F.when(applies, name) for name, applies in signals.items()))

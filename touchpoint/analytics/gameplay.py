@@ -18,20 +18,21 @@ SESSION_GAP_SECONDS = 30 * 60
 
 def progress_by_level(app_levels: DataFrame, web_levels: DataFrame) -> DataFrame:
     """Per game and level: who was seen there, who got at least that far, and who stopped."""
-    events = app_levels.select(*USER, APP_LEVEL.number().alias("level")).union(
+    events = app_levels.select(*USER, APP_LEVEL.number().alias("seen")).union(
         web_levels.select(*USER, WEB_LEVEL.number())
     )
-    seen = events.where(is_real_id("user_id") & F.col("level").isNotNull()).distinct()
-    highest = seen.groupBy(*USER).agg(F.max("level").alias("level"), F.lit(True).alias("stopped"))
-    levels = (
-        highest.unionByName(seen.withColumn("stopped", F.lit(False)))
-        .groupBy("game_code", "level")
-        .agg(
-            F.count_if(~F.col("stopped")).alias("players_seen"),
-            F.count_if("stopped").alias("players_stopped"),
-        )
+    events = events.where(is_real_id("user_id") & F.col("seen").isNotNull())
+    # One pass gives a row per player and level seen, and one more for each player's highest level.
+    players = events.groupingSets([[*USER, "seen"], list(USER)], *USER, "seen").agg(
+        F.max("seen").alias("level"), (F.grouping("seen") == 1).alias("is_highest")
+    )
+    levels = players.groupBy("game_code", "level").agg(
+        F.count_if(~F.col("is_highest")).alias("players_seen"),
+        F.count_if("is_highest").alias("players_stopped"),
+    )
+    reached = F.sum("players_stopped").over(
+        Window.partitionBy("game_code").orderBy(F.desc("level"))
     )
-    reached = F.sum("players_stopped").over(Window.partitionBy("game_code").orderBy(F.desc("level")))
     return levels.select(
         "game_code", "level", "players_seen", reached.alias("players_reached"), "players_stopped"
     ).withColumn("stop_rate", ratio("players_stopped", "players_reached"))
@@ -40,7 +41,7 @@ def progress_by_level(app_levels: DataFrame, web_levels: DataFrame) -> DataFrame
 def count_login_failures(app_logins: DataFrame, web_logins: DataFrame) -> DataFrame:
     """A user is locked out of a day, platform and method if every attempt there failed."""
     shared = (*USER, "event_name", "login_method")
-    attempts = app_logins.select(*shared, "platform", F.col("report_date").alias("login_day")).union(
+    attempts = app_logins.selectExpr(*shared, "platform", "report_date AS login_day").union(
         web_logins.select(*shared, F.lit(WEB), "drop_date")
     )
     group = ("game_code", "login_day", "platform", "login_method")
@@ -70,13 +71,14 @@ def play_sessions(events: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFram
 def level_progression(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
     """How far players get in each game and where they stop, over app and web together."""
     lake = Lake.open(spark, source, store)
-    return progress_by_level(app_table(lake, APP_LEVEL), web_table(lake, WEB_LEVEL))
+    return progress_by_level(app_table(lake, APP_LEVEL, "user_id"), web_table(lake, WEB_LEVEL))
 
 
 def login_failure_rates(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
     """Failed logins per game, day, platform and login method, over app and web."""
     lake = Lake.open(spark, source, store)
-    return count_login_failures(app_table(lake, APP_LOGIN), web_table(lake, WEB_LOGIN))
+    app_logins = app_table(lake, APP_LOGIN, "user_id", "login_method")
+    return count_login_failures(app_logins, web_table(lake, WEB_LOGIN))
 
 
 def device_sessions(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:

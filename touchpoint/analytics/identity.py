@@ -64,13 +64,17 @@ def _within_game(name: str) -> Column:
 
 def suggest_sources(users: DataFrame, events: DataFrame) -> DataFrame:
     """For each user of unknown source, the nearest user of known source in the same game."""
-    users = materialize(users.select(*USER, "media_source", _within_game("user_id").alias("member")))
+    users = materialize(
+        users.select(*USER, "media_source", _within_game("user_id").alias("member"))
+    )
     lines = with_app_fields(events.where(is_filled("device_id")), "user_id")
     played_on = lines.select(
         _within_game("user_id").alias("member"), _within_game("device_id").alias("link")
     )
     labels = users.select("member", F.when(~has_unknown_source(), F.col("member")).alias("label"))
-    memberships = salted_lookup(materialize(played_on.distinct()), labels, ["member"], "link", "inner")
+    memberships = salted_lookup(
+        materialize(played_on.distinct()), labels, ["member"], "link", "inner"
+    )
     donors = users.selectExpr(
         "member AS label", "user_id AS donor_user_id", "media_source AS suggested_source"
     )

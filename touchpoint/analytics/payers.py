@@ -45,7 +45,9 @@ def biggest_spenders(
 ) -> DataFrame:
     payers = lifetime_spend(transactions).where(F.col("revenue") > 0)
     games = payers.groupBy("game_code").agg(F.sum("revenue").alias("game_revenue"))
-    top = top_per_key(payers, ["game_code"], [F.desc("revenue"), "account_id"], count, "spender_rank")
+    top = top_per_key(
+        payers, ["game_code"], [F.desc("revenue"), "account_id"], count, "spender_rank"
+    )
     attributed = top.join(games, "game_code").join(users, list(PLAYER), "left")
     return attributed.select(
         "game_code",

@@ -121,7 +121,7 @@ def privacy_postback_revenue_estimate(
 ) -> DataFrame:
     """Each iOS campaign's revenue by postbacks, by attributed users, and as a blend of the two."""
     lake = Lake.open(spark, source, store)
-    files = lake.raw(FEED_FILES, Scope.on(None, feed=(REVENUE_FEED, *INSTALL_FEEDS)))
+    files = lake.raw(FEED_FILES, Scope.of(feed=(REVENUE_FEED, *INSTALL_FEEDS)))
     return blend_revenue(
         price_postbacks(count_postbacks(parse_files(files))),
         attributed_revenue(lake.rows(APP_USERS), lake.rows(TOPUP_LOG), units_per_dollar),

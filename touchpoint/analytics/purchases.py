@@ -93,7 +93,8 @@ def purchase_order_outcomes(
     spark: SparkSession, source: str, store: str | None = None
 ) -> DataFrame:
     """Each in-app order with its outcome and the time it took to pay."""
-    return order_outcomes(app_table(Lake.open(spark, source, store), APP_PURCHASE))
+    lake = Lake.open(spark, source, store)
+    return order_outcomes(app_table(lake, APP_PURCHASE, "order_id", "package_id"))
 
 
 def purchase_billing_reconciliation(
@@ -101,10 +102,11 @@ def purchase_billing_reconciliation(
 ) -> DataFrame:
     """Whether each order was both tracked and billed, and for the same amount."""
     lake = Lake.open(spark, source, store)
-    return reconcile_billing(app_table(lake, APP_PURCHASE), lake.rows(TOPUP_LOG))
+    return reconcile_billing(app_table(lake, APP_PURCHASE, "order_id"), lake.rows(TOPUP_LOG))
 
 
 def level_at_purchase(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
     """Every in-app payment with the player's level at that moment."""
     lake = Lake.open(spark, source, store)
-    return payments_with_level(app_table(lake, APP_PURCHASE), app_table(lake, APP_LEVEL))
+    steps = app_table(lake, APP_PURCHASE, "user_id", "package_id")
+    return payments_with_level(steps, app_table(lake, APP_LEVEL, "user_id"))

@@ -6,13 +6,12 @@ from pyspark.sql import functions as F
 from touchpoint.events.installs import INSTALLS
 from touchpoint.functions.labels import or_default
 from touchpoint.functions.numbers import ratio, total
-from touchpoint.ingest.partners import PARTNER_FIGURES, PARTNER_KEY, clean_partner_lines
+from touchpoint.ingest.partners import PARTNER_FIGURES, PARTNER_KEY, current_partner_figures
 from touchpoint.lake import Lake
 from touchpoint.models.loading import PLAYER
 from touchpoint.models.marketing import PARTNER_REPORT
 from touchpoint.models.revenue import FACT_TRANSACTION, lifetime_spend
 from touchpoint.models.users import DIM_USER
-from touchpoint.operators.ranking import first_per_key
 from touchpoint.sources.raw import PARTNER_REPORTS
 
 CAMPAIGN = ("game_code", "media_source", "campaign")
@@ -90,7 +89,9 @@ def reconcile_installs(installs: DataFrame, figures: DataFrame) -> DataFrame:
         seen.distinct()
         .unionByName(claimed, allowMissingColumns=True)
         .groupBy("game_code", "platform", "install_date", "media_source")
-        .agg(F.count("device_id").alias("raw_installs"), total("installs").alias("reported_installs"))
+        .agg(
+            F.count("device_id").alias("raw_installs"), total("installs").alias("reported_installs")
+        )
     )
     difference = F.col("reported_installs") - F.col("raw_installs")
     status = (
@@ -103,7 +104,7 @@ def reconcile_installs(installs: DataFrame, figures: DataFrame) -> DataFrame:
 
 def find_restatements(lines: DataFrame) -> DataFrame:
     """The partner lines whose installs or cost differ between the pulls that carry them."""
-    pulls = first_per_key(clean_partner_lines(lines), (*PARTNER_KEY, "pull_date"), [F.desc("line_id")])
+    pulls = current_partner_figures(lines, key=(*PARTNER_KEY, "pull_date"))
     stated = F.struct("installs", "total_cost")
     before = F.lag(stated).over(Window.partitionBy(*PARTNER_KEY).orderBy("pull_date"))
     return (
@@ -124,7 +125,9 @@ def find_restatements(lines: DataFrame) -> DataFrame:
 def campaign_return(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
     """Each campaign's reported spend against the users, payers and revenue attributed to it."""
     lake = Lake.open(spark, source, store).holding(FACT_TRANSACTION)
-    return return_on_spend(lake.rows(PARTNER_REPORT), lake.rows(DIM_USER), lake.rows(FACT_TRANSACTION))
+    return return_on_spend(
+        lake.rows(PARTNER_REPORT), lake.rows(DIM_USER), lake.rows(FACT_TRANSACTION)
+    )
 
 
 def marketing_spend_rollup(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:

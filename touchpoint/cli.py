@@ -24,6 +24,7 @@ from touchpoint.ingest.reports import REPORTS, LandedSource, land_partner_pull,
 from touchpoint.lake import Lake
 from touchpoint.plans.backfill import backfill_logins
 from touchpoint.plans.daily import MODELS, run_daily, run_model
+from touchpoint.plans.publishing import publish_table
 from touchpoint.plans.refreshes import refresh_touched_users
 from touchpoint.quality.screening import screen_lines
 from touchpoint.scope import Scope
@@ -58,6 +59,7 @@ JOBS: dict[str, tuple[Callable, str]] = {
     "model": (run_model, "name game run_date"),
     "touched-users": (refresh_touched_users, "game day since"),
     "backfill-logins": (backfill_logins, "first_run last_run days_per_commit"),
+    "publish": (publish_table, "table warehouse day"),
 }
 
 _DATE = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
@@ -80,6 +82,7 @@ _OPTIONS: dict[str, tuple[str, dict]] = {
     "settings": ("--game", {"metavar": "GAME"}),
     "since": ("--since", _DATE),
     "table": ("--table", {}),
+    "warehouse": ("--to", {"metavar": "JDBC_URL"}),
 }
 
 
@@ -133,6 +136,8 @@ def run_job(spark: SparkSession, options: argparse.Namespace) -> None:
         arguments["settings"] = settings_of(lake.raw(GAMES), options.settings)
     if "scope" in arguments:
         arguments["scope"] = Scope.between(options.scope, options.until or options.scope)
+    if "warehouse" in arguments:
+        arguments["warehouse"] = Database(spark, options.warehouse)
     result = job(lake, **arguments)
     if isinstance(result, DataFrame):
         result.orderBy(result.columns).show(1000, truncate=False)

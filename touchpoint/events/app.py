@@ -1,5 +1,6 @@
 """The five in-app event tables: level, VIP level, tutorial, login and purchase."""
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -71,8 +72,12 @@ def mobile_lines(events: DataFrame) -> DataFrame:
     return lines.withColumn("is_retargeting", flag(F.col("is_retargeting")))
 
 
-def app_table(lake: Lake, route: Route) -> DataFrame:
-    """The rows of one in-app event table: stored if it has been loaded, else derived."""
+def app_table(lake: Lake, route: Route, *fields: str) -> DataFrame:
+    """The rows of one in-app event table: stored if it has been loaded, else derived.
+
+    Naming the payload ``fields`` that are needed saves parsing the levels that hold the others.
+    """
+    route = replace(route, fields=fields or route.fields)
     table = APP.table(route)
     if table.exists(lake.store):
         return table.read(lake.store)
@@ -93,17 +98,15 @@ def load_app_tables(lake: Lake, scope: Scope = EVERYTHING) -> None:
     APP.store_all(lake.store, mobile_lines(lake.raw(APP_EVENTS, scope)), scope)
 
 
-def tally_app_lines(events: DataFrame) -> DataFrame:
-    """Lines and users per game, platform, day and event table, unrouted lines included."""
+def tally_app_lines(lake: Lake) -> DataFrame:
+    """Lines and users per game, platform and day: in each stored event table, and unrouted."""
+    unrouted = with_app_fields(APP.unrouted(mobile_lines(lake.raw(APP_EVENTS))), "user_id")
+    lines = APP.all_tables().read(lake.store).unionByName(unrouted, allowMissingColumns=True)
     has_user = is_real_id("user_id")
-    return (
-        with_app_fields(mobile_lines(events), "user_id")
-        .groupBy("game_code", "platform", "report_date", APP.event_table().alias("event_table"))
-        .agg(
-            F.count("*").alias("lines"),
-            F.count_if(~has_user).alias("lines_without_user"),
-            F.count_distinct(F.when(has_user, F.col("user_id"))).alias("users"),
-        )
+    return lines.groupBy("game_code", "platform", "report_date", "event_table").agg(
+        F.count("*").alias("lines"),
+        F.count_if(~has_user).alias("lines_without_user"),
+        F.count_distinct(F.when(has_user, F.col("user_id"))).alias("users"),
     )
 
 
@@ -141,4 +144,4 @@ def app_event_fanout(spark: SparkSession, source: str, store: str | None = None)
     """Build all five in-app event tables in one pass, and show where every line went."""
     lake = Lake.open(spark, source, store)
     load_app_tables(lake)
-    return tally_app_lines(lake.raw(APP_EVENTS))
+    return tally_app_lines(lake)

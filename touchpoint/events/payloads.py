@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from touchpoint.functions.labels import is_filled
 from touchpoint.lake import Lake
 from touchpoint.operators.json_paths import with_object, with_paths
+from touchpoint.operators.spreading import spread_if_small
 from touchpoint.sources.raw import APP_EVENTS
 
 # For each field, the key paths to try in order. A slash leads into an inner object.
@@ -60,7 +61,7 @@ def with_payload(lines: DataFrame) -> DataFrame:
     """Add ``payload``, the parsed ``event_value``, unless it is already there."""
     if "payload" in lines.columns:
         return lines
-    return with_object(lines, "payload", F.col("event_value"))
+    return with_object(spread_if_small(lines, "line_id"), "payload", F.col("event_value"))
 
 
 def with_app_fields(lines: DataFrame, *fields: str) -> DataFrame:

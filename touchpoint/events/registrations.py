@@ -136,9 +136,8 @@ def published_copy(state: KeyedTable) -> PartitionedTable:
 
 def publish(lake: Lake, state: KeyedTable, game: str | None = None) -> None:
     """Replace the published copy of one game, or of all games, with the whole current state."""
-    games = Scope.on(None, game_code=game)
-    rows = state.read(lake.store).where(games.condition())
-    published_copy(state).replace(lake.store, rows, games)
+    scope = Scope.of(game_code=game)
+    published_copy(state).replace(lake.store, state.read(lake.store, scope), scope)
 
 
 def upsert_app_users(lake: Lake, scope: Scope = EVERYTHING) -> None:
@@ -187,7 +186,7 @@ def log_state_changes(lake: Lake, scope: Scope = EVERYTHING) -> None:
     candidates = app_candidates(lake.raw(APP_EVENTS, scope))
     if scope.first_day:
         before = Scope(None, scope.first_day - timedelta(days=1), scope.values)
-        logged = CHANGE_LOG.read(lake.store).where(before.condition("report_date"))
+        logged = CHANGE_LOG.read(lake.store, before)
         candidates = candidates.unionByName(logged, allowMissingColumns=True)
     changes = state_changes(candidates).where(scope.condition("report_date"))
     CHANGE_LOG.replace(lake.store, changes, scope)

@@ -73,6 +73,27 @@ class Channel:
             self.day_column,
         )
 
+    def all_tables(self) -> PartitionedTable:
+        """The event tables seen as one, with ``event_table`` and the columns of them all."""
+        fields = (column for route in self.routes for column in route.fields)
+        return PartitionedTable(
+            self.folder,
+            self.line_columns + Schema.text(*fields, "event_table"),
+            ("event_table", "game_code", self.day_column),
+            self.day_column,
+        )
+
+    def unrouted(self, lines: DataFrame) -> DataFrame:
+        """The lines that no table takes."""
+        return lines.where(self.event_table() == UNROUTED).withColumn(
+            "event_table", F.lit(UNROUTED)
+        )
+
+    def routed(self, lines: DataFrame) -> DataFrame:
+        """The lines that some table takes, with its name as ``event_table``."""
+        named = lines.withColumn("event_table", self.event_table())
+        return named.where(F.col("event_table") != UNROUTED)
+
     def event_table(self) -> Column:
         """The name of the table that takes a line, or 'unrouted'."""
         names = (F.when(route.matches(), route.name) for route in self.routes)
@@ -94,20 +115,12 @@ class Channel:
         In the files, a column of a sibling table is entirely null. It takes no space and is not
         part of the table's declared schema.
         """
-        routed = lines.withColumn("event_table", self.event_table())
-        routed = routed.where(F.col("event_table") != UNROUTED)
         choices: dict[str, list[Column]] = {}
         for route in self.routes:
             is_routed_here = F.col("event_table") == route.name
             for column, source in zip(route.fields, route.payload_fields()):
                 choices.setdefault(column, []).append(F.when(is_routed_here, F.col(source)))
         needed = dict.fromkeys(name for route in self.routes for name in route.payload_fields())
-        rows = self.with_fields(routed, *needed).fillna("")
+        rows = self.with_fields(self.routed(lines), *needed).fillna("")
         rows = rows.withColumns({name: F.coalesce(*values) for name, values in choices.items()})
-        all_tables = PartitionedTable(
-            self.folder,
-            self.line_columns + Schema.text(*choices, "event_table"),
-            ("event_table", "game_code", self.day_column),
-            self.day_column,
-        )
-        all_tables.replace(store, rows, scope)
+        self.all_tables().replace(store, rows, scope)

@@ -47,7 +47,7 @@ def lines_by_game(events: DataFrame, games: DataFrame) -> DataFrame:
 
 def read_game_lines(lake: Lake, scope: Scope = EVERYTHING) -> DataFrame:
     """The lines of the games and days in ``scope``. Other connectors' drops are not read."""
-    games = lake.raw(GAMES, Scope(values=scope.values))
+    games = lake.raw(GAMES, scope.on_all_days())
     connectors = None
     if scope.values:
         connectors = [row.connector for row in games.select("connector").dropna().collect()]
@@ -80,9 +80,11 @@ def load_web_tables(lake: Lake, scope: Scope = EVERYTHING) -> None:
     WEBSITE.store_all(lake.store, read_game_lines(lake, scope), scope)
 
 
-def tally_web_lines(lines: DataFrame) -> DataFrame:
-    """Lines and browsers per game, day and event table, unrouted lines included."""
-    return lines.groupBy("game_code", "drop_date", WEBSITE.event_table().alias("event_table")).agg(
+def tally_web_lines(lake: Lake) -> DataFrame:
+    """Lines and browsers per game and day: in each stored event table, and unrouted."""
+    unrouted = WEBSITE.unrouted(read_game_lines(lake))
+    lines = WEBSITE.all_tables().read(lake.store).unionByName(unrouted, allowMissingColumns=True)
+    return lines.groupBy("game_code", "drop_date", "event_table").agg(
         F.count("*").alias("lines"),
         F.count_distinct(F.nullif("web_id", F.lit(""))).alias("browsers"),
     )
@@ -132,4 +134,4 @@ def web_event_fanout(spark: SparkSession, source: str, store: str | None = None)
     """Build all seven web event tables in one pass, and show where every line went."""
     lake = Lake.open(spark, source, store)
     load_web_tables(lake)
-    return tally_web_lines(read_game_lines(lake))
+    return tally_web_lines(lake)

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from touchpoint.operators.lineage import materialize
-from touchpoint.scope import EVERYTHING, Choice, Scope
+from touchpoint.scope import EVERYTHING, Scope
 from touchpoint.sources.folder import Folder, new_work_folder
 from touchpoint.sources.keyed_table import KeyedTable
 from touchpoint.sources.partitioned_table import PartitionedTable
@@ -18,11 +18,15 @@ from touchpoint.sources.raw import ParquetSource, RawTable, Source
 
 @dataclass(frozen=True, eq=False)
 class Dataset:
-    """A table and how its rows are made: ``build`` takes one DataFrame per entry of ``needs``."""
+    """A table and how its rows are made: ``build`` takes one DataFrame per entry of ``needs``.
+
+    It is ``day_by_day`` if the rows of a day depend only on that day of the datasets it needs.
+    """
 
     table: KeyedTable | PartitionedTable
     build: Callable[..., DataFrame]
     needs: tuple[RawTable | Dataset, ...]
+    day_by_day: bool = False
 
 
 @dataclass(frozen=True)
@@ -49,28 +53,23 @@ class Lake:
         rows = self.source.read(table, scope)
         return rows.where(table.arrived_before(self.cut)) if self.cut else rows
 
-    def rows(self, dataset: RawTable | Dataset) -> DataFrame:
+    def rows(self, dataset: Dataset, scope: Scope = EVERYTHING) -> DataFrame:
         """The stored rows of a dataset; if it was never stored, the rows its inputs give."""
-        if isinstance(dataset, RawTable):
-            return self.raw(dataset)
         if dataset in self.held:
-            return self.held[dataset]
+            return self.held[dataset].where(scope.condition(dataset.table.day_column))
         if dataset.table.exists(self.store):
-            return dataset.table.read(self.store)
-        return self.derive(dataset)
-
-    def derive(self, dataset: Dataset, game: Choice = None) -> DataFrame:
-        """Compute a dataset afresh from the datasets it needs, for some games or for all."""
-        inputs = [self.rows(need) for need in dataset.needs]
-        if game is None:
-            return dataset.build(*inputs)
-        # Raw inputs stay whole: a correction may move a row from one game to another.
-        of_game = Scope.on(None, game_code=game).condition()
-        narrowed = (
-            rows.where(of_game) if isinstance(need, Dataset) else rows
-            for need, rows in zip(dataset.needs, inputs)
+            return dataset.table.read(self.store, scope)
+        return self.derive(dataset, scope)
+
+    def derive(self, dataset: Dataset, scope: Scope = EVERYTHING) -> DataFrame:
+        """Compute the rows of a dataset that lie in ``scope`` afresh from the datasets it needs."""
+        upstream = (scope if dataset.day_by_day else scope.on_all_days()).only_by(["game_code"])
+        # Raw inputs are read whole: a correction may move a row to another game or day.
+        inputs = (
+            self.rows(need, upstream) if isinstance(need, Dataset) else self.raw(need)
+            for need in dataset.needs
         )
-        return dataset.build(*narrowed).where(of_game)
+        return dataset.build(*inputs).where(scope.condition(dataset.table.day_column))
 
     def holding(self, *datasets: Dataset) -> Lake:
         """A lake that computes each of these datasets once, however often it is read."""

@@ -1,5 +1,7 @@
 """Five player segments by activity, recency and spend, found with k-means."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
@@ -9,10 +11,14 @@ from touchpoint.analytics.activity import read_player_days
 from touchpoint.lake import Lake
 from touchpoint.operators.columns import greatest_value
 from touchpoint.operators.lineage import materialize
+from touchpoint.plans.steps import run_together
 from touchpoint.sources.partitioned_table import PartitionedTable
 from touchpoint.sources.schema import Schema
 
 SEGMENTS = 5
+# K-means can settle in a poor solution, so the best of several starts is kept.
+STARTS = 4
+
 TRAITS = ("active_days", "days_since_login", "revenue")
 COORDINATES = tuple(f"{trait}_z" for trait in TRAITS)
 
@@ -54,10 +60,11 @@ def with_segments(players: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     if players.isEmpty():
         return players.withColumn("segment", F.lit(0))
     assembler = VectorAssembler(inputCols=list(COORDINATES), outputCol="features")
-    points = materialize(players.groupBy(*COORDINATES).count())
-    k_means = KMeans(k=segments, weightCol="count", predictionCol="segment", maxIter=100, seed=1)
-    model = k_means.fit(assembler.transform(points))
-    return model.transform(assembler.transform(players)).drop("features")
+    points = assembler.transform(materialize(players.groupBy(*COORDINATES).count()))
+    k_means = partial(KMeans, k=segments, weightCol="count", predictionCol="segment", maxIter=100)
+    fits = (partial(k_means(seed=seed).fit, points) for seed in range(STARTS))
+    best = min(run_together(players.sparkSession, *fits), key=lambda fit: fit.summary.trainingCost)
+    return best.transform(assembler.transform(players)).drop("features")
 
 
 def segment_centres(players: DataFrame) -> DataFrame:

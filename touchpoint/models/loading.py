@@ -29,15 +29,12 @@ def load_model(
 ) -> None:
     """Store a model for one game, several or all. Other games keep their rows.
 
-    Without a run date the game's whole history is replaced. With one, the model is still computed
-    from the whole history, so that running totals are right, but only its rows of the last eight
-    days are merged in, and no stored row is removed.
+    Without a run date the game's whole history is replaced. With one, the rows of the last eight
+    days are merged in and no stored row is removed; running totals still count the whole history.
     """
-    scope = Scope.lookback(run_date, game_code=game)
-    rows = lake.derive(model, game).where(scope.condition(model.table.day_column))
-    rows = stamped(rows, run_date)
+    rows = stamped(lake.derive(model, Scope.lookback(run_date, game_code=game)), run_date)
     if run_date is None:
-        model.table.reload(lake.store, rows, scope.values.get("game_code"))
+        model.table.reload(lake.store, rows, game)
     else:
         model.table.merge(lake.store, rows)
 

@@ -40,6 +40,7 @@ FACT_LOGIN = Dataset(
     model_table("fact_login", LOGIN_COLUMNS, LOGIN_KEY, "login_date"),
     count_logins,
     needs=(LOGIN_LOG, GAMES),
+    day_by_day=True,
 )
 
 

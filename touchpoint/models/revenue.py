@@ -74,6 +74,7 @@ FACT_TRANSACTION = Dataset(
     model_table("fact_transaction", TRANSACTION_COLUMNS, TRANSACTION_KEY, "topup_date"),
     sum_transactions,
     needs=(TOPUP_LOG, GAMES),
+    day_by_day=True,
 )
 
 FACT_VIP_LEVEL = Dataset(

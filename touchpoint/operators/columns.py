@@ -19,6 +19,12 @@ def fill_defaults(rows: DataFrame) -> DataFrame:
     return rows.fillna("").fillna(0)
 
 
+def without_nan(rows: DataFrame) -> DataFrame:
+    """NaN becomes null, for stores that have no such value."""
+    doubles = (name for name, kind in rows.dtypes if kind == "double")
+    return rows.withColumns({name: F.nanvl(name, F.lit(None)) for name in doubles})
+
+
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add an expensive column that is evaluated exactly once per row.
 

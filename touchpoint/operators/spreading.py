@@ -1,0 +1,23 @@
+"""Keeping all cores busy when rows are few but expensive to parse."""
+
+from pyspark.sql import DataFrame
+
+from touchpoint.sources.folder import input_bytes, input_file_count
+
+# Spark gives a scan task at least this much of a file. Of compressed JSON or CSV text, a far
+# smaller share is already worth a task.
+_SCAN_TASK_BYTES = 4 * 1024 * 1024
+_PARSE_TASK_BYTES = 128 * 1024
+
+
+def spread_if_small(rows: DataFrame, by: str) -> DataFrame:
+    """Deal rows out by the column ``by`` if their files would leave most cores without a task.
+
+    Large inputs, and streams, are returned as they are and are not shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.isStreaming or input_file_count(rows) > cores // 2:
+        return rows
+    size = input_bytes(rows)
+    tasks = min(cores, size // _PARSE_TASK_BYTES)
+    return rows.repartition(tasks, by) if tasks > 2 * (size // _SCAN_TASK_BYTES + 1) else rows

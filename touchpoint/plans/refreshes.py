@@ -33,13 +33,14 @@ def refresh_touched_users(
     the first day of loads that count as recent: three days earlier by default.
     """
     since = since or day - BEHIND_BEFORE_REFRESH
+    scope = Scope.of(game_code=game)
 
     def named_in(log: RawTable) -> DataFrame:
-        rows = lake.raw(log, Scope.on(None, game_code=game)).where(~log.arrived_before(since))
+        rows = lake.raw(log, scope).where(~log.arrived_before(since))
         return rows.select(F.col("account_id").cast("string"), "game_code")
 
     touched = named_in(ACCOUNT_LOGINS).union(named_in(TOPUPS)).distinct()
-    users = lake.derive(model, game).join(touched, list(PLAYER), "left_semi")
+    users = lake.derive(model, scope).join(touched, list(PLAYER), "left_semi")
     model.table.merge(lake.store, stamped(users, day))
 
 

@@ -23,7 +23,9 @@ def report_delays(lake: Lake, table: RawTable) -> DataFrame:
 def extract_delays(lake: Lake, table: RawTable, id_column: str) -> DataFrame:
     """A log row is on time if it was extracted on the day after it happened."""
     versions = lake.raw(table).select(id_column, "loaded_at", table.day_column).distinct()
-    return _delays(table, versions, F.datediff(F.col("loaded_at").cast("date"), table.day_column) - 1)
+    return _delays(
+        table, versions, F.datediff(F.col("loaded_at").cast("date"), table.day_column) - 1
+    )
 
 
 def profile_delays(delays: DataFrame) -> DataFrame:

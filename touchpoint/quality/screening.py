@@ -22,8 +22,10 @@ _SCREENED = _by_day("screened", APP_EVENTS.schema + Schema.text("reason", "outco
 ACCEPTED = _by_day("screened/outcome=accepted", APP_EVENTS.schema)
 QUARANTINE = _by_day("screened/outcome=quarantined", APP_EVENTS.schema + Schema.text("reason"))
 
-DISTINCT_EVENTS = _by_day(
-    "distinct_events", APP_EVENTS.schema + Schema("copies bigint, last_report_date date")
+DISTINCT_EVENTS = PartitionedTable(
+    "quality/distinct_events",
+    APP_EVENTS.schema + Schema("copies bigint, last_report_date date"),
+    ("game_code",),
 )
 
 

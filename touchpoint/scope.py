@@ -37,6 +37,11 @@ class Scope:
         }
         return cls(first_day, last_day, allowed)
 
+    @classmethod
+    def of(cls, **values: Choice) -> Scope:
+        """All days."""
+        return cls.between(None, None, **values)
+
     @classmethod
     def on(cls, day: date | None, **values: Choice) -> Scope:
         return cls.between(day, day, **values)
@@ -47,6 +52,16 @@ class Scope:
         first_day = run_date - timedelta(days=LOOKBACK_DAYS) if run_date else None
         return cls.between(first_day, run_date, **values)
 
+    def on_all_days(self) -> Scope:
+        return Scope(values=self.values)
+
+    def allows(self, column: str, value: str) -> bool:
+        return column not in self.values or value in self.values[column]
+
+    def touches_week(self, monday: date) -> bool:
+        starts_in_time = (self.first_day or monday) - monday < timedelta(weeks=1)
+        return starts_in_time and monday <= (self.last_day or monday)
+
     def only_by(self, columns: Collection[str]) -> Scope:
         """The same days, without the restrictions on any other column than ``columns``."""
         kept = {name: choice for name, choice in self.values.items() if name in columns}

@@ -67,16 +67,14 @@ class ExportSource:
         found = {aliases.get(name, name): F.col(cell) for name, cell in zip(names, positions.names)}
         found |= {name: F.col(name) for name in text.columns}
         found.setdefault(table.arrival_column, F.col("_metadata.file_modification_time"))
-        declared = table.schema.types.items()
-        return text.select(
-            *(found.get(name, F.lit(None)).try_cast(kind).alias(name) for name, kind in declared)
-        )
+        declared = (found.get(name, F.lit(None)).alias(name) for name in table.schema.names)
+        return table.schema.parse(text.select(*declared))
 
 
 def _files_by_header(base: Folder, table: RawTable, scope: Scope) -> dict[str, list[str]]:
     """The files whose folders lie in ``scope``. Only their first lines are read here."""
     listing = base.spark.read.format("binaryFile").load(base.path)
-    by_folder = scope if table.day_column in listing.columns else Scope(values=scope.values)
+    by_folder = scope if table.day_column in listing.columns else scope.on_all_days()
     in_scope = listing.where(by_folder.only_by(listing.columns).condition(table.day_column))
     files = defaultdict(list)
     for path in sorted(row.path for row in in_scope.select("path").collect()):

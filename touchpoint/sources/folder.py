@@ -6,8 +6,9 @@ import tempfile
 import threading
 import uuid
 from dataclasses import dataclass
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _rename_lock = threading.Lock()
 
@@ -41,9 +42,11 @@ class Folder:
         found = (status.getPath().getName() for status in files.listStatus(path))
         return sorted(name for name in found if not name.startswith((".", "_")))
 
-    def has_match(self, pattern: str) -> bool:
+    def last_match(self, pattern: str) -> str | None:
+        """The name of the last path, in text order, that matches a glob below the folder."""
         files, path = (self / pattern)._locate()
-        return bool(files.globStatus(path))
+        matches = files.globStatus(path)
+        return matches[len(matches) - 1].getPath().getName() if matches else None
 
     def read_text(self, name: str) -> str:
         files, path = (self / name)._locate()
@@ -79,6 +82,15 @@ class Folder:
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
 
+def input_file_count(rows: DataFrame) -> int:
+    """How many files ``rows`` come from, without fetching each of their names."""
+    return len(rows._jdf.inputFiles())
+
+
+def input_bytes(rows: DataFrame) -> int:
+    return sum(Folder(rows.sparkSession, unquote(path)).size() for path in rows.inputFiles())
+
+
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder that all executors share, which the cluster names in ``spark.checkpoint.dir``.
 

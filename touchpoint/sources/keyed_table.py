@@ -15,6 +15,7 @@ import json
 import uuid
 from collections.abc import Callable, Collection, Iterable
 from dataclasses import asdict, dataclass, field
+from datetime import date
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
@@ -22,8 +23,9 @@ from pyspark.sql import functions as F
 
 from touchpoint.operators.lineage import checkpoint
 from touchpoint.operators.ranking import first_per_key
+from touchpoint.scope import EVERYTHING, Choice, Scope
 from touchpoint.sources.folder import Folder
-from touchpoint.sources.partitioned_table import read_partitions
+from touchpoint.sources.partitioned_table import gather_partitions, read_partitions
 from touchpoint.sources.schema import Schema
 
 # During a merge this column tells incoming rows (true) from stored ones (false).
@@ -61,22 +63,26 @@ class KeyedTable:
     precedence: Callable[[], list[Column]] = incoming_wins
 
     def exists(self, store: Folder) -> bool:
-        return bool((store / self.name / "versions").names())
+        return (store / self.name / "versions").last_match("*.json") is not None
 
     def version(self, store: Folder) -> Version:
         versions = store / self.name / "versions"
-        names = versions.names()
-        return Version(**json.loads(versions.read_text(names[-1]))) if names else Version()
+        newest = versions.last_match("*.json")
+        return Version(**json.loads(versions.read_text(newest))) if newest else Version()
 
-    def read(self, store: Folder) -> DataFrame:
-        """The table as it is now. Later writes do not change what the result holds."""
+    def read(self, store: Folder, scope: Scope = EVERYTHING) -> DataFrame:
+        """The rows in ``scope`` as they are now, whatever is written later.
+
+        Folders of other games and weeks are not even listed.
+        """
         version = self.version(store)
-        return self._read(store, version, version.writes)
+        parts = [part for part in version.writes if _may_hold(part, scope)]
+        return self._read(store, version, parts).where(scope.condition(self.day_column))
 
-    def reload(self, store: Folder, rows: DataFrame, games: Collection[str] | None = None) -> None:
-        """Make ``rows`` the whole content of the table, or of the part that belongs to ``games``."""
+    def reload(self, store: Folder, rows: DataFrame, game: Choice = None) -> None:
+        """Make ``rows`` all that the table holds, or all that it holds for some games."""
         base = self.version(store)
-        replaced = [part for part in base.writes if games is None or _labels(part)[0] in games]
+        replaced = [part for part in base.writes if _may_hold(part, Scope.of(game_code=game))]
         self._commit(store, base, rows, replaced)
 
     def merge(self, store: Folder, rows: DataFrame) -> None:
@@ -85,9 +91,12 @@ class KeyedTable:
         rows = self.schema.conform(rows)
         touched = []
         if base.writes:
-            rows = checkpoint(rows)
-            may_move = self.day_column is not None and self.day_column not in self.key
-            touched = self._touched(store, base, rows, rows.select(*self.key) if may_move else None)
+            concerned = rows = checkpoint(rows)
+            if self.day_column and self.day_column not in self.key:
+                # The stored row of a key may lie in another week than the incoming one.
+                stored = self._read(store, base, base.writes)
+                concerned = rows.unionByName(stored.join(rows, list(self.key), "left_semi"))
+            touched = self._partitions_of(base, concerned)
         if touched:
             stored = self._read(store, base, touched).withColumn(IS_INCOMING, F.lit(False))
             both = stored.unionByName(rows.withColumn(IS_INCOMING, F.lit(True)))
@@ -95,18 +104,16 @@ class KeyedTable:
         self._commit(store, base, rows, touched)
 
     def swap(
-        self, store: Folder, outdated: DataFrame, rows: DataFrame, batch_id: int | None = None
+        self, store: Folder, keys: DataFrame, rows: DataFrame, batch_id: int | None = None
     ) -> None:
-        """In one step, remove the rows that match ``outdated`` on its columns and add ``rows``."""
+        """Make ``rows`` all that the table holds for ``keys``; a key without a row is removed.
+
+        ``keys`` must include the key of every row. The table's day must be part of its key.
+        """
         base = self.version(store)
-        rows = self.schema.conform(rows)
-        touched = []
-        if base.writes:
-            rows = checkpoint(rows)
-            touched = self._touched(store, base, rows, outdated)
-            kept = self._read(store, base, touched).join(outdated, outdated.columns, "left_anti")
-            rows = kept.unionByName(rows)
-        self._commit(store, base, rows, touched, batch_id)
+        touched = self._partitions_of(base, keys) if base.writes else []
+        kept = self._read(store, base, touched).join(keys, list(self.key), "left_anti")
+        self._commit(store, base, kept.unionByName(self.schema.conform(rows)), touched, batch_id)
 
     def superseded_folders(self, store: Folder) -> list[str]:
         """The folders that the newest version no longer uses, for a retention policy to expire."""
@@ -138,19 +145,14 @@ class KeyedTable:
             return self.schema.empty(store.spark)
         return read_partitions(data, paths, self.schema, tuple(self._partition_columns()))
 
-    def _touched(
-        self, store: Folder, base: Version, rows: DataFrame, outdated: DataFrame | None
-    ) -> list[str]:
-        """The stored partitions that receive one of ``rows`` or hold a match of ``outdated``."""
-        if outdated is not None:
-            stored = self._read(store, base, base.writes)
-            rows = rows.unionByName(stored.join(outdated, outdated.columns, "left_semi"))
+    def _partitions_of(self, base: Version, rows: DataFrame) -> list[str]:
+        """The stored partitions in which any of ``rows`` belongs."""
         labels = [
             F.coalesce(column.cast("string"), F.lit("")).alias(name)
             for name, column in self._partition_columns().items()
         ]
         found = {tuple(row) for row in rows.select(*labels).distinct().collect()}
-        return [part for part in base.writes if _labels(part) in found]
+        return [part for part in base.writes if tuple(_labels(part).values()) in found]
 
     def _commit(
         self,
@@ -179,18 +181,20 @@ class KeyedTable:
         write = f"write=w{uuid.uuid4().hex}"
         folder = store / self.name / "data" / write
         columns = self._partition_columns()
-        (
-            self.schema.conform(rows)
-            .withColumns(columns)
-            .hint("rebalance", *columns)
-            .sortWithinPartitions(*columns, *(name for name in self.key if name not in columns))
-            .write.partitionBy(*columns)
-            .parquet(folder.path)
-        )
+        gathered = gather_partitions(self.schema.conform(rows).withColumns(columns), tuple(columns))
+        in_key_order = gathered.sortWithinPartitions(*dict.fromkeys([*columns, *self.key]))
+        in_key_order.write.partitionBy(*columns).parquet(folder.path)
         return dict.fromkeys(self._partitions_in(folder), write)
 
 
-def _labels(part: str) -> tuple[str, ...]:
-    """The values in a path such as ``game_code=a/week=2024-01-01``, with '' for none."""
-    values = (unquote(level.partition("=")[2]) for level in part.split("/"))
-    return tuple("" if value == _NO_VALUE else value for value in values)
+def _labels(part: str) -> dict[str, str]:
+    """The columns of a path such as ``game_code=a/week=2024-01-01``, with '' for no value."""
+    levels = (level.partition("=") for level in part.split("/"))
+    return {name: "" if value == _NO_VALUE else unquote(value) for name, _, value in levels}
+
+
+def _may_hold(part: str, scope: Scope) -> bool:
+    labels = _labels(part)
+    if labels.get("week") and not scope.touches_week(date.fromisoformat(labels["week"])):
+        return False
+    return all(scope.allows(name, value) for name, value in labels.items())

@@ -35,6 +35,15 @@ def read_partitions(
     return rows.select(*schema.names, *origin).fillna("", labels)
 
 
+def gather_partitions(rows: DataFrame, partition_by: tuple[str, ...]) -> DataFrame:
+    """Prepare a write, so that not every task leaves a small file in every partition.
+
+    Rebalancing gives a small partition one file and splits a large one over many tasks. With just
+    a folder per game the files are large enough as they are, and the shuffle is saved.
+    """
+    return rows if partition_by == ("game_code",) else rows.hint("rebalance", *partition_by)
+
+
 @dataclass(frozen=True, eq=False)
 class PartitionedTable:
     """A table that is written one set of partitions at a time, and that any engine can read.
@@ -52,13 +61,16 @@ class PartitionedTable:
     def exists(self, store: Folder) -> bool:
         return bool((store / self.name).names())
 
-    def read(self, store: Folder, pattern: str = "", path_column: str | None = None) -> DataFrame:
+    def read(self, store: Folder, scope: Scope = EVERYTHING) -> DataFrame:
+        return self.scan(store).where(scope.condition(self.day_column))
+
+    def scan(self, store: Folder, pattern: str = "", path_column: str | None = None) -> DataFrame:
         """Read the table, or only the folders that match a glob ``pattern`` below it.
 
         ``path_column`` names an added column that holds the file of each row.
         """
         base = store / self.name
-        if not (base.has_match(pattern) if pattern else self.exists(store)):
+        if not (base.last_match(pattern) if pattern else self.exists(store)):
             schema = self.schema + Schema.text(path_column) if path_column else self.schema
             return schema.empty(store.spark)
         paths = [(base / pattern).path]
@@ -68,9 +80,8 @@ class PartitionedTable:
 
     def overwrite(self, store: Folder, rows: DataFrame) -> None:
         """Replace the partitions for which there are rows, and leave all others alone."""
-        # Rebalancing gives a small partition one file and splits a large one over many tasks.
-        balanced = self.schema.conform(rows).hint("rebalance", *self.partition_by)
-        writer = self._writer(balanced).option("partitionOverwriteMode", "dynamic")
+        gathered = gather_partitions(self.schema.conform(rows), self.partition_by)
+        writer = self._writer(gathered).option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*self.partition_by).save((store / self.name).path)
 
     def replace(self, store: Folder, rows: DataFrame, scope: Scope = EVERYTHING) -> None:
@@ -90,7 +101,7 @@ class PartitionedTable:
             self._blank_folders_of(store, old_files & self._files(store, in_partitions))
 
     def _files(self, store: Folder, condition: Column) -> set[str]:
-        paths = self.read(store, path_column="path").where(condition).select("path").distinct()
+        paths = self.scan(store, path_column="path").where(condition).select("path").distinct()
         return {unquote(row.path) for row in paths.collect()}
 
     def _blank_folders_of(self, store: Folder, files: set[str]) -> None:

@@ -40,11 +40,17 @@ class Schema:
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Select exactly these columns, in order and with these types."""
-        return rows.selectExpr(
-            *(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.types.items())
-        )
+        return self._select(rows, "CAST(`{name}` AS {kind})")
+
+    def parse(self, rows: DataFrame) -> DataFrame:
+        """Like ``conform``, for delivered text: what does not fit its type becomes null."""
+        return self._select(rows, "TRY_CAST(`{name}` AS {kind})")
 
     def empty(self, spark: SparkSession) -> DataFrame:
-        return spark.range(0).selectExpr(
-            *(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in self.types.items())
+        return self._select(spark.range(0), "CAST(NULL AS {kind})").limit(0)
+
+    def _select(self, rows: DataFrame, value: str) -> DataFrame:
+        column = value + " AS `{name}`"
+        return rows.selectExpr(
+            *(column.format(name=name, kind=kind) for name, kind in self.types.items())
         )

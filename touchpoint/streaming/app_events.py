@@ -8,7 +8,6 @@ from touchpoint.events.app import APP, REGISTRATION_EVENT, mobile_lines
 from touchpoint.events.installs import DEVICE, is_install
 from touchpoint.events.payloads import with_app_fields
 from touchpoint.events.registrations import USER, app_candidates, earliest_known_touch
-from touchpoint.events.routing import UNROUTED
 from touchpoint.functions.labels import is_filled
 from touchpoint.functions.times import DAY, seconds
 from touchpoint.lake import Lake
@@ -50,14 +49,15 @@ REGISTERED_INSTALLS = AppendedTable(
 
 
 def start_routing(lake: Lake, events: DataFrame, every: str | None = None) -> StreamingQuery:
-    lines = mobile_lines(events).withColumn("event_table", APP.event_table())
-    routed = with_app_fields(lines.where(F.col("event_table") != UNROUTED), "user_id", "server_id")
+    routed = with_app_fields(APP.routed(mobile_lines(events)), "user_id", "server_id")
     return ROUTED_EVENTS.start(lake, routed, every)
 
 
 def start_registrations(lake: Lake, events: DataFrame, every: str | None = None) -> StreamingQuery:
     def upsert(candidates: DataFrame, _batch_id: int) -> None:
-        LIVE_REGISTRATIONS.merge(lake.store, first_per_key(candidates, USER, earliest_known_touch()))
+        LIVE_REGISTRATIONS.merge(
+            lake.store, first_per_key(candidates, USER, earliest_known_touch())
+        )
 
     candidates = LIVE_REGISTRATIONS.schema.conform(app_candidates(events)).fillna("")
     return start_batches(lake, LIVE_REGISTRATIONS.name, candidates, upsert, every)

@@ -41,12 +41,15 @@ def add_visits(store: Folder, visits: DataFrame, batch_id: int) -> None:
         return
     fresh = sessionize(visits, BROWSER, "time", SESSION_GAP_SECONDS, {"events": F.count("*")})
     fresh = checkpoint(WEB_SESSIONS.schema.conform(fresh))
-    known = checkpoint(WEB_SESSIONS.read(store).join(fresh, list(BROWSER), "left_semi"))
+    known = WEB_SESSIONS.read(store).join(fresh, list(BROWSER), "left_semi")
     joined = join_sessions(known.union(fresh), BROWSER, SESSION_GAP_SECONDS, ["events"])
-    joined = checkpoint(WEB_SESSIONS.schema.conform(joined))
-    # Only the sessions that changed are written, so old weeks are left alone.
-    outdated = known.join(joined, joined.columns, "left_anti")
-    WEB_SESSIONS.swap(store, outdated, joined.join(known, joined.columns, "left_anti"), batch_id)
+    # A session that is the same before and after is not written, so old weeks are left alone.
+    changed = checkpoint(
+        known.withColumn("was_stored", F.lit(True))
+        .join(joined, known.columns, "full")
+        .where("was_stored IS NULL OR session_no IS NULL")
+    )
+    WEB_SESSIONS.swap(store, changed, changed.where("was_stored IS NULL"), batch_id)
 
 
 def start_web_sessions(lake: Lake, events: DataFrame, every: str | None = None) -> StreamingQuery:
