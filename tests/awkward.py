@@ -1,7 +1,7 @@
 """Small made-up raw tables in which every rare case is common.
 
 Values come from tiny sets, so ties, repeats, nulls, blanks and boundary times meet in every
-combination. Broken JSON and odd CSV text are corrupted on purpose.
+combination. The broken JSON and odd CSV text are made up for the tests, like all the rest.
 """
 
 import json
@@ -266,10 +266,12 @@ class _Maker(random.Random):
     def character(self) -> dict:
         game = self.game()
         return dict(
-            character_id=self.pick(None, 1, 2),
+            character_id=self.pick(None, *range(12)),
             game_code=game,
-            snapshot_date=day(self.pick(0, 7 if game == "alpha" else 5)),
+            snapshot_date=day(self.pick(0, 2, 7 if game == "alpha" else 5)),
             character_name=self.choice(TEXTS),
+            level=self.pick(None, 1, 2, 3),
+            is_banned=self.pick(None, False, False, True),
             combat_power=self.pick(None, float("nan")),
             created_at=self.pick(None, at(6)),
             last_active_at=at(6) + timedelta(microseconds=game == "alpha"),

@@ -51,7 +51,7 @@ def test_very_long_fields_and_records_are_read_whole(spark):
 
 
 def test_a_drop_is_stored_as_csv_and_replaced_on_its_own(lake_of, store):
-    # The second file has broken quoting on purpose.
+    # The files are made up for the test; the second has broken quoting on purpose.
     first = lake_of(feed_files=[delivered("A\n1"), delivered('A\n"2'), delivered("B\n3", 1)])
     ingest_drop(first, "north", "visits", day(0))
     ingest_drop(first, "north", "visits", day(1))

@@ -78,7 +78,7 @@ def test_defaults_fill_text_and_numbers_only(spark):
 
 def test_user_id_follows_the_platform(spark):
     inner = {"user_id": "inner"}
-    # The last five payloads are broken on purpose.
+    # The payloads are made up for the test, and the last five are broken on purpose.
     cases = [
         ("ios", '{"user_id": 7, "af_fid": "flat"}', "7"),
         ("pc", '{"user_id": 7, "af_fid": "flat"}', "flat"),

@@ -65,7 +65,7 @@ def test_sessions(spark, dice):
 
 @pytest.mark.parametrize("direction", ["backward", "forward"])
 def test_nearest_mark(spark, dice, direction):
-    rows, marks = timed_rows(dice, 300, 1), timed_rows(dice, 300, 3)
+    rows, marks = timed_rows(dice, 300, 5), timed_rows(dice, 300, 3)
     marks_of = by_key(marks)
 
     def nearest(key, time):
@@ -79,7 +79,8 @@ def test_nearest_mark(spark, dice, direction):
         ["key"],
         "time",
         direction,
-        ["value"],
+        spread_by="value",
+        values=["value"],
     )
     expected = [(key, time, *nearest(key, time)) for key, time, _ in rows] + [(0, None, None, None)]
     assert_same_rows(rows_of(found, "key", "time", "mark.time", "mark.value"), expected)

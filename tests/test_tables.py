@@ -102,7 +102,7 @@ def test_a_stop_just_before_the_commit_changes_nothing(store, frame, monkeypatch
 
 def test_a_damaged_table_is_an_error_and_not_a_first_run(store, frame):
     KEYED.merge(store, frame(("a", 1, day(0), "good")))
-    # The version file is corrupted on purpose.
+    # This corrupted version file is made up for the test.
     Path(store.path, "keyed/versions/00000002.json").write_text("{")
     with pytest.raises(ValueError):
         KEYED.merge(store, frame(("a", 2, day(0), "new")))

@@ -56,9 +56,8 @@ def follow_funnel(installs: DataFrame, events: DataFrame) -> DataFrame:
 
 def count_uninstalls(installs: DataFrame, lines: DataFrame) -> DataFrame:
     uninstalls = lines.where(F.col("report").contains("uninstall") & is_filled("device_id"))
-    devices = with_nearest_mark(
-        checkpoint(first_installs(installs)), uninstalls, DEVICE, "event_time", "forward"
-    )
+    devices = checkpoint(first_installs(installs))
+    devices = with_nearest_mark(devices, uninstalls, DEVICE, "event_time", "forward", "device_id")
     kept_for = F.col("mark.event_time") - F.col("event_time")
     counts = devices.groupBy("game_code", "platform", "media_source").agg(
         F.count("*").alias("devices"),

@@ -1,14 +1,16 @@
-"""Sharing the credit for an install among all the media sources that touched it."""
+"""How much is attributed at all, and how the sources that touched an install share it."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchpoint.events.app import is_payment
 from touchpoint.events.installs import DEVICE, INSTALLS
-from touchpoint.functions.labels import is_filled
+from touchpoint.events.registrations import STATE_CHANGES, USER
+from touchpoint.functions.labels import has_unknown_source, is_filled
 from touchpoint.functions.numbers import ratio, total
 from touchpoint.lake import Lake
 from touchpoint.operators.markov import removal_losses
+from touchpoint.scope import LOOKBACK_DAYS
 from touchpoint.sources.raw import APP_EVENTS, CONTRIBUTORS
 
 # Shares below this are floating-point noise.
@@ -63,6 +65,29 @@ def credit_by_removal(installs: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
+def measure_coverage(changes: DataFrame) -> DataFrame:
+    """A source that becomes known too late is one that the eight-day user refresh never sees."""
+    known_on = F.min(F.when(~has_unknown_source(), F.col("report_date")))
+    users = changes.groupBy(*USER).agg(
+        F.min("report_date").alias("first_date"),
+        F.datediff(known_on, F.min("report_date")).alias("waited"),
+    )
+    waited = F.col("waited")
+    return users.groupBy("game_code", "first_date").agg(
+        F.count("*").alias("users"),
+        F.count_if(waited == 0).alias("known_at_once"),
+        F.count_if(waited.between(1, LOOKBACK_DAYS)).alias("known_within_lookback"),
+        F.count_if(waited > LOOKBACK_DAYS).alias("known_too_late"),
+        F.count_if(waited.isNull()).alias("still_unknown"),
+        ratio(F.count(waited), F.count("*")).alias("coverage"),
+    )
+
+
+def attribution_coverage(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
+    """For the app users first seen on each day, how many got a known source, and how soon."""
+    return measure_coverage(Lake.open(spark, source, store).rows(STATE_CHANGES))
+
+
 def multi_touch_attribution(
     spark: SparkSession, source: str, store: str | None = None
 ) -> DataFrame:

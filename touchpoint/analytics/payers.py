@@ -1,15 +1,18 @@
-"""Who pays: the VIP tiers over time, and the biggest spenders."""
+"""Who pays: the VIP tiers over time, the biggest spenders, and the packages they buy."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchpoint.functions.labels import or_default
+from touchpoint.functions.numbers import ratio
 from touchpoint.lake import Lake
 from touchpoint.models.loading import PLAYER
 from touchpoint.models.revenue import FACT_TRANSACTION, FACT_VIP_LEVEL, lifetime_spend
 from touchpoint.models.users import DIM_USER
 from touchpoint.operators.day_spans import daily_totals
+from touchpoint.operators.lineage import checkpoint
 from touchpoint.operators.ranking import top_per_key
+from touchpoint.operators.skew import with_key_total
 
 TOP_SPENDERS = 100
 
@@ -61,6 +64,33 @@ def biggest_spenders(
     )
 
 
+def rate_packages(transactions: DataFrame) -> DataFrame:
+    """An entry payer bought the package on their first paying day, a repeat payer on two days."""
+    bought = checkpoint(
+        transactions.groupBy(*PLAYER, "package_id").agg(
+            F.min("topup_date").alias("first_day"),
+            F.max("topup_date").alias("last_day"),
+            F.sum("transaction").alias("transactions"),
+            F.sum("revenue").alias("revenue"),
+        )
+    )
+    first_day = F.col("first_day")
+    bought = with_key_total(bought, PLAYER, "package_id", "first_paying_day", first_day, F.min)
+    packages = bought.groupBy("game_code", "package_id").agg(
+        F.count("*").alias("payers"),
+        F.count_if(first_day == F.col("first_paying_day")).alias("entry_payers"),
+        F.count_if(first_day < F.col("last_day")).alias("repeat_payers"),
+        F.sum("transactions").alias("transactions"),
+        F.sum("revenue").alias("revenue"),
+    )
+    return packages.withColumns(
+        {
+            "repeat_rate": ratio("repeat_payers", "payers"),
+            "revenue_per_payer": ratio("revenue", "payers"),
+        }
+    )
+
+
 def vip_tier_population(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
     """The payers in each VIP tier on every day, and how many have just entered it."""
     lake = Lake.open(spark, source, store).holding(FACT_VIP_LEVEL)
@@ -71,3 +101,8 @@ def top_spenders(spark: SparkSession, source: str, store: str | None = None) ->
     """Each game's hundred biggest spenders, with their share of revenue and their source."""
     lake = Lake.open(spark, source, store).holding(FACT_TRANSACTION)
     return biggest_spenders(lake.rows(FACT_TRANSACTION), lake.rows(DIM_USER))
+
+
+def package_performance(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
+    """Which packages turn players into payers, and which are bought again."""
+    return rate_packages(Lake.open(spark, source, store).rows(FACT_TRANSACTION))

@@ -84,6 +84,7 @@ def payments_with_level(steps: DataFrame, levels: DataFrame) -> DataFrame:
         USER,
         "event_time",
         "backward",
+        spread_by="line_id",
         values=["level"],
     )
     return marked.selectExpr(*payments.columns, "mark.level", "mark.event_time AS level_time")

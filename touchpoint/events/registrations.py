@@ -181,6 +181,11 @@ def state_changes(candidates: DataFrame) -> DataFrame:
     return changes.where(~F.col("line_id").eqNullSafe(F.col("previous_line_id"))).fillna("")
 
 
+STATE_CHANGES = Dataset(
+    CHANGE_LOG, lambda events: state_changes(app_candidates(events)), needs=(APP_EVENTS,)
+)
+
+
 def log_state_changes(lake: Lake, scope: Scope = EVERYTHING) -> None:
     """Log the changes of the days in ``scope``. The log of earlier days stands in for the state."""
     candidates = app_candidates(lake.raw(APP_EVENTS, scope))

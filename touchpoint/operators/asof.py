@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchpoint.functions.times import HOUR, time_slot
+from touchpoint.operators.skew import SALT, with_salt
 
 
 def with_nearest_mark(
@@ -15,6 +16,7 @@ def with_nearest_mark(
     key: Sequence[str],
     time: str,
     direction: Literal["backward", "forward"],
+    spread_by: str,
     values: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``mark``: the ``time`` and ``values`` of the nearest mark, or null if there is none.
@@ -22,14 +24,15 @@ def with_nearest_mark(
     A mark at the very same time counts. Among marks with equal times, looking backward takes the
     greatest ``values`` and looking forward the least. Both inputs are read more than once.
 
-    No pairs of rows and marks are formed, and no task sees more than the distinct instants of one
-    key in one hour: each hour is searched on its own, starting from a mark that is carried in from
-    a summary of the other hours.
+    No pairs of rows and marks are formed. Each hour of a key is searched on its own, over its
+    distinct instants, starting from a mark that a summary of the other hours carries in. Rows
+    that share an instant fetch their answer under different salts, taken from ``spread_by``.
     """
     nearest, order = {"backward": (F.max, F.asc), "forward": (F.min, F.desc_nulls_first)}[direction]
+    rows = with_salt(rows, spread_by)
     timeline = (
         marks.select(*key, time, F.struct(time, *values).alias("mark"))
-        .unionByName(rows.select(*key, time), allowMissingColumns=True)
+        .unionByName(rows.select(*key, time, SALT), allowMissingColumns=True)
         .where(F.col(time).isNotNull())
         .withColumn("_hour", time_slot(F.col(time), HOUR))
     )
@@ -40,14 +43,12 @@ def with_nearest_mark(
         "mark", nearest("mark").over(passed.rowsBetween(Window.unboundedPreceding, -1))
     )
 
-    instants = timeline.groupBy(*key, "_hour", time).agg(
-        nearest("mark").alias("mark"), F.bool_or(F.col("mark").isNull()).alias("_is_asked")
-    )
+    instants = timeline.groupBy(*key, "_hour", time, SALT).agg(nearest("mark").alias("mark"))
     # A carried mark has no time of its own, so it sorts ahead of the instants of its hour.
-    in_hour = Window.partitionBy(*key, "_hour").orderBy(order(time))
+    up_to_now = Window.partitionBy(*key, "_hour").orderBy(order(time))
     answers = (
         instants.unionByName(carried.where(F.col("mark").isNotNull()), allowMissingColumns=True)
-        .withColumn("mark", nearest("mark").over(in_hour.rowsBetween(Window.unboundedPreceding, 0)))
-        .where("_is_asked")
+        .withColumn("mark", nearest("mark").over(up_to_now))
+        .drop("_hour")
     )
-    return rows.join(answers.select(*key, time, "mark"), [*key, time], "left")
+    return rows.join(answers, [*key, time, SALT], "left").drop(SALT)

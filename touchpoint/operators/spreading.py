@@ -1,6 +1,6 @@
 """Keeping all cores busy when rows are few but expensive to parse."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from touchpoint.sources.folder import input_bytes, input_file_count
 
@@ -10,6 +10,11 @@ _SCAN_TASK_BYTES = 4 * 1024 * 1024
 _PARSE_TASK_BYTES = 128 * 1024
 
 
+def worthwhile_tasks(spark: SparkSession, size: int) -> int:
+    """How many tasks, up to one per core, should share the parsing of ``size`` bytes of files."""
+    return min(spark.sparkContext.defaultParallelism, size // _PARSE_TASK_BYTES + 1)
+
+
 def spread_if_small(rows: DataFrame, by: str) -> DataFrame:
     """Deal rows out by the column ``by`` if their files would leave most cores without a task.
 
@@ -19,5 +24,5 @@ def spread_if_small(rows: DataFrame, by: str) -> DataFrame:
     if rows.isStreaming or input_file_count(rows) > cores // 2:
         return rows
     size = input_bytes(rows)
-    tasks = min(cores, size // _PARSE_TASK_BYTES)
+    tasks = worthwhile_tasks(rows.sparkSession, size)
     return rows.repartition(tasks, by) if tasks > 2 * (size // _SCAN_TASK_BYTES + 1) else rows

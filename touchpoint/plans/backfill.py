@@ -81,6 +81,13 @@ def backfill_logins(
     return ranges
 
 
+def backfill_all_logins(lake: Lake) -> None:
+    """One run for each date from the first to the last login."""
+    first, last = lake.raw(ACCOUNT_LOGINS).agg(F.min("login_date"), F.max("login_date")).first()
+    if first is not None:
+        backfill_logins(lake, first, last)
+
+
 def finished_run_dates(store: Folder) -> set[date]:
     ranges = (map(date.fromisoformat, name.split("_")) for name in _progress(store).names())
     return {day for first, last in ranges for day in _days(first, last)}
@@ -108,7 +115,5 @@ def _open_ranges(
 def login_backfill_resume(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
     """Backfill the login table over all login dates, going on from where a stopped run ended."""
     lake = Lake.open(spark, source, store)
-    first, last = lake.raw(ACCOUNT_LOGINS).agg(F.min("login_date"), F.max("login_date")).first()
-    if first is not None:
-        backfill_logins(lake, first, last)
+    backfill_all_logins(lake)
     return FACT_LOGIN.table.read(lake.store)

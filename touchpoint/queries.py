@@ -15,7 +15,12 @@ from touchpoint.analytics.activity import (
     daily_game_kpis,
     rolling_active_users,
 )
-from touchpoint.analytics.attribution import markov_channel_attribution, multi_touch_attribution
+from touchpoint.analytics.attribution import (
+    attribution_coverage,
+    markov_channel_attribution,
+    multi_touch_attribution,
+)
+from touchpoint.analytics.characters import character_turnover
 from touchpoint.analytics.cohorts import cohort_lifetime_value, cohort_retention
 from touchpoint.analytics.estimates import (
     approx_active_devices,
@@ -25,7 +30,7 @@ from touchpoint.analytics.estimates import (
 from touchpoint.analytics.fraud import install_fraud_scoring, partner_fraud_summary
 from touchpoint.analytics.gameplay import device_sessions, level_progression, login_failure_rates
 from touchpoint.analytics.identity import attribution_link_propagation, identity_graph_components
-from touchpoint.analytics.payers import top_spenders, vip_tier_population
+from touchpoint.analytics.payers import package_performance, top_spenders, vip_tier_population
 from touchpoint.analytics.postbacks import privacy_postback_revenue_estimate
 from touchpoint.analytics.purchases import (
     level_at_purchase,
@@ -88,6 +93,7 @@ from touchpoint.plans.refreshes import (
     transaction_lookback_refresh,
     vip_level_lookback_refresh,
 )
+from touchpoint.quality.corrections import login_refresh_audit, topup_corrections
 from touchpoint.quality.feeds import feed_drop_completeness, feed_header_catalog, feed_type_drift
 from touchpoint.quality.lateness import late_arrival_profile
 from touchpoint.quality.payload_keys import payload_key_profile
@@ -120,8 +126,10 @@ __all__ = [
     "approx_active_devices",
     "approx_heavy_hitters",
     "approx_spend_percentiles",
+    "attribution_coverage",
     "attribution_link_propagation",
     "campaign_return",
+    "character_turnover",
     "churn_prediction",
     "cohort_lifetime_value",
     "cohort_marketing",
@@ -160,10 +168,12 @@ __all__ = [
     "level_progression",
     "login_backfill_resume",
     "login_failure_rates",
+    "login_refresh_audit",
     "marketing_spend_rollup",
     "markov_channel_attribution",
     "model_full_reload",
     "multi_touch_attribution",
+    "package_performance",
     "partner_fraud_summary",
     "partner_report_load",
     "partner_report_model",
@@ -188,6 +198,7 @@ __all__ = [
     "stream_vip_status",
     "stream_web_sessions",
     "top_spenders",
+    "topup_corrections",
     "touch_to_install_profile",
     "transaction_lookback_refresh",
     "uninstall_rates",

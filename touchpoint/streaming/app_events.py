@@ -17,6 +17,9 @@ from touchpoint.sources.raw import APP_EVENTS, APP_INSTALLS
 from touchpoint.sources.schema import Schema
 from touchpoint.streaming.running import AppendedTable, replay, start_batches
 
+# One device's day is matched in up to this many squared tasks, for this many times the state.
+MATCH_LANES = 3
+
 ROUTED_EVENTS = AppendedTable(
     "live/routed_events",
     Schema("""
@@ -63,30 +66,34 @@ def start_registrations(lake: Lake, events: DataFrame, every: str | None = None)
     return start_batches(lake, LIVE_REGISTRATIONS.name, candidates, upsert, every)
 
 
-def registrations_within_a_day(installs: DataFrame, events: DataFrame) -> DataFrame:
+def registrations_within_a_day(
+    installs: DataFrame, events: DataFrame, lanes: int = MATCH_LANES
+) -> DataFrame:
     """Each install with the registrations on its device in the 24 hours from then on.
 
-    The calendar day is part of the join key: an install waits under its own day and the next. A
-    line is therefore compared with one day of its device, and a busy device is spread over days.
+    The day of the install is part of the join key, and a registration looks under its own day and
+    the one before. To spread a device that is busy within one day, each line also takes one of
+    several lanes and is sent to all lanes of the other side, so that a pair meets exactly once.
     """
 
-    def side(lines: DataFrame, name: str) -> DataFrame:
+    def side(lines: DataFrame, name: str, other: str, days_back: list[int]) -> DataFrame:
         timed = lines.where(is_filled("device_id") & F.col("event_time").isNotNull())
-        return timed.selectExpr(
+        days = (F.date_sub(F.col("event_time").cast("date"), back) for back in days_back)
+        return timed.select(
             *DEVICE,
-            f"line_id AS {name}_line_id",
-            f"event_time AS {name}_time",
-            "DATE(event_time) AS day",
-        )
-
-    waiting = side(installs.where(is_install()), "install").withColumn(
-        "day", F.explode(F.array("day", F.date_add("day", 1)))
+            F.col("line_id").alias(f"{name}_line_id"),
+            F.col("event_time").alias(f"{name}_time"),
+            F.pmod(F.hash("line_id"), F.lit(lanes)).alias(f"{name}_lane"),
+            F.explode(F.array(*days)).alias("install_day"),
+        ).withColumn(f"{other}_lane", F.explode(F.lit(list(range(lanes)))))
+
+    registrations = events.where(F.col("event_name") == REGISTRATION_EVENT)
+    pairs = side(installs.where(is_install()), "install", "registration", [0]).join(
+        side(registrations, "registration", "install", [0, 1]),
+        [*DEVICE, "install_day", "install_lane", "registration_lane"],
     )
-    registrations = side(events.where(F.col("event_name") == REGISTRATION_EVENT), "registration")
     installed = F.col("install_time")
-    return waiting.join(registrations, [*DEVICE, "day"]).where(
-        F.col("registration_time").between(installed, installed + seconds(DAY))
-    )
+    return pairs.where(F.col("registration_time").between(installed, installed + seconds(DAY)))
 
 
 def start_matching(
