@@ -14,10 +14,10 @@ from touchpoint.models.loading import LAST_RUN_DATE, load_model
 from touchpoint.models.logins import FACT_LOGIN
 from touchpoint.models.revenue import FACT_VIP_LEVEL
 from touchpoint.models.users import DIM_USER
+from touchpoint.parallel import RunFailedError, Step, run_steps
 from touchpoint.plans import daily
 from touchpoint.plans.backfill import backfill_logins, finished_run_dates
 from touchpoint.plans.daily import MODELS, resolve_run_date, run_daily
-from touchpoint.plans.steps import RunFailedError, Step, run_steps
 from touchpoint.sources.folder import Folder
 
 

@@ -5,17 +5,18 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
-from tests.support import day, sample
+from tests.support import day, rows_of, sample
 from touchpoint import queries
 from touchpoint.events.app import APP_LEVEL, app_table
 from touchpoint.events.registrations import APP_USERS
-from touchpoint.ingest.logs import load_logins
+from touchpoint.ingest.logs import LOGIN_LOG, load_logins
 from touchpoint.lake import Lake
 from touchpoint.models.loading import load_model
 from touchpoint.models.logins import FACT_LOGIN
 from touchpoint.models.revenue import FACT_TRANSACTION, FACT_VIP_LEVEL
 from touchpoint.models.users import DIM_USER
 from touchpoint.operators import lineage, spreading
+from touchpoint.operators.matching import rows_matching
 from touchpoint.scope import Scope
 from touchpoint.session import session_settings
 from touchpoint.sources.raw import APP_EVENTS
@@ -55,10 +56,10 @@ def test_each_payload_level_is_parsed_once_even_under_a_filter(lake, plan_of):
 
 
 def test_scans_read_only_the_rows_and_columns_that_are_used(lake, plan_of):
-    plan = plan_of(app_table(lake, APP_LEVEL, "user_id").select("user_id"))
+    plan = plan_of(app_table(lake, APP_LEVEL, "user_id").select("line_id", "user_id"))
     assert plan.count("from_json(") == 2
     assert "StringStartsWith(event_name,af_lev_)" in plan
-    assert "ReadSchema: struct<platform:string,event_name:string,event_value:string>" in plan
+    assert "struct<line_id:bigint,platform:string,event_name:string,event_value:string>" in plan
 
 
 def test_a_day_and_a_game_are_pushed_into_the_scan(lake, plan_of):
@@ -84,6 +85,14 @@ def test_a_login_refresh_lists_only_two_weeks_of_the_log(lake):
     assert folders_read(logins, "week") == {str(day(14)), str(day(21))}
 
 
+def test_the_range_of_a_batch_reaches_the_scan_of_the_stored_table(spark, lake, plan_of):
+    load_logins(lake)
+    batch = spark.range(20, 31, 5).withColumnRenamed("id", "log_id")
+    found = rows_matching(lake.rows(LOGIN_LOG), batch, ["log_id"])
+    assert "GreaterThanOrEqual(log_id,20), LessThanOrEqual(log_id,30)" in plan_of(found)
+    assert rows_of(found, "log_id") == [(20,), (25,), (30,)]
+
+
 def test_a_lookup_is_broadcast_only_while_it_is_small(spark, awkward_source, plan_of, monkeypatch):
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         small = plan_of(queries.geo_carrier_cleanup(spark, awkward_source))

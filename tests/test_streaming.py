@@ -69,11 +69,15 @@ def test_a_stop_between_the_totals_and_the_records_is_repaired(
     run_stream(lake, start, tmp_path, inputs)
     deliver_half(awkward_source, tmp_path, inputs, 1)
 
-    def stop(*_):
-        raise OSError("made to fail")
+    swap = KeyedTable.swap
+
+    def stop_at_the_records(written, *arguments):
+        if written is totals.LOGIN_RECORDS:
+            raise OSError("made to fail")
+        swap(written, *arguments)
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="made to fail"):
-        patch.setattr(KeyedTable, "merge", stop)
+        patch.setattr(KeyedTable, "swap", stop_at_the_records)
         run_stream(lake, start, tmp_path, inputs)
     run_stream(lake, start, tmp_path, inputs)
     assert_as_defined(table.read(lake.store), awkward_source, "stream_login_counts")
@@ -92,6 +96,14 @@ def test_a_late_visit_bridges_two_stored_sessions(lake, tmp_path):
     assert deliver("late.parquet", 0) == [(sunday, monday, 3)]
 
 
+def test_a_file_left_by_a_lost_task_is_not_read(lake, awkward_source):
+    app_events.start_routing(lake, replay(lake, APP_EVENTS)).awaitTermination()
+    committed = next(Path(lake.store.path, app_events.ROUTED_EVENTS.name).rglob("part-*.parquet"))
+    committed.with_name("part-lost.parquet").write_bytes(committed.read_bytes())
+    routed = app_events.ROUTED_EVENTS.read(lake.store)
+    assert_as_defined(routed, awkward_source, "stream_app_event_routing")
+
+
 def test_a_single_file_is_replayed_in_several_batches(lake):
     stream = app_events.start_routing(lake, replay(lake, APP_EVENTS))
     stream.awaitTermination()

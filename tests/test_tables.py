@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.awkward import ODD_GAME, TEXTS
 from tests.support import at, day, rows_of
-from touchpoint.plans.steps import run_together
+from touchpoint.parallel import run_together
 from touchpoint.scope import Scope
 from touchpoint.sources.folder import Folder
 from touchpoint.sources.formats import CSV

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from touchpoint.functions.labels import is_filled
 from touchpoint.lake import Lake
 from touchpoint.models.revenue import FACT_TRANSACTION, lifetime_spend
-from touchpoint.plans.steps import run_together
+from touchpoint.parallel import run_together
 from touchpoint.scope import EVERYTHING, Scope
 from touchpoint.sources.keyed_table import KeyedTable
 from touchpoint.sources.raw import APP_EVENTS

@@ -173,12 +173,11 @@ def state_changes(candidates: DataFrame) -> DataFrame:
     def change(kind: str, row: str, previous: Column) -> Column:
         return F.struct(F.lit(kind).alias("change"), f"{row}.*", previous.alias("previous_line_id"))
 
-    both = F.array(
-        change("insert", "inserted", F.lit(None).cast("bigint")),
-        change("upgrade", "final", F.col("inserted.line_id")),
-    )
-    changes = users.select(*USER, F.inline(both))
-    return changes.where(~F.col("line_id").eqNullSafe(F.col("previous_line_id"))).fillna("")
+    insert = change("insert", "inserted", F.lit(None).cast("bigint"))
+    upgrade = change("upgrade", "final", F.col("inserted.line_id"))
+    was_upgraded = F.col("final") != F.col("inserted")
+    changes = F.when(was_upgraded, F.array(insert, upgrade)).otherwise(F.array(insert))
+    return users.select(*USER, F.inline(changes)).fillna("")
 
 
 STATE_CHANGES = Dataset(

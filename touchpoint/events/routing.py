@@ -85,9 +85,8 @@ class Channel:
 
     def unrouted(self, lines: DataFrame) -> DataFrame:
         """The lines that no table takes."""
-        return lines.where(self.event_table() == UNROUTED).withColumn(
-            "event_table", F.lit(UNROUTED)
-        )
+        named = lines.withColumn("event_table", self.event_table())
+        return named.where(F.col("event_table") == UNROUTED)
 
     def routed(self, lines: DataFrame) -> DataFrame:
         """The lines that some table takes, with its name as ``event_table``."""
@@ -112,8 +111,8 @@ class Channel:
     def store_all(self, store: Folder, lines: DataFrame, scope: Scope) -> None:
         """Replace what every event table holds in ``scope``, with one scan and one commit.
 
-        In the files, a column of a sibling table is entirely null. It takes no space and is not
-        part of the table's declared schema.
+        In the files, a column of a sibling table is entirely null. It takes next to no space and
+        is not part of the table's declared schema.
         """
         choices: dict[str, list[Column]] = {}
         for route in self.routes:

@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchpoint.lake import Dataset, Lake
+from touchpoint.operators.lineage import checkpoint
+from touchpoint.operators.matching import rows_matching
 from touchpoint.operators.ranking import first_per_key
 from touchpoint.scope import EVERYTHING, Scope
 from touchpoint.sources.keyed_table import IS_INCOMING, KeyedTable
@@ -78,8 +80,9 @@ def load_topups(lake: Lake, scope: Scope = EVERYTHING) -> None:
     topups = current_topups(extracts)
     if TOPUP_LOG.table.exists(lake.store):
         # An older extract does not replace the stored row, but it does add to its versions.
-        stored = TOPUPS.schema.conform(lake.rows(TOPUP_LOG)).join(topups, "trans_id", "left_semi")
-        seen = seen.join(topups, "trans_id", "left_semi")
+        topups = checkpoint(topups)
+        stored = rows_matching(lake.rows(TOPUP_LOG).drop("versions"), topups, ["trans_id"])
+        seen = rows_matching(seen, topups, ["trans_id"])
         topups = current_topups(topups.unionByName(stored))
     versions = seen.groupBy("trans_id").agg(F.count("*").alias("versions"))
     TOPUP_LOG.table.merge(lake.store, topups.join(versions, "trans_id"))

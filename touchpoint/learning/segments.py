@@ -11,7 +11,7 @@ from touchpoint.analytics.activity import read_player_days
 from touchpoint.lake import Lake
 from touchpoint.operators.columns import greatest_value
 from touchpoint.operators.lineage import materialize
-from touchpoint.plans.steps import run_together
+from touchpoint.parallel import run_together
 from touchpoint.sources.partitioned_table import PartitionedTable
 from touchpoint.sources.schema import Schema
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchpoint.lake import Dataset, Lake
-from touchpoint.plans.steps import run_together
+from touchpoint.parallel import run_together
 from touchpoint.scope import Choice, Scope
 from touchpoint.sources.keyed_table import KeyedTable
 from touchpoint.sources.schema import Schema

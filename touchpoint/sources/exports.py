@@ -37,7 +37,8 @@ class ExportSource:
     What the files do not say themselves is given by ``column=value`` folders, as in
     ``app_events/game_code=a/report=in_app_events_report/report_date=2025-01-01/events.csv``.
     Columns are found by header, in any order. A declared column that a file lacks, or whose text
-    does not fit its type, is null. ``aliases`` adds to ``HEADER_ALIASES``.
+    does not fit its type, is null. ``aliases`` adds to ``HEADER_ALIASES``. Exports do not number
+    their lines, so ``line_id`` orders the lines of one read only.
     """
 
     folder: Folder

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchpoint.operators.lineage import checkpoint
+from touchpoint.operators.matching import rows_matching
 from touchpoint.operators.ranking import first_per_key
 from touchpoint.scope import EVERYTHING, Choice, Scope
 from touchpoint.sources.folder import Folder
@@ -95,7 +96,7 @@ class KeyedTable:
             if self.day_column and self.day_column not in self.key:
                 # The stored row of a key may lie in another week than the incoming one.
                 stored = self._read(store, base, base.writes)
-                concerned = rows.unionByName(stored.join(rows, list(self.key), "left_semi"))
+                concerned = rows.unionByName(rows_matching(stored, rows, self.key))
             touched = self._partitions_of(base, concerned)
         if touched:
             stored = self._read(store, base, touched).withColumn(IS_INCOMING, F.lit(False))
@@ -108,7 +109,7 @@ class KeyedTable:
     ) -> None:
         """Make ``rows`` all that the table holds for ``keys``; a key without a row is removed.
 
-        ``keys`` must include the key of every row. The table's day must be part of its key.
+        ``keys`` must name the key and day of every row that is added or removed.
         """
         base = self.version(store)
         touched = self._partitions_of(base, keys) if base.writes else []

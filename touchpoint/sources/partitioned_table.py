@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from touchpoint.scope import EVERYTHING, Scope
@@ -61,11 +61,19 @@ class PartitionedTable:
     def exists(self, store: Folder) -> bool:
         return bool((store / self.name).names())
 
-    def read(self, store: Folder, scope: Scope = EVERYTHING) -> DataFrame:
-        return self.scan(store).where(scope.condition(self.day_column))
+    def read(
+        self, store: Folder, scope: Scope = EVERYTHING, path_column: str | None = None
+    ) -> DataFrame:
+        """The rows in ``scope``. For a single day, the files of other days are not even listed."""
+        pattern = ""
+        if scope.first_day and scope.first_day == scope.last_day:
+            the_day = f"{self.day_column}={scope.first_day}"
+            levels = (the_day if name == self.day_column else "*=*" for name in self.partition_by)
+            pattern = "/".join(levels)
+        return self.scan(store, pattern, path_column).where(scope.condition(self.day_column))
 
     def scan(self, store: Folder, pattern: str = "", path_column: str | None = None) -> DataFrame:
-        """Read the table, or only the folders that match a glob ``pattern`` below it.
+        """Read the whole table, or only the folders that match a glob ``pattern`` below it.
 
         ``path_column`` names an added column that holds the file of each row.
         """
@@ -90,25 +98,22 @@ class PartitionedTable:
             self.overwrite(store, rows)
             return
         partitions = scope.only_by(self.partition_by)
-        in_partitions = partitions.condition(self.day_column)
         if partitions != scope:
             in_scope = scope.condition(self.day_column).eqNullSafe(True)
-            neighbours = self.read(store).where(in_partitions & ~in_scope)
+            neighbours = self.read(store, partitions).where(~in_scope)
             rows = self.schema.conform(rows).unionByName(neighbours)
-        old_files = self._files(store, in_partitions)
+        old_files = self._files(store, partitions)
         self.overwrite(store, rows)
-        if old_files:
-            self._blank_folders_of(store, old_files & self._files(store, in_partitions))
-
-    def _files(self, store: Folder, condition: Column) -> set[str]:
-        paths = self.scan(store, path_column="path").where(condition).select("path").distinct()
+        # Spark skips the partitions for which the new result is empty, so those are written here.
+        skipped = old_files and old_files & self._files(store, partitions)
+        no_rows = self.schema.without(*self.partition_by).empty(store.spark)
+        for partition in {path.rpartition("/")[0] for path in skipped}:
+            self._writer(no_rows).save(partition)
+
+    def _files(self, store: Folder, scope: Scope) -> set[str]:
+        paths = self.read(store, scope, path_column="path").select("path").distinct()
         return {unquote(row.path) for row in paths.collect()}
 
-    def _blank_folders_of(self, store: Folder, files: set[str]) -> None:
-        nothing = self.schema.without(*self.partition_by).empty(store.spark)
-        for folder in {path.rpartition("/")[0] for path in files}:
-            self._writer(nothing).save(folder)
-
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         writer = rows.write.format(self.file_format.name).mode("overwrite")
         return writer.options(**self.file_format.write_options)
