@@ -243,14 +243,21 @@ def test_only_the_fraudulent_partners_are_challenged(spark, planted_fraud):
     assert rows_of(challenged, "media_source") == [("farm",), ("injector",), ("resetter",)]
 
 
-def test_every_installing_device_is_scored_once(spark, source):
-    devices = {
-        (line["game_code"], line["device_id"])
+def test_every_install_is_scored_once_and_later_ones_are_marked(spark, source):
+    installs = {
+        (line["game_code"], line["device_id"], line["event_time"])
         for line in read_source(source, "app_installs")
         if line["device_id"] and line["report"].endswith("installs_report")
     }
+    first = {}
+    for game, device, time in sorted(install for install in installs if install[2]):
+        first.setdefault((game, device), time)
+    later = {install for install in installs if install[2] not in (None, first.get(install[:2]))}
+
     scored = queries.install_fraud_scoring(spark, source).where("fraud_score BETWEEN 0 AND 1")
-    assert rows_of(scored, "game_code", "device_id") == sorted(devices)
+    rows = rows_of(scored, "game_code", "device_id", "install_time", "media_source", "reasons")
+    assert {row[:3] for row in rows} == installs and len({row[:4] for row in rows}) == len(rows)
+    assert later and {row[:3] for row in rows if "repeat_install" in row[4]} == later
 
 
 def postback_file(feed: str, header: str, records: list[str]) -> dict:

@@ -1,5 +1,6 @@
 """Streams that stop, repeat their last batch, and go on with files that came in the meantime."""
 
+import os
 import random
 from pathlib import Path
 
@@ -104,6 +105,20 @@ def test_a_file_left_by_a_lost_task_is_not_read(lake, awkward_source):
     assert_as_defined(routed, awkward_source, "stream_app_event_routing")
 
 
+def test_a_table_of_many_files_is_streamed_in_place_with_files_of_any_age(
+    spark, awkward_source, tmp_path, store
+):
+    lines, folder = read_source(awkward_source, "app_events"), tmp_path / "app_events.parquet"
+    for part in range(3):
+        write_table(folder / f"{part}.parquet", APP_EVENTS, lines[part::4])
+    app_events.stream_app_event_routing(spark, str(tmp_path), store.path)
+    write_table(folder / "late.parquet", APP_EVENTS, lines[3::4])
+    os.utime(folder / "late.parquet", (10**9, 10**9))
+    routed = app_events.stream_app_event_routing(spark, str(tmp_path), store.path)
+    assert_as_defined(routed, awkward_source, "stream_app_event_routing")
+    assert not (store / "inbox").exists()
+
+
 def test_a_single_file_is_replayed_in_several_batches(lake):
     stream = app_events.start_routing(lake, replay(lake, APP_EVENTS))
     stream.awaitTermination()

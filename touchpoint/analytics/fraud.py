@@ -29,6 +29,7 @@ SIGNAL_WEIGHTS = {
     "click_flooding": 0.2,
     "shared_address": 0.5,
     "device_reuse": 0.4,
+    "repeat_install": 0.2,
     "no_play": 0.2,
 }
 
@@ -51,47 +52,57 @@ def _signals() -> dict[str, Column]:
         "click_flooding": gap > DAY,
         "shared_address": F.col("devices_on_ip") >= SHARED_ADDRESS_DEVICES,
         "device_reuse": F.col("devices_on_hardware") > 1,
+        "repeat_install": F.col("install_time") > F.col("first_install_time"),
         "no_play": F.col("events") == 0,
     }
 
 
-def _devices_sharing(installs: DataFrame, column: str, name: str) -> DataFrame:
-    """For devices that share their value of ``column`` within a game, how many do so."""
-    key = ["game_code", column]
-    devices = installs.where(is_real_id(column)).select(*DEVICE, column)
-    shared = devices.groupBy(key).agg(F.count("*").alias(name)).where(F.col(name) > 1)
-    return salted_lookup(devices, shared, key, "device_id", "inner").drop(column)
-
-
-def gather_evidence(lines: DataFrame, events: DataFrame) -> DataFrame:
-    """Each device's first install with its timing, its neighbours and how much it played."""
+def _distinct_installs(lines: DataFrame) -> DataFrame:
+    """Each install that a source claims, once, however often its line was sent."""
     installs = lines.where(is_install() & is_filled("device_id")).withColumns(traffic_labels())
     hardware_ids = (
         F.when(is_real_id(name), F.nullif(name, F.lit(BLANK_ADVERTISING_ID)))
         for name in ("advertising_id", "idfa", "android_id", "imei", "idfv")
     )
-    installs = materialize(
-        first_per_key(installs, DEVICE, [F.asc_nulls_last("event_time"), "line_id"]).select(
-            *DEVICE,
-            "line_id",
-            F.col("event_time").alias("install_time"),
-            "media_source",
-            or_default("partner").alias("partner"),
-            or_default("campaign").alias("campaign"),
-            F.when(F.col("campaign_type") != ORGANIC, touch_gap()).alias("seconds_from_touch"),
-            "ip",
-            F.coalesce(*hardware_ids).alias("hardware_id"),
-        )
+    return first_per_key(installs, (*DEVICE, "event_time", "media_source"), ["line_id"]).select(
+        "line_id",
+        *DEVICE,
+        F.col("event_time").alias("install_time"),
+        "media_source",
+        or_default("partner").alias("partner"),
+        or_default("campaign").alias("campaign"),
+        F.when(F.col("campaign_type") != ORGANIC, touch_gap()).alias("seconds_from_touch"),
+        "ip",
+        F.coalesce(*hardware_ids).alias("hardware_id"),
+    )
+
+
+def gather_evidence(lines: DataFrame, events: DataFrame) -> DataFrame:
+    """Each install with its timing, the devices it shares something with, and its device's past."""
+    installs = materialize(_distinct_installs(lines))
+
+    def by_install(facts: DataFrame, column: str) -> DataFrame:
+        key = ["game_code", column]
+        found = salted_lookup(installs.select("line_id", *key), facts, key, "line_id", "inner")
+        return found.drop(*key)
+
+    def devices_sharing(column: str, name: str) -> DataFrame:
+        values = installs.where(is_real_id(column)).groupBy("game_code", column)
+        counts = values.agg(F.count_distinct("device_id").alias(name))
+        return by_install(counts.where(F.col(name) > 1), column)
+
+    histories = (
+        events.select(*DEVICE, F.lit(True).alias("is_event"))
+        .unionByName(installs.select(*DEVICE, "install_time"), allowMissingColumns=True)
+        .groupBy(*DEVICE)
+        .agg(F.min("install_time").alias("first_install_time"), F.count("is_event").alias("events"))
     )
-    played = events.where(is_filled("device_id")).groupBy(*DEVICE).agg(F.count("*").alias("events"))
     return (
         installs.drop("ip", "hardware_id")
-        .join(_devices_sharing(installs, "ip", "devices_on_ip"), list(DEVICE), "left")
-        .join(
-            _devices_sharing(installs, "hardware_id", "devices_on_hardware"), list(DEVICE), "left"
-        )
-        .join(played, list(DEVICE), "left")
-        .fillna({"devices_on_ip": 1, "devices_on_hardware": 1, "events": 0})
+        .join(devices_sharing("ip", "devices_on_ip"), "line_id", "left")
+        .join(devices_sharing("hardware_id", "devices_on_hardware"), "line_id", "left")
+        .join(by_install(histories, "device_id"), "line_id")
+        .fillna({"devices_on_ip": 1, "devices_on_hardware": 1})
     )
 
 
@@ -143,7 +154,7 @@ def rate_partners(scored: DataFrame) -> DataFrame:
 
 
 def install_fraud_scoring(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
-    """Every device's first install with a fraud score, the reasons for it and the evidence."""
+    """Every install with a fraud score, the reasons for it and the evidence."""
     lake = Lake.open(spark, source, store)
     return score_installs(gather_evidence(lake.raw(APP_INSTALLS), lake.raw(APP_EVENTS)))
 

@@ -89,7 +89,10 @@ def load_topups(lake: Lake, scope: Scope = EVERYTHING) -> None:
 
 
 def load_login_day(lake: Lake, day: date) -> None:
-    """Merge the logins of one day into the stored log."""
+    """Merge the logins of one day into the stored log.
+
+    A database source reads just that day, from the table of that day's year.
+    """
     load_logins(lake, Scope.on(day))
 
 

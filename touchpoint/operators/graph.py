@@ -65,17 +65,19 @@ def nearest_labels(
     Returns ``member``, ``label`` and ``hops``, with no row where no label can be reached. The
     search spreads from all labelled members at once, one pass per hop. So that long chains do not
     cost a pass per hop, what is left after a few hops is split into components, and those of a
-    checked small size are finished inside one task each. Large ones go on pass by pass.
+    checked small size are finished inside one task each. Large ones go on pass by pass, and what
+    is left of them is split again whenever the hops have doubled.
     """
     found = []
-    state = memberships
+    state, split_after = memberships, hops_before_split
     for hops in count(1):
         offers = state.where("label IS NOT NULL").groupBy("link").agg(F.min("label").alias("offer"))
         waiting = state.where("label IS NULL").select("member", "link")
         waiting = salted_lookup(waiting, offers, ["link"], "member")
-        if hops == hops_before_split + 1:
+        if hops > split_after:
             small, waiting = _split_by_size(materialize(waiting), max_task_memberships)
             found.append(_search_in_tasks(small, hops))
+            split_after *= 2
         labelled = with_key_total(waiting, ["member"], "link", "label", F.col("offer"), F.min)
         state = materialize(labelled.select("member", "link", "label"))
         reached = state.where("label IS NOT NULL")

@@ -15,15 +15,15 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchpoint.functions.numbers import total
 from touchpoint.operators.lineage import materialize
 
-# A chain with up to this many states is solved as a matrix, of 32 MB at most, inside one task.
-MAX_MATRIX_STATES = 2000
+# A chain with up to this many states is solved as a matrix, of 128 MB at most, inside one task.
+MAX_MATRIX_STATES = 4000
 
 # Walks are followed until no starting point has more than this share of them still going.
 _UNFINISHED = 1e-15
 
+_START = "start"
 _LOSSES = "chain string, state string, win_chance double, loss double"
 
 
@@ -54,7 +54,10 @@ def _solve_as_matrices(transitions: DataFrame) -> DataFrame:
         np.add.at(wins, rows, chain["wins"].to_numpy())
         leaving = steps.sum(axis=1)
         steps[:, -1] = 0
-        visits = np.linalg.inv(np.eye(size) - steps / leaving[:, None])
+        # In place, the counts become the identity minus the transition probabilities.
+        steps /= -leaving[:, None]
+        steps[np.diag_indices(size)] += 1
+        visits = np.linalg.inv(steps)
         win = visits @ (wins / leaving)
         loss = visits[-1] / visits.diagonal() * win
         name = chain["chain"].iloc[0]
@@ -66,46 +69,49 @@ def _solve_as_matrices(transitions: DataFrame) -> DataFrame:
 
 
 def _solve_by_walking(transitions: DataFrame) -> DataFrame:
-    """The same result by joins, for any number of states: one walk starts from each of them."""
+    """The same result by joins, for any number of states."""
+    # Nulls do not join, so the start gets a name, and a prefix keeps the other states from it.
     named = transitions.withColumns(
         {
-            "state": F.concat_ws(":", F.lit("s"), "state"),
-            "next": F.concat(F.lit("s:"), F.col("next")),
+            "state": F.coalesce(F.concat(F.lit("+"), "state"), F.lit(_START)),
+            "next": F.concat(F.lit("+"), "next"),
         }
     )
-    leaving = named.groupBy("chain", "state").agg(
-        F.sum("steps").alias("leaving"), (F.sum("wins") / F.sum("steps")).alias("win_step")
+    states = materialize(
+        named.groupBy("chain", "state").agg(
+            F.sum("steps").alias("leaving"), (F.sum("wins") / F.sum("steps")).alias("win_step")
+        )
     )
-    leaving = materialize(leaving)
-    moves = named.where("next IS NOT NULL").join(leaving, ["chain", "state"])
+    moves = named.where("next IS NOT NULL").join(states, ["chain", "state"])
     moves = materialize(moves.selectExpr("chain", "state", "next", "steps / leaving AS chance"))
+    visits = _expected_visits(states, moves)
 
-    walks = [leaving.selectExpr("chain", "state AS origin", "state", "1D AS share")]
-    while _are_unfinished(walks[-1]):
-        moved = walks[-1].join(moves, ["chain", "state"]).groupBy("chain", "origin", "next")
-        moved = moved.agg(F.sum(F.col("share") * F.col("chance")).alias("share"))
-        walks.append(materialize(moved.withColumnRenamed("next", "state")))
-
-    visits = reduce(DataFrame.union, walks)
-    origins = materialize(
-        visits.join(leaving, ["chain", "state"])
+    from_each = (
+        visits.join(states, ["chain", "state"])
         .groupBy("chain", "origin")
         .agg(
-            F.sum(F.col("share") * F.col("win_step")).alias("win"),
-            total(F.when(F.col("state") == F.col("origin"), F.col("share"))).alias("returns"),
+            F.sum(F.col("visits") * F.col("win_step")).alias("win"),
+            F.sum(F.when(F.col("state") == F.col("origin"), F.col("visits"))).alias("returns"),
         )
+        .withColumnRenamed("origin", "state")
     )
-    start = origins.where("origin = 's'").selectExpr("chain", "win AS win_chance")
-    arrivals = (
-        visits.where("origin = 's' AND state <> 's'")
-        .groupBy("chain", "state")
-        .agg(F.sum("share").alias("arrivals"))
-    )
-    return (
-        arrivals.join(origins.withColumnRenamed("origin", "state"), ["chain", "state"])
-        .join(start, "chain")
-        .selectExpr("chain", "substr(state, 3)", "win_chance", "arrivals / returns * win")
+    solved = materialize(
+        visits.where(F.col("origin") == _START).join(from_each, ["chain", "state"])
     )
+    start = solved.where(F.col("state") == _START).selectExpr("chain", "win AS win_chance")
+    others = solved.where(F.col("state") != _START).join(start, "chain")
+    return others.selectExpr("chain", "substr(state, 2)", "win_chance", "visits / returns * win")
+
+
+def _expected_visits(states: DataFrame, moves: DataFrame) -> DataFrame:
+    """Start one walk from every ``origin`` and add up, step by step, its share in each state."""
+    steps = [states.selectExpr("chain", "state AS origin", "state", "1D AS share")]
+    while _are_unfinished(steps[-1]):
+        moved = steps[-1].join(moves, ["chain", "state"]).groupBy("chain", "origin", "next")
+        moved = moved.agg(F.sum(F.col("share") * F.col("chance")).alias("share"))
+        steps.append(materialize(moved.withColumnRenamed("next", "state")))
+    walks = reduce(DataFrame.union, steps).groupBy("chain", "origin", "state")
+    return materialize(walks.agg(F.sum("share").alias("visits")))
 
 
 def _are_unfinished(walks: DataFrame) -> bool:
