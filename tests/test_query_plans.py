@@ -15,7 +15,7 @@ from touchpoint.models.loading import load_model
 from touchpoint.models.logins import FACT_LOGIN
 from touchpoint.models.revenue import FACT_TRANSACTION, FACT_VIP_LEVEL
 from touchpoint.models.users import DIM_USER
-from touchpoint.operators import lineage, spreading
+from touchpoint.operators import sizing
 from touchpoint.operators.matching import rows_matching
 from touchpoint.scope import Scope
 from touchpoint.session import session_settings
@@ -96,7 +96,7 @@ def test_the_range_of_a_batch_reaches_the_scan_of_the_stored_table(spark, lake,
 def test_a_lookup_is_broadcast_only_while_it_is_small(spark, awkward_source, plan_of, monkeypatch):
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         small = plan_of(queries.geo_carrier_cleanup(spark, awkward_source))
-        monkeypatch.setattr(lineage, "BROADCAST_LIMIT_BYTES", 10)
+        monkeypatch.setattr(sizing, "BROADCAST_LIMIT_BYTES", 10)
         large = plan_of(queries.geo_carrier_cleanup(spark, awkward_source))
     assert small.count("BroadcastHashJoin") == 3 and "hashpartitioning" not in small
     assert "Broadcast" not in large
@@ -107,6 +107,6 @@ def test_only_an_input_that_would_leave_cores_idle_is_shuffled_for_parsing(
 ):
     lines = Lake.open(spark, sample("sf0.1")).raw(APP_EVENTS)
     monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 16)
-    assert "Exchange" in plan_of(spreading.spread_if_small(lines, "line_id"))
-    monkeypatch.setattr(spreading, "input_bytes", lambda _: 2**30)
-    assert spreading.spread_if_small(lines, "line_id") is lines
+    assert "Exchange" in plan_of(sizing.spread_if_small(lines, "line_id"))
+    monkeypatch.setattr(sizing, "input_bytes", lambda _: 2**30)
+    assert sizing.spread_if_small(lines, "line_id") is lines

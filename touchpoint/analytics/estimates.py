@@ -34,7 +34,7 @@ DEVICE_SKETCHES = KeyedTable(
 
 
 def store_device_sketches(lake: Lake, scope: Scope = EVERYTHING) -> None:
-    """Store one summary per game and day of ``event_time``, for the days in ``scope``."""
+    """Store a summary of the active devices per game and day on which their events happened."""
     lines = lake.raw(APP_EVENTS).where(scope.condition("event_time"))
     lines = lines.where(is_filled("device_id") & F.col("event_time").isNotNull())
     sketches = lines.groupBy("game_code", F.col("event_time").cast("date").alias("day")).agg(

@@ -97,6 +97,7 @@ def build_parser() -> argparse.ArgumentParser:
     pairs = {"action": "append", "default": [], "type": _pair}
     parser.add_argument("--database-table", metavar="RAW_TABLE=NAME", **pairs)
     parser.add_argument("--header-alias", metavar="HEADER=COLUMN", **pairs)
+    parser.add_argument("--conf", metavar="SPARK_SETTING=VALUE", **pairs)
 
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, (job, parameters) in JOBS.items():
@@ -163,8 +164,9 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         parser.error("queries read --source and --store only")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("touchpoint").setLevel(logging.INFO)
+    run = run_query if is_query else run_job
     try:
-        (run_query if is_query else run_job)(spark or build_session(options.master), options)
+        run(spark or build_session(options.master, dict(options.conf)), options)
     except SettingsError as error:
         parser.exit(2, f"touchpoint: {error}\n")
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from touchpoint.functions.labels import is_filled
 from touchpoint.lake import Lake
 from touchpoint.operators.json_paths import with_object, with_paths
-from touchpoint.operators.spreading import spread_if_small
+from touchpoint.operators.sizing import spread_if_small
 from touchpoint.sources.raw import APP_EVENTS
 
 # For each field, the key paths to try in order. A slash leads into an inner object.

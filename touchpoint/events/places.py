@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from touchpoint.functions.labels import UNKNOWN
 from touchpoint.lake import Lake
+from touchpoint.operators.sizing import broadcast_if_small
 from touchpoint.sources.raw import APP_EVENTS, GEO_CODES
 
 PLACE_COLUMNS = ("carrier", "state", "country_code", "region")
@@ -57,9 +58,8 @@ def _named(
     names = geo_codes.where(F.col("kind") == kind).selectExpr(
         "country_code AS _within", "code AS _code", "name AS _name"
     )
-    joined = rows.join(
-        names, (within == F.col("_within")) & (F.col(column) == F.col("_code")), "left"
-    )
+    is_match = (within == F.col("_within")) & (F.col(column) == F.col("_code"))
+    joined = rows.join(broadcast_if_small(names), is_match, "left")
     is_code = F.length(column) <= CODE_LENGTHS[kind]
     name = F.when(is_code, F.coalesce("_name", F.lit(UNKNOWN))).otherwise(as_name)
     return joined.withColumn(column, name).drop(*names.columns)

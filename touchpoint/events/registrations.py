@@ -186,7 +186,10 @@ STATE_CHANGES = Dataset(
 
 
 def log_state_changes(lake: Lake, scope: Scope = EVERYTHING) -> None:
-    """Log the changes of the days in ``scope``. The log of earlier days stands in for the state."""
+    """Log the inserts and upgrades that some days make to the app registrations.
+
+    The log of the days before them stands in for the state, so a day can be logged again.
+    """
     candidates = app_candidates(lake.raw(APP_EVENTS, scope))
     if scope.first_day:
         before = Scope(None, scope.first_day - timedelta(days=1), scope.values)

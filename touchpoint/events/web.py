@@ -9,6 +9,7 @@ from touchpoint.events.app import LOGIN_EVENTS
 from touchpoint.events.payloads import with_web_fields
 from touchpoint.events.routing import Channel, Route
 from touchpoint.lake import Lake
+from touchpoint.operators.sizing import broadcast_if_small
 from touchpoint.scope import EVERYTHING, Scope
 from touchpoint.settings import settings_of, web_games
 from touchpoint.sources.raw import GAMES, WEB_EVENTS
@@ -42,7 +43,7 @@ WEBSITE = Channel(
 def lines_by_game(events: DataFrame, games: DataFrame) -> DataFrame:
     """Give each line to the web games of its connector and site. A connector serves many sites."""
     sites = web_games(games).selectExpr("game_code", "connector", "web_bundle_id AS bundle_id")
-    return events.join(sites, ["connector", "bundle_id"])
+    return events.join(broadcast_if_small(sites), ["connector", "bundle_id"])
 
 
 def read_game_lines(lake: Lake, scope: Scope = EVERYTHING) -> DataFrame:

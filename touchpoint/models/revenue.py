@@ -8,6 +8,7 @@ from touchpoint.ingest.logs import TOPUP_LOG
 from touchpoint.lake import Dataset, Lake
 from touchpoint.models.loading import PLAYER, build_model, model_table
 from touchpoint.models.logins import player_rows
+from touchpoint.operators.sizing import broadcast_if_small
 from touchpoint.sources.raw import GAMES, VIP_TIERS
 from touchpoint.sources.schema import Schema
 
@@ -40,7 +41,7 @@ def with_vip_level(payers: DataFrame, tiers: DataFrame) -> DataFrame:
     )
     reached = F.filter("ladder", lambda rung: rung["min_revenue"] <= F.col("total_revenue"))
     level = F.when(F.col("ladder").isNotNull(), F.coalesce(F.array_max(reached["tier"]), F.lit(0)))
-    joined = payers.join(ladders, "game_code", "left")
+    joined = payers.join(broadcast_if_small(ladders), "game_code", "left")
     return joined.select(*payers.columns, level.alias("current_vip_level"))
 
 

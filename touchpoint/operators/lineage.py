@@ -1,12 +1,8 @@
 """Computing a result once, in the shared folder, so that losing an executor does not lose it."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from touchpoint.sources.folder import Folder, new_temporary_folder, shared_folder
-
-BROADCAST_LIMIT_BYTES = 4 * 1024 * 1024
+from touchpoint.sources.folder import new_temporary_folder, shared_folder
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -21,21 +17,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint the result has a measured size and can be read column by column. Loops
     need that: size estimates carried through checkpoints multiply with every join.
     """
-    return rows.sparkSession.read.schema(rows.schema).parquet(_write(rows).path)
-
-
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now, and mark them for broadcast only if they turn out small."""
-    return read_lookup(_write(rows), rows.schema)
-
-
-def read_lookup(folder: Folder, schema: StructType | str) -> DataFrame:
-    """Read Parquet for a join: by broadcast if the files are small, by shuffle otherwise."""
-    rows = folder.spark.read.schema(schema).parquet(folder.path)
-    return F.broadcast(rows) if folder.size() <= BROADCAST_LIMIT_BYTES else rows
-
-
-def _write(rows: DataFrame) -> Folder:
     folder = new_temporary_folder(rows.sparkSession) / "rows"
     rows.write.parquet(folder.path)
-    return folder
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)

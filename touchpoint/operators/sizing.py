@@ -1,15 +1,29 @@
-"""Keeping all cores busy when rows are few but expensive to parse."""
+"""Choices that depend on the measured size of the files behind a DataFrame."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from touchpoint.sources.folder import input_bytes, input_file_count
 
+BROADCAST_LIMIT_BYTES = 4 * 1024 * 1024
+_BROADCAST_LIMIT_FILES = 200
+
 # Spark gives a scan task at least this much of a file. Of compressed JSON or CSV text, a far
 # smaller share is already worth a task.
 _SCAN_TASK_BYTES = 4 * 1024 * 1024
 _PARSE_TASK_BYTES = 128 * 1024
 
 
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Mark one side of a join for broadcast if it is read from small files.
+
+    If the files are large, or there are none to measure, it is joined by a shuffle like any other.
+    """
+    is_measurable = 0 < input_file_count(lookup) <= _BROADCAST_LIMIT_FILES
+    is_small = is_measurable and input_bytes(lookup) <= BROADCAST_LIMIT_BYTES
+    return F.broadcast(lookup) if is_small else lookup
+
+
 def worthwhile_tasks(spark: SparkSession, size: int) -> int:
     """How many tasks, up to one per core, should share the parsing of ``size`` bytes of files."""
     return min(spark.sparkContext.defaultParallelism, size // _PARSE_TASK_BYTES + 1)

@@ -64,7 +64,7 @@ def logins_after_runs(
 def backfill_logins(
     lake: Lake, first_run: date, last_run: date, days_per_commit: int | None = None
 ) -> list[tuple[date, date]]:
-    """Do the runs from ``first_run`` to ``last_run`` that are not recorded as finished.
+    """Backfill the login table for the run dates of a range that are not yet finished.
 
     Returns the ranges of run dates that it did. A range is recorded only after its rows are
     stored, and doing it twice changes nothing.

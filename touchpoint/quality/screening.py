@@ -45,7 +45,7 @@ def with_reason(lines: DataFrame) -> DataFrame:
 
 
 def screen_lines(lake: Lake, scope: Scope = EVERYTHING) -> None:
-    """Store every line in ``scope``, whole, either as accepted or in quarantine."""
+    """Store the in-app lines of some days, whole, either as accepted or in quarantine."""
     outcome = F.when(F.col("reason").isNull(), "accepted").otherwise("quarantined")
     lines = with_reason(lake.raw(APP_EVENTS, scope)).withColumn("outcome", outcome)
     _SCREENED.replace(lake.store, lines, scope)

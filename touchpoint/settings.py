@@ -5,6 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchpoint.operators.sizing import broadcast_if_small
+
 APP_PLATFORMS = ("android", "ios")
 
 
@@ -59,7 +61,7 @@ def settings_of(games: DataFrame, game: str) -> GameSettings:
 
 def of_configured_games(rows: DataFrame, games: DataFrame) -> DataFrame:
     """Keep the rows whose ``game_code`` is in ``games``."""
-    return rows.join(games.select("game_code"), "game_code", "left_semi")
+    return rows.join(broadcast_if_small(games.select("game_code")), "game_code", "left_semi")
 
 
 def web_games(games: DataFrame) -> DataFrame:

@@ -42,11 +42,14 @@ class Folder:
         found = (status.getPath().getName() for status in files.listStatus(path))
         return sorted(name for name in found if not name.startswith((".", "_")))
 
+    def matches(self, pattern: str) -> list[str]:
+        """The paths that match a glob below the folder."""
+        return [status.getPath().toString() for status in self._glob(pattern)]
+
     def last_match(self, pattern: str) -> str | None:
-        """The name of the last path, in text order, that matches a glob below the folder."""
-        files, path = (self / pattern)._locate()
-        matches = files.globStatus(path)
-        return matches[len(matches) - 1].getPath().getName() if matches else None
+        """The name of the last match in text order, without fetching all the others."""
+        found = self._glob(pattern)
+        return found[len(found) - 1].getPath().getName() if found else None
 
     def read_text(self, name: str) -> str:
         files, path = (self / name)._locate()
@@ -77,6 +80,10 @@ class Folder:
         with _rename_lock:
             return not files.exists(path) and files.rename(draft, path)
 
+    def _glob(self, pattern: str):
+        files, path = (self / pattern)._locate()
+        return files.globStatus(path) or []
+
     def _locate(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(str(self.path))
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

@@ -78,10 +78,10 @@ class PartitionedTable:
         ``path_column`` names an added column that holds the file of each row.
         """
         base = store / self.name
-        if not (base.last_match(pattern) if pattern else self.exists(store)):
+        paths = base.matches(pattern) if self.exists(store) else []
+        if not paths:
             schema = self.schema + Schema.text(path_column) if path_column else self.schema
             return schema.empty(store.spark)
-        paths = [(base / pattern).path]
         return read_partitions(
             base, paths, self.schema, self.partition_by, self.file_format, path_column
         )

@@ -7,7 +7,6 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchpoint.operators.lineage import read_lookup
 from touchpoint.scope import Scope
 from touchpoint.sources.folder import Folder
 from touchpoint.sources.schema import Schema
@@ -26,12 +25,8 @@ class RawTable:
     day_column: str | None = None
     arrival_column: str | None = None
 
-    @property
-    def is_lookup(self) -> bool:
-        return self.day_column is None
-
     def arrived_before(self, cut: date) -> Column:
-        if self.is_lookup:
+        if self.arrival_column is None:
             return F.lit(True)
         return F.col(self.arrival_column) < F.lit(cut).cast(self.schema.types[self.arrival_column])
 
@@ -51,11 +46,7 @@ class ParquetSource:
         return self.folder / f"{table.name}.parquet"
 
     def read(self, table: RawTable, scope: Scope) -> DataFrame:
-        location = self.location(table)
-        if table.is_lookup:
-            rows = read_lookup(location, table.schema.ddl)
-        else:
-            rows = location.spark.read.schema(table.schema.ddl).parquet(location.path)
+        rows = self.folder.spark.read.schema(table.schema.ddl).parquet(self.location(table).path)
         return rows.where(scope.condition(table.day_column))
 
 
