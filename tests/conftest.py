@@ -10,6 +10,9 @@ from touchpoint.sources.folder import Folder
 # inputs. Any job that lets a time zone touch a wall-clock time therefore fails its tests.
 ZONE = "America/New_York"
 
+# Thousands of tiny jobs gain more from quick compilation than from optimised code.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -17,7 +20,7 @@ def spark():
         "local[*]",
         {
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": f"-Duser.timezone={ZONE}",
+            "spark.driver.extraJavaOptions": f"-Duser.timezone={ZONE} {QUICK_START}",
             "spark.sql.session.timeZone": ZONE,
         },
     )
