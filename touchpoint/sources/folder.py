@@ -68,14 +68,23 @@ class Folder:
         finally:
             lines.close()
 
-    def create_text(self, name: str, text: str) -> bool:
-        """Make a small file appear in one step. False if the name is already taken."""
-        files, draft = (self / f".draft-{uuid.uuid4().hex}")._locate()
-        stream = files.create(draft, False)
+    def write_bytes(self, name: str, content: bytes) -> None:
+        files, path = (self / name)._locate()
+        stream = files.create(path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
+
+    def create_text(self, name: str, text: str) -> bool:
+        """Make a small file appear in one step. False if the name is already taken.
+
+        Between processes this is only atomic where a rename refuses to replace a file, as on HDFS.
+        On a local disk or an object store, let one process at a time write a given table.
+        """
+        draft_name = f".draft-{uuid.uuid4().hex}"
+        self.write_bytes(draft_name, text.encode())
+        files, draft = (self / draft_name)._locate()
         _, path = (self / name)._locate()
         with _rename_lock:
             return not files.exists(path) and files.rename(draft, path)
