@@ -21,14 +21,19 @@ MAX_TASK_MEMBERSHIPS = 200_000
 
 
 def connected_components(memberships: DataFrame) -> DataFrame:
-    """``member`` and ``component``, the least member connected to it, where those two differ.
+    """``member`` and ``component``, the least member connected to it, where those two differ."""
+    linked = with_key_total(memberships, ["link"], "member", "low", F.col("member"), F.min)
+    return linked_components(linked.select("member", "low"))
+
+
+def linked_components(pairs: DataFrame) -> DataFrame:
+    """Like ``connected_components``, for a graph given as two columns of neighbours.
 
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014). The passes grow with the logarithm of a chain's length.
     """
-    linked = with_key_total(memberships, ["link"], "member", "low", F.col("member"), F.min)
-    edges = linked.selectExpr("member AS high", "low").where("high <> low").distinct()
-    edges = materialize(edges)
+    ends = F.greatest(*pairs.columns).alias("high"), F.least(*pairs.columns).alias("low")
+    edges = materialize(pairs.select(*ends).where("high <> low").distinct())
     while not _are_stars(edges):
         edges = materialize(_small_star(_large_star(edges)))
     return edges.selectExpr("high AS member", "low AS component")
