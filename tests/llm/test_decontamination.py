@@ -11,12 +11,8 @@ from tests.llm.support import (
     physical_plan,
     prose,
 )
-from touchpoint.llm.decontamination import (
-    ItemIndex,
-    drop_contaminated,
-    edit_distances,
-    with_benchmark_matches,
-)
+from touchpoint.llm.decontamination import ItemIndex, drop_contaminated, with_benchmark_matches
+from touchpoint.llm.edit_distance import edit_distances
 
 ITEMS = "item_id long, text string"
 

@@ -7,7 +7,7 @@ punctuation and spacing do not count. The corpus is never shuffled.
 """
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from fractions import Fraction
 from functools import cached_property
 
@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchpoint.llm.corpus import text_size
+from touchpoint.llm.edit_distance import closest_passage, padded_ranges
 from touchpoint.llm.words import fold
 from touchpoint.llm.workers import text_function
 
@@ -100,15 +101,13 @@ class ItemIndex:
         words, matches = fold(text).split(), []
         for item, starts in self._likely_starts(words).items():
             item_id, pattern, budget = self.items[item]
-            edits, end = min(
-                (distance, end)
-                for low, high in _regions(starts, len(pattern), budget)
-                for end, distance in enumerate(edit_distances(pattern, words[low:high]), low + 1)
+            closest = min(
+                (edits, low + start, low + end)
+                for low, high in padded_ranges(starts, budget, len(pattern) + budget)
+                for edits, start, end in [closest_passage(pattern, words[low:high])]
             )
-            if edits <= budget:
-                backwards = words[max(end - len(pattern) - edits, 0) : end][::-1]
-                length = list(edit_distances(pattern[::-1], backwards)).index(edits) + 1
-                matches.append((item_id, edits, end - length, end))
+            if closest[0] <= budget:
+                matches.append((item_id, *closest))
         return matches
 
     def _likely_starts(self, words: list[str]) -> dict[int, set[int]]:
@@ -120,36 +119,3 @@ class ItemIndex:
             for item, piece_end in places:
                 starts[item].add(words_before - piece_end)
         return starts
-
-
-def _regions(starts: set[int], length: int, budget: int) -> list[list[int]]:
-    """Disjoint ranges of words that hold every passage within ``budget`` of one of the starts."""
-    regions: list[list[int]] = []
-    for start in sorted(starts):
-        low, high = max(start - budget, 0), start + length + budget
-        if regions and low <= regions[-1][1]:
-            regions[-1][1] = high
-        else:
-            regions.append([low, high])
-    return regions
-
-
-def edit_distances(pattern: Sequence[str], words: Sequence[str]) -> Iterator[int]:
-    """For each word, the least distance of ``pattern`` to a passage that ends with it.
-
-    Myers, "A Fast Bit-Vector Algorithm for Approximate String Matching" (1999): a column of the
-    distance table is kept as two bit vectors, of the rows at which it rises and at which it falls.
-    """
-    rows_of: dict[str, int] = defaultdict(int)
-    for row, word in enumerate(pattern):
-        rows_of[word] |= 1 << row
-    all_rows, last_row = (1 << len(pattern)) - 1, 1 << (len(pattern) - 1)
-    rises, falls, distance = all_rows, 0, len(pattern)
-    for word in words:
-        equal = rows_of.get(word, 0)
-        level = (((equal & rises) + rises) ^ rises) | equal | falls
-        grows, shrinks = falls | ~(level | rises), rises & level
-        distance += bool(grows & last_row) - bool(shrinks & last_row)
-        rises = (shrinks << 1 | ~(level | grows << 1)) & all_rows
-        falls = grows << 1 & level & all_rows
-        yield distance
