@@ -1,7 +1,7 @@
 """Small corpora for the tests. All texts in this folder are made up."""
 
 import random
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,3 +65,13 @@ def by_id(rows: DataFrame, column: str, key: str = "doc_id") -> dict:
 
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def least_reachable(count: int, links: Iterable[tuple[int, int]]) -> dict[int, int]:
+    """For each of the numbers below ``count``, the least one that links connect it to."""
+    least = dict(enumerate(range(count)))
+    for left, right in links:
+        low, high = sorted((least[left], least[right]))
+        if low != high:
+            least = {key: low if value == high else value for key, value in least.items()}
+    return least
