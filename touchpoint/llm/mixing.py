@@ -19,6 +19,8 @@ from touchpoint.operators.lineage import materialize
 _DEVIATIONS = 9
 _SMALL_MEAN_MARGIN = 20
 
+_ANNOTATIONS = ("repetition_rate", "copies", "copy", "shuffle_key")
+
 
 def mix_sources(
     docs: DataFrame,
@@ -27,31 +29,36 @@ def mix_sources(
     epochs: float = 1.0,
     size: Column | None = None,
     seed: int = 0,
+    annotate: bool = True,
 ) -> DataFrame:
     """Repeat and shuffle ``docs`` so that each ``source`` has its weight's share of the output.
 
     Without ``weights``, a source weighs its size to the power ``exponent``, which lifts the small
     ones. Sizes are sums of ``size``, by default the bytes of the text plus one, and the output is
-    expected to be ``epochs`` times as large as the input. Adds ``repetition_rate``, ``copies``,
-    ``copy`` (from 0) and ``shuffle_key``, by which rows are dealt to partitions and ordered there.
+    expected to be ``epochs`` times as large as the input. If ``annotate`` is set, it adds
+    ``repetition_rate``, ``copies``, ``copy`` (from 0) and ``shuffle_key``, by which the rows are
+    dealt to partitions and ordered there.
 
     Null is a source like any other, and a source that ``weights`` leaves out, or that has no size,
     is dropped. A null text counts as empty. Rows that share an id and a source get the same number
     of copies; rows without an id are drawn by their text. No rows give no rows.
     """
-    plan = unused_name(docs, "plan")
-    rates = repetition_rates(docs, weights, exponent, epochs, size)
-    rates = lookup_table(rates.select(F.struct("source", "rate").alias(plan)))
-    rate = F.col(plan)["rate"]
+    working = [unused_name(docs, f"_{name}") for name in ("source", *_ANNOTATIONS)]
+    source, rate, copies, copy, key = working
+    rates = repetition_rates(docs, weights, exponent, epochs, size).select("source", "rate")
     identity = [F.lit(seed), "doc_id", F.when(F.col("doc_id").isNull(), F.col("text"))]
     uniform = F.shiftrightunsigned(F.xxhash64(*identity), 11) / float(1 << 53)
 
-    planned = docs.join(rates, F.col("source").eqNullSafe(F.col(plan)["source"]))
-    counted = planned.withColumns({"repetition_rate": rate, "copies": poisson_count(rate, uniform)})
-    numbers = F.when(F.col("copies") > 0, F.sequence(F.lit(0), F.col("copies") - 1))
-    repeated = counted.drop(plan).withColumn("copy", F.explode(numbers))
-    keyed = repeated.withColumn("shuffle_key", F.xxhash64(*identity, "copy"))
-    return keyed.repartition("shuffle_key").sortWithinPartitions("shuffle_key")
+    is_own_rate = F.col("source").eqNullSafe(F.col(source))
+    planned = docs.join(lookup_table(rates.toDF(source, rate)), is_own_rate)
+    counted = planned.withColumn(copies, poisson_count(F.col(rate), uniform))
+    numbers = F.when(F.col(copies) > 0, F.sequence(F.lit(0), F.col(copies) - 1))
+    repeated = counted.withColumn(copy, F.explode(numbers))
+    keyed = repeated.withColumn(key, F.xxhash64(*identity, copy))
+    shuffled = keyed.repartition(key).sortWithinPartitions(key)
+    if annotate:
+        shuffled = shuffled.withColumns(dict(zip(_ANNOTATIONS, map(F.col, working[1:]))))
+    return shuffled.drop(*working)
 
 
 def repetition_rates(

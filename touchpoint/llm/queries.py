@@ -5,14 +5,21 @@ from pyspark.sql import functions as F
 
 from touchpoint.llm.corpus import read_table, text_bytes, text_size
 from touchpoint.llm.decontamination import with_benchmark_matches
+from touchpoint.llm.language import fit_language_model, with_language
+from touchpoint.llm.licenses import with_licenses
 from touchpoint.llm.mixing import mix_sources
+from touchpoint.llm.near_duplicates import with_duplicate_classes
+from touchpoint.llm.quality import fit_quality_model, grades_from_labels, with_quality
 from touchpoint.llm.repeats import remove_repeats
+from touchpoint.llm.segmentations import PieceTrie
 from touchpoint.llm.sharding import DIMENSIONS, assign_shards
+from touchpoint.llm.similar_vectors import with_vector_components
 from touchpoint.llm.tokens import with_token_counts
-from touchpoint.llm.vocabularies import tokenizer_file
+from touchpoint.llm.vocabularies import read_vocabulary_file, tokenizer_file
 
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 1024
+LANGUAGE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
 
 def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
@@ -40,6 +47,16 @@ def benchmark_contamination(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def language_predictions(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's language, by a model from which a fixed quarter of them was held out."""
+    docs = read_table(spark, source, "documents")
+    is_held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    pieces = PieceTrie.from_ranks(read_vocabulary_file(spark, tokenizer_file(LANGUAGE_VOCABULARY)))
+    return with_language(docs, fit_language_model(docs.where(~is_held_out), pieces)).select(
+        "doc_id", is_held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score")
+    )
+
+
 def token_counts(spark: SparkSession, source: str) -> DataFrame:
     """Per document, its bytes, its tokens, and whether they overflow the context."""
     docs = read_table(spark, source, "documents")
@@ -74,3 +91,30 @@ def shard_assignment(spark: SparkSession, source: str) -> DataFrame:
         F.lit(None).cast("int").alias("grown_shard"),
         "curve_index",
     )
+
+
+def embedding_duplicates(spark: SparkSession, source: str) -> DataFrame:
+    """Per vector, its links at a cosine of 0.95 or more, its component, and whether it stays."""
+    linked = with_vector_components(read_table(spark, source, "embeddings"))
+    return linked.select("vec_id", "n_links", "component_id", "kept")
+
+
+def text_duplicates(spark: SparkSession, source: str) -> DataFrame:
+    """Per document, its class of exact and near copies, and whether it is the one that stays."""
+    classed = with_duplicate_classes(read_table(spark, source, "documents"))
+    return classed.select("doc_id", "class_id", "kept")
+
+
+def license_findings(spark: SparkSession, source: str) -> DataFrame:
+    """Per document, the licenses that it states, their strictest terms, and each notice."""
+    scanned = with_licenses(read_table(spark, source, "documents"))
+    return scanned.select("doc_id", "licenses", "license_terms", "license_notices")
+
+
+def quality_grades(spark: SparkSession, source: str) -> DataFrame:
+    """Per document, its expected grade from 0 (toxic) to 2 (clean), and whether to keep it."""
+    docs = read_table(spark, source, "documents")
+    model = fit_quality_model(docs, grades_from_labels(read_table(spark, source, "labels")))
+    return with_quality(docs, model).select(
+        "doc_id", "quality_score", "expected_grade", "tail_probability", "keep"
+    )
