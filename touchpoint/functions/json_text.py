@@ -4,10 +4,14 @@ An object is read as a map of text. An inner object then comes out as its JSON t
 if the client had encoded it as a string, so both encodings are opened in the same way.
 """
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_ENVELOPE = "items array<map<string,string>>, closed boolean, error string"
+# No text can know this key, so none can close the envelope early and forge the rest of it.
+_SEAL = f"k{secrets.token_hex(8)}"
+_ENVELOPE = f"{_SEAL} array<map<string,string>>, error string"
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -21,14 +25,14 @@ def parse_envelope(text: Column) -> Column:
     On its own Spark stops reading at the first closing brace and accepts whatever follows. Inside
     the envelope, trailing text is a syntax error like any other.
     """
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}'))
+    wrapped = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":""}}]}}'))
     return F.from_json(F.when(text.contains("{"), wrapped), _ENVELOPE, _STRICT)
 
 
 def object_in(envelope: Column) -> Column:
     """The map of a parsed text that was exactly one valid JSON object, else null."""
-    is_valid = envelope["closed"] & envelope["error"].isNull() & (F.size(envelope["items"]) == 1)
-    return F.when(is_valid, F.get(envelope["items"], 0))
+    items = envelope[_SEAL]
+    return F.when(envelope["error"].isNull() & F.get(items, 1)[_SEAL].isNotNull(), F.get(items, 0))
 
 
 def leaves(entries: Column, depth: int, prefix: Column | None = None) -> Column:
