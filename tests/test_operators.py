@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.brute_force import distances
 from tests.support import assert_same_rows, at, day, rows_of
+from touchpoint.operators import graph
 from touchpoint.operators.asof import with_nearest_mark
 from touchpoint.operators.day_spans import daily_totals
 from touchpoint.operators.funnel import steps_taken
@@ -161,14 +162,14 @@ def test_nearest_labels_follow_long_chains(spark, memberships):
     assert rows_of(nearest_labels(labelled_frame(spark, memberships, labels))) == expected
 
 
-def test_components_too_large_for_a_task_are_searched_pass_by_pass(spark):
-    def chain(name: str, length: int) -> list[tuple[str, str]]:
-        return [(f"{name}{n + end}", f"{name}-{n}") for n in range(length) for end in (0, 1)]
-
-    memberships, labels = chain("a", 8) + chain("b", 2), {"a0": "y", "a8": "x", "b0": "z"}
-    frame = labelled_frame(spark, memberships, labels)
-    found = nearest_labels(frame, hops_before_split=1, max_task_memberships=3)
+@pytest.mark.parametrize("members_per_link", [2, 3])
+def test_a_long_chain_takes_far_fewer_passes_than_hops(spark, monkeypatch, members_per_link):
+    memberships = [(f"a{n + end}", f"a-{n}") for n in range(400) for end in range(members_per_link)]
+    labels, passes, bridged = {"a0": "y", "a400": "x"}, [], graph._bridged
+    monkeypatch.setattr(graph, "_bridged", lambda *given: passes.append(1) or bridged(*given))
+    found = nearest_labels(labelled_frame(spark, memberships, labels))
     assert rows_of(found) == nearest_by_brute_force(memberships, labels)
+    assert len(passes) < 40
 
 
 def win_chance(transitions: list[tuple], removed: str | None = None) -> float:
@@ -184,8 +185,8 @@ def win_chance(transitions: list[tuple], removed: str | None = None) -> float:
     return float(np.linalg.solve(equations, wins)[states.index(None)])
 
 
-@pytest.mark.parametrize("max_matrix_states", [100, 1])
-def test_removal_losses(spark, max_matrix_states):
+@pytest.mark.parametrize("block_states", [100, 1])
+def test_removal_losses(spark, block_states):
     chains = {
         "loops": [
             *[(None, "a", 60, 0), (None, "", 90, 0), ("a", "a", 1, 0), ("a", "", 3, 0)],
@@ -203,4 +204,4 @@ def test_removal_losses(spark, max_matrix_states):
         [(name, *step) for name, chain in chains.items() for step in chain],
         "chain string, state string, next string, steps bigint, wins bigint",
     )
-    assert_same_rows(rows_of(removal_losses(transitions, max_matrix_states)), expected)
+    assert_same_rows(rows_of(removal_losses(transitions, block_states)), expected)

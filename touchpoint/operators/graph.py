@@ -1,23 +1,23 @@
 """Graphs given as memberships: two ``member`` values are neighbours if they share a ``link``.
 
 The neighbours themselves are never listed, since a link with n members stands for n * n pairs.
-Every pass is written to the shared folder, and every join is salted, because one link or one
-component may hold a large share of all members.
+Every pass is written to the shared folder. One link or one component may hold a large share of all
+members, so every join is either salted or, between two written tables, split adaptively.
 """
 
-from functools import reduce
+from functools import partial
 from itertools import count
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchpoint.operators.lineage import materialize
+from touchpoint.operators.ranking import first_per_key, top_per_key
 from touchpoint.operators.skew import salted_lookup, with_key_total
+from touchpoint.parallel import run_together
 
-# A search that is still going after this many hops hands its small components to single tasks.
-HOPS_BEFORE_SPLIT = 4
-MAX_TASK_MEMBERSHIPS = 200_000
+# Bridging a node joins all its neighbours, so only nodes with this many at most are bridged.
+MAX_BRIDGED_NEIGHBOURS = 16
 
 
 def connected_components(memberships: DataFrame) -> DataFrame:
@@ -60,70 +60,59 @@ def _are_stars(edges: DataFrame) -> bool:
     return nodes.where("is_inner").isEmpty()
 
 
-def nearest_labels(
-    memberships: DataFrame,
-    hops_before_split: int = HOPS_BEFORE_SPLIT,
-    max_task_memberships: int = MAX_TASK_MEMBERSHIPS,
-) -> DataFrame:
+def nearest_labels(memberships: DataFrame) -> DataFrame:
     """For members whose ``label`` is null: the least label among the nearest labelled members.
 
-    Returns ``member``, ``label`` and ``hops``, with no row where no label can be reached. The
-    search spreads from all labelled members at once, one pass per hop. So that long chains do not
-    cost a pass per hop, what is left after a few hops is split into components, and those of a
-    checked small size are finished inside one task each. Large ones go on pass by pass, and what
-    is left of them is split again whenever the hops have doubled.
+    Returns ``member``, ``label`` and ``hops``, with no row where no label can be reached.
+
+    Members and links are the nodes of one graph. Every pass offers each node's best label to its
+    neighbours, until no node gains any more. Every pass also bridges a share of the nodes that
+    have few neighbours with shortcuts of the true length. Labels travel along those too, so the
+    passes grow with the logarithm of a chain's length.
     """
-    found = []
-    state, split_after = memberships, hops_before_split
-    for hops in count(1):
-        offers = state.where("label IS NOT NULL").groupBy("link").agg(F.min("label").alias("offer"))
-        waiting = state.where("label IS NULL").select("member", "link")
-        waiting = salted_lookup(waiting, offers, ["link"], "member")
-        if hops > split_after:
-            small, waiting = _split_by_size(materialize(waiting), max_task_memberships)
-            found.append(_search_in_tasks(small, hops))
-            split_after *= 2
-        labelled = with_key_total(waiting, ["member"], "link", "label", F.col("offer"), F.min)
-        state = materialize(labelled.select("member", "link", "label"))
-        reached = state.where("label IS NOT NULL")
-        found.append(reached.select("member", "label", F.lit(hops).alias("hops")))
-        if reached.isEmpty():
-            return reduce(DataFrame.union, found).distinct()
-
-
-def _split_by_size(waiting: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]:
-    """The small and the large components, leaving out those to which no label is offered."""
-    placed = salted_lookup(waiting, connected_components(waiting), ["member"], "link")
-    placed = materialize(placed.withColumn("component", F.coalesce("component", "member")))
-    sizes = placed.groupBy("component").agg(
-        (F.count("*") <= limit).alias("is_small"), F.count("offer").alias("offers")
+    member, link = (F.concat(F.lit(kind[0]), kind) for kind in ("member", "link"))
+    waiting = memberships.where("label IS NULL")
+    arcs = waiting.select(F.stack(F.lit(2), member, link, link, member).alias("node", "neighbour"))
+    arcs = arcs.withColumns({"length": F.lit(1), "is_open": F.lit(True)})
+    offers = memberships.where("label IS NOT NULL").select(link.alias("node"), _offer(F.lit(1)))
+    best = _best_offers(offers.withColumn("is_new", F.lit(True)))
+    for number in count():
+        writes = (partial(materialize, rows) for rows in (best, _bridged(arcs, number)))
+        best, arcs = run_together(memberships.sparkSession, *writes)
+        gained = best.where("is_new").select("node", "offer.*")
+        if gained.isEmpty():
+            break
+        onward = _offer(F.col("distance") + F.col("length"))
+        offers = arcs.join(gained, "node").select("neighbour", onward, F.lit(True))
+        best = _best_offers(best.withColumn("is_new", F.lit(False)).union(offers))
+    return best.where(F.col("node").startswith("m")).selectExpr(
+        "substr(node, 2) AS member", "offer.label", "int(offer.distance div 2) AS hops"
     )
-    sized = salted_lookup(placed, sizes.where("offers > 0"), ["component"], "member", "inner")
-    sized = materialize(sized)
-    return sized.where("is_small"), sized.where("NOT is_small")
-
-
-def _search_in_tasks(components: DataFrame, first_hop: int) -> DataFrame:
-    def search(rows: pd.DataFrame) -> pd.DataFrame:
-        members_of, links_of = {}, {}
-        for member, link in zip(rows["member"], rows["link"]):
-            members_of.setdefault(link, []).append(member)
-            links_of.setdefault(member, []).append(link)
-
-        def spread(labels: dict, unvisited: dict) -> dict:
-            least = {}
-            for node, label in labels.items():
-                for other in unvisited.pop(node, ()):
-                    least[other] = min(label, least.get(other, label))
-            return least
-
-        offered = rows.dropna(subset="offer")
-        offers, hops, answers = dict(zip(offered["link"], offered["offer"])), first_hop, []
-        while offers:
-            labels = spread(offers, members_of)
-            answers += [(name, label, hops) for name, label in labels.items() if name in links_of]
-            offers, hops = spread(labels, links_of), hops + 1
-        return pd.DataFrame(answers, columns=["member", "label", "hops"])
-
-    grouped = components.select("component", "member", "link", "offer").groupBy("component")
-    return grouped.applyInPandas(search, "member string, label string, hops int")
+
+
+def _offer(distance: Column) -> Column:
+    return F.struct(distance.alias("distance"), "label").alias("offer")
+
+
+def _best_offers(offers: DataFrame) -> DataFrame:
+    return first_per_key(offers, ["node"], ["offer", "is_new"])
+
+
+def _bridged(arcs: DataFrame, seed: int) -> DataFrame:
+    """Close the arcs of some nodes, no two of them neighbours, and open shortcuts past them."""
+    is_open = arcs.where("is_open")
+    few = top_per_key(is_open, ["node"], ["neighbour"], MAX_BRIDGED_NEIGHBOURS + 1, "place")
+    nodes = few.groupBy("node").agg(F.collect_list(F.struct("neighbour", "length")).alias("ends"))
+
+    def draw(node: Column) -> Column:
+        return F.xxhash64(F.lit(seed), node)
+
+    is_first = F.forall("ends", lambda end: draw(F.col("node")) < draw(end["neighbour"]))
+    chosen = nodes.where((F.size("ends") <= MAX_BRIDGED_NEIGHBOURS) & is_first)
+    pairs = chosen.withColumn("one", F.explode("ends")).withColumn("other", F.explode("ends"))
+    changes = pairs.selectExpr("""stack(3,
+        one.neighbour, other.neighbour, one.length + other.length, true,
+        node, one.neighbour, one.length, false,
+        one.neighbour, node, one.length, false)""")
+    merged = arcs.union(changes).where("node <> neighbour").groupBy("node", "neighbour")
+    return merged.agg(F.min("length").alias("length"), F.bool_and("is_open").alias("is_open"))

@@ -2,14 +2,12 @@
 
 Removing a state loses the walks that reach it and go on to win, so
 
-    loss(s) = P(reach s) * P(win from s),    P(reach s) = visits(start, s) / visits(s, s)
+    loss(s) = P(reach s) * P(win from s)
 
-where ``visits(a, b)`` is the expected number of visits to b by a walk that starts at a. One
-solution of the chain therefore serves every state.
+Both are found by iterating over the counted transitions, never over a matrix of all states. A
+chain's states are dealt into blocks, and each block is solved by a task of its own.
 """
 
-from functools import reduce
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -17,103 +15,50 @@ from pyspark.sql import functions as F
 
 from touchpoint.operators.lineage import materialize
 
-# A chain with up to this many states is solved as a matrix, of 128 MB at most, inside one task.
-MAX_MATRIX_STATES = 4000
+BLOCK_STATES = 256
 
-# Walks are followed until no starting point has more than this share of them still going.
-_UNFINISHED = 1e-15
+# Walks are followed until no more than this share of them is still going.
+_UNFINISHED = 1e-17
 
-_START = "start"
 _LOSSES = "chain string, state string, win_chance double, loss double"
 
 
-def removal_losses(transitions: DataFrame, max_matrix_states: int = MAX_MATRIX_STATES) -> DataFrame:
+def removal_losses(transitions: DataFrame, block_states: int = BLOCK_STATES) -> DataFrame:
     """Per ``chain`` and ``state``: the chain's ``win_chance``, and its ``loss`` without the state.
 
     ``transitions`` counts the ``steps`` from each ``state`` to the ``next``. A null state is the
     start, a null next is the end, and ``wins`` counts the steps to the end that won.
     """
-    transitions = materialize(transitions)
-    sizes = transitions.groupBy("chain").agg(F.count_distinct("state").alias("states"))
-    large = sizes.where(F.col("states") > max_matrix_states)
-    if large.isEmpty():
-        return _solve_as_matrices(transitions)
-    return _solve_as_matrices(transitions.join(large, "chain", "left_anti")).union(
-        _solve_by_walking(transitions.join(large, "chain", "left_semi"))
-    )
-
 
-def _solve_as_matrices(transitions: DataFrame) -> DataFrame:
     def solve(chain: pd.DataFrame) -> pd.DataFrame:
-        states = pd.Index(chain["state"].dropna().unique())
-        # A null has the position -1, so the start is the last row and the end the last column.
-        rows, columns = states.get_indexer(chain["state"]), states.get_indexer(chain["next"])
-        size = len(states) + 1
-        steps, wins = np.zeros((size, size)), np.zeros(size)
-        np.add.at(steps, (rows, columns), chain["steps"].to_numpy())
-        np.add.at(wins, rows, chain["wins"].to_numpy())
-        leaving = steps.sum(axis=1)
-        steps[:, -1] = 0
-        # In place, the counts become the identity minus the transition probabilities.
-        steps /= -leaving[:, None]
-        steps[np.diag_indices(size)] += 1
-        visits = np.linalg.inv(steps)
-        win = visits @ (wins / leaving)
-        loss = visits[-1] / visits.diagonal() * win
-        name = chain["chain"].iloc[0]
+        name, block, blocks = chain[["chain", "block", "blocks"]].iloc[0]
+        states = pd.Index(sorted(chain["state"].dropna().unique()))
+        # A null gets the number 0, which stands for the start as a state and the end as a next.
+        origins, targets = (states.get_indexer(chain[end]) + 1 for end in ("state", "next"))
+        size, steps = len(states) + 1, chain["steps"].to_numpy()
+        leaving = np.bincount(origins, steps, size)
+        chances = np.where(targets > 0, steps / leaving[origins], 0)
+
+        win, gain = np.zeros(size), np.bincount(origins, chain["wins"], size) / leaving
+        while gain.max() > _UNFINISHED:
+            win += gain
+            gain = np.bincount(origins, chances * gain[targets], size)
+
+        def chance_to_reach(state: int) -> float:
+            reached, going = 0.0, np.eye(1, size)[0]
+            while going.sum() > _UNFINISHED:
+                going = np.bincount(targets, chances * going[origins], size)
+                reached, going[state] = reached + going[state], 0
+            return reached
+
+        own = np.arange(block + 1, size, blocks)
+        losses = win[own] * list(map(chance_to_reach, own))
         return pd.DataFrame(
-            {"chain": name, "state": states, "win_chance": win[-1], "loss": loss[:-1]}
+            {"chain": name, "state": states[own - 1], "win_chance": win[0], "loss": losses}
         )
 
-    return transitions.groupBy("chain").applyInPandas(solve, _LOSSES)
-
-
-def _solve_by_walking(transitions: DataFrame) -> DataFrame:
-    """The same result by joins, for any number of states."""
-    # Nulls do not join, so the start gets a name, and a prefix keeps the other states from it.
-    named = transitions.withColumns(
-        {
-            "state": F.coalesce(F.concat(F.lit("+"), "state"), F.lit(_START)),
-            "next": F.concat(F.lit("+"), "next"),
-        }
-    )
-    states = materialize(
-        named.groupBy("chain", "state").agg(
-            F.sum("steps").alias("leaving"), (F.sum("wins") / F.sum("steps")).alias("win_step")
-        )
-    )
-    moves = named.where("next IS NOT NULL").join(states, ["chain", "state"])
-    moves = materialize(moves.selectExpr("chain", "state", "next", "steps / leaving AS chance"))
-    visits = _expected_visits(states, moves)
-
-    from_each = (
-        visits.join(states, ["chain", "state"])
-        .groupBy("chain", "origin")
-        .agg(
-            F.sum(F.col("visits") * F.col("win_step")).alias("win"),
-            F.sum(F.when(F.col("state") == F.col("origin"), F.col("visits"))).alias("returns"),
-        )
-        .withColumnRenamed("origin", "state")
-    )
-    solved = materialize(
-        visits.where(F.col("origin") == _START).join(from_each, ["chain", "state"])
-    )
-    start = solved.where(F.col("state") == _START).selectExpr("chain", "win AS win_chance")
-    others = solved.where(F.col("state") != _START).join(start, "chain")
-    return others.selectExpr("chain", "substr(state, 2)", "win_chance", "visits / returns * win")
-
-
-def _expected_visits(states: DataFrame, moves: DataFrame) -> DataFrame:
-    """Start one walk from every ``origin`` and add up, step by step, its share in each state."""
-    steps = [states.selectExpr("chain", "state AS origin", "state", "1D AS share")]
-    while _are_unfinished(steps[-1]):
-        moved = steps[-1].join(moves, ["chain", "state"]).groupBy("chain", "origin", "next")
-        moved = moved.agg(F.sum(F.col("share") * F.col("chance")).alias("share"))
-        steps.append(materialize(moved.withColumnRenamed("next", "state")))
-    walks = reduce(DataFrame.union, steps).groupBy("chain", "origin", "state")
-    return materialize(walks.agg(F.sum("share").alias("visits")))
-
-
-def _are_unfinished(walks: DataFrame) -> bool:
-    going = walks.groupBy("chain", "origin").agg(F.sum("share").alias("share"))
-    return not going.where(F.col("share") > _UNFINISHED).isEmpty()
+    transitions = materialize(transitions)
+    blocks = F.ceil(F.count_distinct("state") / block_states).alias("blocks")
+    sized = transitions.join(transitions.groupBy("chain").agg(blocks), "chain")
+    dealt = sized.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return dealt.groupBy("chain", "block").applyInPandas(solve, _LOSSES)
