@@ -46,6 +46,20 @@ GEO_CODES = [
     ]
 ]
 
+EXCHANGE_RATES = [
+    dict(currency=currency, rate_date=day(offset), usd_per_unit=rate)
+    for currency, offset, rate in [
+        ("EUR", 0, 1.25),
+        ("VND", 1, 2**-10),
+        ("VND", 5, 0.0),
+        ("VND", 6, float("nan")),
+        ("VND", 7, 2**-8),
+        ("VND", 14, float("inf")),
+        ("VND", 21, 2**-9),
+        ("VND", 30, -1.0),
+    ]
+]
+
 TEXTS = [None, "", " padded ", 'a,"b"', "two\nlines", "cr\r\nlf\r", "back\\slash\\", "Ünï 🎮", "#x"]
 SOURCES = [None, "", "null", "unknown", "unknown", "unknown", "net_a", "net_b", "Net_A", "organic"]
 LABELS = [None, "", "nan", "null", "spring", "🎮", "\N{FULLWIDTH TILDE}"]
@@ -69,6 +83,7 @@ BROKEN_PAYLOADS = [
     *(None, "", " ", "null", "[]", "{}", '"{}"', "not json", '{"af_fid":"1","user_id":"1'),
     *('{"af_fid":"1","user_id":"1"} x', '{"af_fid":"1"}}', '{"af_fid":"1"},{"af_fid":"2"}'),
     *("{'af_fid':'1'}", '[{"af_fid":"1"}]', '{"af_fid":"1","note":"raw\nbreak"}', '{"AF_FID":1}'),
+    *('{"af_fid":"1","user_id":"1"}],"x":[1', '1],"items":[{"af_fid":"1","user_id":"1"}'),
     '{"a/b":"","a":{"b":1,"c":{},"d":{"e":{},"f":[{"g":1}]}},"":{"":null},"h":"{broken"}',
 ]
 FIGURES = [None, "", "N/A", "1,204", "7", "7", "+3", "-2", "1.5", " 4", "1e3", "4\n", "99999999999"]
@@ -269,6 +284,7 @@ class _Maker(random.Random):
             character_id=self.pick(None, *range(12)),
             game_code=game,
             snapshot_date=day(self.pick(0, 2, 7 if game == "alpha" else 5)),
+            account_id=self.pick(None, self.account(), self.account()),
             character_name=self.choice(TEXTS),
             level=self.pick(None, 1, 2, 3),
             is_banned=self.pick(None, False, False, True),
@@ -290,6 +306,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         games=GAMES,
         vip_tiers=VIP_TIERS,
         geo_codes=GEO_CODES,
+        exchange_rates=EXCHANGE_RATES,
         app_events=make.resent([make.app_event() for _ in range(1200)], "report_date"),
         app_installs=make.resent([make.app_install() for _ in range(500)], "report_date"),
         web_events=make.resent([make.web_event() for _ in range(600)], "drop_date"),

@@ -23,7 +23,7 @@ def test_jobs_build_on_each_other(run, store):
     delivery = f"--game alpha --platform ios --date {day(6)}"
     run(f"land-report {delivery} --report organic_installs_report")
     run(f"--landed installs {delivery}")
-    run("model --name fact_install --game alpha --date all")
+    run("--landed model --name fact_install --game alpha --date all")
     timed = INSTALL_TABLE.read(store).where("event_time IS NOT NULL").count()
     counted = FACT_INSTALL.table.read(store).groupBy("media_source").sum("install").collect()
     assert counted == [("organic", timed)]

@@ -1,5 +1,8 @@
 """The event, install and registration jobs, run one day at a time."""
 
+from functools import partial
+from pathlib import Path
+
 import pytest
 
 from tests.awkward import REPORT_DAYS
@@ -11,11 +14,13 @@ from touchpoint.events.registrations import (
     CHANGE_LOG,
     WEB_USER_STATE,
     log_state_changes,
-    published_copy,
+    read_published,
     register_app_day,
     register_web_day,
 )
 from touchpoint.events.web import WEB_PURCHASE, WEBSITE, load_web_table_day, load_web_tables
+from touchpoint.parallel import RunFailedError, run_together
+from touchpoint.plans import platforms
 from touchpoint.scope import Scope
 from touchpoint.settings import GameSettings, SettingsError
 
@@ -87,7 +92,7 @@ def test_daily_merges_end_where_one_pass_ends(lake, awkward_source, register, st
         register(lake, "alpha", day(offset))
     expected = defined_for(awkward_source, name, game_code="alpha")
     assert_same_rows(rows_of(state.read(lake.store)), expected)
-    assert_same_rows(rows_of(published_copy(state).read(lake.store)), expected)
+    assert_same_rows(rows_of(read_published(lake.store, state)), expected)
 
 
 def test_only_an_unknown_source_is_ever_replaced(lake_of):
@@ -110,3 +115,54 @@ def test_the_change_log_grows_day_by_day(lake, awkward_source):
     for offset in (*REPORT_DAYS, REPORT_DAYS[1]):
         log_state_changes(lake, Scope.on(day(offset)))
     assert_as_defined(CHANGE_LOG.read(lake.store), awkward_source, "registration_state_changes")
+
+
+def stored_files(lake, part: str = "") -> set[str]:
+    return {str(path) for path in Path(lake.store.path).rglob("*.parquet") if part in str(path)}
+
+
+def test_both_platforms_can_load_one_day_at_the_same_time(spark, lake, awkward_source):
+    for _ in range(2):
+        jobs = (partial(load_app_table_day, lake, "login"), partial(load_install_day, lake))
+        both = [partial(job, ALPHA, name, day(6)) for job in jobs for name in ("android", "ios")]
+        run_together(spark, *both)
+    tables = {"app_login_events": APP.table(APP_LOGIN), "app_install_first_touch": INSTALL_TABLE}
+    for name, table in tables.items():
+        expected = defined_for(awkward_source, name, game_code="alpha", report_date=day(6))
+        assert_same_rows(rows_of(table.read(lake.store)), expected)
+
+
+def test_a_failed_platform_job_is_rerun_without_touching_the_other(
+    lake, awkward_source, monkeypatch
+):
+    load_installs = platforms.load_installs
+
+    def fail_on_ios(lake, scope):
+        if scope.allows("platform", "ios"):
+            raise OSError("made to fail")
+        load_installs(lake, scope)
+
+    with monkeypatch.context() as patch, pytest.raises(RunFailedError) as failure:
+        patch.setattr(platforms, "load_installs", fail_on_ios)
+        platforms.run_platforms(lake)
+    assert list(failure.value.failed) == ["ios"]
+    of_android = stored_files(lake, "platform=android")
+    platforms.load_platform(lake, "ios")
+    assert stored_files(lake, "platform=android") == of_android
+    assert_as_defined(platforms.count_stored_rows(lake), awkward_source, "parallel_platform_run")
+
+
+def test_a_day_writes_only_the_weeks_in_which_a_registration_changes(lake_of):
+    def line(user: int, offset: int) -> dict:
+        sent = dict(game_code="a", report="r", platform="pc", report_date=day(offset))
+        return dict(sent, event_name="af_login", event_value=f'{{"af_fid": {user}}}')
+
+    lake = lake_of(app_events=[line(1, 0), line(2, 7), line(1, 14), line(3, 14)])
+    for offset in (0, 7):
+        register_app_day(lake, "a", day(offset))
+    before = stored_files(lake)
+    register_app_day(lake, "a", day(14))
+    after = stored_files(lake)
+    assert after == before | stored_files(lake, f"week={day(14)}") and len(after - before) == 2
+    register_app_day(lake, "a", day(14))
+    assert stored_files(lake) == after and APP_USER_STATE.version(lake.store).number == 3

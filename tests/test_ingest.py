@@ -12,6 +12,7 @@ from tests.awkward import GAMES
 from tests.support import assert_as_defined, assert_same_rows, at, day, rows_of
 from touchpoint.ingest.characters import CHARACTERS, load_characters
 from touchpoint.ingest.cohorts import COHORTS, load_cohort_day
+from touchpoint.ingest.exports import LOADED_EXPORTS, load_export, load_exports
 from touchpoint.ingest.logs import (
     LOGIN_LOG,
     TOPUP_LOG,
@@ -29,7 +30,7 @@ from touchpoint.ingest.reports import (
 )
 from touchpoint.scope import Scope
 from touchpoint.settings import SettingsError
-from touchpoint.sources.exports import ExportSource
+from touchpoint.sources.exports import ExportError, ExportSource
 from touchpoint.sources.folder import Folder
 from touchpoint.sources.raw import APP_EVENTS, APP_INSTALLS, PARTNER_REPORTS
 
@@ -66,7 +67,7 @@ def test_partner_pulls_are_landed_and_loaded_in_any_order(lake):
     for offset in (8, 6, 7, 6):
         land_partner_pull(lake, "alpha", "android", day(offset))
         load_partner_pull(from_landed_files(lake), "alpha", "android", day(offset))
-    assert_same_rows(rows_of(lake.rows(PARTNER_FIGURES)), expected)
+    assert_same_rows(rows_of(PARTNER_FIGURES.table.read(lake.store)), expected)
 
 
 def test_lineage_comes_from_the_path_of_each_install_file(spark, lake, awkward_source, caplog):
@@ -92,11 +93,11 @@ def test_extracts_load_in_any_order_and_any_number_of_times(
     lake, awkward_source, log, load, load_day, name
 ):
     load_day(lake, day(14))
-    assert rows_of(lake.rows(log).select(log.table.day_column).distinct()) == [(day(14),)]
+    assert set(rows_of(log.table.read(lake.store), log.table.day_column)) == {(day(14),)}
     load(lake, Scope.between(day(14), None))
     load(lake, Scope.between(None, day(15)))
     load_day(lake, day(21))
-    assert_as_defined(lake.rows(log), awkward_source, name)
+    assert_as_defined(log.table.read(lake.store), awkward_source, name)
 
 
 def test_a_read_replaces_the_characters_of_its_game_only(lake_of):
@@ -110,7 +111,7 @@ def test_a_read_replaces_the_characters_of_its_game_only(lake_of):
     load_characters(lake, day=day(0))
     for _ in range(2):
         load_characters(lake, "a", day(5))
-        assert rows_of(lake.rows(CHARACTERS), "character_id") == [(2,), (2,), (3,)]
+        assert rows_of(CHARACTERS.table.read(lake.store), "character_id") == [(2,), (2,), (3,)]
 
 
 def test_an_older_cohort_export_never_replaces_a_newer_one(lake_of):
@@ -118,10 +119,22 @@ def test_an_older_cohort_export_never_replaces_a_newer_one(lake_of):
         line = dict(game_code="a", cohort_day=day(0), pulled_at=at(pulled), users=users)
         lake = lake_of(cohort_exports=[line, line | {"game_code": "b"}])
         load_cohort_day(lake, "a", day(0))
-        stored = rows_of(lake.rows(COHORTS), "game_code", "campaign", "users", "cost")
+        stored = rows_of(COHORTS.table.read(lake.store), "game_code", "campaign", "users", "cost")
         assert stored == [("a", "unknown", 30.0, 0.0)]
 
 
+def exported(folder: Path, files: dict[str, str]) -> str:
+    for name, text in files.items():
+        path = folder / "exports" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(text.encode())
+    return str(folder / "exports")
+
+
+def install_export(offset: int, report: str = "installs_report") -> str:
+    return f"app_installs/game_code=a/platform=ios/report={report}/report_date={day(offset)}/x.csv"
+
+
 def test_exports_are_read_by_their_own_headers(spark, lake_of, tmp_path):
     pull = "partner_reports/game_code=007/platform=android/pull_date="
     files = {
@@ -134,19 +147,52 @@ def test_exports_are_read_by_their_own_headers(spark, lake_of, tmp_path):
         f"{pull}{day(2)}/later.csv": f"Date,Installs\n{day(2)},9\n",
         "cohort_exports/game_code=007/a.csv": f"Cohort Day,Adset Name,Average eCPI\n{day(0)},,0.5",
     }
-    for name, text in files.items():
-        path = tmp_path / "exports" / name
-        path.parent.mkdir(parents=True, exist_ok=True)
-        path.write_bytes(text.encode())
     lake = lake_of(games=GAMES)
-    lake = replace(lake, source=ExportSource(Folder(spark, str(tmp_path / "exports")), lake.source))
+    lake = replace(lake, source=ExportSource(Folder(spark, exported(tmp_path, files)), lake.source))
 
     assert lake.raw(PARTNER_REPORTS).select("line_id").distinct().count() == 4
     load_partner_pull(lake, "007", "android", day(1))
-    figures = lake.rows(PARTNER_FIGURES)
+    figures = PARTNER_FIGURES.table.read(lake.store)
     assert rows_of(figures, "report_date", "partner", "campaign", "installs") == [
         (day(0), "agency", 'two\nlines, "quoted"', 5),
         (day(1), "", "organic", 0),
     ]
     load_cohort_day(lake, "007", day(0))
-    assert rows_of(lake.rows(COHORTS), "adset_name", "average_ecpi") == [("unknown", 0.5)]
+    cohorts = COHORTS.table.read(lake.store)
+    assert rows_of(cohorts, "adset_name", "average_ecpi") == [("unknown", 0.5)]
+
+
+def test_an_export_without_a_needed_column_is_named(spark, lake_of, tmp_path):
+    text = f"Tracker ID,Event Name,Event Time,Media Source\nphone,install,{at(0)},net\n"
+    folder, lake = exported(tmp_path, {install_export(0): text}), lake_of()
+    with pytest.raises(ExportError, match=f"{day(0)}/x.csv lacks device_id"):
+        ExportSource(Folder(spark, folder), lake.source).read(APP_INSTALLS, Scope())
+    with pytest.raises(ExportError, match="lacks device_id"):
+        load_export(lake, folder, "a", "ios", "installs_report", day(0))
+    assert not lake.store.exists()
+
+    aliased = ExportSource(Folder(spark, folder), lake.source, {"tracker_id": "device_id"})
+    assert rows_of(aliased.read(APP_INSTALLS, Scope()), "device_id") == [("phone",)]
+    load_export(lake, folder, "a", "ios", "installs_report", day(0), {"installs_report": []})
+    assert rows_of(LOADED_EXPORTS[APP_INSTALLS].read(lake.store), "device_id") == [(None,)]
+
+
+def test_exported_records_keep_distinct_ids_through_reruns(lake_of, tmp_path):
+    text = "Device Id,Event Name,Event Time\n" + f'"two\nlines",install,{at(6, hours=2)}\n' * 2
+    organic = "organic_installs_report"
+    names = [install_export(0, organic), install_export(1, organic), install_export(1)]
+    folder, lake = exported(tmp_path, dict.fromkeys(names, text)), lake_of()
+    assert rows_of(load_exports(lake, folder).drop("source_table", "game_code", "platform")) == [
+        ("installs_report", day(1), 2, ["media_source"], "refused", 0),
+        (organic, day(0), 2, [], "loaded", 2),
+        (organic, day(1), 2, [], "loaded", 2),
+    ]
+
+    def stored() -> list[tuple]:
+        rows = LOADED_EXPORTS[APP_INSTALLS].read(lake.store)
+        return rows_of(rows, "line_id", "device_id", "event_time")
+
+    before = stored()
+    assert len(set(before)) == 4 and {row[1:] for row in before} == {("two\nlines", at(6, hours=2))}
+    load_export(lake, folder, "a", "ios", organic, day(1))
+    assert stored() == before

@@ -8,7 +8,15 @@ import pytest
 from tests.awkward import GAMES
 from tests.support import assert_as_defined, assert_same_rows, at, day, defined_rows, rows_of
 from touchpoint.analytics.cohorts import cohort_retention
-from touchpoint.ingest.reports import LandedSource
+from touchpoint.analytics.gameplay import login_failure_rates
+from touchpoint.events.app import APP_TABLES, load_app_tables
+from touchpoint.events.installs import INSTALLS, load_installs
+from touchpoint.events.registrations import APP_USERS, WEB_USERS, read_published, upsert_app_users
+from touchpoint.events.web import WEB_TABLES
+from touchpoint.ingest.feeds import STORED_FEEDS
+from touchpoint.ingest.logs import LOGIN_LOG, TOPUP_LOG, load_login_day, load_logins
+from touchpoint.ingest.reports import LANDED_FILES, LandedSource
+from touchpoint.models.catalog import MODELS
 from touchpoint.models.devices import FACT_DEVICE
 from touchpoint.models.loading import LAST_RUN_DATE, load_model
 from touchpoint.models.logins import FACT_LOGIN
@@ -17,9 +25,13 @@ from touchpoint.models.users import DIM_USER
 from touchpoint.parallel import RunFailedError, Step, run_steps
 from touchpoint.plans import daily
 from touchpoint.plans.backfill import backfill_logins, finished_run_dates
-from touchpoint.plans.daily import MODELS, resolve_run_date, run_daily
+from touchpoint.plans.daily import daily_master_run, resolve_run_date, run_daily, run_model
+from touchpoint.quality.corrections import audit_model
+from touchpoint.scope import Scope
 from touchpoint.sources.folder import Folder
 
+PER_DAY = ("login_date", "number_login")
+
 
 def login(number: int, offset: int, game: str = "alpha") -> dict:
     when = dict(login_date=day(offset), loaded_at=at(offset + 1))
@@ -61,7 +73,7 @@ def test_a_refresh_covers_eight_days_of_one_game(lake_of):
     lake = lake_of(games=GAMES, account_logins=logins)
     for _ in range(2):
         load_model(lake, FACT_LOGIN, "alpha", day(10))
-        stored = rows_of(lake.rows(FACT_LOGIN), "game_code", "login_date", "number_login")
+        stored = rows_of(FACT_LOGIN.table.read(lake.store), "game_code", *PER_DAY)
         assert stored == [("alpha", day(3), 1), ("alpha", day(10), 1)]
 
 
@@ -69,7 +81,7 @@ def test_a_reload_drops_vanished_keys_of_its_game_only(lake_of):
     load_model(lake_of(games=GAMES, account_logins=[login(1, 0), login(2, 0, "007")]), FACT_LOGIN)
     lake = lake_of(games=GAMES, account_logins=[login(3, 20), login(4, 20, "007")])
     load_model(lake, FACT_LOGIN, "alpha")
-    stored = rows_of(lake.rows(FACT_LOGIN), "game_code", "login_date")
+    stored = rows_of(FACT_LOGIN.table.read(lake.store), "game_code", "login_date")
     assert stored == [("007", day(0)), ("alpha", day(20))]
 
 
@@ -80,7 +92,8 @@ def test_refreshed_totals_count_the_whole_history(lake_of):
     ]
     lake = lake_of(games=GAMES, vip_tiers=tiers, topups=topups)
     load_model(lake, FACT_VIP_LEVEL, "alpha", day(21))
-    stored = rows_of(lake.rows(FACT_VIP_LEVEL), "topup_date", "total_revenue", "current_vip_level")
+    levels = FACT_VIP_LEVEL.table.read(lake.store)
+    stored = rows_of(levels, "topup_date", "total_revenue", "current_vip_level")
     assert stored == [(day(19), 1000, 0), (day(20), 1500, 1), (day(21), 1000, 0)]
 
 
@@ -89,7 +102,8 @@ def test_a_refresh_includes_the_whole_of_its_last_day(lake_of):
     line |= dict(event_time=f"{day(3)} 23:59:59", event_value='{"af_fid": 1}')
     lake = lake_of(games=GAMES, web_events=[line])
     load_model(lake, FACT_DEVICE, "alpha", day(3))
-    assert rows_of(lake.rows(FACT_DEVICE), "game_code", "platform") == [("alpha", "web")]
+    devices = FACT_DEVICE.table.read(lake.store)
+    assert rows_of(devices, "game_code", "platform") == [("alpha", "web")]
 
 
 def test_a_placeholder_date_is_no_first_purchase(lake_of):
@@ -104,14 +118,19 @@ def test_a_failed_daily_run_is_finished_by_running_it_again(
 ):
     with monkeypatch.context() as patch, pytest.raises(RunFailedError) as failure:
         patch.setattr(daily, "load_topups", fail)
-        run_daily(lake, "all", models_only=True)
+        run_daily(lake, "all")
     unfinished = ["models/fact_transaction", "models/fact_vip_level", "models/dim_user"]
     assert failure.value.skipped == unfinished
     assert FACT_LOGIN.table.exists(lake.store) and not DIM_USER.table.exists(lake.store)
     assert "game 007 lacks the settings ios_app_id" in caplog.text
 
-    for run_date in ("all", day(6)):
-        assert_as_defined(run_daily(lake, run_date), awkward_source, "daily_master_run")
+    of_all_dates = daily_master_run(spark, awkward_source, lake.store.path)
+    for summary in (of_all_dates, run_daily(lake, day(6))):
+        assert_as_defined(summary, awkward_source, "daily_master_run")
+    events = [dataset.table for dataset in (*APP_TABLES, *WEB_TABLES)]
+    for table in (*LANDED_FILES.values(), STORED_FEEDS, *events):
+        assert not table.read(lake.store).isEmpty()
+    assert not any(read_published(lake.store, s.table).isEmpty() for s in (APP_USERS, WEB_USERS))
     configured = {game["game_code"] for game in GAMES}
     for name, model in MODELS.items():
         defined = defined_rows(awkward_source, name)
@@ -138,7 +157,7 @@ def test_a_backfill_resumes_without_redoing_finished_dates(lake, awkward_source,
 
     assert backfill_logins(lake, day(0), day(36)) == [(day(8), day(11)), (day(17), day(36))]
     assert backfill_logins(lake, day(0), day(36)) == []
-    assert_as_defined(lake.rows(FACT_LOGIN), awkward_source, "login_backfill_resume")
+    assert_as_defined(FACT_LOGIN.table.read(lake.store), awkward_source, "login_backfill_resume")
 
 
 def test_a_day_can_run_entirely_from_its_landed_files(lake_of):
@@ -158,3 +177,54 @@ def test_a_day_can_run_entirely_from_its_landed_files(lake_of):
     devices = rows_of(FACT_DEVICE.table.read(lake.store), "platform", "device_id", "web_id")
     assert devices == [("ios", "phone", ""), ("web", "", "browser")]
     assert rows_of(DIM_USER.table.read(lake.store), "media_source") == [("net_a",)]
+
+
+def test_dated_runs_stage_rows_when_they_arrive_however_late(lake_of):
+    late = dict(loaded_at=at(11, hours=3))
+    lake = lake_of(
+        games=GAMES[:1],
+        account_logins=[login(1, -20), login(2, 0) | late, login(3, 10)],
+        topups=[
+            topup(1, day(-20), 1) | dict(loaded_at=at(-19)),
+            topup(2, day(0), 2) | late,
+            topup(3, day(10), 4) | late,
+        ],
+    )
+    run_daily(lake, day(9))
+    assert rows_of(TOPUP_LOG.table.read(lake.store), "trans_id") == [(1,)]
+    run_daily(lake, day(10))
+    assert rows_of(LOGIN_LOG.table.read(lake.store), "log_id") == [(1,), (2,), (3,)]
+    assert rows_of(FACT_VIP_LEVEL.table.read(lake.store), "total_revenue") == [(3500,)]
+    assert DIM_USER.table.read(lake.store).isEmpty()
+
+    assert rows_of(audit_model(lake, FACT_LOGIN), "current_rows", "missing_rows") == [(1, 2)]
+    run_model(lake, "fact_login", "alpha", "all")
+    stored = rows_of(FACT_LOGIN.table.read(lake.store), *PER_DAY)
+    assert stored == [(day(-20), 1), (day(0), 1), (day(10), 1)]
+
+
+def test_a_partly_loaded_table_is_never_read_as_whole(spark, lake, awkward_source):
+    load_login_day(lake, day(14))
+    run_model(lake, "fact_login", run_date="all")
+    reloaded = FACT_LOGIN.table.read(lake.store).drop(LAST_RUN_DATE)
+    assert_as_defined(reloaded, awkward_source, "fact_login")
+
+    load_app_tables(lake, Scope.on(day(6), game_code="alpha", platform="ios"))
+    rates = login_failure_rates(spark, awkward_source, lake.store.path)
+    assert_as_defined(rates, awkward_source, "login_failure_rates")
+
+
+@pytest.mark.parametrize(
+    "dataset, load",
+    [(LOGIN_LOG, load_logins), (INSTALLS, load_installs), (APP_USERS, upsert_app_users)],
+)
+def test_rows_that_arrived_after_a_load_are_read_with_the_stored_ones(lake, dataset, load):
+    expected = lake.rows(dataset)
+    load(lake.as_of(day(7)))
+    combined = lake.rows(dataset)
+    assert_same_rows(rows_of(combined), rows_of(expected))
+    assert {lake.store.path in path for path in combined.inputFiles()} == {True, False}
+
+    load(*lake.due(day(60), dataset))
+    assert_same_rows(rows_of(lake.rows(dataset), *expected.columns), rows_of(expected))
+    assert all(lake.store.path in path for path in lake.rows(dataset).inputFiles())

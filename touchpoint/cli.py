@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
@@ -17,29 +18,41 @@ from touchpoint.events.registrations import log_state_changes, register_app_day,
 from touchpoint.events.web import load_web_table_day, load_web_tables
 from touchpoint.ingest.characters import load_characters
 from touchpoint.ingest.cohorts import load_cohort_day
+from touchpoint.ingest.exports import load_export, load_exports
 from touchpoint.ingest.feeds import ingest_drop
 from touchpoint.ingest.logs import load_login_day, load_topup_day
 from touchpoint.ingest.partners import load_partner_pull
 from touchpoint.ingest.reports import REPORTS, LandedSource, land_partner_pull, land_report
+from touchpoint.ingest.views import DatabaseView, load_views
 from touchpoint.lake import Lake
+from touchpoint.models.catalog import MODELS
 from touchpoint.plans.backfill import backfill_logins
-from touchpoint.plans.daily import MODELS, run_daily, run_model
+from touchpoint.plans.daily import run_daily, run_model
+from touchpoint.plans.erasure import archive_tables, erase_accounts
+from touchpoint.plans.platforms import load_platform, run_platforms
 from touchpoint.plans.publishing import publish_table
 from touchpoint.plans.refreshes import refresh_touched_users
+from touchpoint.plans.warehouse_run import run_into_warehouse
 from touchpoint.quality.screening import screen_lines
 from touchpoint.scope import Scope
 from touchpoint.session import build_session
 from touchpoint.settings import SettingsError, settings_of
-from touchpoint.sources.database import Database, DatabaseSource
-from touchpoint.sources.exports import ExportSource
+from touchpoint.sources.database import Database, DatabaseSource, TableOptions
+from touchpoint.sources.exports import ExportError, ExportSource
 from touchpoint.sources.folder import Folder
 from touchpoint.sources.raw import GAMES
 
 # Each job, and the parameters of its function that the command line sets.
 JOBS: dict[str, tuple[Callable, str]] = {
-    "daily": (run_daily, "run_date models_only"),
+    "daily": (run_daily, "run_date warehouse"),
+    "warehouse-run": (run_into_warehouse, "warehouse run_date"),
+    "platform": (load_platform, "platform game day"),
+    "platforms": (run_platforms, "game day"),
     "land-report": (land_report, "game platform report day"),
     "land-partner-pull": (land_partner_pull, "game platform day"),
+    "export": (load_export, "folder game platform report day"),
+    "exports": (load_exports, "folder"),
+    "views": (load_views, "game views"),
     "feed-drop": (ingest_drop, "connector feed day"),
     "logins": (load_login_day, "day"),
     "topups": (load_topup_day, "day"),
@@ -59,6 +72,8 @@ JOBS: dict[str, tuple[Callable, str]] = {
     "model": (run_model, "name game run_date"),
     "touched-users": (refresh_touched_users, "game day since"),
     "backfill-logins": (backfill_logins, "first_run last_run days_per_commit"),
+    "archive": (archive_tables, ""),
+    "erase": (erase_accounts, "accounts"),
     "publish": (publish_table, "table warehouse day"),
 }
 
@@ -66,14 +81,15 @@ _DATE = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 
 # The option behind each parameter. It is required unless the parameter has a default.
 _OPTIONS: dict[str, tuple[str, dict]] = {
+    "accounts": ("--accounts", {"metavar": "PARQUET", "help": "a table with account_id"}),
     "connector": ("--connector", {}),
     "day": ("--date", _DATE),
     "days_per_commit": ("--days-per-commit", {"type": int}),
     "feed": ("--feed", {}),
     "first_run": ("--date", _DATE),
+    "folder": ("--from", {"metavar": "DIR"}),
     "game": ("--game", {}),
     "last_run": ("--until", _DATE),
-    "models_only": ("--models-only", {"action": "store_true"}),
     "name": ("--name", {"choices": list(MODELS)}),
     "platform": ("--platform", {}),
     "report": ("--report", {"choices": list(REPORTS)}),
@@ -82,6 +98,7 @@ _OPTIONS: dict[str, tuple[str, dict]] = {
     "settings": ("--game", {"metavar": "GAME"}),
     "since": ("--since", _DATE),
     "table": ("--table", {}),
+    "views": ("--view", {"metavar": "NAME=DATABASE_VIEW:NUMBER_COLUMN", "action": "append"}),
     "warehouse": ("--to", {"metavar": "JDBC_URL"}),
 }
 
@@ -109,6 +126,10 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument(flag, dest=parameter, required=required, **details)
             if parameter == "scope":
                 command.add_argument("--until", help="last day of a range", **_DATE)
+            if parameter == "warehouse":
+                command.add_argument("--no-transactions", action="store_true")
+                command.add_argument("--create-with", metavar="TABLE=CLAUSE", **pairs)
+                command.add_argument("--type-name", metavar="WAREHOUSE_TYPE=SQL_TYPE", **pairs)
 
     query = commands.add_parser("query", help="Run a query over all games and days.")
     query.add_argument("name", choices=queries.__all__, metavar="NAME")
@@ -129,6 +150,24 @@ def open_lake(spark: SparkSession, options: argparse.Namespace) -> Lake:
     return replace(lake, source=source)
 
 
+def open_warehouse(spark: SparkSession, options: argparse.Namespace) -> Database:
+    return Database(
+        spark,
+        options.warehouse,
+        transactions=not options.no_transactions,
+        tables={table: TableOptions(clause) for table, clause in options.create_with},
+        type_names=dict(options.type_name),
+    )
+
+
+def database_views(spark: SparkSession, options: argparse.Namespace) -> dict[str, DatabaseView]:
+    listed = [re.fullmatch(r"(\w+)=(.+):(.+)", text) for text in options.views]
+    if not (options.database and all(listed)):
+        raise SettingsError("views need --database, and the form NAME=DATABASE_VIEW:NUMBER_COLUMN")
+    database = Database(spark, options.database)
+    return {view[1]: DatabaseView(database, view[2], view[3]) for view in listed}
+
+
 def run_job(spark: SparkSession, options: argparse.Namespace) -> None:
     lake = open_lake(spark, options)
     job, parameters = JOBS[options.command]
@@ -137,8 +176,12 @@ def run_job(spark: SparkSession, options: argparse.Namespace) -> None:
         arguments["settings"] = settings_of(lake.raw(GAMES), options.settings)
     if "scope" in arguments:
         arguments["scope"] = Scope.between(options.scope, options.until or options.scope)
-    if "warehouse" in arguments:
-        arguments["warehouse"] = Database(spark, options.warehouse)
+    if arguments.get("warehouse"):
+        arguments["warehouse"] = open_warehouse(spark, options)
+    if "accounts" in arguments:
+        arguments["accounts"] = spark.read.parquet(options.accounts)
+    if "views" in arguments:
+        arguments["views"] = database_views(spark, options)
     result = job(lake, **arguments)
     if isinstance(result, DataFrame):
         result.orderBy(result.columns).show(1000, truncate=False)
@@ -167,7 +210,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     run = run_query if is_query else run_job
     try:
         run(spark or build_session(options.master, dict(options.conf)), options)
-    except SettingsError as error:
+    except (SettingsError, ExportError) as error:
         parser.exit(2, f"touchpoint: {error}\n")
 
 

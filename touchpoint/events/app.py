@@ -10,7 +10,7 @@ from touchpoint.events.payloads import PLAYER_FIELDS, with_app_fields
 from touchpoint.events.routing import Channel, Route
 from touchpoint.functions.labels import is_real_id
 from touchpoint.functions.numbers import flag
-from touchpoint.lake import Lake
+from touchpoint.lake import Dataset, Lake
 from touchpoint.scope import EVERYTHING, Scope
 from touchpoint.settings import APP_PLATFORMS, GameSettings
 from touchpoint.sources.raw import APP_EVENTS
@@ -59,6 +59,7 @@ APP = Channel(
     "report_date",
     (APP_LEVEL, APP_VIP_LEVEL, APP_TUTORIAL, APP_LOGIN, APP_PURCHASE),
     with_app_fields,
+    below_day=("platform",),
 )
 
 
@@ -72,16 +73,22 @@ def mobile_lines(events: DataFrame) -> DataFrame:
     return lines.withColumn("is_retargeting", flag(F.col("is_retargeting")))
 
 
+def _dataset(route: Route) -> Dataset:
+    def build(events: DataFrame) -> DataFrame:
+        return APP.rows(mobile_lines(events), route)
+
+    return Dataset(APP.table(route), build, needs=(APP_EVENTS,), incremental=True)
+
+
+APP_TABLES = tuple(map(_dataset, APP.routes))
+
+
 def app_table(lake: Lake, route: Route, *fields: str) -> DataFrame:
-    """The rows of one in-app event table: stored if it has been loaded, else derived.
+    """All rows of one in-app event table.
 
     Naming the payload ``fields`` that are needed saves parsing the levels that hold the others.
     """
-    route = replace(route, fields=fields or route.fields)
-    table = APP.table(route)
-    if table.exists(lake.store):
-        return table.read(lake.store)
-    return APP.rows(mobile_lines(lake.raw(APP_EVENTS)), route)
+    return lake.rows(_dataset(replace(route, fields=fields or route.fields)))
 
 
 def load_app_table_day(
@@ -93,9 +100,13 @@ def load_app_table_day(
     APP.store(lake.store, mobile_lines(lake.raw(APP_EVENTS, scope)), APP.route(table), scope)
 
 
-def load_app_tables(lake: Lake, scope: Scope = EVERYTHING) -> None:
-    """Load a day or a range of days into all five event tables."""
-    APP.store_all(lake.store, mobile_lines(lake.raw(APP_EVENTS, scope)), scope)
+def load_app_tables(lake: Lake, scope: Scope = EVERYTHING, events: DataFrame | None = None) -> None:
+    """Load a day or a range of days into all five event tables.
+
+    ``events`` are the lines of ``scope``, if the caller has read them already.
+    """
+    with lake.loading(scope, *APP_TABLES):
+        APP.store_all(lake.store, mobile_lines(events or lake.raw(APP_EVENTS, scope)), scope)
 
 
 def tally_app_lines(lake: Lake) -> DataFrame:
@@ -111,7 +122,8 @@ def tally_app_lines(lake: Lake) -> DataFrame:
 
 
 def _load_all_days(lake: Lake, route: Route) -> DataFrame:
-    APP.store(lake.store, mobile_lines(lake.raw(APP_EVENTS)), route, EVERYTHING)
+    with lake.loading(EVERYTHING, _dataset(route)):
+        APP.store(lake.store, mobile_lines(lake.raw(APP_EVENTS)), route, EVERYTHING)
     return APP.table(route).read(lake.store)
 
 

@@ -26,7 +26,7 @@ INSTALL_TABLE = PartitionedTable(
     _SCHEMA.pick(*INSTALL_KEY, "line_id", "event_time", "event_name", "event_revenue_currency")
     + _SCHEMA.pick("cost_model", "cost_value", "cost_currency", "partner", "campaign_type")
     + _SCHEMA.without("report", "attributed_touch_time"),
-    ("game_code", "report_date"),
+    ("game_code", "report_date", "platform"),
     "report_date",
 )
 
@@ -53,12 +53,13 @@ def attributed_installs(lines: DataFrame) -> DataFrame:
     return _best_lines(lines).drop(*PLACE_COLUMNS).fillna("")
 
 
-INSTALLS = Dataset(INSTALL_TABLE, attributed_installs, needs=(APP_INSTALLS,))
+INSTALLS = Dataset(INSTALL_TABLE, attributed_installs, needs=(APP_INSTALLS,), incremental=True)
 
 
 def load_installs(lake: Lake, scope: Scope = EVERYTHING) -> None:
-    installs = first_touch_installs(lake.raw(APP_INSTALLS, scope), lake.raw(GEO_CODES))
-    INSTALL_TABLE.replace(lake.store, installs, scope)
+    with lake.loading(scope, INSTALLS):
+        installs = first_touch_installs(lake.raw(APP_INSTALLS, scope), lake.raw(GEO_CODES))
+        INSTALL_TABLE.replace(lake.store, installs, scope)
 
 
 def load_install_day(lake: Lake, settings: GameSettings, platform: str, day: date) -> None:

@@ -65,7 +65,10 @@ def with_payload(lines: DataFrame) -> DataFrame:
 
 
 def with_app_fields(lines: DataFrame, *fields: str) -> DataFrame:
-    """Add payload fields by the layout of each line's platform; '' where there is no value."""
+    """Add payload fields by the layout of each line's platform; '' where there is no value.
+
+    Lines that have all these fields already are not parsed again.
+    """
     return _with_fields(lines, fields, PLATFORM_LAYOUTS)
 
 
@@ -77,6 +80,8 @@ def with_web_fields(lines: DataFrame, *fields: str) -> DataFrame:
 def _with_fields(
     lines: DataFrame, fields: Sequence[str], by_platform: Mapping[str, Layout]
 ) -> DataFrame:
+    if set(fields) <= set(lines.columns):
+        return lines
     slots: dict[str, str] = {}
 
     def first_found(paths: Sequence[str]) -> Column:

@@ -5,6 +5,9 @@ media source is 'unknown' to a known source. A known source is never replaced.
 
 Applying many days in order therefore ends with the earliest known offer, or with the earliest
 offer if none is known. Any range of days is merged in one pass that way, with no loop over days.
+
+A state is stored by the week of each user's line. A day's inserts land in its own week, so only
+that week, and those in which a user is upgraded, are written again.
 """
 
 from datetime import date, timedelta
@@ -26,6 +29,7 @@ from touchpoint.lake import Dataset, Lake
 from touchpoint.operators.columns import fill_defaults
 from touchpoint.operators.ranking import first_per_key
 from touchpoint.scope import EVERYTHING, Scope
+from touchpoint.sources.folder import Folder
 from touchpoint.sources.keyed_table import IS_INCOMING, KeyedTable
 from touchpoint.sources.partitioned_table import PartitionedTable
 from touchpoint.sources.raw import APP_EVENTS, GAMES, GEO_CODES, WEB_EVENTS
@@ -66,6 +70,7 @@ APP_USER_STATE = KeyedTable(
         device_category string
     """),
     USER,
+    "report_date",
     precedence=only_upgrades_win,
 )
 
@@ -73,6 +78,7 @@ WEB_USER_STATE = KeyedTable(
     "state/web_users",
     WEBSITE.line_columns + Schema.text("user_id", "character_id", "sign_up_method"),
     USER,
+    "drop_date",
     precedence=only_upgrades_win,
 )
 
@@ -124,29 +130,50 @@ def attributed_web_users(events: DataFrame, games: DataFrame) -> DataFrame:
     return first_web_touches(lines_by_game(events, games))
 
 
-APP_USERS = Dataset(APP_USER_STATE, attributed_app_users, needs=(APP_EVENTS,))
-WEB_USERS = Dataset(WEB_USER_STATE, attributed_web_users, needs=(WEB_EVENTS, GAMES))
+APP_USERS = Dataset(APP_USER_STATE, attributed_app_users, (APP_EVENTS,), incremental=True)
+WEB_USERS = Dataset(WEB_USER_STATE, attributed_web_users, (WEB_EVENTS, GAMES), incremental=True)
 
 
 def published_copy(state: KeyedTable) -> PartitionedTable:
     """A plain copy of a registration state, for readers that do not use this library."""
-    name = state.name.rpartition("/")[2]
-    return PartitionedTable(f"published/{name}", state.schema, ("game_code",))
+    name, schema = state.name.rpartition("/")[2], state.schema + Schema.text("week")
+    return PartitionedTable(f"published/{name}", schema, ("game_code", "week"))
 
 
-def publish(lake: Lake, state: KeyedTable, game: str | None = None) -> None:
-    """Replace the published copy of one game, or of all games, with the whole current state."""
-    scope = Scope.of(game_code=game)
-    published_copy(state).replace(lake.store, state.read(lake.store, scope), scope)
+def read_published(store: Folder, state: KeyedTable) -> DataFrame:
+    return published_copy(state).read(store).drop("week")
 
 
-def upsert_app_users(lake: Lake, scope: Scope = EVERYTHING) -> None:
-    offers = first_app_touches(lake.raw(APP_EVENTS, scope))
-    APP_USER_STATE.merge(lake.store, clean_places(offers, lake.raw(GEO_CODES)).fillna(""))
+def publish(lake: Lake, state: KeyedTable, game: str | None = None) -> None:
+    """Make the published copy of one game, or of all games, equal to the whole current state.
+
+    Weeks that have not changed since they were last published are left as they are.
+    """
+    copy, number = published_copy(state), state.version(lake.store).number
+    whose = "all" if game is None else f"game-{game.encode().hex()}"
+    notes = lake.store / "progress" / copy.name / whose
+    changes = state.changes_since(lake.store, int(notes.last_match("[0-9]*") or 0))
+    if changes := [labels for labels in changes if game in (None, labels["game_code"])]:
+        games, weeks = ({labels[name] for labels in changes} for name in copy.partition_by)
+        since = Scope.between(date.fromisoformat(min(weeks)), None, game_code=games)
+        rows = state.read(lake.store, since).withColumn("week", F.trunc(state.day_column, "week"))
+        changed = Scope.of(game_code=games, week=weeks)
+        copy.replace(lake.store, rows.where(changed.condition()), changed)
+        notes.create_text(f"{number:08d}", "")
+
+
+def upsert_app_users(
+    lake: Lake, scope: Scope = EVERYTHING, events: DataFrame | None = None
+) -> None:
+    """``events`` are the lines of ``scope``, if the caller has read them already."""
+    with lake.loading(scope, APP_USERS):
+        offers = first_app_touches(events or lake.raw(APP_EVENTS, scope))
+        APP_USER_STATE.merge(lake.store, clean_places(offers, lake.raw(GEO_CODES)).fillna(""))
 
 
 def upsert_web_users(lake: Lake, scope: Scope = EVERYTHING) -> None:
-    WEB_USER_STATE.merge(lake.store, first_web_touches(read_game_lines(lake, scope)))
+    with lake.loading(scope, WEB_USERS):
+        WEB_USER_STATE.merge(lake.store, first_web_touches(read_game_lines(lake, scope)))
 
 
 def register_app_day(lake: Lake, game: str, day: date) -> None:
@@ -185,18 +212,22 @@ STATE_CHANGES = Dataset(
 )
 
 
-def log_state_changes(lake: Lake, scope: Scope = EVERYTHING) -> None:
+def log_state_changes(
+    lake: Lake, scope: Scope = EVERYTHING, events: DataFrame | None = None
+) -> None:
     """Log the inserts and upgrades that some days make to the app registrations.
 
     The log of the days before them stands in for the state, so a day can be logged again.
+    ``events`` are the lines of ``scope``, if the caller has read them already.
     """
-    candidates = app_candidates(lake.raw(APP_EVENTS, scope))
-    if scope.first_day:
-        before = Scope(None, scope.first_day - timedelta(days=1), scope.values)
-        logged = CHANGE_LOG.read(lake.store, before)
-        candidates = candidates.unionByName(logged, allowMissingColumns=True)
-    changes = state_changes(candidates).where(scope.condition("report_date"))
-    CHANGE_LOG.replace(lake.store, changes, scope)
+    with lake.loading(scope, STATE_CHANGES):
+        candidates = app_candidates(events or lake.raw(APP_EVENTS, scope))
+        if scope.first_day:
+            before = Scope(None, scope.first_day - timedelta(days=1), scope.values)
+            logged = lake.as_of(scope.first_day).rows(STATE_CHANGES, before)
+            candidates = candidates.unionByName(logged, allowMissingColumns=True)
+        changes = state_changes(candidates).where(scope.condition("report_date"))
+        CHANGE_LOG.replace(lake.store, changes, scope)
 
 
 def app_registration_upsert(
@@ -206,7 +237,7 @@ def app_registration_upsert(
     lake = Lake.open(spark, source, store)
     upsert_app_users(lake)
     publish(lake, APP_USER_STATE)
-    return published_copy(APP_USER_STATE).read(lake.store)
+    return read_published(lake.store, APP_USER_STATE)
 
 
 def web_registration_upsert(
@@ -216,7 +247,7 @@ def web_registration_upsert(
     lake = Lake.open(spark, source, store)
     upsert_web_users(lake)
     publish(lake, WEB_USER_STATE)
-    return published_copy(WEB_USER_STATE).read(lake.store)
+    return read_published(lake.store, WEB_USER_STATE)
 
 
 def registration_state_changes(

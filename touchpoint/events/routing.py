@@ -50,7 +50,8 @@ class Route:
 class Channel:
     """The event tables of one channel, stored as ``<folder>/event_table=<name>/<game>/<day>``.
 
-    Because they share a parent folder, one pass over the lines can fill all of them.
+    Because they share a parent folder, one pass over the lines can fill all of them. The columns
+    ``below_day`` add folder levels, so that jobs which differ in them can run side by side.
     """
 
     folder: str
@@ -58,6 +59,7 @@ class Channel:
     day_column: str
     routes: Sequence[Route]
     with_fields: Callable[..., DataFrame]
+    below_day: tuple[str, ...] = ()
 
     def route(self, name: str) -> Route:
         for route in self.routes:
@@ -69,7 +71,7 @@ class Channel:
         return PartitionedTable(
             f"{self.folder}/event_table={route.name}",
             self.line_columns + Schema.text(*route.fields),
-            ("game_code", self.day_column),
+            ("game_code", self.day_column, *self.below_day),
             self.day_column,
         )
 
@@ -79,10 +81,13 @@ class Channel:
         return PartitionedTable(
             self.folder,
             self.line_columns + Schema.text(*fields, "event_table"),
-            ("event_table", "game_code", self.day_column),
+            ("event_table", "game_code", self.day_column, *self.below_day),
             self.day_column,
         )
 
+    def payload_fields(self) -> list[str]:
+        return list(dict.fromkeys(name for route in self.routes for name in route.payload_fields()))
+
     def unrouted(self, lines: DataFrame) -> DataFrame:
         """The lines that no table takes."""
         named = lines.withColumn("event_table", self.event_table())
@@ -119,7 +124,6 @@ class Channel:
             is_routed_here = F.col("event_table") == route.name
             for column, source in zip(route.fields, route.payload_fields()):
                 choices.setdefault(column, []).append(F.when(is_routed_here, F.col(source)))
-        needed = dict.fromkeys(name for route in self.routes for name in route.payload_fields())
-        rows = self.with_fields(self.routed(lines), *needed).fillna("")
+        rows = self.with_fields(self.routed(lines), *self.payload_fields()).fillna("")
         rows = rows.withColumns({name: F.coalesce(*values) for name, values in choices.items()})
         self.all_tables().replace(store, rows, scope)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from touchpoint.events.app import LOGIN_EVENTS
 from touchpoint.events.payloads import with_web_fields
 from touchpoint.events.routing import Channel, Route
-from touchpoint.lake import Lake
+from touchpoint.lake import Dataset, Lake
 from touchpoint.operators.sizing import broadcast_if_small
 from touchpoint.scope import EVERYTHING, Scope
 from touchpoint.settings import settings_of, web_games
@@ -62,12 +62,19 @@ def web_day(lake: Lake, game: str, day: date) -> Scope:
     return Scope.on(day, game_code=game)
 
 
+def _dataset(route: Route) -> Dataset:
+    def build(events: DataFrame, games: DataFrame) -> DataFrame:
+        return WEBSITE.rows(lines_by_game(events, games), route)
+
+    return Dataset(WEBSITE.table(route), build, needs=(WEB_EVENTS, GAMES), incremental=True)
+
+
+WEB_TABLES = tuple(map(_dataset, WEBSITE.routes))
+
+
 def web_table(lake: Lake, route: Route) -> DataFrame:
-    """The rows of one web event table: stored if it has been loaded, else derived."""
-    table = WEBSITE.table(route)
-    if table.exists(lake.store):
-        return table.read(lake.store)
-    return WEBSITE.rows(read_game_lines(lake), route)
+    """All rows of one web event table."""
+    return lake.rows(_dataset(route))
 
 
 def load_web_table_day(lake: Lake, table: str, game: str, day: date) -> None:
@@ -78,7 +85,8 @@ def load_web_table_day(lake: Lake, table: str, game: str, day: date) -> None:
 
 def load_web_tables(lake: Lake, scope: Scope = EVERYTHING) -> None:
     """Load a day or a range of days into all seven web event tables."""
-    WEBSITE.store_all(lake.store, read_game_lines(lake, scope), scope)
+    with lake.loading(scope, *WEB_TABLES):
+        WEBSITE.store_all(lake.store, read_game_lines(lake, scope), scope)
 
 
 def tally_web_lines(lake: Lake) -> DataFrame:
@@ -92,7 +100,8 @@ def tally_web_lines(lake: Lake) -> DataFrame:
 
 
 def _load_all_days(lake: Lake, route: Route) -> DataFrame:
-    WEBSITE.store(lake.store, read_game_lines(lake), route, EVERYTHING)
+    with lake.loading(EVERYTHING, _dataset(route)):
+        WEBSITE.store(lake.store, read_game_lines(lake), route, EVERYTHING)
     return WEBSITE.table(route).read(lake.store)
 
 

@@ -14,6 +14,7 @@ from touchpoint.operators.lineage import checkpoint
 from touchpoint.operators.matching import rows_matching
 from touchpoint.operators.ranking import first_per_key
 from touchpoint.scope import EVERYTHING, Scope
+from touchpoint.sources.folder import Folder
 from touchpoint.sources.keyed_table import IS_INCOMING, KeyedTable
 from touchpoint.sources.raw import ACCOUNT_LOGINS, TOPUPS
 from touchpoint.sources.schema import Schema
@@ -46,6 +47,7 @@ LOGIN_LOG = Dataset(
     ),
     current_logins,
     needs=(ACCOUNT_LOGINS,),
+    incremental=True,
 )
 
 TOPUP_LOG = Dataset(
@@ -58,6 +60,7 @@ TOPUP_LOG = Dataset(
     ),
     current_topups,
     needs=(TOPUPS,),
+    incremental=True,
 )
 
 # When each top-up was extracted. A counter alone would grow with every rerun.
@@ -70,22 +73,27 @@ TOPUP_EXTRACTS = KeyedTable(
 
 
 def load_logins(lake: Lake, scope: Scope = EVERYTHING) -> None:
-    LOGIN_LOG.table.merge(lake.store, current_logins(lake.raw(ACCOUNT_LOGINS, scope)))
+    with lake.loading(scope, LOGIN_LOG):
+        LOGIN_LOG.table.merge(lake.store, current_logins(lake.raw(ACCOUNT_LOGINS, scope)))
 
 
 def load_topups(lake: Lake, scope: Scope = EVERYTHING) -> None:
-    extracts = lake.raw(TOPUPS, scope)
-    TOPUP_EXTRACTS.merge(lake.store, extracts.select(*TOPUP_EXTRACTS.key).distinct())
-    seen = TOPUP_EXTRACTS.read(lake.store)
+    with lake.loading(scope, TOPUP_LOG):
+        _merge_topups(lake.store, lake.raw(TOPUPS, scope))
+
+
+def _merge_topups(store: Folder, extracts: DataFrame) -> None:
+    TOPUP_EXTRACTS.merge(store, extracts.select(*TOPUP_EXTRACTS.key).distinct())
+    seen = TOPUP_EXTRACTS.read(store)
     topups = current_topups(extracts)
-    if TOPUP_LOG.table.exists(lake.store):
+    if TOPUP_LOG.table.exists(store):
         # An older extract does not replace the stored row, but it does add to its versions.
         topups = checkpoint(topups)
-        stored = rows_matching(lake.rows(TOPUP_LOG).drop("versions"), topups, ["trans_id"])
+        stored = rows_matching(TOPUP_LOG.table.read(store).drop("versions"), topups, ["trans_id"])
         seen = rows_matching(seen, topups, ["trans_id"])
         topups = current_topups(topups.unionByName(stored))
     versions = seen.groupBy("trans_id").agg(F.count("*").alias("versions"))
-    TOPUP_LOG.table.merge(lake.store, topups.join(versions, "trans_id"))
+    TOPUP_LOG.table.merge(store, topups.join(versions, "trans_id"))
 
 
 def load_login_day(lake: Lake, day: date) -> None:
@@ -105,11 +113,11 @@ def ingest_account_logins(spark: SparkSession, source: str, store: str | None =
     """Load all login extracts; the stored table has one row per login."""
     lake = Lake.open(spark, source, store)
     load_logins(lake)
-    return lake.rows(LOGIN_LOG)
+    return LOGIN_LOG.table.read(lake.store)
 
 
 def ingest_topups(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
     """Load all billing extracts; the stored table has one corrected row per transaction."""
     lake = Lake.open(spark, source, store)
     load_topups(lake)
-    return lake.rows(TOPUP_LOG)
+    return TOPUP_LOG.table.read(lake.store)

@@ -2,38 +2,61 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
-from datetime import date
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from touchpoint.operators.lineage import materialize
-from touchpoint.scope import EVERYTHING, Scope
+from touchpoint.operators.ranking import first_per_key
+from touchpoint.scope import EVERYTHING, LOOKBACK_DAYS, Scope
+from touchpoint.sources.coverage import Coverage, read_coverage, record_coverage
 from touchpoint.sources.folder import Folder, new_work_folder
-from touchpoint.sources.keyed_table import KeyedTable
+from touchpoint.sources.keyed_table import IS_INCOMING, KeyedTable
 from touchpoint.sources.partitioned_table import PartitionedTable
 from touchpoint.sources.raw import ParquetSource, RawTable, Source
 
+# The run for a date starts a day later and sees the extracts loaded during that day.
+RUN_DELAY_DAYS = 1
+
+_DAY, _INSTANT = timedelta(days=1), timedelta(microseconds=1)
+
 
 @dataclass(frozen=True, eq=False)
 class Dataset:
     """A table and how its rows are made: ``build`` takes one DataFrame per entry of ``needs``.
 
-    It is ``day_by_day`` if the rows of a day depend only on that day of the datasets it needs.
+    It is ``day_by_day`` if the rows of a day depend only on that day of the datasets it needs, and
+    ``incremental`` if what later arrivals give on their own can be merged into its stored rows.
     """
 
     table: KeyedTable | PartitionedTable
     build: Callable[..., DataFrame]
     needs: tuple[RawTable | Dataset, ...]
     day_by_day: bool = False
+    incremental: bool = False
+
+    def inputs(self) -> list[RawTable]:
+        """The raw tables behind it, however indirectly, to which rows keep arriving."""
+        nested = (need.inputs() if isinstance(need, Dataset) else [need] for need in self.needs)
+        return list(dict.fromkeys(raw for found in nested for raw in found if raw.arrival_column))
 
 
 @dataclass(frozen=True)
 class Lake:
+    """Raw rows are seen if they arrived from ``since`` on and before ``cut``.
+
+    Logs, which are extracted after their day, are seen for ``log_delay`` longer.
+    """
+
     source: Source
     store: Folder
+    since: date | None = None
     cut: date | None = None
+    log_delay: timedelta = timedelta()
     held: Mapping[Dataset, DataFrame] = field(default_factory=dict)
 
     @classmethod
@@ -49,17 +72,46 @@ class Lake:
     def spark(self) -> SparkSession:
         return self.store.spark
 
+    def as_of(self, cut: date) -> Lake:
+        """A lake that sees only the raw rows that arrived before 00:00 on ``cut``."""
+        return replace(self, cut=cut, log_delay=timedelta(), held={})
+
+    def seen_by(self, run_date: date) -> Lake:
+        """A lake that sees what had arrived when the run for that date was due."""
+        return replace(self.as_of(run_date + _DAY), log_delay=timedelta(days=RUN_DELAY_DAYS))
+
     def raw(self, table: RawTable, scope: Scope = EVERYTHING) -> DataFrame:
+        if table.arrival_column is None or self.source.is_live(table):
+            return self.source.read(table, scope)
+        if table.is_dated_by_arrival:
+            days = Scope(self.since and _day_of(self.since), self.cut and self.cut - _DAY)
+            return self.source.read(table, scope.within(days))
         rows = self.source.read(table, scope)
-        return rows.where(table.arrived_before(self.cut)) if self.cut else rows
+        rows = rows.where(~table.arrived_before(self.since)) if self.since else rows
+        return rows.where(table.arrived_before(self.cut + self.log_delay)) if self.cut else rows
 
     def rows(self, dataset: Dataset, scope: Scope = EVERYTHING) -> DataFrame:
-        """The stored rows of a dataset; if it was never stored, the rows its inputs give."""
+        """All rows that a dataset's inputs give, read from its table as far as that covers them."""
+        in_scope = scope.condition(dataset.table.day_column)
         if dataset in self.held:
-            return self.held[dataset].where(scope.condition(dataset.table.day_column))
-        if dataset.table.exists(self.store):
+            return self.held[dataset].where(in_scope)
+        coverage = read_coverage(self.store, dataset.table.name)
+        if self._is_complete(dataset, coverage):
             return dataset.table.read(self.store, scope)
-        return self.derive(dataset, scope)
+        if not (coverage and dataset.incremental):
+            return self.derive(dataset, scope)
+        since = min(coverage.values())
+        later, table = replace(self, since=since).derive(dataset), dataset.table
+        stored = table.read(self.store, scope).select(later.columns)
+        if isinstance(table, PartitionedTable):
+            return stored.where(F.col(table.day_column) < since.date()).union(later).where(in_scope)
+        both = stored.withColumn(IS_INCOMING, F.lit(False)).union(later.select("*", F.lit(True)))
+        return first_per_key(both, table.key, table.precedence()).drop(IS_INCOMING).where(in_scope)
+
+    def has_stored(self, dataset: Dataset) -> bool:
+        """Whether any load of it has finished, even one that found no rows."""
+        table = dataset.table
+        return table.exists(self.store) or read_coverage(self.store, table.name) is not None
 
     def derive(self, dataset: Dataset, scope: Scope = EVERYTHING) -> DataFrame:
         """Compute the rows of a dataset that lie in ``scope`` afresh from the datasets it needs."""
@@ -75,10 +127,69 @@ class Lake:
         """A lake that computes each of these datasets once, however often it is read."""
         lake = self
         for dataset in datasets:
-            if not dataset.table.exists(self.store):
-                lake = replace(lake, held={**lake.held, dataset: materialize(lake.rows(dataset))})
+            if not self._is_complete(dataset, read_coverage(self.store, dataset.table.name)):
+                lake = lake.with_rows(dataset, materialize(lake.rows(dataset)))
         return lake
 
-    def as_of(self, cut: date) -> Lake:
-        """A lake that sees only the raw rows that arrived before 00:00 on ``cut``."""
-        return replace(self, cut=cut, held={})
+    def with_rows(self, dataset: Dataset, rows: DataFrame) -> Lake:
+        """A lake in which ``rows`` stand for the dataset."""
+        return replace(self, held={**self.held, dataset: rows})
+
+    def due(self, run_date: date | None, *datasets: Dataset) -> tuple[Lake, Scope]:
+        """What a run must load into some datasets of one raw input.
+
+        That is what arrived for its date, and whatever arrived earlier that they do not cover.
+        """
+        if run_date is None:
+            return self, EVERYTHING
+        (raw,) = {raw for dataset in datasets for raw in dataset.inputs()}
+        ends = [(read_coverage(self.store, d.table.name) or {}).get(raw.name) for d in datasets]
+        first = min(run_date, min(ends).date()) if all(ends) else None
+        if self.source.is_live(raw):
+            return self, Scope(first and first - timedelta(days=LOOKBACK_DAYS), run_date)
+        if raw.is_dated_by_arrival:
+            return self, Scope(first, run_date)
+        return replace(self.seen_by(run_date), since=first), EVERYTHING
+
+    @contextmanager
+    def loading(self, scope: Scope, *datasets: Dataset) -> Iterator[None]:
+        """Surrounds a load of ``scope``. If it succeeds and leaves no gap, that is recorded."""
+        known = {d: read_coverage(self.store, d.table.name) or {} for d in datasets}
+        whole = [d for d in datasets if all(self._adjoins(r, scope, known[d]) for r in d.inputs())]
+        ends = {raw: self._end_of(raw, scope) for raw in {r for d in whole for r in d.inputs()}}
+        yield
+        for dataset in whole:
+            coverage = dict(known[dataset]) if dataset.incremental or scope.first_day else {}
+            for raw in filter(ends.get, dataset.inputs()):
+                coverage[raw.name] = max(ends[raw], coverage.get(raw.name, ends[raw]))
+            record_coverage(self.store, dataset.table.name, coverage)
+
+    def _is_complete(self, dataset: Dataset, coverage: Coverage | None) -> bool:
+        """A live input cannot be asked what is new, so only its staged copy is ever complete."""
+        return coverage is not None and all(
+            raw in dataset.needs
+            if self.source.is_live(raw)
+            else replace(self, since=coverage.get(raw.name)).raw(raw).isEmpty()
+            for raw in dataset.inputs()
+        )
+
+    def _adjoins(self, raw: RawTable, scope: Scope, coverage: Coverage) -> bool:
+        """Whether loading ``scope`` takes in every row from the end of ``coverage`` on."""
+        selects_arrivals = raw.is_dated_by_arrival or self.source.is_live(raw)
+        if scope.values or not (selects_arrivals or scope == EVERYTHING):
+            return False
+        start = scope.within(Scope(self.since and _day_of(self.since))).first_day
+        return start is None or (raw.name in coverage and start <= coverage[raw.name].date())
+
+    def _end_of(self, raw: RawTable, scope: Scope) -> datetime | None:
+        """The moment just after the last arrival in ``scope``."""
+        if self.source.is_live(raw):
+            return datetime.combine((scope.last_day or date.today()) + _DAY, time())
+        newest = F.max(raw.arrival_column).cast("string")
+        if (last := self.raw(raw, scope).select(newest).first()[0]) is None:
+            return None
+        return datetime.fromisoformat(last) + (_DAY if raw.is_dated_by_arrival else _INSTANT)
+
+
+def _day_of(moment: date) -> date:
+    return moment.date() if isinstance(moment, datetime) else moment

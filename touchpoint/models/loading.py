@@ -30,13 +30,15 @@ def load_model(
     """Store a model for one game, several or all. Other games keep their rows.
 
     Without a run date the game's whole history is replaced. With one, the rows of the last eight
-    days are merged in and no stored row is removed; running totals still count the whole history.
+    days are merged in and no stored row is removed. Either way they are computed from every raw
+    row that has arrived, however late, and whatever part of it earlier jobs have staged.
     """
-    rows = stamped(lake.derive(model, Scope.lookback(run_date, game_code=game)), run_date)
+    scope = Scope.lookback(run_date, game_code=game)
     if run_date is None:
-        model.table.reload(lake.store, rows, game)
+        with lake.loading(scope, model):
+            model.table.reload(lake.store, stamped(lake.derive(model, scope), None), game)
     else:
-        model.table.merge(lake.store, rows)
+        model.table.merge(lake.store, stamped(lake.derive(model, scope), run_date))
 
 
 def stamped(rows: DataFrame, run_date: date | None) -> DataFrame:
@@ -47,4 +49,4 @@ def build_model(lake: Lake, model: Dataset, after: Collection[Dataset] = ()) ->
     """Reload the models in ``after``, then ``model``, and return its stored rows."""
     run_together(lake.spark, *(partial(load_model, lake, earlier) for earlier in after))
     load_model(lake, model)
-    return lake.rows(model).drop(LAST_RUN_DATE)
+    return model.table.read(lake.store).drop(LAST_RUN_DATE)

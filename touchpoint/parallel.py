@@ -14,7 +14,7 @@ log = logging.getLogger(__name__)
 @dataclass(frozen=True)
 class Step:
     name: str
-    run: Callable[[], None]
+    run: Callable[[], object]
     after: Sequence[str] = ()
 
 
@@ -22,7 +22,8 @@ class RunFailedError(RuntimeError):
     """Some steps failed. Those that depend on them were skipped; all others have finished."""
 
     def __init__(self, failed: dict[str, BaseException], skipped: list[str]) -> None:
-        super().__init__(f"failed: {', '.join(failed)}; skipped: {', '.join(skipped) or 'none'}")
+        causes = (f"{name} ({str(error).partition(chr(10))[0]})" for name, error in failed.items())
+        super().__init__(f"failed: {', '.join(causes)}; skipped: {', '.join(skipped) or 'none'}")
         self.failed = failed
         self.skipped = skipped
 

@@ -14,18 +14,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchpoint.functions.labels import os_platform
-from touchpoint.lake import Lake
+from touchpoint.lake import RUN_DELAY_DAYS, Lake
 from touchpoint.models.loading import LAST_RUN_DATE
 from touchpoint.models.logins import FACT_LOGIN, LOGIN_KEY, player_rows
+from touchpoint.operators.matching import rows_matching
 from touchpoint.operators.ranking import first_per_key
-from touchpoint.scope import LOOKBACK_DAYS
+from touchpoint.scope import LOOKBACK_DAYS, Scope
 from touchpoint.sources.folder import Folder
 from touchpoint.sources.keyed_table import incoming_wins
 from touchpoint.sources.raw import ACCOUNT_LOGINS, GAMES
 
-# The run for a date starts a day later and sees the extracts loaded during that day.
-RUN_DELAY_DAYS = 1
-
 # By default progress is saved every four weeks, but at most this many times.
 MIN_DAYS_PER_COMMIT = 28
 MAX_COMMITS = 12
@@ -40,6 +38,9 @@ def logins_after_runs(
     extracts: DataFrame, games: DataFrame, first_run: date, last_run: date
 ) -> DataFrame:
     """For each key that the runs write, its count and date in the last of them to do so."""
+    # A version that is dated outside these days can still replace one that is dated inside.
+    days = Scope(first_run - timedelta(days=LOOKBACK_DAYS), last_run).condition("login_date")
+    extracts = rows_matching(extracts, extracts.where(days).select("log_id").distinct(), ["log_id"])
     seen_from = F.date_sub(F.col("loaded_at").cast("date"), RUN_DELAY_DAYS)
     versions = extracts.withColumn("seen_from", seen_from).where(F.col("seen_from") <= last_run)
     # One version per day bounds the window below by the calendar.

@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchpoint.lake import Dataset, Lake
-from touchpoint.models.loading import LAST_RUN_DATE, PLAYER, load_model, stamped
+from touchpoint.models.loading import LAST_RUN_DATE, load_model, stamped
 from touchpoint.models.logins import FACT_LOGIN
 from touchpoint.models.revenue import FACT_TRANSACTION, FACT_VIP_LEVEL
 from touchpoint.models.users import DIM_USER, DIM_USER_APP
 from touchpoint.operators.columns import greatest_value
+from touchpoint.operators.lineage import materialize
+from touchpoint.operators.sizing import broadcast_if_small
 from touchpoint.scope import Scope
 from touchpoint.sources.raw import ACCOUNT_LOGINS, TOPUPS, RawTable
 
@@ -39,9 +41,24 @@ def refresh_touched_users(
         rows = lake.raw(log, scope).where(~log.arrived_before(since))
         return rows.select(F.col("account_id").cast("string"), "game_code")
 
-    touched = named_in(ACCOUNT_LOGINS).union(named_in(TOPUPS)).distinct()
-    users = lake.derive(model, scope).join(touched, list(PLAYER), "left_semi")
-    model.table.merge(lake.store, stamped(users, day))
+    touched = materialize(named_in(ACCOUNT_LOGINS).union(named_in(TOPUPS)).distinct())
+    model.table.merge(lake.store, stamped(derive_for_players(lake, model, scope, touched), day))
+
+
+def derive_for_players(lake: Lake, dataset: Dataset, scope: Scope, players: DataFrame) -> DataFrame:
+    """The rows of some players. Staged inputs are narrowed to them before any is aggregated."""
+    if dataset.incremental:
+        rows = lake.rows(dataset, scope)
+        account = F.col("account_id" if "account_id" in rows.columns else "user_id").cast("string")
+        is_theirs = (account == F.col("player")) & (F.col("game_code") == F.col("game"))
+        return rows.join(broadcast_if_small(players.toDF("player", "game")), is_theirs, "left_semi")
+    inputs = (
+        derive_for_players(lake, need, scope, players)
+        if isinstance(need, Dataset)
+        else lake.raw(need)
+        for need in dataset.needs
+    )
+    return dataset.build(*inputs)
 
 
 def _refresh_from_behind(
@@ -89,5 +106,5 @@ def model_full_reload(spark: SparkSession, source: str) -> DataFrame:
     sizes = FACT_LOGIN.table.read(lake.store).groupBy("game_code").count()
     largest = [row.game_code for row in sizes.orderBy(F.desc("count"), "game_code").take(1)]
     load_model(lake, FACT_LOGIN, largest)
-    rows = lake.rows(FACT_LOGIN).drop(LAST_RUN_DATE)
+    rows = FACT_LOGIN.table.read(lake.store).drop(LAST_RUN_DATE)
     return rows.withColumn("reloaded", F.col("game_code").isin(largest))

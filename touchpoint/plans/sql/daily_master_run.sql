@@ -7,17 +7,8 @@ WITH stored (game_code, model, day) AS (
     UNION ALL SELECT game_code, 'partner_report_model', report_date FROM {{partner_report_model}}
     UNION ALL SELECT game_code, 'fact_device_app_web', install_time::DATE FROM {{fact_device_app_web}}
     UNION ALL SELECT game_code, 'dim_user_app_web', regist_date FROM {{dim_user_app_web}}
-),
-expected AS (
-    SELECT
-        game_code,
-        unnest([
-            'fact_login', 'fact_transaction', 'fact_vip_level', 'fact_install', 'cohort_marketing',
-            'partner_report_model', 'fact_device_app_web', 'dim_user_app_web'
-        ]) AS model
-    FROM games
 )
 SELECT game_code, model, count(stored.model) AS row_count, min(day) AS first_date, max(day) AS last_date
-FROM expected
+FROM {{games_and_models}}
 LEFT JOIN stored USING (game_code, model)
 GROUP BY ALL

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchpoint.functions.numbers import billed_revenue
-from touchpoint.lake import Dataset, Lake
+from touchpoint.lake import RUN_DELAY_DAYS, Dataset, Lake
 from touchpoint.models.loading import LAST_RUN_DATE
 from touchpoint.models.logins import FACT_LOGIN
-from touchpoint.plans.backfill import RUN_DELAY_DAYS, backfill_all_logins
+from touchpoint.plans.backfill import backfill_all_logins
 from touchpoint.scope import LOOKBACK_DAYS
 from touchpoint.sources.raw import TOPUPS
 

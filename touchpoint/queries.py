@@ -1,218 +1,29 @@
-"""Every query in one place.
+"""Every query under its name, as in ``queries.fact_login(spark, source)``.
 
 A query takes a session and the folder of raw tables, runs over all games and days, and returns a
 DataFrame. Most also take a store: the folder in which they keep the tables they write, and from
-which they read the tables that earlier jobs have stored.
+which they read the tables that earlier jobs have stored. Any function of that shape in the
+packages below is a query; there is no list to keep up to date.
 """
 
-from touchpoint.analytics.acquisition import (
-    acquisition_funnel,
-    touch_to_install_profile,
-    uninstall_rates,
-)
-from touchpoint.analytics.activity import (
-    cross_game_migration,
-    daily_game_kpis,
-    rolling_active_users,
-)
-from touchpoint.analytics.attribution import (
-    attribution_coverage,
-    markov_channel_attribution,
-    multi_touch_attribution,
-)
-from touchpoint.analytics.characters import character_turnover
-from touchpoint.analytics.cohorts import cohort_lifetime_value, cohort_retention
-from touchpoint.analytics.estimates import (
-    approx_active_devices,
-    approx_heavy_hitters,
-    approx_spend_percentiles,
-)
-from touchpoint.analytics.fraud import install_fraud_scoring, partner_fraud_summary
-from touchpoint.analytics.gameplay import device_sessions, level_progression, login_failure_rates
-from touchpoint.analytics.identity import attribution_link_propagation, identity_graph_components
-from touchpoint.analytics.payers import package_performance, top_spenders, vip_tier_population
-from touchpoint.analytics.postbacks import privacy_postback_revenue_estimate
-from touchpoint.analytics.purchases import (
-    level_at_purchase,
-    purchase_billing_reconciliation,
-    purchase_order_outcomes,
-)
-from touchpoint.analytics.spend import (
-    campaign_return,
-    install_reconciliation,
-    marketing_spend_rollup,
-    partner_restatements,
-)
-from touchpoint.events.app import (
-    app_event_fanout,
-    app_level_events,
-    app_login_events,
-    app_purchase_events,
-    app_tutorial_events,
-    app_vip_level_events,
-)
-from touchpoint.events.installs import app_install_first_touch
-from touchpoint.events.payloads import app_payload_fields, payload_path_lookup
-from touchpoint.events.places import geo_carrier_cleanup
-from touchpoint.events.registrations import (
-    app_registration_upsert,
-    registration_state_changes,
-    web_registration_upsert,
-)
-from touchpoint.events.web import (
-    web_event_fanout,
-    web_level_events,
-    web_login_events,
-    web_play_game_events,
-    web_purchase_events,
-    web_retention_events,
-    web_tutorial_events,
-    web_vip_level_events,
-)
-from touchpoint.ingest.characters import ingest_cms_snapshot
-from touchpoint.ingest.cohorts import ingest_cohort_export
-from touchpoint.ingest.feeds import ingest_feed_drops
-from touchpoint.ingest.logs import ingest_account_logins, ingest_topups
-from touchpoint.ingest.partners import partner_report_load
-from touchpoint.ingest.reports import land_partner_reports, land_raw_reports, source_file_lineage
-from touchpoint.learning.churn import churn_prediction
-from touchpoint.learning.new_users import early_revenue_forecast, payer_propensity
-from touchpoint.learning.segments import player_segments
-from touchpoint.models.devices import fact_device_app, fact_device_app_web
-from touchpoint.models.logins import fact_login
-from touchpoint.models.marketing import cohort_marketing, fact_install, partner_report_model
-from touchpoint.models.revenue import fact_transaction, fact_vip_level
-from touchpoint.models.users import dim_user_app, dim_user_app_web
-from touchpoint.models.warehouse import warehouse_column_types, warehouse_publish
-from touchpoint.plans.backfill import login_backfill_resume
-from touchpoint.plans.daily import daily_master_run
-from touchpoint.plans.refreshes import (
-    dim_user_lookback_refresh,
-    dim_user_touched_refresh,
-    model_full_reload,
-    transaction_lookback_refresh,
-    vip_level_lookback_refresh,
-)
-from touchpoint.quality.corrections import login_refresh_audit, topup_corrections
-from touchpoint.quality.feeds import feed_drop_completeness, feed_header_catalog, feed_type_drift
-from touchpoint.quality.lateness import late_arrival_profile
-from touchpoint.quality.payload_keys import payload_key_profile
-from touchpoint.quality.screening import app_event_quarantine, resent_event_dedup
-from touchpoint.streaming.app_events import (
-    stream_app_event_routing,
-    stream_install_registration_match,
-    stream_registration_upsert,
-)
-from touchpoint.streaming.feeds import stream_feed_ingest
-from touchpoint.streaming.totals import (
-    stream_hourly_revenue,
-    stream_login_counts,
-    stream_vip_status,
-)
-from touchpoint.streaming.web_sessions import stream_web_sessions
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable, Iterator
 
-__all__ = [
-    "acquisition_funnel",
-    "app_event_fanout",
-    "app_event_quarantine",
-    "app_install_first_touch",
-    "app_level_events",
-    "app_login_events",
-    "app_payload_fields",
-    "app_purchase_events",
-    "app_registration_upsert",
-    "app_tutorial_events",
-    "app_vip_level_events",
-    "approx_active_devices",
-    "approx_heavy_hitters",
-    "approx_spend_percentiles",
-    "attribution_coverage",
-    "attribution_link_propagation",
-    "campaign_return",
-    "character_turnover",
-    "churn_prediction",
-    "cohort_lifetime_value",
-    "cohort_marketing",
-    "cohort_retention",
-    "cross_game_migration",
-    "daily_game_kpis",
-    "daily_master_run",
-    "device_sessions",
-    "dim_user_app",
-    "dim_user_app_web",
-    "dim_user_lookback_refresh",
-    "dim_user_touched_refresh",
-    "early_revenue_forecast",
-    "fact_device_app",
-    "fact_device_app_web",
-    "fact_install",
-    "fact_login",
-    "fact_transaction",
-    "fact_vip_level",
-    "feed_drop_completeness",
-    "feed_header_catalog",
-    "feed_type_drift",
-    "geo_carrier_cleanup",
-    "identity_graph_components",
-    "ingest_account_logins",
-    "ingest_cms_snapshot",
-    "ingest_cohort_export",
-    "ingest_feed_drops",
-    "ingest_topups",
-    "install_fraud_scoring",
-    "install_reconciliation",
-    "land_partner_reports",
-    "land_raw_reports",
-    "late_arrival_profile",
-    "level_at_purchase",
-    "level_progression",
-    "login_backfill_resume",
-    "login_failure_rates",
-    "login_refresh_audit",
-    "marketing_spend_rollup",
-    "markov_channel_attribution",
-    "model_full_reload",
-    "multi_touch_attribution",
-    "package_performance",
-    "partner_fraud_summary",
-    "partner_report_load",
-    "partner_report_model",
-    "partner_restatements",
-    "payer_propensity",
-    "payload_key_profile",
-    "payload_path_lookup",
-    "player_segments",
-    "privacy_postback_revenue_estimate",
-    "purchase_billing_reconciliation",
-    "purchase_order_outcomes",
-    "registration_state_changes",
-    "resent_event_dedup",
-    "rolling_active_users",
-    "source_file_lineage",
-    "stream_app_event_routing",
-    "stream_feed_ingest",
-    "stream_hourly_revenue",
-    "stream_install_registration_match",
-    "stream_login_counts",
-    "stream_registration_upsert",
-    "stream_vip_status",
-    "stream_web_sessions",
-    "top_spenders",
-    "topup_corrections",
-    "touch_to_install_profile",
-    "transaction_lookback_refresh",
-    "uninstall_rates",
-    "vip_level_lookback_refresh",
-    "vip_tier_population",
-    "warehouse_column_types",
-    "warehouse_publish",
-    "web_event_fanout",
-    "web_level_events",
-    "web_login_events",
-    "web_play_game_events",
-    "web_purchase_events",
-    "web_registration_upsert",
-    "web_retention_events",
-    "web_tutorial_events",
-    "web_vip_level_events",
-]
+_PACKAGES = "ingest events models plans quality analytics streaming learning".split()
+
+
+def _find_queries() -> Iterator[tuple[str, Callable]]:
+    for name in _PACKAGES:
+        package = importlib.import_module(f"{__package__}.{name}")
+        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            module = importlib.import_module(found.name)
+            for member, function in inspect.getmembers(module, inspect.isfunction):
+                if list(inspect.signature(function).parameters)[:2] == ["spark", "source"]:
+                    yield member, function
+
+
+QUERIES = dict(_find_queries())
+__all__ = list(QUERIES)
+globals().update(QUERIES)

@@ -52,6 +52,19 @@ class Scope:
         first_day = run_date - timedelta(days=LOOKBACK_DAYS) if run_date else None
         return cls.between(first_day, run_date, **values)
 
+    @property
+    def only_day(self) -> date | None:
+        return self.first_day if self.first_day == self.last_day else None
+
+    def includes(self, day: date) -> bool:
+        return (self.first_day or day) <= day <= (self.last_day or day)
+
+    def within(self, days: Scope) -> Scope:
+        """The same values, on those of its days that ``days`` has too. There may be none."""
+        first_day = max(filter(None, (self.first_day, days.first_day)), default=None)
+        last_day = min(filter(None, (self.last_day, days.last_day)), default=None)
+        return Scope(first_day, last_day, self.values)
+
     def on_all_days(self) -> Scope:
         return Scope(values=self.values)
 

@@ -1,19 +1,27 @@
-"""Reading CSV exports as an attribution service hands them out, with its own headers."""
+"""Reading CSV exports as an attribution service hands them out, each by its own header.
 
-import csv
-from collections import defaultdict
-from collections.abc import Mapping
+What the files do not say themselves is given by ``column=value`` folders, as in
+``app_events/game_code=a/report=in_app_events_report/report_date=2025-01-01/events.csv``. Tasks
+parse each file once, header included, into Parquet, which unlike the CSV can be read in splits.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchpoint.operators.columns import standard_name
-from touchpoint.scope import Scope
+from touchpoint.operators.columns import standard_name_of
+from touchpoint.operators.lineage import materialize
+from touchpoint.operators.ranking import first_per_key
+from touchpoint.operators.sizing import broadcast_if_small
+from touchpoint.scope import EVERYTHING, Scope
 from touchpoint.session import session_settings
 from touchpoint.sources.folder import Folder
 from touchpoint.sources.formats import CSV_DIALECT
+from touchpoint.sources.partitioned_table import listing_settings
 from touchpoint.sources.raw import RawTable, Source
 from touchpoint.sources.schema import Schema
 
@@ -27,60 +35,156 @@ HEADER_ALIASES = {
     "af_web_id": "web_id",
 }
 
+_EVENT = ("device_id", "event_name", "event_time")
+
+# The columns without which a file is refused. A file goes by the entry of its report if there is
+# one, else by that of its table, with 'organic' for the reports that have the word in their name.
+NEEDED_COLUMNS = {
+    "app_events": (*_EVENT, "event_value", "media_source"),
+    "organic app_events": (*_EVENT, "event_value"),
+    "app_installs": (*_EVENT, "media_source"),
+    "organic app_installs": _EVENT,
+    "web_events": ("bundle_id", "event_name", "event_time"),
+    "account_logins": ("log_id", "account_id", "login_date"),
+    "topups": ("trans_id", "account_id", "topup_date", "topup_amount"),
+    "partner_reports": ("report_date",),
+    "cohort_exports": ("cohort_day",),
+}
+
+MAX_COLUMNS = 200
+
 _FOLDER_NAMES_AS_TEXT = {"spark.sql.sources.partitionColumnTypeInference.enabled": "false"}
+_FILES_NAMED_IN_ERRORS = 10
+
+
+class ExportError(ValueError):
+    """An export cannot be loaded as it is."""
+
+
+@dataclass(frozen=True)
+class Exports:
+    """Parsed exports of one raw table.
+
+    ``files`` has a row for each file with a header: its ``path``, the values of its folders, its
+    ``column_names`` and the ``missing_columns``. ``lines`` has the cells of all lines.
+    """
+
+    table: RawTable
+    files: DataFrame
+    lines: DataFrame
+
+    @classmethod
+    def parse(
+        cls,
+        base: Folder,
+        table: RawTable,
+        scope: Scope = EVERYTHING,
+        aliases: Mapping[str, str] = HEADER_ALIASES,
+        needed: Mapping[str, Sequence[str]] = NEEDED_COLUMNS,
+    ) -> Exports:
+        """Parse the files below ``base`` whose folders lie in ``scope``."""
+        lines = materialize(_numbered_lines(base, table, scope))
+        folders = lines.drop("path", "line", "cells").columns
+        alias_of = F.map_from_arrays(_texts(aliases), _texts(aliases.values()))
+
+        def column_name(cell: Column) -> Column:
+            name = standard_name_of(F.replace(cell, F.lit("\N{BYTE ORDER MARK}")))
+            return F.coalesce(alias_of[name], name)
+
+        headers = first_per_key(lines, ["path"], ["line"]).withColumnRenamed("line", "header_line")
+        files = headers.withColumn("column_names", F.transform("cells", column_name)).drop("cells")
+        report = F.col("report") if "report" in folders else F.lit("")
+        present = F.concat("column_names", _texts(folders))
+        missing = F.sort_array(F.array_except(_needed(table, report, needed), present))
+        files = materialize(files.withColumn("missing_columns", missing))
+        if wide := files.where(F.get("column_names", MAX_COLUMNS).isNotNull()).first():
+            raise ExportError(f"{wide.path} has more than {MAX_COLUMNS} columns")
+        return cls(table, files, lines)
+
+    def require_complete(self) -> None:
+        refused = self.files.where(F.size("missing_columns") > 0).orderBy("path")
+        if files := refused.take(_FILES_NAMED_IN_ERRORS):
+            faults = (f"{file.path} lacks {', '.join(file.missing_columns)}" for file in files)
+            raise ExportError(f"{'; '.join(faults)}; a header of another name needs an alias")
+
+    def records(self) -> DataFrame:
+        """The records of the files that lack nothing, with the table's declared types.
+
+        An absent column, or text that does not fit its type, is null. ``line_id`` counts up from
+        a 62-bit hash of the file's path below the table, so it is the same in every read.
+        """
+        accepted = self.files.where(F.size("missing_columns") == 0)
+        in_cells = [name for name in self.table.schema.names if name not in accepted.columns]
+        places = F.array(*(F.array_position("column_names", name) - 1 for name in in_cells))
+        place_in_table = F.substring_index("path", f"/{self.table.name}/", -1)
+        layouts = accepted.drop("missing_columns").withColumns(
+            {
+                "column_names": places.cast("array<int>"),
+                "first_id": F.shiftrightunsigned(F.xxhash64(place_in_table), 2),
+            }
+        )
+        layouts = broadcast_if_small(layouts.withColumnRenamed("column_names", "places"))
+        lines = self.lines.select("path", "line", "cells").join(layouts, "path")
+        position = F.col("line") - F.col("header_line")
+        values = {name: F.get("cells", F.col("places")[at]) for at, name in enumerate(in_cells)}
+        if (arrival := self.table.arrival_column) in values:
+            values[arrival] = F.coalesce(values[arrival], "modified_at")
+        values["line_id"] = F.col("first_id") + position
+        return self.table.schema.parse(lines.where(position > 0).withColumns(values))
 
 
 @dataclass(frozen=True)
 class ExportSource:
     """Reads a table from ``<folder>/<table>/`` if that exists, and else from ``others``.
 
-    What the files do not say themselves is given by ``column=value`` folders, as in
-    ``app_events/game_code=a/report=in_app_events_report/report_date=2025-01-01/events.csv``.
-    Columns are found by header, in any order. A declared column that a file lacks, or whose text
-    does not fit its type, is null. ``aliases`` adds to ``HEADER_ALIASES``. Exports do not number
-    their lines, so ``line_id`` orders the lines of one read only.
+    ``aliases`` adds to ``HEADER_ALIASES``, and ``needed`` to ``NEEDED_COLUMNS``. A read fails, and
+    names the file, if one lacks a needed column.
     """
 
     folder: Folder
     others: Source
     aliases: Mapping[str, str] = field(default_factory=dict)
+    needed: Mapping[str, Sequence[str]] = field(default_factory=dict)
 
     def read(self, table: RawTable, scope: Scope) -> DataFrame:
         base = self.folder / table.name
         if not base.exists():
             return self.others.read(table, scope)
-        with session_settings(base.spark, _FOLDER_NAMES_AS_TEXT):
-            scans = [
-                self._scan(base, table, header, paths)
-                for header, paths in _files_by_header(base, table, scope).items()
-            ]
-        rows = reduce(DataFrame.union, scans, table.schema.empty(base.spark))
-        if "line_id" in rows.columns:
-            rows = rows.withColumn("line_id", F.monotonically_increasing_id())
-        return rows.where(scope.condition(table.day_column))
-
-    def _scan(self, base: Folder, table: RawTable, header: str, paths: list[str]) -> DataFrame:
-        aliases = {**HEADER_ALIASES, **self.aliases}
-        names = [standard_name(name) for name in next(csv.reader([header]))]
-        positions = Schema.text(*(f"_c{position}" for position in range(len(names))))
-        reader = base.spark.read.options(basePath=base.path, multiLine=True, **CSV_DIALECT)
-        text = reader.schema(positions.ddl).csv(paths)
-        found = {aliases.get(name, name): F.col(cell) for name, cell in zip(names, positions.names)}
-        found |= {name: F.col(name) for name in text.columns}
-        found.setdefault(table.arrival_column, F.col("_metadata.file_modification_time"))
-        declared = (found.get(name, F.lit(None)).alias(name) for name in table.schema.names)
-        return table.schema.parse(text.select(*declared))
-
-
-def _files_by_header(base: Folder, table: RawTable, scope: Scope) -> dict[str, list[str]]:
-    """The files whose folders lie in ``scope``. Only their first lines are read here."""
-    listing = base.spark.read.format("binaryFile").load(base.path)
-    by_folder = scope if table.day_column in listing.columns else scope.on_all_days()
-    in_scope = listing.where(by_folder.only_by(listing.columns).condition(table.day_column))
-    files = defaultdict(list)
-    for path in sorted(row.path for row in in_scope.select("path").collect()):
-        folder, _, name = path.rpartition("/")
-        header = Folder(base.spark, folder).first_line(name).removeprefix("\N{BYTE ORDER MARK}")
-        if header:
-            files[header].append(path)
-    return files
+        aliases, needed = {**HEADER_ALIASES, **self.aliases}, {**NEEDED_COLUMNS, **self.needed}
+        exports = Exports.parse(base, table, scope, aliases, needed)
+        exports.require_complete()
+        return exports.records().where(scope.condition(table.day_column))
+
+    def is_live(self, table: RawTable) -> bool:
+        return self.others.is_live(table) and not (self.folder / table.name).exists()
+
+
+def _numbered_lines(base: Folder, table: RawTable, scope: Scope) -> DataFrame:
+    """One task reads a file from start to end, so its lines get consecutive numbers."""
+    cells = Schema.text(*(f"_c{position}" for position in range(MAX_COLUMNS + 1)))
+    reader = base.spark.read.options(**CSV_DIALECT).options(header=False, multiLine=True)
+    with session_settings(base.spark, _FOLDER_NAMES_AS_TEXT | listing_settings(base)):
+        text = reader.schema(cells.ddl).csv(base.path)
+    folders = text.drop(*cells.names).columns
+    by_folder = (scope if table.day_column in folders else scope.on_all_days()).only_by(folders)
+    lines = text.select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_modification_time").cast("string").alias("modified_at"),
+        *(F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in folders),
+        F.array(*cells.names).alias("cells"),
+    )
+    in_scope = lines.where(by_folder.condition(table.day_column))
+    return in_scope.withColumn("line", F.monotonically_increasing_id())
+
+
+def _needed(table: RawTable, report: Column, needed: Mapping[str, Sequence[str]]) -> Column:
+    of_table = needed.get(table.name, ())
+    organic = needed.get(f"organic {table.name}", of_table)
+    return F.coalesce(
+        *(F.when(report == name, _texts(columns)) for name, columns in needed.items()),
+        F.when(report.contains("organic"), _texts(organic)).otherwise(_texts(of_table)),
+    )
+
+
+def _texts(values) -> Column:
+    return F.lit(list(values)).cast("array<string>")

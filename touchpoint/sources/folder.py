@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import re
 import tempfile
 import threading
 import uuid
@@ -21,10 +23,18 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{str(self.path).rstrip('/')}/{name}")
 
+    def as_pattern(self) -> str:
+        """A glob that matches only this folder, for readers that take every path as one."""
+        return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", self.path)
+
     def exists(self) -> bool:
         files, path = self._locate()
         return files.exists(path)
 
+    def is_file(self) -> bool:
+        files, path = self._locate()
+        return files.isFile(path)
+
     def is_local(self) -> bool:
         files, _ = self._locate()
         return files.getUri().getScheme() == "file"
@@ -59,15 +69,6 @@ class Folder:
         finally:
             stream.close()
 
-    def first_line(self, name: str) -> str:
-        files, path = (self / name)._locate()
-        java_io = self.spark._jvm.java.io
-        lines = java_io.BufferedReader(java_io.InputStreamReader(files.open(path), "UTF-8"))
-        try:
-            return lines.readLine() or ""
-        finally:
-            lines.close()
-
     def write_bytes(self, name: str, content: bytes) -> None:
         files, path = (self / name)._locate()
         stream = files.create(path, False)
@@ -79,15 +80,23 @@ class Folder:
     def create_text(self, name: str, text: str) -> bool:
         """Make a small file appear in one step. False if the name is already taken.
 
-        Between processes this is only atomic where a rename refuses to replace a file, as on HDFS.
-        On a local disk or an object store, let one process at a time write a given table.
+        This is atomic between processes on a local disk and on HDFS. An object store has no such
+        step, so there only one process at a time may write a given table.
         """
         draft_name = f".draft-{uuid.uuid4().hex}"
         self.write_bytes(draft_name, text.encode())
-        files, draft = (self / draft_name)._locate()
-        _, path = (self / name)._locate()
-        with _rename_lock:
-            return not files.exists(path) and files.rename(draft, path)
+        (files, draft), (_, path) = (self / draft_name)._locate(), (self / name)._locate()
+        try:
+            if not self.is_local():
+                with _rename_lock:
+                    return not files.exists(path) and files.rename(draft, path)
+            # A local rename would replace a file that a rival has just made. A link does not.
+            os.link(*(files.makeQualified(end).toUri().getPath() for end in (draft, path)))
+            return True
+        except FileExistsError:
+            return False
+        finally:
+            files.delete(draft, False)
 
     def _glob(self, pattern: str):
         files, path = (self / pattern)._locate()

@@ -16,9 +16,8 @@ import uuid
 from collections.abc import Callable, Collection, Iterable
 from dataclasses import asdict, dataclass, field
 from datetime import date
-from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchpoint.operators.lineage import checkpoint
@@ -26,13 +25,12 @@ from touchpoint.operators.matching import rows_matching
 from touchpoint.operators.ranking import first_per_key
 from touchpoint.scope import EVERYTHING, Choice, Scope
 from touchpoint.sources.folder import Folder
-from touchpoint.sources.partitioned_table import gather_partitions, read_partitions
+from touchpoint.sources.partitioned_table import folder_labels, gather_partitions, read_partitions
 from touchpoint.sources.schema import Schema
 
 # During a merge this column tells incoming rows (true) from stored ones (false).
 IS_INCOMING = "is_incoming"
 
-_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 _COMMIT_ATTEMPTS = 20
 
 
@@ -55,21 +53,27 @@ class Version:
 
 @dataclass(frozen=True, eq=False)
 class KeyedTable:
-    """``precedence`` orders the rows that compete for one key in a merge; the first stays."""
+    """``precedence`` orders the rows that compete for one key in a merge; the first stays.
+
+    Those of the ``folders`` that are key columns partition the table, above the week. Runs that
+    keep to different folders may overlap.
+    """
 
     name: str
     schema: Schema
     key: tuple[str, ...]
     day_column: str | None = None
     precedence: Callable[[], list[Column]] = incoming_wins
+    folders: tuple[str, ...] = ("game_code",)
 
     def exists(self, store: Folder) -> bool:
         return (store / self.name / "versions").last_match("*.json") is not None
 
-    def version(self, store: Folder) -> Version:
+    def version(self, store: Folder, number: int | None = None) -> Version:
+        """The newest version, or the one with that ``number``."""
         versions = store / self.name / "versions"
-        newest = versions.last_match("*.json")
-        return Version(**json.loads(versions.read_text(newest))) if newest else Version()
+        found = versions.last_match("*.json" if number is None else f"{number:08d}.json")
+        return Version(**json.loads(versions.read_text(found))) if found else Version()
 
     def read(self, store: Folder, scope: Scope = EVERYTHING) -> DataFrame:
         """The rows in ``scope`` as they are now, whatever is written later.
@@ -87,16 +91,20 @@ class KeyedTable:
         self._commit(store, base, rows, replaced)
 
     def merge(self, store: Folder, rows: DataFrame) -> None:
-        """Add ``rows``, which hold each key once. A stored key keeps the row with precedence."""
+        """Add ``rows``, which hold each key once. A stored key keeps the row with precedence.
+
+        Only the partitions in which a row changes are written. If none does, nothing is.
+        """
         base = self.version(store)
         rows = self.schema.conform(rows)
         touched = []
         if base.writes:
             concerned = rows = checkpoint(rows)
             if self.day_column and self.day_column not in self.key:
-                # The stored row of a key may lie in another week than the incoming one.
-                stored = self._read(store, base, base.writes)
-                concerned = rows.unionByName(rows_matching(stored, rows, self.key))
+                concerned = checkpoint(self._moves(self._read(store, base, base.writes), rows))
+                rows = rows.join(concerned, list(self.key), "left_semi")
+            if concerned.isEmpty():
+                return
             touched = self._partitions_of(base, concerned)
         if touched:
             stored = self._read(store, base, touched).withColumn(IS_INCOMING, F.lit(False))
@@ -116,6 +124,11 @@ class KeyedTable:
         kept = self._read(store, base, touched).join(keys, list(self.key), "left_anti")
         self._commit(store, base, kept.unionByName(self.schema.conform(rows)), touched, batch_id)
 
+    def changes_since(self, store: Folder, number: int) -> list[dict[str, str]]:
+        """The labels of the partitions that differ from those of version ``number``."""
+        then, now = self.version(store, number).writes, self.version(store).writes
+        return [folder_labels(part) for part in then | now if then.get(part) != now.get(part)]
+
     def superseded_folders(self, store: Folder) -> list[str]:
         """The folders that the newest version no longer uses, for a retention policy to expire."""
         data = store / self.name / "data"
@@ -127,8 +140,15 @@ class KeyedTable:
             if current.get(part) != write
         ]
 
+    def _moves(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
+        """The keys at which one of ``rows`` wins, with its day and that of the row it replaces."""
+        rivals = rows_matching(stored, rows, self.key).withColumn(IS_INCOMING, F.lit(False))
+        both = rivals.unionByName(rows.withColumn(IS_INCOMING, F.lit(True)))
+        wins = F.first(IS_INCOMING).over(Window.partitionBy(*self.key).orderBy(*self.precedence()))
+        return both.select(*self.key, self.day_column, wins.alias("wins")).where("wins")
+
     def _partition_columns(self) -> dict[str, Column]:
-        columns = {"game_code": F.col("game_code")} if "game_code" in self.key else {}
+        columns = {name: F.col(name) for name in self.folders if name in self.key}
         if self.day_column:
             columns["week"] = F.trunc(F.col(self.day_column).cast("date"), "week")
         return columns
@@ -153,7 +173,7 @@ class KeyedTable:
             for name, column in self._partition_columns().items()
         ]
         found = {tuple(row) for row in rows.select(*labels).distinct().collect()}
-        return [part for part in base.writes if tuple(_labels(part).values()) in found]
+        return [part for part in base.writes if tuple(folder_labels(part).values()) in found]
 
     def _commit(
         self,
@@ -188,14 +208,8 @@ class KeyedTable:
         return dict.fromkeys(self._partitions_in(folder), write)
 
 
-def _labels(part: str) -> dict[str, str]:
-    """The columns of a path such as ``game_code=a/week=2024-01-01``, with '' for no value."""
-    levels = (level.partition("=") for level in part.split("/"))
-    return {name: "" if value == _NO_VALUE else unquote(value) for name, _, value in levels}
-
-
 def _may_hold(part: str, scope: Scope) -> bool:
-    labels = _labels(part)
+    labels = folder_labels(part)
     if labels.get("week") and not scope.touches_week(date.fromisoformat(labels["week"])):
         return False
     return all(scope.allows(name, value) for name, value in labels.items())

@@ -1,9 +1,10 @@
 """Plain ``column=value`` folders, for tables that a rerun can rebuild from their inputs."""
 
 from dataclasses import dataclass
+from datetime import date
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, Observation
 from pyspark.sql import functions as F
 
 from touchpoint.scope import EVERYTHING, Scope
@@ -15,6 +16,18 @@ from touchpoint.sources.schema import Schema
 # Spark lists many folders with a job of its own, which only pays off on remote storage.
 _LIST_IN_PROCESS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "1000000"}
 
+_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
+
+def folder_labels(part: str) -> dict[str, str]:
+    """The columns of a path such as ``game_code=a/week=2024-01-01``, with '' for no value."""
+    levels = (level.partition("=") for level in part.split("/"))
+    return {name: "" if value == _NO_VALUE else unquote(value) for name, _, value in levels}
+
+
+def listing_settings(base: Folder) -> dict[str, str]:
+    return _LIST_IN_PROCESS if base.is_local() else {}
+
 
 def read_partitions(
     base: Folder,
@@ -27,7 +40,7 @@ def read_partitions(
     """Scan ``paths`` below ``base``, taking the partition columns from the folder names."""
     reader = base.spark.read.format(file_format.name).schema(schema.ddl)
     reader = reader.options(basePath=base.path, **file_format.read_options)
-    with session_settings(base.spark, _LIST_IN_PROCESS if base.is_local() else {}):
+    with session_settings(base.spark, listing_settings(base)):
         rows = reader.load(paths)
     origin = [F.col("_metadata.file_path").alias(path_column)] if path_column else []
     # Text that names a folder is never null, but Spark reads the folder of '' back as null.
@@ -65,11 +78,7 @@ class PartitionedTable:
         self, store: Folder, scope: Scope = EVERYTHING, path_column: str | None = None
     ) -> DataFrame:
         """The rows in ``scope``. For a single day, the files of other days are not even listed."""
-        pattern = ""
-        if scope.first_day and scope.first_day == scope.last_day:
-            the_day = f"{self.day_column}={scope.first_day}"
-            levels = (the_day if name == self.day_column else "*=*" for name in self.partition_by)
-            pattern = "/".join(levels)
+        pattern = self._pattern(scope) if scope.only_day else ""
         return self.scan(store, pattern, path_column).where(scope.condition(self.day_column))
 
     def scan(self, store: Folder, pattern: str = "", path_column: str | None = None) -> DataFrame:
@@ -88,9 +97,7 @@ class PartitionedTable:
 
     def overwrite(self, store: Folder, rows: DataFrame) -> None:
         """Replace the partitions for which there are rows, and leave all others alone."""
-        gathered = gather_partitions(self.schema.conform(rows), self.partition_by)
-        writer = self._writer(gathered).option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*self.partition_by).save((store / self.name).path)
+        self._save(store, self._gathered(rows))
 
     def replace(self, store: Folder, rows: DataFrame, scope: Scope = EVERYTHING) -> None:
         """Make ``rows`` all that the table holds in ``scope``, even where there are none."""
@@ -102,17 +109,37 @@ class PartitionedTable:
             in_scope = scope.condition(self.day_column).eqNullSafe(True)
             neighbours = self.read(store, partitions).where(~in_scope)
             rows = self.schema.conform(rows).unionByName(neighbours)
-        old_files = self._files(store, partitions)
-        self.overwrite(store, rows)
+        before, written = self._partitions(store, partitions), Observation()
+        labels = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in self.partition_by)
+        self._save(store, self._gathered(rows).observe(written, F.collect_set(F.array(*labels))))
         # Spark skips the partitions for which the new result is empty, so those are written here.
-        skipped = old_files and old_files & self._files(store, partitions)
+        filled = {tuple(found) for seen in written.get.values() for found in seen}
         no_rows = self.schema.without(*self.partition_by).empty(store.spark)
-        for partition in {path.rpartition("/")[0] for path in skipped}:
-            self._writer(no_rows).save(partition)
-
-    def _files(self, store: Folder, scope: Scope) -> set[str]:
-        paths = self.read(store, scope, path_column="path").select("path").distinct()
-        return {unquote(row.path) for row in paths.collect()}
+        for skipped in before.keys() - filled:
+            self._writer(no_rows).save(before[skipped].path)
+
+    def _pattern(self, scope: Scope) -> str:
+        fixed = {self.day_column: scope.only_day}
+        return "/".join(f"{name}={fixed.get(name) or '*'}" for name in self.partition_by)
+
+    def _partitions(self, store: Folder, scope: Scope) -> dict[tuple[str, ...], Folder]:
+        """The partition folders in ``scope``, by their labels. No file is listed or opened."""
+        base, found = store / self.name, {}
+        for path in base.matches(self._pattern(scope)):
+            part = "/".join(path.split("/")[-len(self.partition_by) :])
+            labels = folder_labels(part)
+            day = labels.get(self.day_column)
+            is_in_time = not day or scope.includes(date.fromisoformat(day))
+            if is_in_time and all(scope.allows(*label) for label in labels.items()):
+                found[tuple(labels.values())] = base / part
+        return found
+
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        return gather_partitions(self.schema.conform(rows), self.partition_by)
+
+    def _save(self, store: Folder, rows: DataFrame) -> None:
+        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*self.partition_by).save((store / self.name).path)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         writer = rows.write.format(self.file_format.name).mode("overwrite")

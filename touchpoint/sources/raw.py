@@ -25,16 +25,25 @@ class RawTable:
     day_column: str | None = None
     arrival_column: str | None = None
 
+    @property
+    def is_dated_by_arrival(self) -> bool:
+        """True of daily reports. A log is dated by what happened, and its rows may come late."""
+        return self.day_column == self.arrival_column
+
     def arrived_before(self, cut: date) -> Column:
         if self.arrival_column is None:
             return F.lit(True)
-        return F.col(self.arrival_column) < F.lit(cut).cast(self.schema.types[self.arrival_column])
+        moment = F.lit(cut.isoformat()).cast(self.schema.types[self.arrival_column])
+        return F.col(self.arrival_column) < moment
 
 
 class Source(Protocol):
     def read(self, table: RawTable, scope: Scope) -> DataFrame:
         """The rows of ``table`` that lie in ``scope``, with the table's declared schema."""
 
+    def is_live(self, table: RawTable) -> bool:
+        """Whether ``table`` keeps changing in place, and so cannot tell when its rows arrived."""
+
 
 @dataclass(frozen=True)
 class ParquetSource:
@@ -49,6 +58,9 @@ class ParquetSource:
         rows = self.folder.spark.read.schema(table.schema.ddl).parquet(self.location(table).path)
         return rows.where(scope.condition(table.day_column))
 
+    def is_live(self, table: RawTable) -> bool:
+        return False
+
 
 APP_EVENTS = RawTable(
     "app_events",
@@ -168,6 +180,8 @@ FEED_FILES = RawTable(
     arrival_column="arrived_at",
 )
 
+POSTBACK_FILES = RawTable("postback_files", FEED_FILES.schema, "drop_date", "arrived_at")
+
 CMS_CHARACTERS = RawTable(
     "cms_characters",
     Schema("""
@@ -192,6 +206,23 @@ VIP_TIERS = RawTable("vip_tiers", Schema("game_code string, tier int, min_revenu
 
 GEO_CODES = RawTable("geo_codes", Schema.text("kind", "country_code", "code", "name"))
 
+CONVERSION_BANDS = RawTable(
+    "conversion_bands",
+    Schema("game_code string, conversion_value int, min_usd double, max_usd double"),
+)
+
+EXCHANGE_RATES = RawTable(
+    "exchange_rates", Schema("currency string, rate_date date, usd_per_unit double")
+)
+
+FRAUD_REVIEWS = RawTable(
+    "fraud_reviews",
+    Schema("""
+        review_id bigint, game_code string, device_id string, reviewed_at timestamp_ntz,
+        verdict string
+    """),
+)
+
 RAW_TABLES = (
     APP_EVENTS,
     APP_INSTALLS,
@@ -201,8 +232,12 @@ RAW_TABLES = (
     PARTNER_REPORTS,
     COHORT_EXPORTS,
     FEED_FILES,
+    POSTBACK_FILES,
     CMS_CHARACTERS,
     GAMES,
     VIP_TIERS,
     GEO_CODES,
+    CONVERSION_BANDS,
+    EXCHANGE_RATES,
+    FRAUD_REVIEWS,
 )
