@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
-from tests.support import day, rows_of, sample
+from tests.support import at, day, rows_of, sample
 from touchpoint import queries
 from touchpoint.events.app import APP_LEVEL, app_table
 from touchpoint.events.registrations import APP_USERS
@@ -17,9 +17,12 @@ from touchpoint.models.revenue import FACT_TRANSACTION, FACT_VIP_LEVEL
 from touchpoint.models.users import DIM_USER
 from touchpoint.operators import sizing
 from touchpoint.operators.matching import rows_matching
+from touchpoint.plans.backfill import logins_after_runs
+from touchpoint.plans.refreshes import derive_for_players
 from touchpoint.scope import Scope
 from touchpoint.session import session_settings
-from touchpoint.sources.raw import APP_EVENTS
+from touchpoint.sources.raw import ACCOUNT_LOGINS, APP_EVENTS, GAMES
+from touchpoint.streaming.web_sessions import WEB_SESSIONS, sessions_near
 
 REPORTS = [
     name
@@ -110,3 +113,35 @@ def test_only_an_input_that_would_leave_cores_idle_is_shuffled_for_parsing(
     assert "Exchange" in plan_of(sizing.spread_if_small(lines, "line_id"))
     monkeypatch.setattr(sizing, "input_bytes", lambda _: 2**30)
     assert sizing.spread_if_small(lines, "line_id") is lines
+
+
+def lies_below(plan: str, operator: str, marker: str) -> bool:
+    """Whether ``marker`` lies below every ``operator`` of a plan."""
+    lines = plan.splitlines()
+    depths = [len(line) - len(line.lstrip(" :+-")) for line in lines]
+    starts = [number for number, line in enumerate(lines) if re.search(operator, line)]
+
+    def subtree(start: int) -> str:
+        later = (n for n in range(start + 1, len(lines)) if depths[n] <= depths[start])
+        return "\n".join(lines[start : next(later, None)])
+
+    return bool(starts) and all(re.search(marker, subtree(start)) for start in starts)
+
+
+def test_a_backfill_narrows_the_log_by_date_before_any_window(lake, plan_of):
+    plan = plan_of(logins_after_runs(lake.raw(ACCOUNT_LOGINS), lake.raw(GAMES), day(22), day(22)))
+    assert lies_below(plan, "Window", rf"GreaterThanOrEqual\(login_date,{day(15)}")
+
+
+def test_touched_players_are_chosen_before_any_aggregate(spark, lake, plan_of):
+    players = spark.createDataFrame([("1", "alpha")], "account_id string, game_code string")
+    plan = plan_of(derive_for_players(lake, DIM_USER, Scope(), players))
+    assert lies_below(plan, "Aggregate", "player#.*LeftSemi")
+
+
+def test_the_span_of_a_batch_reaches_the_scan_of_the_sessions(spark, store, plan_of):
+    fresh = spark.createDataFrame([("site", "w", at(1), at(2), 1)], WEB_SESSIONS.schema.ddl)
+    WEB_SESSIONS.merge(store, fresh)
+    plan = plan_of(sessions_near(store, fresh))
+    assert f"GreaterThanOrEqual(session_end,{day(0)}T23:30)" in plan
+    assert f"LessThanOrEqual(session_start,{day(2)}T00:30)" in plan

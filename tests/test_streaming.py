@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 
+from tests.awkward import GAMES
 from tests.support import assert_as_defined, at, day, read_source, rows_of, write_table
 from touchpoint.sources.folder import Folder
 from touchpoint.sources.keyed_table import KeyedTable
@@ -59,7 +60,8 @@ def test_a_stop_before_a_batch_is_recorded_loses_and_doubles_nothing(
         record.unlink()
     deliver_half(awkward_source, tmp_path, inputs, 1)
     run_stream(lake, start, tmp_path, inputs)
-    assert_as_defined(table.read(lake.store), awkward_source, name)
+    read = totals.read_vip_status if table is totals.LIVE_VIP_STATUS else table.read
+    assert_as_defined(read(lake.store), awkward_source, name)
 
 
 def test_a_stop_between_the_totals_and_the_records_is_repaired(
@@ -105,21 +107,55 @@ def test_a_file_left_by_a_lost_task_is_not_read(lake, awkward_source):
     assert_as_defined(routed, awkward_source, "stream_app_event_routing")
 
 
-def test_a_table_of_many_files_is_streamed_in_place_with_files_of_any_age(
-    spark, awkward_source, tmp_path, store
+@pytest.mark.parametrize("files", [1, 2, 5])
+def test_a_restarted_stream_takes_in_later_files_of_any_age(
+    spark, awkward_source, tmp_path, store, files
 ):
     lines, folder = read_source(awkward_source, "app_events"), tmp_path / "app_events.parquet"
-    for part in range(3):
-        write_table(folder / f"{part}.parquet", APP_EVENTS, lines[part::4])
+    for part in range(files):
+        write_table(folder / f"{part}.parquet", APP_EVENTS, lines[part :: files + 1])
     app_events.stream_app_event_routing(spark, str(tmp_path), store.path)
-    write_table(folder / "late.parquet", APP_EVENTS, lines[3::4])
+    write_table(folder / "late.parquet", APP_EVENTS, lines[files :: files + 1])
     os.utime(folder / "late.parquet", (10**9, 10**9))
     routed = app_events.stream_app_event_routing(spark, str(tmp_path), store.path)
     assert_as_defined(routed, awkward_source, "stream_app_event_routing")
-    assert not (store / "inbox").exists()
 
 
 def test_a_single_file_is_replayed_in_several_batches(lake):
     stream = app_events.start_routing(lake, replay(lake, APP_EVENTS))
     stream.awaitTermination()
     assert [progress.numInputRows > 0 for progress in stream.recentProgress] == [True] * 3
+
+
+def test_a_batch_of_one_payer_leaves_the_weeks_of_the_others_unwritten(lake_of, tmp_path):
+    lake = lake_of(games=GAMES)
+
+    def deliver(name: str, *topups: tuple[int, int, int]) -> dict[str, str]:
+        paid = dict(game_code="alpha", topup_amount=1, loaded_at=at(30))
+        rows = [dict(paid, trans_id=n, account_id=who, topup_date=day(d)) for n, who, d in topups]
+        write_table(tmp_path / TOPUPS.name / name, TOPUPS, rows)
+        run_stream(lake, totals.start_vip_status, tmp_path, [TOPUPS])
+        tables = (totals.LIVE_VIP_STATUS, totals.TOPUP_RECORDS)
+        return {k: v for table in tables for k, v in table.version(lake.store).writes.items()}
+
+    before = deliver("first.parquet", (1, 1, 0), (2, 2, 7), (3, 3, 14))
+    after = deliver("second.parquet", (4, 3, 21))
+    changed = {part for part in before | after if before.get(part) != after.get(part)}
+    assert changed == {f"week={day(21)}", *(f"game_code=alpha/week={day(d)}" for d in (14, 21))}
+    status = rows_of(totals.read_vip_status(lake.store), "account_id", "total_revenue")
+    assert status == [("1", 500), ("2", 500), ("3", 1000)]
+
+
+def test_a_busy_device_is_matched_in_as_many_lanes_as_it_needs(spark):
+    lines = spark.range(90).selectExpr(
+        "id < 30 AS is_install",
+        "'a' AS game_code",
+        "'rig' AS device_id",
+        "id AS line_id",
+        f"TIMESTAMP_NTZ '{at(0)}' AS event_time",
+        "0 AS batch",
+    )
+    pairs = app_events.registrations_within_a_day(lines, lane_lines=10)
+    found = rows_of(pairs, "install_line_id", "registration_line_id")
+    assert found == [(install, later) for install in range(30) for later in range(30, 90)]
+    assert len(set(rows_of(pairs, "install_lane", "registration_lane"))) == 4 * 7

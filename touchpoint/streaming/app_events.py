@@ -1,5 +1,7 @@
 """Streams over the in-app reports: routing, registrations, and installs that go on to register."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,14 +13,17 @@ from touchpoint.events.registrations import USER, app_candidates, earliest_known
 from touchpoint.functions.labels import is_filled
 from touchpoint.functions.times import DAY, seconds
 from touchpoint.lake import Lake
+from touchpoint.operators.lineage import materialize
 from touchpoint.operators.ranking import first_per_key
-from touchpoint.sources.keyed_table import KeyedTable
+from touchpoint.operators.sizing import broadcast_if_small
+from touchpoint.sources.folder import Folder
+from touchpoint.sources.keyed_table import IS_INCOMING, KeyedTable
 from touchpoint.sources.raw import APP_EVENTS, APP_INSTALLS
 from touchpoint.sources.schema import Schema
-from touchpoint.streaming.running import AppendedTable, replay, start_batches
+from touchpoint.streaming.running import AppendedTable, BatchedTable, replay, start_batches
 
-# One device's day is matched in up to this many squared tasks, for this many times the state.
-MATCH_LANES = 3
+# The lines of one side, device and day are matched in lanes of about this many.
+LANE_LINES = 2000
 
 ROUTED_EVENTS = AppendedTable(
     "live/routed_events",
@@ -38,10 +43,21 @@ LIVE_REGISTRATIONS = KeyedTable(
         adset string, platform string, device_id string
     """),
     USER,
-    precedence=earliest_known_touch,
+    "report_date",
+    precedence=lambda: [*earliest_known_touch(), F.col(IS_INCOMING)],
+)
+
+# Both sides of the match, each line once.
+MATCH_LINES = BatchedTable(
+    "live/match_lines",
+    Schema("""
+        is_install boolean, game_code string, device_id string, line_id bigint,
+        event_time timestamp_ntz, week date
+    """),
+    ("week",),
 )
 
-REGISTERED_INSTALLS = AppendedTable(
+REGISTERED_INSTALLS = BatchedTable(
     "live/registered_installs",
     Schema("""
         install_line_id bigint, registration_line_id bigint, game_code string, device_id string,
@@ -66,40 +82,63 @@ def start_registrations(lake: Lake, events: DataFrame, every: str | None = None)
     return start_batches(lake, LIVE_REGISTRATIONS.name, candidates, upsert, every)
 
 
-def registrations_within_a_day(
-    installs: DataFrame, events: DataFrame, lanes: int = MATCH_LANES
-) -> DataFrame:
+def registrations_within_a_day(lines: DataFrame, lane_lines: int = LANE_LINES) -> DataFrame:
     """Each install with the registrations on its device in the 24 hours from then on.
 
     The day of the install is part of the join key, and a registration looks under its own day and
-    the one before. To spread a device that is busy within one day, each line also takes one of
-    several lanes and is sent to all lanes of the other side, so that a pair meets exactly once.
+    the one before. A side that is busy on one device and day is dealt into as many lanes as its
+    size calls for. Each line is sent to all lanes of the other side, so a pair meets exactly once.
     """
-
-    def side(lines: DataFrame, name: str, other: str, days_back: list[int]) -> DataFrame:
-        timed = lines.where(is_filled("device_id") & F.col("event_time").isNotNull())
-        days = (F.date_sub(F.col("event_time").cast("date"), back) for back in days_back)
-        return timed.select(
-            *DEVICE,
+    day, key = F.col("event_time").cast("date"), [*DEVICE, "install_day"]
+    days = F.when(F.col("is_install"), F.array(day)).otherwise(F.array(day, F.date_sub(day, 1)))
+    dated = lines.withColumn("install_day", F.explode(days))
+    is_side = {"install": F.col("is_install"), "registration": ~F.col("is_install")}
+    extra_lanes = (F.floor(F.count_if(is_side[name]) / lane_lines).alias(name) for name in is_side)
+    busy = materialize(dated.groupBy(*key).agg(*extra_lanes).where("install + registration > 0"))
+    dealt = dated.join(broadcast_if_small(busy), key, "left").fillna(0, list(is_side))
+
+    def side(name: str, other: str) -> DataFrame:
+        return dealt.where(is_side[name]).select(
+            *key,
             F.col("line_id").alias(f"{name}_line_id"),
             F.col("event_time").alias(f"{name}_time"),
-            F.pmod(F.hash("line_id"), F.lit(lanes)).alias(f"{name}_lane"),
-            F.explode(F.array(*days)).alias("install_day"),
-        ).withColumn(f"{other}_lane", F.explode(F.lit(list(range(lanes)))))
+            F.col("batch").alias(f"{name}_batch"),
+            F.pmod(F.hash("line_id"), F.col(name) + 1).alias(f"{name}_lane"),
+            F.explode(F.sequence(F.lit(0), other)).alias(f"{other}_lane"),
+        )
 
-    registrations = events.where(F.col("event_name") == REGISTRATION_EVENT)
-    pairs = side(installs.where(is_install()), "install", "registration", [0]).join(
-        side(registrations, "registration", "install", [0, 1]),
-        [*DEVICE, "install_day", "install_lane", "registration_lane"],
+    pairs = side("install", "registration").join(
+        side("registration", "install"), [*key, "install_lane", "registration_lane"]
     )
     installed = F.col("install_time")
     return pairs.where(F.col("registration_time").between(installed, installed + seconds(DAY)))
 
 
+def match_batch(store: Folder, batch: DataFrame, batch_id: int) -> None:
+    """Store a batch's lines, and the pairs that they complete on their devices and weeks."""
+    day = F.col("event_time").cast("date")
+    MATCH_LINES.add(store, batch.withColumn("week", F.trunc(day, "week")), batch_id)
+    stored = MATCH_LINES.read_with_batch(store)
+    fresh = stored.where(F.col("batch") == batch_id)
+    nearby = F.array(*(F.trunc(F.date_add(day, days), "week") for days in (-1, 0, 1)))
+    weeks = [week for (week,) in fresh.select(F.explode(nearby)).distinct().collect()]
+    devices = fresh.select(*DEVICE).distinct()
+    lines = stored.where(F.col("week").isin(weeks)).join(devices, list(DEVICE), "left_semi")
+    pairs = registrations_within_a_day(materialize(lines))
+    is_new = F.greatest("install_batch", "registration_batch") == batch_id
+    REGISTERED_INSTALLS.add(store, pairs.where(is_new), batch_id)
+
+
 def start_matching(
     lake: Lake, installs: DataFrame, events: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    return REGISTERED_INSTALLS.start(lake, registrations_within_a_day(installs, events), every)
+    columns = (*DEVICE, "line_id", "event_time")
+    registrations = events.where(F.col("event_name") == REGISTRATION_EVENT)
+    lines = installs.where(is_install()).select(F.lit(True).alias("is_install"), *columns)
+    lines = lines.union(registrations.select(F.lit(False), *columns))
+    timed = lines.where(is_filled("device_id") & F.col("event_time").isNotNull())
+    match = partial(match_batch, lake.store)
+    return start_batches(lake, REGISTERED_INSTALLS.name, timed, match, every)
 
 
 def stream_app_event_routing(

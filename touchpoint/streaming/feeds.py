@@ -1,18 +1,22 @@
 """Taking in feed files as they arrive, instead of waiting for the whole daily drop."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from touchpoint.functions.csv_text import split_fields
-from touchpoint.ingest.feeds import DROP, parse_files, split_files
+from touchpoint.ingest.feeds import DROP, parse_files
 from touchpoint.lake import Lake
+from touchpoint.operators.lineage import materialize
+from touchpoint.operators.matching import rows_matching
+from touchpoint.sources.folder import Folder
 from touchpoint.sources.keyed_table import KeyedTable
 from touchpoint.sources.raw import FEED_FILES
 from touchpoint.sources.schema import Schema
-from touchpoint.streaming.running import AppendedTable, replay, start_batches
+from touchpoint.streaming.running import BatchedTable, replay, start_batches
 
-FEED_RECORDS = AppendedTable(
+FEED_RECORDS = BatchedTable(
     "live/feed_records",
     FEED_FILES.schema.pick("file_id", *DROP)
     + Schema("column_names array<string>, cell_values array<string>, is_ragged boolean"),
@@ -28,35 +32,37 @@ DROP_TALLY = KeyedTable(
 )
 
 
-def tally_drops(files: DataFrame) -> DataFrame:
-    """Files, records and ragged records per drop. Files without records count too."""
-    ragged = F.filter("records", lambda text: F.size(split_fields(text)) != F.size("column_names"))
-    drops = split_files(files).groupBy(*DROP)
-    return drops.agg(
-        F.count("*").alias("files"),
-        F.sum(F.size("records")).alias("records"),
-        F.sum(F.size(ragged)).alias("ragged_records"),
+def tally_drops(records: DataFrame) -> DataFrame:
+    """Files, records and ragged records per drop. A file without records has a null position."""
+    return records.groupBy(*DROP).agg(
+        F.count_if(F.zeroifnull("position") == 0).alias("files"),
+        F.count("position").alias("records"),
+        F.count_if(F.col("position").isNotNull() & F.col("is_ragged")).alias("ragged_records"),
         F.max("arrived_at").alias("last_arrived_at"),
     )
 
 
-def start_feed_records(lake: Lake, files: DataFrame, every: str | None = None) -> StreamingQuery:
-    return FEED_RECORDS.start(lake, parse_files(files), every)
-
-
-def start_drop_tally(lake: Lake, files: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Each batch yields the new totals of the drops it touched, which replace the stored ones."""
+def add_files(store: Folder, files: DataFrame, batch_id: int) -> None:
+    """Parse one batch once, for both tables. Tallies add up, so a finished batch is skipped."""
+    if batch_id <= DROP_TALLY.version(store).batch_id:
+        return
+    records = materialize(parse_files(files, keep_empty=True))
+    FEED_RECORDS.add(store, records.where("position IS NOT NULL"), batch_id)
+    fresh = materialize(tally_drops(records))
+    both = rows_matching(DROP_TALLY.read(store), fresh, DROP).unionByName(fresh)
+    totals = both.groupBy(*DROP).agg(
+        *(F.sum(name).alias(name) for name in ("files", "records", "ragged_records")),
+        F.max("last_arrived_at").alias("last_arrived_at"),
+    )
+    DROP_TALLY.swap(store, fresh, totals, batch_id)
 
-    def update(drops: DataFrame, _batch_id: int) -> None:
-        DROP_TALLY.merge(lake.store, drops)
 
-    return start_batches(lake, DROP_TALLY.name, tally_drops(files), update, every)
+def start_feed_ingest(lake: Lake, files: DataFrame, every: str | None = None) -> StreamingQuery:
+    return start_batches(lake, DROP_TALLY.name, files, partial(add_files, lake.store), every)
 
 
 def stream_feed_ingest(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
     """Store the records of feed files as they arrive, and keep a tally per drop."""
     lake = Lake.open(spark, source, store)
-    files = replay(lake, FEED_FILES)
-    for stream in (start_feed_records(lake, files), start_drop_tally(lake, files)):
-        stream.awaitTermination()
+    start_feed_ingest(lake, replay(lake, FEED_FILES)).awaitTermination()
     return DROP_TALLY.read(lake.store)

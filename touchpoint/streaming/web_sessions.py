@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from touchpoint.analytics.gameplay import SESSION_GAP_SECONDS
 from touchpoint.functions.labels import is_filled
-from touchpoint.functions.times import parse_wall_clock
+from touchpoint.functions.times import parse_wall_clock, seconds
 from touchpoint.lake import Lake
 from touchpoint.operators.lineage import checkpoint
 from touchpoint.operators.sessions import join_sessions, sessionize
@@ -35,13 +35,22 @@ WEB_SESSIONS = KeyedTable(
 )
 
 
+def sessions_near(store: Folder, fresh: DataFrame) -> DataFrame:
+    """The stored sessions that ``fresh`` ones may extend. Their span of time reaches the scan."""
+    gap = seconds(SESSION_GAP_SECONDS)
+    span = F.array(F.min("session_start") - gap, F.max("session_end") + gap).cast("array<string>")
+    first, last = (F.lit(text).cast("timestamp_ntz") for text in fresh.select(span).first()[0])
+    is_near = (F.col("session_end") >= first) & (F.col("session_start") <= last)
+    return WEB_SESSIONS.read(store).where(is_near).join(fresh, list(BROWSER), "left_semi")
+
+
 def add_visits(store: Folder, visits: DataFrame, batch_id: int) -> None:
     """Join one batch into the stored sessions. Counts add up, so a repeated batch is skipped."""
     if batch_id <= WEB_SESSIONS.version(store).batch_id:
         return
     fresh = sessionize(visits, BROWSER, "time", SESSION_GAP_SECONDS, {"events": F.count("*")})
     fresh = checkpoint(WEB_SESSIONS.schema.conform(fresh))
-    known = WEB_SESSIONS.read(store).join(fresh, list(BROWSER), "left_semi")
+    known = sessions_near(store, fresh)
     joined = join_sessions(known.union(fresh), BROWSER, SESSION_GAP_SECONDS, ["events"])
     # A session that is the same before and after is not written, so old weeks are left alone.
     changed = checkpoint(
