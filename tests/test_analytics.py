@@ -260,54 +260,68 @@ def test_every_install_is_scored_once_and_later_ones_are_marked(spark, source):
     assert later and {row[:3] for row in rows if "repeat_install" in row[4]} == later
 
 
-def postback_file(feed: str, header: str, records: list[str]) -> dict:
+def test_a_carrier_address_that_is_busy_over_months_is_not_suspect(spark, tmp_path):
+    line = dict(game_code="a", report="installs_report", platform="ios", ip="10.0.0.1")
+    installs = [
+        dict(line, device_id=f"d{n}", report_date=day(n // 2), event_time=at(n // 2))
+        for n in range(200)
+    ]
+    scored = queries.install_fraud_scoring(spark, write_source(tmp_path, app_installs=installs))
+    assert set(rows_of(scored, "devices_on_ip", "is_suspect")) == {(2, False)}
+
+
+def postback_file(feed: str, records: list[str]) -> dict:
+    header = "postback_id,game_code,media_source,campaign,conversion_value,is_attributed"
     body = "\n".join([header, *records])
     return dict(connector="c", feed=feed, drop_date=day(0), arrived_at=at(1), body=body)
 
 
-def test_postbacks_recover_revenue_that_they_never_state(spark, tmp_path):
-    dice, installs, truth = random.Random(9), [], Counter()
+def band(game: str, value: int, least: float, most: float | None) -> dict:
+    return dict(game_code=game, conversion_value=value, min_usd=least, max_usd=most)
 
-    def revenue(value: int) -> float:
-        return value / 10 * dice.uniform(0.5, 1.5)
 
-    statements = [f"{value},{revenue(value):.2f}" for value in range(64) for _ in range(200)]
-    for campaign, values in {"cheap": range(5, 30), "rich": range(30, 64)}.items():
-        for value in dice.choices(values, k=1500):
-            truth[campaign] += revenue(value)
-            installs.append(f"{dice.choice([value, value, value, '', 'junk', 64])},net,{campaign}")
-    files = [
-        postback_file("skad_inapps", "conversion_value,revenue_usd", statements),
-        postback_file("skad_installs", "Conversion Value,Media Source,Campaign", installs),
-    ]
-    found = queries.privacy_postback_revenue_estimate(
-        spark, write_source(tmp_path, feed_files=files)
+def test_postbacks_recover_revenue_by_the_bands_of_their_own_game(spark, tmp_path):
+    dice, records, truth, widths = random.Random(9), [], Counter(), {"a": 0.1, "b": 3.0}
+    for number in range(6000):
+        game, campaign = dice.choice("ab"), dice.choice(["cheap", "rich"])
+        steps = dice.uniform(5, 30) if campaign == "cheap" else dice.uniform(30, 64)
+        truth[f"{game} {campaign}"] += steps * widths[game]
+        value = dice.choice([int(steps)] * 3 + ["", "junk", 64])
+        records.append(f"{number},{game},net,{campaign},{value},false")
+    bands = [band(game, v, v * w, v * w + w) for game, w in widths.items() for v in range(64)]
+    source = write_source(
+        tmp_path,
+        postback_files=[postback_file("first", records), postback_file("copy", records[::2])],
+        conversion_bands=bands,
     )
-    assert dict(rows_of(found, "campaign", "blended_revenue_usd")) == pytest.approx(truth, rel=0.05)
+    found = queries.privacy_postback_revenue_estimate(spark, source).collect()
+    estimates = {f"{row.game_code} {row.campaign}": row.blended_revenue_usd for row in found}
+    assert estimates == pytest.approx(truth, rel=0.05)
 
 
-def test_the_blend_weighs_postbacks_against_attributed_users(spark, tmp_path):
-    def user(number: int, campaign: str, platform: str = "ios") -> dict:
+def test_the_blend_adds_untracked_postbacks_to_the_first_week_of_billing(spark, tmp_path):
+    def user(number: int, game: str, platform: str = "ios") -> dict:
         payload = json.dumps({"user_id": number, "af_fid": number})
-        line = dict(game_code="a", report="r", report_date=day(0), event_name="af_login")
-        return dict(
-            line, platform=platform, event_value=payload, media_source="net", campaign=campaign
-        )
+        line = dict(report="r", report_date=day(0), event_name="af_login", media_source="net")
+        return dict(line, game_code=game, platform=platform, event_value=payload, campaign="c")
+
+    def topup(number: int, account: int, game: str, offset: int) -> dict:
+        paid = dict(trans_id=number, account_id=account, game_code=game, topup_amount=3)
+        return dict(paid, topup_date=day(offset), loaded_at=at(9))
 
-    topup = dict(game_code="a", topup_date=day(0), loaded_at=at(1), topup_amount=6)
+    records = ["1,a,net,c,1,true", "2,a,net,c,2,false", ",a,net,c,,false", ",a,net,c,,false"]
+    records += ["3,bandless,net,c,1,true", "4,bandless,net,c,1,false", "5,,net,c,1,false"]
+    payments = [(1, "a", 6), (1, "a", 7), (2, "a", 0), (3, "bandless", 0)]
     source = write_source(
         tmp_path,
-        app_events=[user(1, "both"), user(2, "tracked"), user(3, "both", "android")],
-        topups=[dict(topup, trans_id=n, account_id=n) for n in (1, 2, 3)],
-        feed_files=[
-            postback_file("skad_inapps", "conversion_value,revenue_usd", ["1,2.0", "1,", "1,N/A"]),
-            postback_file(
-                "skad_installs", "conversion_value,media_source,campaign", ["1,net,both"] * 3
-            ),
-        ],
+        app_events=[user(1, "a"), user(2, "a", "android"), user(3, "bandless")],
+        topups=[topup(number, *payment) for number, payment in enumerate(payments)],
+        games=[dict(game_code=game, is_web=0) for game in ("a", "bandless")],
+        exchange_rates=[dict(currency="VND", rate_date=day(0), usd_per_unit=0.004)],
+        conversion_bands=[band("a", 1, 1.0, 3.0), band("a", 2, 10.0, None)],
+        postback_files=[postback_file("first", records)],
     )
-    found = queries.privacy_postback_revenue_estimate(spark, source, units_per_dollar=500)
-    assert rows_of(found) == [
-        ("net", "both", 3, 3, 6.0, 1, 6.0, 0.75, 9.0),
-        ("net", "tracked", 0, 0, 0.0, 1, 6.0, 0.0, 6.0),
-    ]
+    found = queries.privacy_postback_revenue_estimate(spark, source)
+    figures = ("postbacks", "postback_revenue_usd", "attributed_revenue_usd", "blended_revenue_usd")
+    expected = [("a", 3, 18.0, 6.0, 18.0), ("bandless", 2, 12.0, 6.0, 12.0)]
+    assert_same_rows(rows_of(found, "game_code", *figures), expected)

@@ -1,6 +1,6 @@
 """Scoring installs for fraud, with reasons that can be put to the partner who billed for them.
 
-There are no confirmed cases to learn from, so the score follows stated rules. Each signal has a
+The score follows stated rules, so that it can be explained to a partner. Each signal has a
 weight, the chance that it alone means fraud, and independent signals combine as
 ``1 - (1 - w1) * (1 - w2) * ...``. A strong signal makes an install suspect on its own; the weak
 ones, which honest installs often show too, do so only together.
@@ -33,7 +33,8 @@ SIGNAL_WEIGHTS = {
     "no_play": 0.2,
 }
 
-# This many new devices of one game behind one address are more than a household.
+# This many new devices of one game behind one address on one day are more than a household.
+# Counted over all time, any address of a mobile carrier would get there.
 SHARED_ADDRESS_DEVICES = 5
 # The advertising id of all devices whose owner has turned tracking off.
 BLANK_ADVERTISING_ID = "00000000-0000-0000-0000-000000000000"
@@ -64,6 +65,7 @@ def _distinct_installs(lines: DataFrame) -> DataFrame:
         F.when(is_real_id(name), F.nullif(name, F.lit(BLANK_ADVERTISING_ID)))
         for name in ("advertising_id", "idfa", "android_id", "imei", "idfv")
     )
+    install_day = F.col("event_time").cast("date")
     return first_per_key(installs, (*DEVICE, "event_time", "media_source"), ["line_id"]).select(
         "line_id",
         *DEVICE,
@@ -72,7 +74,7 @@ def _distinct_installs(lines: DataFrame) -> DataFrame:
         or_default("partner").alias("partner"),
         or_default("campaign").alias("campaign"),
         F.when(F.col("campaign_type") != ORGANIC, touch_gap()).alias("seconds_from_touch"),
-        "ip",
+        F.when(is_real_id("ip"), F.concat("ip", F.lit(" "), install_day)).alias("ip_and_day"),
         F.coalesce(*hardware_ids).alias("hardware_id"),
     )
 
@@ -98,8 +100,8 @@ def gather_evidence(lines: DataFrame, events: DataFrame) -> DataFrame:
         .agg(F.min("install_time").alias("first_install_time"), F.count("is_event").alias("events"))
     )
     return (
-        installs.drop("ip", "hardware_id")
-        .join(devices_sharing("ip", "devices_on_ip"), "line_id", "left")
+        installs.drop("ip_and_day", "hardware_id")
+        .join(devices_sharing("ip_and_day", "devices_on_ip"), "line_id", "left")
         .join(devices_sharing("hardware_id", "devices_on_hardware"), "line_id", "left")
         .join(by_install(histories, "device_id"), "line_id")
         .fillna({"devices_on_ip": 1, "devices_on_hardware": 1})

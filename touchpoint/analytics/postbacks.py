@@ -1,128 +1,119 @@
-"""iOS campaign revenue from anonymous postbacks, blended with the revenue of attributed users.
-
-Most iOS users cannot be tracked. For their installs the network only receives a postback with a
-conversion value from 0 to 63, which is withheld when too few installs would make it identifying.
-
-1. The in-app postback feed tells what revenue goes with each conversion value. A value seen only
-   a few times is pulled toward the overall mean.
-2. Every install and redownload postback is priced by its value. A withheld value is priced at the
-   mean of its campaign, likewise pulled toward the overall mean.
-3. Users who could be tracked give a second figure, their billed revenue per user. The two figures
-   are averaged, weighted by the observations behind each, and applied to the campaign's installs.
-   The result is never less than what was really billed.
+"""First-week iOS revenue per campaign, from anonymous postbacks and from attributed users.
+
+For each paid iOS install the network receives a postback. Its conversion value stands for a band of
+the revenue of the first seven days, and is withheld when too few installs would make it revealing.
+
+1. All postback feeds are read. They overlap, so a postback counts once by its id; records without
+   an id count once if they are equal in every field. Redownloads earn revenue too and are included.
+2. A value is priced at the middle of its band in that game, or at the lower end of an open band.
+   Any other postback is priced at its campaign's mean, pulled toward the mean of its game. In a
+   game without bands, that mean is what its attributed users were billed.
+3. Where the tracker also attributed an install, billing is the better witness. So the blend is what
+   the attributed users were billed, plus the estimate for the postbacks beyond those users.
+
+The postback feeds among the general feed files are left out: they name no game, and their
+connectors serve several, so their values cannot be priced.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchpoint.events.registrations import APP_USERS, USER
-from touchpoint.functions.labels import ABSENT_SOURCES, ORGANIC, or_default
-from touchpoint.functions.numbers import billed_revenue, plain_number, ratio, total
+from touchpoint.analytics.currency import with_dollar_rate
+from touchpoint.analytics.spend import CAMPAIGN
+from touchpoint.events.registrations import APP_USERS
+from touchpoint.functions.labels import ABSENT_SOURCES, ORGANIC, UNKNOWN, or_default
+from touchpoint.functions.numbers import flag, plain_number, ratio, total
 from touchpoint.ingest.feeds import parse_files, with_cells
-from touchpoint.ingest.logs import TOPUP_LOG
 from touchpoint.lake import Lake
-from touchpoint.operators.lineage import checkpoint
-from touchpoint.scope import Scope
-from touchpoint.sources.raw import FEED_FILES
-
-REVENUE_FEED = "skad_inapps"
-INSTALL_FEEDS = ("skad_installs", "skad_redownloads")
-MAX_CONVERSION_VALUE = 63
-
-# The overall mean counts as this many observations in every smaller mean.
+from touchpoint.models.loading import PLAYER
+from touchpoint.models.revenue import FACT_TRANSACTION
+from touchpoint.operators.lineage import materialize
+from touchpoint.operators.ranking import first_per_key
+from touchpoint.operators.sizing import broadcast_if_small
+from touchpoint.sources.raw import CONVERSION_BANDS, EXCHANGE_RATES, POSTBACK_FILES
+
+MEASURED_DAYS = 7
+# A game's mean counts as this many observations in the mean of each of its campaigns.
 PRIOR_OBSERVATIONS = 5
-# Postbacks state dollars, and top-ups the billing currency. Pass the day's rate where it matters.
-BILLING_UNITS_PER_DOLLAR = 25_000.0
 
-_CAMPAIGN = ("media_source", "campaign")
+_FIELDS = (*CAMPAIGN, "conversion_value", "is_redownload", "is_attributed", "event_time")
 
 
-def _campaign_labels() -> list[Column]:
-    return [or_default(name, absent=ABSENT_SOURCES).alias(name) for name in _CAMPAIGN]
-
-
-def _shrunk_mean(amount: Column, observations: Column, overall: Column) -> Column:
-    return (amount + PRIOR_OBSERVATIONS * overall) / (observations + PRIOR_OBSERVATIONS)
-
-
-def count_postbacks(records: DataFrame) -> DataFrame:
-    """Installs and stated revenue per campaign and conversion value; a withheld value is null."""
-    cells = with_cells(records, (*_CAMPAIGN, "conversion_value", "revenue_usd"))
-    value = plain_number(F.col("conversion_value"), "int")
-    value = F.when(value.between(0, MAX_CONVERSION_VALUE), value).alias("conversion_value")
-    revenue = F.when(F.col("feed") == REVENUE_FEED, plain_number(F.col("revenue_usd"), "double"))
-    return cells.groupBy(*_campaign_labels(), value).agg(
-        F.count_if(F.col("feed").isin(*INSTALL_FEEDS)).alias("installs"),
-        F.count(revenue).alias("statements"),
-        total(revenue).alias("stated_usd"),
-    )
+def _campaign_labels() -> list[Column | str]:
+    labels = (or_default(name, absent=ABSENT_SOURCES).alias(name) for name in CAMPAIGN[1:])
+    return ["game_code", *labels]
 
 
-def price_postbacks(counts: DataFrame) -> DataFrame:
-    """Per campaign, its install postbacks and the revenue that their values stand for."""
-    counts = checkpoint(counts)
-    mean = ratio(F.sum("stated_usd"), F.sum("statements"))
-    overall = F.lit(counts.agg(mean).first()[0] or 0.0)
-    prices = counts.groupBy("conversion_value").agg(
-        _shrunk_mean(F.sum("stated_usd"), F.sum("statements"), overall).alias("price")
+def distinct_postbacks(records: DataFrame) -> DataFrame:
+    """Each postback that names a game, once. Of differing copies, one with a value is preferred."""
+    cells = with_cells(records, ("postback_id", *_FIELDS)).where("game_code IS NOT NULL")
+    typed = cells.select(
+        F.coalesce("postback_id", F.to_json(F.struct(*_FIELDS))).alias("postback"),
+        *_campaign_labels(),
+        plain_number(F.col("conversion_value"), "int").alias("conversion_value"),
+        *(flag(F.col(name)).alias(name) for name in ("is_redownload", "is_attributed")),
     )
-    # There are at most 65 prices, and a withheld value matches none of them.
-    priced = counts.where("installs > 0").join(F.broadcast(prices), "conversion_value", "left")
-    installs = F.sum("installs")
-    valued = total(F.when(F.col("price").isNotNull(), F.col("installs")))
-    revenue = total(F.col("installs") * F.col("price"))
-    withheld_revenue = (installs - valued) * _shrunk_mean(revenue, valued, overall)
-    return priced.groupBy(*_CAMPAIGN).agg(
-        installs.alias("postback_installs"),
-        valued.alias("valued_installs"),
-        (revenue + withheld_revenue).alias("postback_revenue_usd"),
+    return first_per_key(typed, ["postback"], [F.desc("conversion_value"), *typed.columns])
+
+
+def price_postbacks(postbacks: DataFrame, bands: DataFrame) -> DataFrame:
+    """Per campaign, its postbacks, and the number and revenue of those whose value has a band."""
+    price = (F.col("min_usd") + F.coalesce("max_usd", "min_usd")) / 2
+    banded = postbacks.join(broadcast_if_small(bands), ["game_code", "conversion_value"], "left")
+    return banded.groupBy(*CAMPAIGN).agg(
+        F.count("*").alias("postbacks"),
+        F.count_if("is_redownload").alias("redownloads"),
+        F.count_if("is_attributed").alias("attributed_postbacks"),
+        F.count(price).alias("valued_postbacks"),
+        total(price).alias("valued_revenue_usd"),
     )
 
 
-def attributed_revenue(users: DataFrame, topups: DataFrame, units_per_dollar: float) -> DataFrame:
-    """Per paid campaign, the iOS users attributed to it and what they were billed."""
-    billed = topups.groupBy("game_code", F.col("account_id").cast("string").alias("user_id")).agg(
-        billed_revenue(F.sum("topup_amount")).alias("revenue")
+def attributed_revenue(users: DataFrame, transactions: DataFrame, rates: DataFrame) -> DataFrame:
+    """Per paid campaign, its iOS users and what they were billed in their first seven days."""
+    is_paid_ios = (F.col("platform") == "ios") & ~F.col("media_source").isin(ORGANIC, UNKNOWN)
+    tracked = users.where(is_paid_ios).select(
+        F.col("user_id").alias("account_id"),
+        *_campaign_labels(),
+        F.coalesce(F.to_date("install_time"), "report_date").alias("install_date"),
     )
-    paid_ios = users.where((F.col("platform") == "ios") & (F.col("media_source") != ORGANIC))
-    return (
-        paid_ios.join(billed, list(USER), "left")
-        .groupBy(*_campaign_labels())
-        .agg(
-            F.count("*").alias("attributed_users"),
-            (total("revenue") / units_per_dollar).alias("attributed_revenue_usd"),
-        )
+    days = transactions.groupBy(*PLAYER, "topup_date").agg(F.sum("revenue").alias("revenue"))
+    billed = tracked.join(with_dollar_rate(days, "topup_date", rates), list(PLAYER), "left")
+    is_early = F.datediff("topup_date", "install_date").between(0, MEASURED_DAYS - 1)
+    dollars = F.when(is_early, F.col("revenue") * F.col("usd_per_unit"))
+    return billed.groupBy(*CAMPAIGN).agg(
+        F.count_distinct("account_id").alias("attributed_users"),
+        total(dollars).alias("attributed_revenue_usd"),
     )
 
 
 def blend_revenue(postbacks: DataFrame, attributed: DataFrame) -> DataFrame:
-    both = postbacks.join(attributed, list(_CAMPAIGN), "full").fillna(0)
-    weight = F.coalesce(
-        ratio("valued_installs", F.col("valued_installs") + F.col("attributed_users")), F.lit(1.0)
+    both = materialize(postbacks.join(attributed, list(CAMPAIGN), "full").fillna(0))
+    game_mean = F.coalesce(
+        ratio(F.sum("valued_revenue_usd"), F.sum("valued_postbacks")),
+        ratio(F.sum("attributed_revenue_usd"), F.sum("attributed_users")),
+        F.lit(0.0),
     )
-    per_postback = F.zeroifnull(ratio("postback_revenue_usd", "postback_installs"))
-    per_user = F.zeroifnull(ratio("attributed_revenue_usd", "attributed_users"))
-    # Tracked users send postbacks too, so the two counts overlap and are not added.
-    installs = F.greatest("postback_installs", "attributed_users")
-    blended = installs * (weight * per_postback + (1 - weight) * per_user)
-    return both.withColumns(
-        {
-            "postback_weight": weight,
-            "blended_revenue_usd": F.greatest(blended, "attributed_revenue_usd"),
-        }
+    games = both.groupBy("game_code").agg(game_mean.alias("game_mean"))
+    sent, valued, revenue = map(F.col, ("postbacks", "valued_postbacks", "valued_revenue_usd"))
+    mean = (revenue + PRIOR_OBSERVATIONS * F.col("game_mean")) / (valued + PRIOR_OBSERVATIONS)
+    estimate = revenue + (sent - valued) * mean
+    untracked = ratio(sent - F.least("attributed_postbacks", "attributed_users"), sent)
+    blended = F.col("attributed_revenue_usd") + F.zeroifnull(untracked) * estimate
+    return both.join(broadcast_if_small(games), "game_code").select(
+        *both.drop("valued_revenue_usd").columns,
+        estimate.alias("postback_revenue_usd"),
+        blended.alias("blended_revenue_usd"),
     )
 
 
 def privacy_postback_revenue_estimate(
-    spark: SparkSession,
-    source: str,
-    store: str | None = None,
-    units_per_dollar: float = BILLING_UNITS_PER_DOLLAR,
+    spark: SparkSession, source: str, store: str | None = None
 ) -> DataFrame:
-    """Each iOS campaign's revenue by postbacks, by attributed users, and as a blend of the two."""
+    """Each iOS campaign's first-week revenue by postbacks, by attributed users, and blended."""
     lake = Lake.open(spark, source, store)
-    files = lake.raw(FEED_FILES, Scope.of(feed=(REVENUE_FEED, *INSTALL_FEEDS)))
+    postbacks = distinct_postbacks(parse_files(lake.raw(POSTBACK_FILES)))
+    billing = lake.rows(APP_USERS), lake.rows(FACT_TRANSACTION), lake.raw(EXCHANGE_RATES)
     return blend_revenue(
-        price_postbacks(count_postbacks(parse_files(files))),
-        attributed_revenue(lake.rows(APP_USERS), lake.rows(TOPUP_LOG), units_per_dollar),
+        price_postbacks(postbacks, lake.raw(CONVERSION_BANDS)), attributed_revenue(*billing)
     )
