@@ -46,6 +46,11 @@ def test_look_alikes_are_not_confirmed(scanner, text):
     assert scanner.notices(amid_prose(text)) == []
 
 
+@pytest.mark.parametrize("before", ["They said no.", "Like it or not\n"])
+def test_a_negation_ends_with_its_sentence(scanner, before):
+    assert len(scanner.notices(f"{before} All rights reserved.")) == 1
+
+
 def test_all_notices_of_a_crowded_text_are_found_once(scanner):
     text = "Released under the MIT License.\nLicensed under CC BY-SA 4.0.\n" * 60
     assert [notice.license for notice in scanner.notices(text)] == ["MIT", "CC-BY-SA-4.0"] * 60

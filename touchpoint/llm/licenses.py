@@ -34,7 +34,7 @@ MAX_DIFFERENCE = 0.2
 
 _WINNERS = 8
 _LEAST_SAVED_SHARE = 0.2
-_NEGATION_REACH = 3
+_NEGATION_WORDS, _NEGATION_CHARACTERS = 3, 80
 # In a wording longer than this, a missing number is that of a list item and not a version.
 _NOTICE_WORDS = 50
 # At a negative level zstandard leaves unmatched bytes as they are, so savings are not blurred.
@@ -113,11 +113,11 @@ class LicenseScanner:
         for low, high in self._blocks(words):
             while notice := self._best_notice(words[low:high]):
                 first, end = low + notice.start, low + notice.end
-                if NEGATIONS.isdisjoint(words[max(first - _NEGATION_REACH, 0) : first]):
-                    found.append((first, end, notice))
+                found.append((first, end, notice))
                 words[first:end] = [""] * (end - first)
         spans = [word.span() for word in re.finditer(r"\S+", folded)] if found else []
-        return [n._replace(start=spans[a][0], end=spans[b - 1][1]) for a, b, n in sorted(found)]
+        placed = (n._replace(start=spans[a][0], end=spans[b - 1][1]) for a, b, n in sorted(found))
+        return [notice for notice in placed if not _is_negated(text, notice.start)]
 
     def _cued(self, words: list[str]) -> list[int]:
         line, places, position, place = f" {' '.join(words)} ", [], 0, -1
@@ -170,6 +170,12 @@ class LicenseScanner:
         return Notice(template.license, template.terms, start, end, saved, missing, added)
 
 
+def _is_negated(text: str, start: int) -> bool:
+    """Whether a negation comes shortly before ``start``, in the same sentence and line."""
+    opening = re.split(r"[.!?\n]", text[max(start - _NEGATION_CHARACTERS, 0) : start])[-1]
+    return not NEGATIONS.isdisjoint(fold(opening).split()[-_NEGATION_WORDS:])
+
+
 def _content(words: list[str]) -> bytes:
     """Padded, because zstandard seeks no match in the last bytes of a block or dictionary."""
     return f" {' '.join(words)} ".encode() + bytes(16)
