@@ -14,6 +14,7 @@ from tests.llm.support import (
     odd_corpus,
     prose,
 )
+from touchpoint.llm import near_duplicates
 from touchpoint.llm.bag_minhash import Bag, shingle_bag, signatures, weighted_jaccard
 from touchpoint.llm.near_duplicates import drop_near_duplicates, with_duplicate_classes
 from touchpoint.llm.tiles import in_tiles
@@ -85,6 +86,17 @@ def test_classes_equal_those_of_brute_force(spark, block_load):
     assert by_id(classed, "class_id") == least_reachable(len(texts), links)
 
 
+def test_an_original_gathers_its_copies_in_the_first_round_whatever_its_id(spark, monkeypatch):
+    # Each copy is close enough to the original, but most are not to each other.
+    texts = [*(edited(prose(1, 60), seed, 1) for seed in range(300)), prose(1, 60)]
+    rounds, components = [], near_duplicates.linked_components
+    monkeypatch.setattr(
+        near_duplicates, "linked_components", lambda links: rounds.append(1) or components(links)
+    )
+    assert set(by_id(with_duplicate_classes(corpus(spark, texts)), "class_id").values()) == {0}
+    assert len(rounds) == 1
+
+
 def test_a_large_settled_group_is_spread_and_not_paired_up(spark):
     members = spark.range(10_003).selectExpr(
         "0 AS band", "1L AS bucket", "xxhash64(id) AS key", "X'00' AS sketch", "id"

@@ -4,8 +4,9 @@ Exact copies are collapsed first. The distinct texts get BagMinHash signatures (
 ``bag_minhash``), whose bands put likely partners into common buckets. Buckets are then resolved in
 two rounds (see ``tiles``), and every link is verified on the bags themselves:
 
-1. Each text meets only the first text of each of its buckets. That is linear in the size of a
-   bucket, and already joins nearly all members of a group of near copies.
+1. Each text meets only the centre of each of its buckets, the member whose buckets are fullest.
+   That is linear in the size of a bucket. An original agrees with more of its copies than they do
+   with each other, so it becomes the centre and gathers them, whatever its id.
 2. Where a bucket still spans several classes, its members outside the largest class meet all
    others. So no link that would join two classes is lost, and a large group is never paired up.
 """
@@ -15,7 +16,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchpoint.llm.bag_minhash import shingle_bag, signatures, weighted_jaccard
@@ -121,8 +122,8 @@ def _classes(docs: DataFrame, similarity: Similarity, block_load: int) -> DataFr
         tiled = _unsettled_tiles(among.withColumn("group", group), distinct, block_load)
         return compare_in_tiles(tiled, similarity, contents, similarity.links, ["left", "right"])
 
-    stars = members.withColumns({"band": F.lit(NO_BAND), "bucket": F.col("first")}).distinct()
-    early = linked_components(links(stars, F.col("id") != F.col("first")).union(copies))
+    around_centres = links(_stars(members), F.col("key") != F.col("bucket"))
+    early = linked_components(around_centres.union(copies))
     classed = members.join(broadcast_if_small(early), F.col("id") == F.col("member"), "left")
     late = materialize(links(classed, F.coalesce("component", "id")))
     return early if late.isEmpty() else linked_components(early.union(late))
@@ -144,10 +145,18 @@ def _collapse_copies(texts: DataFrame, similarity: Similarity) -> tuple[DataFram
 
 
 def _shared_buckets(distinct: DataFrame, bands: int) -> DataFrame:
-    """The members of the buckets that have several, each with the ``first`` id of its bucket."""
+    """The members of the buckets that have several, each with the total size of its buckets."""
     banded = in_buckets(distinct, bands).select(*BUCKET, "id", "key", "load")
-    buckets = banded.groupBy(*BUCKET).agg(F.min("id").alias("first"), F.count("*").alias("size"))
-    return materialize(banded.join(lookup_table(buckets.where("size > 1").drop("size")), BUCKET))
+    shared = lookup_table(banded.groupBy(*BUCKET).count().where("count > 1"))
+    reach = F.sum("count").over(Window.partitionBy("key"))
+    return materialize(banded.join(shared, BUCKET).withColumn("reach", reach).drop("count"))
+
+
+def _stars(members: DataFrame) -> DataFrame:
+    """One bucket per centre, named by its key, of all texts that have it as a centre."""
+    centres = members.groupBy(*BUCKET).agg(F.max(F.struct("reach", "key"))["key"].alias("centre"))
+    around = members.join(lookup_table(centres), BUCKET)
+    return around.withColumns({"band": F.lit(NO_BAND), "bucket": F.col("centre")}).distinct()
 
 
 def _unsettled_tiles(members: DataFrame, distinct: DataFrame, block_load: int) -> DataFrame:
