@@ -152,10 +152,14 @@ def _level(value: Column, cuts: Column) -> Column:
     top = F.floor(F.log2(F.size(cuts) + 1)).cast("int")
     steps = F.transform(F.sequence(top, F.lit(0)), lambda bit: F.pow(2, bit).cast("int"))
 
-    def advance(below: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, below + step - 1) < value, below + step).otherwise(below)
+    def search(bound: Column) -> Column:
+        def advance(below: Column, step: Column) -> Column:
+            return F.when(F.get(cuts, below + step - 1) < bound, below + step).otherwise(below)
 
-    return F.aggregate(steps, F.lit(0), advance)
+        return F.aggregate(steps, F.lit(0), advance)
+
+    # The one-element array binds the value once, instead of once per step.
+    return F.transform(F.array(value), search)[0]
 
 
 def _cut_runs(rows: DataFrame, key: str, weight: str, shards: int, by_rows: bool) -> DataFrame:
