@@ -57,17 +57,17 @@ class LanguageModel:
 
 
 def fit_language_model(docs: DataFrame, vocabulary: PieceTrie, passes: int = 3) -> LanguageModel:
-    """Learn from the ``text`` and ``lang`` of all rows that have both.
+    """Learn from the ``text`` of all rows that have a ``lang``. A null text counts as empty.
 
     The corpus is read once, for its word counts. Each of the ``passes`` of expectation
     maximisation then goes over the distinct words, and only piece counts reach the model.
     """
-    labelled = docs.select("lang", "text").where("lang IS NOT NULL AND text IS NOT NULL")
+    labelled = docs.select("lang", "text").where("lang IS NOT NULL")
     sizes = labelled.groupBy("lang").count().orderBy("lang").take(MAX_LANGUAGES + 1)
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
     languages, documents = [name for name, _ in sizes], np.array([count for _, count in sizes])
-    words = materialize(_word_counts(labelled, languages))
+    words = materialize(_word_counts(labelled.dropna(), languages))
     trie = docs.sparkSession.sparkContext.broadcast(vocabulary)
     uniform = 1 / len(vocabulary.pieces)
     probabilities = np.full((len(vocabulary.pieces), len(languages)), uniform)
