@@ -4,14 +4,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchpoint.operators.lineage import materialize
-from touchpoint.operators.sizing import broadcast_if_small
-from touchpoint.sources.folder import Folder
+from touchpoint.operators.sizing import broadcast_if_small, worthwhile_tasks
+from touchpoint.sources.folder import Folder, input_bytes, input_file_count
+
+_ROW_GROUP_BYTES = 128 << 20
 
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     return spark.read.parquet((Folder(spark, source) / f"{name}.parquet").path)
 
 
+def read_documents(spark: SparkSession, source: str) -> DataFrame:
+    """The table ``documents``. A lone row group would be read by one task, so it is dealt out."""
+    docs = read_table(spark, source, "documents")
+    if input_file_count(docs) > 1 or (size := input_bytes(docs)) > _ROW_GROUP_BYTES:
+        return docs
+    return docs.repartition(worthwhile_tasks(spark, size), "doc_id")
+
+
 def text_bytes() -> Column:
     """The UTF-8 bytes of ``text``; a null text has none."""
     return F.coalesce(F.col("text"), F.lit("")).cast("binary")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchpoint.llm.corpus import read_table, text_bytes, text_size
+from touchpoint.llm.corpus import read_documents, read_table, text_bytes, text_size
 from touchpoint.llm.decontamination import with_benchmark_matches
 from touchpoint.llm.language import fit_language_model, with_language
 from touchpoint.llm.licenses import with_licenses
@@ -24,7 +24,7 @@ LANGUAGE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
 def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
     """Per document, what removing all repeated 200-byte strings takes away and leaves."""
-    cleaned = remove_repeats(read_table(spark, source, "documents"))
+    cleaned = remove_repeats(read_documents(spark, source))
     return cleaned.select(
         "doc_id",
         text_size().alias("n_bytes"),
@@ -36,7 +36,7 @@ def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, source: str) -> DataFrame:
     """Per document, whether it holds benchmark items, which ones, and the closest one's edits."""
-    docs, benchmark = (read_table(spark, source, name) for name in ("documents", "benchmark"))
+    docs, benchmark = read_documents(spark, source), read_table(spark, source, "benchmark")
     matches = F.col("benchmark_matches")
     return with_benchmark_matches(docs, benchmark).select(
         "doc_id",
@@ -49,7 +49,7 @@ def benchmark_contamination(spark: SparkSession, source: str) -> DataFrame:
 
 def language_predictions(spark: SparkSession, source: str) -> DataFrame:
     """Each document's language, by a model from which a fixed quarter of them was held out."""
-    docs = read_table(spark, source, "documents")
+    docs = read_documents(spark, source)
     is_held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
     pieces = PieceTrie.from_ranks(read_vocabulary_file(spark, tokenizer_file(LANGUAGE_VOCABULARY)))
     return with_language(docs, fit_language_model(docs.where(~is_held_out), pieces)).select(
@@ -59,7 +59,7 @@ def language_predictions(spark: SparkSession, source: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, source: str) -> DataFrame:
     """Per document, its bytes, its tokens, and whether they overflow the context."""
-    docs = read_table(spark, source, "documents")
+    docs = read_documents(spark, source)
     return with_token_counts(docs, tokenizer_file(COUNTING_TOKENIZER)).select(
         "doc_id",
         text_size().alias("n_bytes"),
@@ -101,19 +101,19 @@ def embedding_duplicates(spark: SparkSession, source: str) -> DataFrame:
 
 def text_duplicates(spark: SparkSession, source: str) -> DataFrame:
     """Per document, its class of exact and near copies, and whether it is the one that stays."""
-    classed = with_duplicate_classes(read_table(spark, source, "documents"))
+    classed = with_duplicate_classes(read_documents(spark, source))
     return classed.select("doc_id", "class_id", "kept")
 
 
 def license_findings(spark: SparkSession, source: str) -> DataFrame:
     """Per document, the licenses that it states, their strictest terms, and each notice."""
-    scanned = with_licenses(read_table(spark, source, "documents"))
+    scanned = with_licenses(read_documents(spark, source))
     return scanned.select("doc_id", "licenses", "license_terms", "license_notices")
 
 
 def quality_grades(spark: SparkSession, source: str) -> DataFrame:
     """Per document, its expected grade from 0 (toxic) to 2 (clean), and whether to keep it."""
-    docs = read_table(spark, source, "documents")
+    docs = read_documents(spark, source)
     model = fit_quality_model(docs, grades_from_labels(read_table(spark, source, "labels")))
     return with_quality(docs, model).select(
         "doc_id", "quality_score", "expected_grade", "tail_probability", "keep"
