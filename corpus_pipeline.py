@@ -6,7 +6,7 @@ source tables. All but the last return the columns that they were given.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchpoint.llm.corpus import read_table
+from touchpoint.llm.corpus import read_documents, read_table
 from touchpoint.llm.decontamination import drop_contaminated
 from touchpoint.llm.mixing import mix_sources
 from touchpoint.llm.near_duplicates import drop_near_duplicates
@@ -52,7 +52,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet and read again."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
