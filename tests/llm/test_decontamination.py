@@ -53,17 +53,23 @@ def test_items_are_found_up_to_their_budget(spark):
         return " ".join("other" if at in places else word for at, word in enumerate(item))
 
     shouted = "!!\n".join(item).upper()
-    texts = [f"{prose(2, 10)} {part} {prose(3, 10)}" for part in (shouted, edited(6), edited(7))]
+    texts = [f"Some words: {part}, and more" for part in (shouted, edited(6), edited(7))]
     benchmark = spark.createDataFrame([(5, " ".join(item)), (6, prose(4, 30))], ITEMS)
     marked = with_benchmark_matches(corpus(spark, texts), benchmark)
     found = {key: list(map(tuple, v)) for key, v in by_id(marked, "benchmark_matches").items()}
-    assert found == {0: [(5, 0, 10, 40)], 1: [(5, 6, 10, 40)], 2: []}
+    ends = [text.index(", and more") for text in texts]
+    assert found == {0: [(5, 0, 12, ends[0])], 1: [(5, 6, 12, ends[1])], 2: []}
 
     clean = drop_contaminated(corpus(spark, texts), benchmark)
     assert [row.doc_id for row in clean.collect()] == [2]
     assert "Exchange" not in physical_plan(clean)
 
 
+def test_in_a_script_without_spaces_each_character_is_a_word():
+    index = ItemIndex([(1, "一二三四五六七八九十")], 0.2)
+    assert index.find("前言一二三四零六七八九十后记") == [(1, 1, 2, 12)]
+
+
 def test_a_benchmark_in_several_blocks_gives_the_same_matches(spark):
     items = [(key, prose(key, 20)) for key in range(12)]
     docs = corpus(spark, [" ".join(text for _, text in items[start::2]) for start in (0, 1)])
@@ -78,8 +84,8 @@ def test_odd_rows_and_items(spark):
     ending = " ".join(prose(4, 60_000).split()[-20:])
     items = [(1, None), (2, ""), (3, "?!"), (4, ending), (4, ending), (None, prose(6, 80))]
     rows = with_benchmark_matches(odd_corpus(spark), spark.createDataFrame(items, ITEMS)).collect()
-    found = [(r.doc_id, m.item_id, m.end_word) for r in rows for m in r.benchmark_matches]
-    assert sorted(found) == [(4, 4, 60_000), (6, None, 80), (6, None, 80)]
+    found = [(r.doc_id, m.item_id, m.end - len(r.text)) for r in rows for m in r.benchmark_matches]
+    assert sorted(found) == [(4, 4, 0), (6, None, 0), (6, None, 0)]
     assert_extras_untouched(rows)
 
 

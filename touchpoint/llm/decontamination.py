@@ -17,13 +17,13 @@ from pyspark.sql import functions as F
 
 from touchpoint.llm.corpus import text_size
 from touchpoint.llm.edit_distance import closest_passage, padded_ranges
-from touchpoint.llm.words import fold
+from touchpoint.llm.words import fold, split_words, word_spans
 from touchpoint.llm.workers import text_function
 
 ERROR_RATE = 0.2
 BLOCK_BYTES = 4 << 20
 
-_MATCHES = "array<struct<item_id: long, edits: int, first_word: int, end_word: int>>"
+_MATCHES = "array<struct<item_id: long, edits: int, start: int, end: int>>"
 
 
 def with_benchmark_matches(
@@ -36,7 +36,7 @@ def with_benchmark_matches(
 
     An item of n words is found if at most ``error_rate * n`` words must be inserted, deleted or
     replaced to turn it into a passage of the text. Each is listed once, in the order of the ids,
-    with its fewest ``edits`` and the words ``first_word`` to ``end_word`` (exclusive, from 0) of
+    with its fewest ``edits`` and the characters ``start`` to ``end`` (exclusive, from 0) of
     that passage. Of equally good passages the one that ends first, then the shortest, is taken.
 
     Texts and items that are null or have no word match nothing, and nothing matches an empty
@@ -77,7 +77,7 @@ class ItemIndex:
     """Benchmark items and an automaton over their pieces, which each worker builds once."""
 
     def __init__(self, items: Sequence[tuple[int, str]], error_rate: float) -> None:
-        worded = ((item_id, fold(text).split()) for item_id, text in items)
+        worded = ((item_id, split_words(fold(text))) for item_id, text in items)
         rate = Fraction(str(error_rate))
         self.items = [(key, words, int(rate * len(words))) for key, words in worded if words]
 
@@ -98,7 +98,8 @@ class ItemIndex:
     def find(self, text: str) -> list[tuple[int, int, int, int]]:
         if not self.items:
             return []
-        words, matches = fold(text).split(), []
+        folded = fold(text)
+        words, matches = split_words(folded), []
         for item, starts in self._likely_starts(words).items():
             item_id, pattern, budget = self.items[item]
             closest = min(
@@ -108,7 +109,8 @@ class ItemIndex:
             )
             if closest[0] <= budget:
                 matches.append((item_id, *closest))
-        return matches
+        spans = word_spans(folded) if matches else []
+        return [(key, edits, spans[a][0], spans[b - 1][1]) for key, edits, a, b in matches]
 
     def _likely_starts(self, words: list[str]) -> dict[int, set[int]]:
         """Per item, the words at which it would start according to each hit of a piece."""

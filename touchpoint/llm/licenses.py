@@ -27,7 +27,7 @@ from touchpoint.llm.license_templates import (
     TERMS,
     Template,
 )
-from touchpoint.llm.words import fold
+from touchpoint.llm.words import fold, split_words, word_spans
 from touchpoint.llm.workers import text_function
 
 MAX_DIFFERENCE = 0.2
@@ -96,7 +96,7 @@ class LicenseScanner:
         self, templates: Sequence[Template], cues: Sequence[str], max_difference: float
     ) -> None:
         self.templates, self.cues, self.max_difference = templates, cues, max_difference
-        self.wordings = [fold(template.wording).split() for template in templates]
+        self.wordings = [split_words(fold(template.wording)) for template in templates]
         reaches = []
         for template, words in zip(templates, self.wordings):
             if not (cued := self._cued(words)):
@@ -109,13 +109,13 @@ class LicenseScanner:
         folded = f"{fold(text)} "
         if not any(cue in folded for cue in self.cues):
             return []
-        words, found = folded.split(), []
+        words, found = split_words(folded), []
         for low, high in self._blocks(words):
             while notice := self._best_notice(words[low:high]):
                 first, end = low + notice.start, low + notice.end
                 found.append((first, end, notice))
                 words[first:end] = [""] * (end - first)
-        spans = [word.span() for word in re.finditer(r"\S+", folded)] if found else []
+        spans = word_spans(folded) if found else []
         placed = (n._replace(start=spans[a][0], end=spans[b - 1][1]) for a, b, n in sorted(found))
         return [notice for notice in placed if not _is_negated(text, notice.start)]
 

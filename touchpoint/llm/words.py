@@ -1,5 +1,6 @@
 """Folding text into plain words, and hashing them alike on every machine."""
 
+import re
 import sys
 import unicodedata
 from functools import cache
@@ -10,6 +11,11 @@ import numpy as np
 LETTERS = "LM"
 LETTERS_AND_DIGITS = "LMN"
 
+# Scripts that are written without spaces: Thai and Lao, kana, and the Chinese characters.
+_UNSPACED = "\u0e00-\u0eff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U000323af"
+_UNSPACED_CHARACTER = re.compile(f"[{_UNSPACED}]")
+_WORD = re.compile(f"[{_UNSPACED}]|[^ {_UNSPACED}]+")
+
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN_GAMMA = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
@@ -21,6 +27,17 @@ def fold(text: str, keep: str = LETTERS_AND_DIGITS) -> str:
     return _folding_table(keep).take(points).tobytes().decode("utf-32-le")
 
 
+def split_words(folded: str) -> list[str]:
+    """The words of a folded text. In a script without spaces, each character is one."""
+    is_spaced = folded.isascii() or not _UNSPACED_CHARACTER.search(folded)
+    return folded.split() if is_spaced else _WORD.findall(folded)
+
+
+def word_spans(folded: str) -> list[tuple[int, int]]:
+    """Where each of ``split_words`` starts and ends."""
+    return [word.span() for word in _WORD.finditer(folded)]
+
+
 @cache
 def _folding_table(keep: str) -> np.ndarray:
     characters = map(chr, range(sys.maxunicode + 1))
