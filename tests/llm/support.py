@@ -1,8 +1,11 @@
 """Small corpora for the tests. All texts in this folder are made up."""
 
 import random
+from collections import Counter
 from collections.abc import Iterable, Sequence
+from itertools import groupby
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,3 +78,18 @@ def least_reachable(count: int, links: Iterable[tuple[int, int]]) -> dict[int, i
         if low != high:
             least = {key: low if value == high else value for key, value in least.items()}
     return least
+
+
+def repeats_in(texts: list[bytes], window: int) -> list[tuple[list, bytes]]:
+    """The removed spans and the kept bytes of each text, by counting every window."""
+    seen = Counter(t[at : at + window] for t in texts for at in range(len(t) - window + 1))
+    results = []
+    for text in texts:
+        removed = np.zeros(len(text), bool)
+        for at in range(len(text) - window + 1):
+            if seen[text[at : at + window]] > 1:
+                removed[at : at + window] = True
+        runs = [list(run) for flag, run in groupby(range(len(text)), removed.__getitem__) if flag]
+        kept = np.frombuffer(text, np.uint8)[~removed].tobytes()
+        results.append(([(run[0], run[-1] + 1) for run in runs], kept))
+    return results

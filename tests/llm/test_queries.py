@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from tests.llm.test_repeats import brute_force
+from tests.llm.support import repeats_in
 from tests.support import read_source, sample
 from touchpoint.llm import queries
 
@@ -32,7 +32,7 @@ def test_repeated_passages(spark):
     texts = [row["text"].encode() for row in read_source(sample("sf0.001"), "documents")]
     expected = [
         (len(text), len(text) - len(kept), len(spans), sha256(kept).hexdigest())
-        for text, (spans, kept) in zip(texts, brute_force(texts, 200))
+        for text, (spans, kept) in zip(texts, repeats_in(texts, 200))
     ]
     found = queries.repeated_passages(spark, sample("sf0.001")).collect()
     assert Counter(row[1:] for row in found) == Counter(expected)

@@ -1,16 +1,14 @@
 import os
 import random
-from collections import Counter
-from itertools import groupby
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.support import assert_extras_untouched, corpus, odd_corpus, prose
+from tests.llm.support import assert_extras_untouched, corpus, odd_corpus, prose, repeats_in
 from touchpoint.llm.anchors import Anchoring, seed_hashes, seed_length
-from touchpoint.llm.repeats import remove_repeats
+from touchpoint.llm.repeats import _Exchange, _sorted_runs, remove_repeats
 from touchpoint.llm.suffix_runs import Run, merge
 
 short_strings = st.lists(st.text("ab\x00", max_size=9).map(str.encode), min_size=1, max_size=12)
@@ -22,22 +20,8 @@ def run_of(strings: list[bytes]) -> Run:
     return Run.of(order, strings, [string[::-1] for string in strings], places)
 
 
-def brute_force(texts: list[bytes], window: int) -> list[tuple[list, bytes]]:
-    seen = Counter(t[at : at + window] for t in texts for at in range(len(t) - window + 1))
-    results = []
-    for text in texts:
-        removed = np.zeros(len(text), bool)
-        for at in range(len(text) - window + 1):
-            if seen[text[at : at + window]] > 1:
-                removed[at : at + window] = True
-        runs = [list(run) for flag, run in groupby(range(len(text)), removed.__getitem__) if flag]
-        kept = np.frombuffer(text, np.uint8)[~removed].tobytes()
-        results.append(([(run[0], run[-1] + 1) for run in runs], kept))
-    return results
-
-
 def assert_exact(rows: list, window: int) -> None:
-    expected = brute_force([(row.text or "").encode() for row in rows], window)
+    expected = repeats_in([(row.text or "").encode() for row in rows], window)
     assert [(list(map(tuple, r.removed_spans)), bytes(r.kept_bytes)) for r in rows] == expected
     assert [row.kept_text for row in rows] == [kept.decode(errors="ignore") for _, kept in expected]
 
@@ -87,9 +71,21 @@ def test_overlapping_excerpts_are_removed_to_the_byte(spark):
 def test_any_shape_of_the_sort_gives_the_brute_force_result(spark, window, shape):
     rng = random.Random(window)
     texts = ["".join(rng.choices("ab", k=rng.randrange(200))) for _ in range(40)]
+    texts += texts[:3] * 5
     assert_exact(remove_repeats(corpus(spark, texts), window, **shape).collect(), window)
 
 
+def test_a_repeated_task_writes_the_same_blocks_whatever_the_order_of_its_rows(spark):
+    rows = [(key, key % 4, prose(key % 4, 90).encode()) for key in range(12)]
+    anchoring = spark.sparkContext.broadcast(Anchoring.avoiding(np.arange(0), 200))
+
+    def blocks(ordered: list) -> list:
+        texts = spark.createDataFrame(ordered, "doc_id long, digest long, content binary")
+        return _sorted_runs(texts.coalesce(1), anchoring, _Exchange(24, 4, 1), 1000).collect()
+
+    assert blocks(rows) == blocks(rows[::-1])
+
+
 def test_odd_rows(spark):
     rows = remove_repeats(odd_corpus(spark)).collect()
     assert len(rows) == odd_corpus(spark).count()

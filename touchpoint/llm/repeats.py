@@ -2,7 +2,9 @@
 
 1. Tasks sort the suffixes that start at anchors (see ``anchors``) into runs. Stretches that are
    equal within a run are settled at once, and only one of them travels on.
-2. Runs are cut into buckets by their leading bytes and exchanged front-coded.
+2. Runs are cut into buckets by their leading bytes and exchanged front-coded. With very many
+   buckets this takes several exchanges, each of which merges and settles again. So however often a
+   passage is copied, its bucket receives it only once from each of a bounded number of runs.
 3. Each bucket's runs are merged by an LCP loser tree (see ``suffix_runs``), which gives its part
    of the suffix array and of the LCP array. The repeated windows are read off these.
 
@@ -12,6 +14,7 @@ exact. The number of buckets grows with the corpus, which keeps each of them sma
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count
 from zlib import crc32
 
 import numpy as np
@@ -24,6 +27,7 @@ from touchpoint.llm.anchors import joined, probe_corpus, seed_length
 from touchpoint.llm.corpus import text_bytes, unused_name
 from touchpoint.llm.suffix_runs import Run, merge, neighbour_lcps
 from touchpoint.llm.workers import Batches, map_batches, slices
+from touchpoint.operators.lineage import materialize
 
 BUCKET_BYTES = 4 << 20
 RUN_SUFFIXES = 100_000
@@ -31,6 +35,8 @@ FAN_OUT = 1024
 
 # A suffix's place is (doc_id, digest, anchor). This anchor says that its span is already known.
 _SETTLED = -1
+# No Spark string is as long as this, so both ends of a span fit into one number.
+_MAX_BYTES = 1 << 31
 _BLOCK = pa.schema(
     {
         "bucket": pa.int64(),
@@ -70,8 +76,10 @@ def remove_repeats(
     spans = _repeated_spans(texts, window, bucket_bytes, run_suffixes, fan_out)
 
     owner, owner_digest, found = (unused_name(docs, n) for n in ("owner", "digest", "found"))
-    per_text = spans.groupBy("doc_id", "digest").agg(F.collect_list(F.array("start", "end")))
-    per_text = per_text.toDF(owner, owner_digest, found)
+    bounds = F.sort_array(F.collect_set(F.col("start") * _MAX_BYTES + F.col("end")))
+    per_text = spans.groupBy("doc_id", "digest").agg(bounds)
+    # The spans grow with the corpus. Written out, they let adaptive execution split a hot key.
+    per_text = materialize(per_text.toDF(owner, owner_digest, found))
     marked = docs.join(per_text, (doc_id == F.col(owner)) & (digest == F.col(owner_digest)), "left")
     touched = F.when(F.col(found).isNotNull(), text_bytes())
     cut = F.col(found)
@@ -80,7 +88,7 @@ def remove_repeats(
         "kept_bytes": F.coalesce(cut["kept"], text_bytes()),
         "kept_text": F.coalesce(cut["mended"], cut["kept"].cast("string"), "text", F.lit("")),
     }
-    marked = marked.withColumn(found, _cut_out(touched, F.flatten(found)))
+    marked = marked.withColumn(found, _cut_out(touched, F.col(found)))
     return marked.withColumns(results).drop(owner, owner_digest, found)
 
 
@@ -115,8 +123,9 @@ class _Exchange:
     def forward(self, blocks: DataFrame) -> DataFrame:
         def merge_and_cut(bucket: pa.Table) -> pa.Table:
             run, settled = _merge_blocks(bucket)
-            order = list(range(len(run.suffixes)))
-            return pa.table(self.blocks(order, run.suffixes, run.leads, run.places, settled))
+            order, places, copies = _settle_copies(run.suffixes, run.leads, run.places)
+            settled = np.concatenate([settled, copies])
+            return pa.table(self.blocks(order, run.suffixes, run.leads, places, settled))
 
         return blocks.groupBy("bucket").applyInArrow(merge_and_cut, _BLOCK_COLUMNS)
 
@@ -147,38 +156,48 @@ def _repeated_spans(
 def _sorted_runs(
     texts: DataFrame, anchoring: Broadcast, exchange: _Exchange, run_suffixes: int
 ) -> DataFrame:
-    def anchored(batches: Batches) -> Iterator[tuple[list, np.ndarray]]:
+    def anchored(batches: Batches) -> Iterator[tuple[bytes, list, np.ndarray]]:
         for part in (batch[rows] for batch in batches for rows in slices(batch["content"])):
             data, offsets = joined(part["content"])
             owners = np.column_stack([part["doc_id"], part["digest"]])
             for stretches in anchoring.value.stretches(data, offsets):
-                text, bounds = stretches[:, 0], stretches[:, 1:]
-                pairs = [(data[at:end], data[start:at]) for start, at, end in bounds.tolist()]
-                yield pairs, np.column_stack([owners[text], bounds - offsets[text, None]])
-
-    def sort(pairs: list, places: list[np.ndarray]) -> pa.RecordBatch:
-        first_rows: dict[tuple[bytes, bytes], int] = {}
-        firsts = np.fromiter(map(first_rows.setdefault, pairs, range(len(pairs))), np.int64)
-        is_repeated = np.bincount(firsts)[firsts] > 1
-        doc_ids, digests, starts, anchors, ends = np.concatenate(places).T
-        settled = _joined_up(np.column_stack([doc_ids, digests, starts, ends])[is_repeated])
-        kept = np.column_stack([doc_ids, digests, np.where(is_repeated, _SETTLED, anchors)])
-        suffixes, leads = [pair[0] for pair in pairs], [pair[1] for pair in pairs]
-        order = sorted(first_rows.values(), key=suffixes.__getitem__)
-        return exchange.blocks(order, suffixes, leads, kept, settled)
+                text, anchor = stretches[:, 0], stretches[:, 2]
+                places = np.column_stack([owners[text], anchor - offsets[text]])
+                yield data, stretches[:, 1:].tolist(), places
 
-    def sort_in_runs(batches: Batches) -> Batches:
-        pairs, places = [], []
-        for more_pairs, more_places in anchored(batches):
-            pairs += more_pairs
-            places.append(more_places)
-            if len(pairs) >= run_suffixes:
-                yield sort(pairs, places)
-                pairs, places = [], []
-        if pairs:
-            yield sort(pairs, places)
+    def sort(suffixes: list, leads: list, places: list[np.ndarray]) -> pa.RecordBatch:
+        rows, kept, settled = _settle_copies(suffixes, leads, np.concatenate(places))
+        rows.sort(key=suffixes.__getitem__)
+        return exchange.blocks(rows, suffixes, leads, kept, settled)
 
-    return map_batches(texts, sort_in_runs, _BLOCK_COLUMNS)
+    def sort_in_runs(batches: Batches) -> Batches:
+        suffixes, leads, places = [], [], []
+        for data, stretches, their_places in anchored(batches):
+            suffixes += [data[anchor:end] for _, anchor, end in stretches]
+            leads += [data[start:anchor] for start, anchor, _ in stretches]
+            places.append(their_places)
+            if len(suffixes) >= run_suffixes:
+                yield sort(suffixes, leads, places)
+                suffixes, leads, places = [], [], []
+        if suffixes:
+            yield sort(suffixes, leads, places)
+
+    # Which copy travels on depends on the order of the texts. It is fixed here, so that a task that
+    # is repeated after a failure writes exactly the blocks that other tasks have already read.
+    return map_batches(texts.sortWithinPartitions("doc_id", "digest"), sort_in_runs, _BLOCK_COLUMNS)
+
+
+def _settle_copies(
+    suffixes: list[bytes], leads: list[bytes], places: np.ndarray
+) -> tuple[list[int], np.ndarray, np.ndarray]:
+    """The first row of each distinct stretch, the new places, and the spans of all copies."""
+    first_rows: dict[tuple[bytes, bytes], int] = {}
+    firsts = np.fromiter(map(first_rows.setdefault, zip(suffixes, leads), count()), np.int64)
+    owners, anchors, has_copy = places[:, :2], places[:, 2], np.bincount(firsts)[firsts] > 1
+    before, after = (np.fromiter(map(len, strings), np.int64) for strings in (leads, suffixes))
+    spans = np.column_stack([owners, anchors - before, anchors + after])
+    places = np.column_stack([owners, np.where(has_copy, _SETTLED, anchors)])
+    return list(first_rows.values()), places, _joined_up(spans[has_copy & (anchors != _SETTLED)])
 
 
 def _joined_up(spans: np.ndarray) -> np.ndarray:
@@ -193,6 +212,8 @@ def _joined_up(spans: np.ndarray) -> np.ndarray:
 
 
 def _merge_blocks(blocks: pa.Table) -> tuple[Run, np.ndarray]:
+    """The merged run and the settled spans, whatever the order in which the blocks arrived."""
+    blocks = blocks.sort_by([(name, "ascending") for name in ("numbers", "strings", "settled")])
     coded = blocks.select(["size", "numbers", "strings"]).to_pylist()
     settled = np.frombuffer(b"".join(blocks["settled"].to_pylist()), np.int64)
     return merge([Run.decode(**block) for block in coded]), settled.reshape(-1, len(_SPAN_NAMES))
@@ -233,11 +254,11 @@ def _cut_out(content: Column, bounds: Column) -> Column:
     span = pa.struct({"start": pa.int64(), "end": pa.int64()})
     result = pa.struct({"spans": pa.list_(span), "kept": pa.binary(), "mended": pa.string()})
 
-    def cut(data: bytes | None, flat: list[int] | None) -> tuple:
+    def cut(data: bytes | None, packed: list[int] | None) -> tuple:
         if data is None:
             return [], None, None
         spans: list[tuple[int, int]] = []
-        for start, end in sorted(zip(flat[::2], flat[1::2])):
+        for start, end in (divmod(bounds, _MAX_BYTES) for bounds in packed):
             if spans and start <= spans[-1][1]:
                 spans[-1] = spans[-1][0], max(end, spans[-1][1])
             else:
@@ -247,8 +268,8 @@ def _cut_out(content: Column, bounds: Column) -> Column:
         text = kept.decode(errors="ignore")
         return spans, kept, text if len(text.encode()) < len(kept) else None
 
-    def cut_all(contents: pa.Array, flats: pa.Array) -> pa.Array:
-        return pa.array([cut(a.as_py(), b.as_py()) for a, b in zip(contents, flats)], result)
+    def cut_all(contents: pa.Array, lists: pa.Array) -> pa.Array:
+        return pa.array([cut(a.as_py(), b.as_py()) for a, b in zip(contents, lists)], result)
 
     schema = "spans array<struct<start: long, end: long>>, kept binary, mended string"
     return F.arrow_udf(cut_all, schema)(content, bounds)

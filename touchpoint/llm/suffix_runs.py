@@ -14,7 +14,7 @@ import numpy as np
 import zstandard
 
 _EXHAUSTED = -1
-_COMPRESSION_LEVEL = 3
+_COMPRESSION_LEVEL = 5
 
 
 def common_prefix(first: bytes, second: bytes, known: int = 0) -> int:
