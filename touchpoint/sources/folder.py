@@ -52,6 +52,11 @@ class Folder:
         found = (status.getPath().getName() for status in files.listStatus(path))
         return sorted(name for name in found if not name.startswith((".", "_")))
 
+    def any_file(self) -> Folder | None:
+        """One of the files that Spark wrote here, without fetching the names of the others."""
+        name = Folder(self.spark, self.as_pattern()).last_match("part-*")
+        return self / name if name else None
+
     def matches(self, pattern: str) -> list[str]:
         """The paths that match a glob below the folder."""
         return [status.getPath().toString() for status in self._glob(pattern)]
@@ -119,7 +124,8 @@ def input_bytes(rows: DataFrame) -> int:
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder that all executors share, which the cluster names in ``spark.checkpoint.dir``.
 
-    Only a session on one machine may leave the setting out; it then gets a temporary folder.
+    Only a session on one machine may leave the setting out; it then gets a temporary folder,
+    which is removed when the application ends.
     """
     context = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -127,6 +133,8 @@ def shared_folder(spark: SparkSession) -> Folder:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         path = tempfile.mkdtemp(prefix="touchpoint-")
+        files, made = Folder(spark, path)._locate()
+        files.deleteOnExit(made)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(path)
     return Folder(spark, path)

@@ -1,10 +1,11 @@
 """Plain ``column=value`` folders, for tables that a rerun can rebuild from their inputs."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import date
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from touchpoint.scope import EVERYTHING, Scope
@@ -97,7 +98,9 @@ class PartitionedTable:
 
     def overwrite(self, store: Folder, rows: DataFrame) -> None:
         """Replace the partitions for which there are rows, and leave all others alone."""
-        self._save(store, self._gathered(rows))
+        gathered = gather_partitions(self.schema.conform(rows), self.partition_by)
+        writer = self._writer(gathered).option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*self.partition_by).save((store / self.name).path)
 
     def replace(self, store: Folder, rows: DataFrame, scope: Scope = EVERYTHING) -> None:
         """Make ``rows`` all that the table holds in ``scope``, even where there are none."""
@@ -109,37 +112,28 @@ class PartitionedTable:
             in_scope = scope.condition(self.day_column).eqNullSafe(True)
             neighbours = self.read(store, partitions).where(~in_scope)
             rows = self.schema.conform(rows).unionByName(neighbours)
-        before, written = self._partitions(store, partitions), Observation()
-        labels = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in self.partition_by)
-        self._save(store, self._gathered(rows).observe(written, F.collect_set(F.array(*labels))))
+        witnesses = [(part, part.any_file()) for part in self._partitions(store, partitions)]
+        self.overwrite(store, rows)
         # Spark skips the partitions for which the new result is empty, so those are written here.
-        filled = {tuple(found) for seen in written.get.values() for found in seen}
         no_rows = self.schema.without(*self.partition_by).empty(store.spark)
-        for skipped in before.keys() - filled:
-            self._writer(no_rows).save(before[skipped].path)
+        for partition, old_file in witnesses:
+            if old_file and old_file.exists():
+                self._writer(no_rows).save(partition.path)
 
     def _pattern(self, scope: Scope) -> str:
         fixed = {self.day_column: scope.only_day}
         return "/".join(f"{name}={fixed.get(name) or '*'}" for name in self.partition_by)
 
-    def _partitions(self, store: Folder, scope: Scope) -> dict[tuple[str, ...], Folder]:
-        """The partition folders in ``scope``, by their labels. No file is listed or opened."""
-        base, found = store / self.name, {}
+    def _partitions(self, store: Folder, scope: Scope) -> Iterator[Folder]:
+        """The partition folders in ``scope``, found by their names alone."""
+        base = store / self.name
         for path in base.matches(self._pattern(scope)):
             part = "/".join(path.split("/")[-len(self.partition_by) :])
             labels = folder_labels(part)
             day = labels.get(self.day_column)
             is_in_time = not day or scope.includes(date.fromisoformat(day))
             if is_in_time and all(scope.allows(*label) for label in labels.items()):
-                found[tuple(labels.values())] = base / part
-        return found
-
-    def _gathered(self, rows: DataFrame) -> DataFrame:
-        return gather_partitions(self.schema.conform(rows), self.partition_by)
-
-    def _save(self, store: Folder, rows: DataFrame) -> None:
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*self.partition_by).save((store / self.name).path)
+                yield base / part
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         writer = rows.write.format(self.file_format.name).mode("overwrite")
