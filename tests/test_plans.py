@@ -183,6 +183,7 @@ def test_dated_runs_stage_rows_when_they_arrive_however_late(lake_of):
     late = dict(loaded_at=at(11, hours=3))
     lake = lake_of(
         games=GAMES[:1],
+        feed_files=[dict(connector="c", feed="f", drop_date=day(0), arrived_at=at(11), body="a")],
         account_logins=[login(1, -20), login(2, 0) | late, login(3, 10)],
         topups=[
             topup(1, day(-20), 1) | dict(loaded_at=at(-19)),
@@ -196,6 +197,7 @@ def test_dated_runs_stage_rows_when_they_arrive_however_late(lake_of):
     assert rows_of(LOGIN_LOG.table.read(lake.store), "log_id") == [(1,), (2,), (3,)]
     assert rows_of(FACT_VIP_LEVEL.table.read(lake.store), "total_revenue") == [(3500,)]
     assert DIM_USER.table.read(lake.store).isEmpty()
+    assert rows_of(STORED_FEEDS.read(lake.store), "drop_date") == [(day(0),)]
 
     assert rows_of(audit_model(lake, FACT_LOGIN), "current_rows", "missing_rows") == [(1, 2)]
     run_model(lake, "fact_login", "alpha", "all")

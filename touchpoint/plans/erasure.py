@@ -93,17 +93,20 @@ def _plan(store: Folder, erasure: Folder, accounts: DataFrame) -> None:
         rows = ARCHIVE[table].read(store)
         if table not in _PAYLOAD_READERS:
             return _marked(rows, ids, F.col("account_id").cast("string"))
+        # The rows are read several times, but their payloads are parsed only here.
         lines = _PAYLOAD_READERS[table](rows, "user_id")
-        return _marked(lines, ids, F.col("customer_user_id"), F.col("user_id"))
+        theirs = _marked(lines, ids, F.col("customer_user_id"), F.col("user_id")).where("is_erased")
+        return _marked(rows, materialize(theirs.select("line_id")), F.col("line_id"))
 
+    marked = {table: by_account(table) for table in ARCHIVE if table is not APP_INSTALLS}
     is_claimed = ~F.col("is_erased") & is_filled("customer_user_id")
     is_own = (F.bool_or("is_erased") & ~F.bool_or(is_claimed)).alias("is_own")
-    devices = by_account(APP_EVENTS).where(is_filled("device_id")).groupBy("device_id").agg(is_own)
+    devices = marked[APP_EVENTS].where(is_filled("device_id")).groupBy("device_id").agg(is_own)
     own = materialize(devices.where("is_own").select("device_id"))
-    installs = _marked(ARCHIVE[APP_INSTALLS].read(store), own, F.col("device_id"))
+    marked[APP_INSTALLS] = _marked(ARCHIVE[APP_INSTALLS].read(store), own, F.col("device_id"))
 
     def set_aside(table: RawTable) -> None:
-        rows = installs if table is APP_INSTALLS else by_account(table)
+        rows = marked[table]
         erased = rows.where("is_erased").groupBy(F.lit(table.name), table.day_column).count()
         erased.toDF(*_COUNTS.names).write.parquet((erasure / "counts" / table.name).path)
         kept = rows.where(_affected_days(erasure, table).condition() & ~F.col("is_erased"))
