@@ -307,7 +307,7 @@ def test_the_blend_adds_untracked_postbacks_to_the_first_week_of_billing(spark,
 
     def topup(number: int, account: int, game: str, offset: int) -> dict:
         paid = dict(trans_id=number, account_id=account, game_code=game, topup_amount=3)
-        return dict(paid, topup_date=day(offset), loaded_at=at(9))
+        return dict(paid, os_type=2, topup_date=day(offset), loaded_at=at(9))
 
     records = ["1,a,net,c,1,true", "2,a,net,c,2,false", ",a,net,c,,false", ",a,net,c,,false"]
     records += ["3,bandless,net,c,1,true", "4,bandless,net,c,1,false", "5,,net,c,1,false"]

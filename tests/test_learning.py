@@ -13,8 +13,10 @@ from touchpoint import queries
 from touchpoint.analytics.activity import read_player_days
 from touchpoint.lake import Lake
 from touchpoint.learning.fitting import load_fitted, with_prediction
+from touchpoint.learning.fraud import final_verdicts
 from touchpoint.learning.new_users import describe_new_users
 from touchpoint.learning.segments import SEGMENT_CENTRES, TRAITS
+from touchpoint.sources.raw import FRAUD_REVIEWS
 
 PLAYER = ["game_code", "account_id"]
 
@@ -158,3 +160,18 @@ def test_without_anything_to_learn_the_prediction_is_constant(spark, tmp_path, f
     segments = queries.player_segments(spark, source)
     pairs = set(rows_of(segments, "days_since_login", "segment"))
     assert len(pairs) == len({days for days, _ in pairs}) == len({segment for _, segment in pairs})
+
+
+def test_fraud_is_ranked_well_on_devices_that_were_not_learned_from(spark):
+    scored = queries.install_fraud_prediction(spark, sample("sf0.1")).toPandas()
+    assert scored["line_id"].is_unique and scored["fraud_chance"].between(0, 1).all()
+    unseen = scored[scored["held_out"]].dropna(subset="is_fraud")
+    assert len(unseen) > 400
+    assert area_under_curve(unseen["is_fraud"].astype(int), unseen["fraud_chance"]) > 0.85
+
+
+def test_only_the_latest_review_of_a_device_counts(spark):
+    verdicts = {"d": ["fraud", "clean"], "e": ["clean", "fraud"], "f": ["fraud", "inconclusive"]}
+    rows = [(n, "a", key, at(0), v) for key, both in verdicts.items() for n, v in enumerate(both)]
+    found = final_verdicts(spark.createDataFrame(rows, FRAUD_REVIEWS.schema.ddl))
+    assert rows_of(found) == [("a", "d", False), ("a", "e", True)]

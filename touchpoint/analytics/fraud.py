@@ -45,7 +45,7 @@ SUSPECT_SCORE = 0.5
 CHALLENGE_Z = 4.0
 
 
-def _signals() -> dict[str, Column]:
+def signals() -> dict[str, Column]:
     gap = F.col("seconds_from_touch")
     return {
         "touch_after_install": gap < 0,
@@ -75,6 +75,7 @@ def _distinct_installs(lines: DataFrame) -> DataFrame:
         or_default("campaign").alias("campaign"),
         F.when(F.col("campaign_type") != ORGANIC, touch_gap()).alias("seconds_from_touch"),
         F.when(is_real_id("ip"), F.concat("ip", F.lit(" "), install_day)).alias("ip_and_day"),
+        "ip",
         F.coalesce(*hardware_ids).alias("hardware_id"),
     )
 
@@ -100,24 +101,21 @@ def gather_evidence(lines: DataFrame, events: DataFrame) -> DataFrame:
         .agg(F.min("install_time").alias("first_install_time"), F.count("is_event").alias("events"))
     )
     return (
-        installs.drop("ip_and_day", "hardware_id")
+        installs.drop("ip_and_day", "ip", "hardware_id")
         .join(devices_sharing("ip_and_day", "devices_on_ip"), "line_id", "left")
+        .join(devices_sharing("ip", "devices_ever_on_ip"), "line_id", "left")
         .join(devices_sharing("hardware_id", "devices_on_hardware"), "line_id", "left")
         .join(by_install(histories, "device_id"), "line_id")
-        .fillna({"devices_on_ip": 1, "devices_on_hardware": 1})
+        .fillna(1, ["devices_on_ip", "devices_ever_on_ip", "devices_on_hardware"])
     )
 
 
 def score_installs(evidence: DataFrame) -> DataFrame:
     """Add the ``reasons`` that apply, the ``fraud_score`` from 0 to 1, and ``is_suspect``."""
-    signals = _signals()
-    innocent = (
-        F.when(
-            applies, 1 - SIGNAL_WEIGHTS[name]
-        ).otherwise(1.0) for name, applies in signals.items()
-    )
+    tests = signals().items()
+    innocent = (F.when(applies, 1 - SIGNAL_WEIGHTS[name]).otherwise(1.0) for name, applies in tests)
     score = F.round(1 - reduce(operator.mul, innocent), 6)
-    reasons = F.concat_ws(",", *(F.when(applies, name) for name, applies in signals.items()))
+    reasons = F.concat_ws(",", *(F.when(applies, name) for name, applies in tests))
     return evidence.withColumns(
         {"reasons": reasons, "fraud_score": score, "is_suspect": score >= SUSPECT_SCORE}
     )
@@ -134,7 +132,7 @@ def rate_partners(scored: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("installs"),
             F.count_if("is_suspect").alias("suspects"),
-            *(F.count_if(applies).alias(name) for name, applies in _signals().items()),
+            *(F.count_if(applies).alias(name) for name, applies in signals().items()),
         )
     )
     games = sources.groupBy("game_code").agg(

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from touchpoint.analytics.currency import with_dollar_rate
 from touchpoint.analytics.spend import CAMPAIGN
 from touchpoint.events.registrations import APP_USERS
-from touchpoint.functions.labels import ABSENT_SOURCES, ORGANIC, UNKNOWN, or_default
+from touchpoint.functions.labels import ABSENT_SOURCES, ORGANIC, OS_TYPES, UNKNOWN, or_default
 from touchpoint.functions.numbers import flag, plain_number, ratio, total
 from touchpoint.ingest.feeds import parse_files, with_cells
 from touchpoint.lake import Lake
@@ -70,14 +70,15 @@ def price_postbacks(postbacks: DataFrame, bands: DataFrame) -> DataFrame:
 
 
 def attributed_revenue(users: DataFrame, transactions: DataFrame, rates: DataFrame) -> DataFrame:
-    """Per paid campaign, its iOS users and what they were billed in their first seven days."""
+    """Per paid campaign, its iOS users and what they paid on iOS in their first seven days."""
     is_paid_ios = (F.col("platform") == "ios") & ~F.col("media_source").isin(ORGANIC, UNKNOWN)
     tracked = users.where(is_paid_ios).select(
         F.col("user_id").alias("account_id"),
         *_campaign_labels(),
         F.coalesce(F.to_date("install_time"), "report_date").alias("install_date"),
     )
-    days = transactions.groupBy(*PLAYER, "topup_date").agg(F.sum("revenue").alias("revenue"))
+    on_ios = transactions.where(F.col("os_type") == OS_TYPES["ios"])
+    days = on_ios.groupBy(*PLAYER, "topup_date").agg(F.sum("revenue").alias("revenue"))
     billed = tracked.join(with_dollar_rate(days, "topup_date", rates), list(PLAYER), "left")
     is_early = F.datediff("topup_date", "install_date").between(0, MEASURED_DAYS - 1)
     dollars = F.when(is_early, F.col("revenue") * F.col("usd_per_unit"))
