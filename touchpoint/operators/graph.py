@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from touchpoint.operators.lineage import materialize
 from touchpoint.operators.ranking import first_per_key, top_per_key
-from touchpoint.operators.skew import salted_lookup, with_key_total
+from touchpoint.operators.sizing import broadcast_if_small
+from touchpoint.operators.skew import with_key_total
 from touchpoint.parallel import run_together
 
 # Bridging a node joins all its neighbours, so only nodes with this many at most are bridged.
@@ -34,32 +35,33 @@ def linked_components(pairs: DataFrame) -> DataFrame:
     """
     ends = F.greatest(*pairs.columns).alias("high"), F.least(*pairs.columns).alias("low")
     edges = materialize(pairs.select(*ends).where("high <> low").distinct())
-    while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
-    return edges.selectExpr("high AS member", "low AS component")
+    while True:
+        parents = materialize(_parents(edges))
+        if parents.where("is_inner").isEmpty():
+            return edges.selectExpr("high AS member", "low AS component")
+        edges = materialize(_small_star(_large_star(edges, parents)))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _parents(edges: DataFrame) -> DataFrame:
+    """For each node that has a lower neighbour: the least one, and whether it has another edge."""
+    ends = edges.selectExpr("stack(2, high, low, low, NULL) AS (node, lower)").groupBy("node")
+    return ends.agg(F.min("lower").alias("parent"), (F.count("*") > 1).alias("is_inner")).dropna()
+
+
+def _large_star(edges: DataFrame, parents: DataFrame) -> DataFrame:
     """Move the low end of every edge to the least neighbour of that end."""
-    parents = edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("parent"))
-    moved = salted_lookup(edges, parents.withColumnRenamed("node", "low"), ["low"], "high")
+    moved = edges.join(broadcast_if_small(parents), F.col("low") == F.col("node"), "left")
     return moved.select("high", F.coalesce("parent", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie every node, and all its lower neighbours, to the least of them."""
-    tied = with_key_total(edges, ["high"], "low", "least", F.col("low"), F.min)
+    least = materialize(edges.groupBy("high").agg(F.min("low").alias("least")))
     high = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
+    tied = edges.join(broadcast_if_small(least), "high")
     return tied.select(high.alias("high"), F.col("least").alias("low")).distinct()
 
 
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether each node that has a lower neighbour has no other edge."""
-    ends = edges.selectExpr("stack(2, high, true, low, false) AS (node, is_high)")
-    nodes = ends.groupBy("node").agg((F.bool_or("is_high") & (F.count("*") > 1)).alias("is_inner"))
-    return nodes.where("is_inner").isEmpty()
-
-
 def nearest_labels(memberships: DataFrame) -> DataFrame:
     """For members whose ``label`` is null: the least label among the nearest labelled members.
 
