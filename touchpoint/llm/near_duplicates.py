@@ -122,9 +122,9 @@ def _classes(docs: DataFrame, similarity: Similarity, block_load: int) -> DataFr
         tiled = _unsettled_tiles(among.withColumn("group", group), distinct, block_load)
         return compare_in_tiles(tiled, similarity, contents, similarity.links, ["left", "right"])
 
-    around_centres = links(_stars(members), F.col("key") != F.col("bucket"))
-    early = linked_components(around_centres.union(copies))
-    classed = members.join(broadcast_if_small(early), F.col("id") == F.col("member"), "left")
+    stars, buckets = _regroup(members)
+    early = linked_components(links(stars, F.col("key") != F.col("bucket")).union(copies))
+    classed = buckets.join(broadcast_if_small(early), F.col("id") == F.col("member"), "left")
     late = materialize(links(classed, F.coalesce("component", "id")))
     return early if late.isEmpty() else linked_components(early.union(late))
 
@@ -149,14 +149,25 @@ def _shared_buckets(distinct: DataFrame, bands: int) -> DataFrame:
     banded = in_buckets(distinct, bands).select(*BUCKET, "id", "key", "load")
     shared = lookup_table(banded.groupBy(*BUCKET).count().where("count > 1"))
     reach = F.sum("count").over(Window.partitionBy("key"))
-    return materialize(banded.join(shared, BUCKET).withColumn("reach", reach).drop("count"))
+    return materialize(banded.join(shared, BUCKET).withColumn("reach", reach))
 
 
-def _stars(members: DataFrame) -> DataFrame:
-    """One bucket per centre, named by its key, of all texts that have it as a centre."""
+def _regroup(members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The members of each star, and of the buckets for the second round.
+
+    A star unites the buckets that have the same centre, and is named by the centre's key. Where
+    those overlap so much that the star has fewer pairs than they have, it takes their place.
+    """
     centres = members.groupBy(*BUCKET).agg(F.max(F.struct("reach", "key"))["key"].alias("centre"))
     around = members.join(lookup_table(centres), BUCKET)
-    return around.withColumns({"band": F.lit(NO_BAND), "bucket": F.col("centre")}).distinct()
+    stars = around.groupBy("centre", "id", "key", "load").agg(F.sum("count").alias("met"))
+    stars = materialize(stars).withColumns({"band": F.lit(NO_BAND), "bucket": F.col("centre")})
+    sizes = stars.groupBy("centre").agg((F.count("*") > F.avg("met")).alias("is_loose"))
+    loose = lookup_table(sizes.where("is_loose").select("centre"))
+    columns = [*BUCKET, "id", "key", "load"]
+    tight = stars.join(loose, "centre", "left_anti").select(columns)
+    apart = around.join(loose, "centre", "left_semi").select(columns)
+    return stars, materialize(tight.union(apart))
 
 
 def _unsettled_tiles(members: DataFrame, distinct: DataFrame, block_load: int) -> DataFrame:
