@@ -89,12 +89,16 @@ def test_classes_equal_those_of_brute_force(spark, block_load):
 def test_an_original_gathers_its_copies_in_the_first_round_whatever_its_id(spark, monkeypatch):
     # Each copy is close enough to the original, but most are not to each other.
     texts = [*(edited(prose(1, 60), seed, 1) for seed in range(300)), prose(1, 60)]
-    rounds, components = [], near_duplicates.linked_components
-    monkeypatch.setattr(
-        near_duplicates, "linked_components", lambda links: rounds.append(1) or components(links)
-    )
+    rounds, compare = [], near_duplicates.compare_in_tiles
+
+    def count_and_compare(tiled, *others):
+        rounds.append(tiled.count())
+        return compare(tiled, *others)
+
+    monkeypatch.setattr(near_duplicates, "compare_in_tiles", count_and_compare)
     assert set(by_id(with_duplicate_classes(corpus(spark, texts)), "class_id").values()) == {0}
-    assert len(rounds) == 1
+    # A text has one centre per band at most, and nothing is left to pair up.
+    assert rounds[0] <= near_duplicates.Similarity().bands * len(texts) and rounds[1] == 0
 
 
 def test_a_large_settled_group_is_spread_and_not_paired_up(spark):

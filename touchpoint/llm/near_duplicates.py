@@ -7,8 +7,8 @@ two rounds (see ``tiles``), and every link is verified on the bags themselves:
 1. Each text meets only the centre of each of its buckets, the member whose buckets are fullest.
    That is linear in the size of a bucket. An original agrees with more of its copies than they do
    with each other, so it becomes the centre and gathers them, whatever its id.
-2. Where a bucket still spans several classes, its members outside the largest class meet all
-   others. So no link that would join two classes is lost, and a large group is never paired up.
+2. The members of a bucket that did not join its largest such group meet all others. So no link
+   that would join two classes is lost, and a large group is never paired up.
 """
 
 from dataclasses import dataclass
@@ -40,6 +40,8 @@ from touchpoint.operators.sizing import broadcast_if_small
 _BYTES_PER_LOAD = 32 << 10
 # Signatures pass the screen unless they agree this many standard deviations less than a link's.
 _SCREEN_DEVIATIONS = 5.5
+# Two linked ids, and how many links their tile has.
+_LINK = ["left", "right", "crowd"]
 
 
 @dataclass(frozen=True)
@@ -73,7 +75,8 @@ class Similarity:
         def is_link(left: int, right: int) -> bool:
             return weighted_jaccard(bag(left), bag(right)) >= self.threshold
 
-        return tile["id"].to_numpy()[spanning_pairs(pairs, is_link)]
+        ids = tile["id"].to_numpy()[spanning_pairs(pairs, is_link)]
+        return np.column_stack([ids, np.full(len(ids), len(ids))])
 
 
 def with_duplicate_classes(
@@ -120,13 +123,14 @@ def _classes(docs: DataFrame, similarity: Similarity, block_load: int) -> DataFr
 
     def links(among: DataFrame, group: Column) -> DataFrame:
         tiled = _unsettled_tiles(among.withColumn("group", group), distinct, block_load)
-        return compare_in_tiles(tiled, similarity, contents, similarity.links, ["left", "right"])
+        return compare_in_tiles(tiled, similarity, contents, similarity.links, _LINK)
 
     stars, buckets = _regroup(members)
-    early = linked_components(links(stars, F.col("key") != F.col("bucket")).union(copies))
-    classed = buckets.join(broadcast_if_small(early), F.col("id") == F.col("member"), "left")
-    late = materialize(links(classed, F.coalesce("component", "id")))
-    return early if late.isEmpty() else linked_components(early.union(late))
+    early = materialize(links(stars, F.col("key") != F.col("bucket")))
+    gathered = early.groupBy(F.col("right").alias("id"))
+    leaders = gathered.agg(F.max(F.struct("crowd", "left"))["left"].alias("leader"))
+    late = links(buckets.join(lookup_table(leaders), "id", "left"), F.coalesce("leader", "id"))
+    return linked_components(early.union(late).drop("crowd").union(copies))
 
 
 def _collapse_copies(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
