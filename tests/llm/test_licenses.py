@@ -31,6 +31,7 @@ def test_small_changes_of_wording_are_reported(scanner):
     assert notice.license == "MIT" and notice.saved_bytes > 300
 
 
+# These altered notices are made up for the test.
 @pytest.mark.parametrize(
     "text",
     [
