@@ -1,7 +1,8 @@
 """How much of its raw inputs a stored table is known to reflect.
 
 That a table exists says little: it may hold one day of one game. So a load that leaves no gap
-records, for each raw input, the moment before which all arrivals are now in the table.
+records, for each raw input, the moment before which all arrivals are now in the table. That
+trusts the arrival stamps: if a report is delivered again under an old date, run that date again.
 """
 
 import json
