@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import atexit
 import os
 import re
+import shutil
 import tempfile
 import threading
 import uuid
@@ -133,8 +135,7 @@ def shared_folder(spark: SparkSession) -> Folder:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         path = tempfile.mkdtemp(prefix="touchpoint-")
-        files, made = Folder(spark, path)._locate()
-        files.deleteOnExit(made)
+        atexit.register(shutil.rmtree, path, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(path)
     return Folder(spark, path)
