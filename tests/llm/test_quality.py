@@ -65,6 +65,17 @@ def test_one_word_at_the_end_of_a_long_text_counts(spark, model):
     assert by_id(with_quality(docs, model), "keep") == {0: False, 1: True}
 
 
+def test_a_recurring_word_is_told_from_a_stray_use(spark):
+    def text(seed: int, uses: int, words: int = 80) -> str:
+        return " ".join(f"{prose(seed * 10 + use, words // uses)} zorgle" for use in range(uses))
+
+    docs = corpus(spark, [text(key, 1 + key % 2 * 3) for key in range(100)])
+    ratings = [(key, TOXIC if key % 2 else CLEAN) for key in range(100)]
+    fitted = fit_quality_model(docs, spark.createDataFrame(ratings, RATINGS))
+    unseen = corpus(spark, [text(200, 1), text(201, 3), text(202, 3, 3000), text(203, 30, 3000)])
+    assert by_id(with_quality(unseen, fitted), "keep") == {0: True, 1: False, 2: True, 3: False}
+
+
 @pytest.mark.parametrize("bound", [{"max_examples": 1}, {"max_example_features": 500}])
 def test_the_sample_is_bounded(rated, bound):
     assert len(fit_quality_model(*rated, **bound).grades) == 1

@@ -1,6 +1,7 @@
 """The hashed features of a text: its words, their beginnings, and a few traits of its style.
 
-A feature is present or absent, so one telling word weighs as much in a book as in a line.
+A feature is present or absent, so one telling word weighs as much in a book as in a line. A word or
+beginning that keeps recurring is a second feature, which tells a text's habit from a stray use.
 """
 
 import numpy as np
@@ -12,6 +13,8 @@ FEATURE_BITS = 22
 
 # Beginnings of so many bytes let the inflected forms of a word share a weight.
 _BEGINNINGS = (4, 5, 6, 7, 8)
+# A word or beginning recurs if it is used twice or more, and more than once in so many words.
+_RECURRENCE_WORDS = 400
 # A trait lies between 0 and 1. Being above, or not above, each of these marks is a feature.
 _MARKS = np.linspace(0.05, 0.95, 19)
 _LONG_WORD = 20
@@ -28,7 +31,9 @@ def text_features(text: str) -> np.ndarray:
     beginnings = [heads[lengths >= size] << np.uint64(64 - 8 * size) for size in _BEGINNINGS]
     is_above = (_traits(text, folded, hashes)[:, None] > _MARKS).ravel()
     style = (2 * np.arange(len(is_above)) + is_above).astype(np.uint64)
-    found = scramble(np.concatenate([hashes, *beginnings, style])) >> np.uint64(64 - FEATURE_BITS)
+    used, uses = np.unique(np.concatenate([hashes, *beginnings]), return_counts=True)
+    recurring = ~used[uses > max(1, len(words) // _RECURRENCE_WORDS)]
+    found = scramble(np.concatenate([used, recurring, style])) >> np.uint64(64 - FEATURE_BITS)
     return _distinct(found.astype(np.int32))
 
 
