@@ -65,6 +65,25 @@ def test_items_are_found_up_to_their_budget(spark):
     assert "Exchange" not in physical_plan(clean)
 
 
+def test_a_quotation_from_anywhere_in_a_long_item_is_found_but_a_phrase_is_not():
+    item = prose(2, 200).split()
+    index = ItemIndex([(3, " ".join(item))], 0.2)
+
+    def found(length: int) -> set[tuple]:
+        quotations = (item[start : start + length] for start in range(len(item) - length + 1))
+        texts = (" ".join([prose(5, 30), *quoted, prose(6, 30)]) for quoted in quotations)
+        return {tuple(match[:2] for match in index.find(text)) for text in texts}
+
+    assert found(42) == {((3, 0),)}
+    assert found(20) == {()}
+
+
+def test_an_item_that_is_found_whole_is_placed_whole():
+    item = prose(2, 200).split()
+    text = " ".join([*item[:100], "other", *item[100:]])
+    assert ItemIndex([(3, " ".join(item))], 0.2).find(text) == [(3, 1, 0, len(text))]
+
+
 def test_in_a_script_without_spaces_each_character_is_a_word():
     index = ItemIndex([(1, "一二三四五六七八九十")], 0.2)
     assert index.find("前言一二三四零六七八九十后记") == [(1, 1, 2, 12)]

@@ -3,13 +3,15 @@
 An item that may differ by k edits is split into k + 1 pieces. However the edits fall, one piece
 stays whole, so one pass of an Aho-Corasick automaton over a text finds every place worth a closer
 look. Those places are verified with Myers' bit-parallel edit distance. The unit is the word; case,
-punctuation and spacing do not count. The corpus is never shuffled.
+punctuation and spacing do not count. A long item is also sought as overlapping excerpts, since a
+text may quote only a part of it. The corpus is never shuffled.
 """
 
 from collections import defaultdict
 from collections.abc import Sequence
 from fractions import Fraction
 from functools import cached_property
+from typing import NamedTuple
 
 import ahocorasick
 from pyspark.sql import Column, DataFrame
@@ -22,6 +24,8 @@ from touchpoint.llm.workers import text_function
 
 ERROR_RATE = 0.2
 BLOCK_BYTES = 4 << 20
+# At the default rate this gives six pieces, so overlapping excerpts share theirs in the automaton.
+EXCERPT_WORDS = 28
 
 _MATCHES = "array<struct<item_id: long, edits: int, start: int, end: int>>"
 
@@ -31,6 +35,7 @@ def with_benchmark_matches(
     benchmark: DataFrame,
     error_rate: float = ERROR_RATE,
     block_bytes: int = BLOCK_BYTES,
+    excerpt_words: int = EXCERPT_WORDS,
 ) -> DataFrame:
     """Add ``benchmark_matches``: the items of ``benchmark`` (item_id, text) found in each text.
 
@@ -39,11 +44,16 @@ def with_benchmark_matches(
     with its fewest ``edits`` and the characters ``start`` to ``end`` (exclusive, from 0) of
     that passage. Of equally good passages the one that ends first, then the shortest, is taken.
 
+    An item that is not found whole is still listed if one of its excerpts is found by the same
+    rule, with the edits and place of the closest. Excerpts have ``excerpt_words`` words and overlap
+    by half, so no exact quotation of one and a half times that length is missed.
+
     Texts and items that are null or have no word match nothing, and nothing matches an empty
     benchmark. Repeated items count once. Each row of ``docs`` is judged alone and whole. The
     benchmark is measured and broadcast in blocks of about ``block_bytes``.
     """
-    return docs.withColumn("benchmark_matches", _matches(benchmark, error_rate, block_bytes))
+    matches = _matches(benchmark, error_rate, block_bytes, excerpt_words)
+    return docs.withColumn("benchmark_matches", matches)
 
 
 def drop_contaminated(
@@ -51,21 +61,24 @@ def drop_contaminated(
     benchmark: DataFrame,
     error_rate: float = ERROR_RATE,
     block_bytes: int = BLOCK_BYTES,
+    excerpt_words: int = EXCERPT_WORDS,
 ) -> DataFrame:
     """The rows of ``docs`` in which ``with_benchmark_matches`` finds nothing."""
-    return docs.where(F.size(_matches(benchmark, error_rate, block_bytes)) == 0)
+    return docs.where(F.size(_matches(benchmark, error_rate, block_bytes, excerpt_words)) == 0)
 
 
-def _matches(benchmark: DataFrame, error_rate: float, block_bytes: int) -> Column:
+def _matches(benchmark: DataFrame, error_rate: float, block_bytes: int, excerpt_words: int) -> Column:
     if not 0 <= error_rate < 1:
         raise ValueError("error_rate must be at least 0 and below 1")
+    if excerpt_words < 2:
+        raise ValueError("excerpt_words must be at least 2")
     spark = benchmark.sparkSession
     items = benchmark.select(F.col("item_id").cast("long"), "text").where("text <> ''")
     blocks = (items.agg(F.sum(text_size())).first()[0] or 0) // block_bytes + 1
 
     def search(block: int) -> Column:
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        index = ItemIndex([tuple(row) for row in rows.distinct().collect()], error_rate)
+        index = ItemIndex(list(map(tuple, rows.distinct().collect())), error_rate, excerpt_words)
         shared = spark.sparkContext.broadcast(index)
         find = text_function(spark, lambda texts: list(map(shared.value.find, texts)), _MATCHES)
         return find("text")
@@ -73,22 +86,47 @@ def _matches(benchmark: DataFrame, error_rate: float, block_bytes: int) -> Colum
     return F.sort_array(F.concat(*map(search, range(blocks))))
 
 
+def _with_excerpts(words: list[str], size: int) -> list[list[str]]:
+    """An item and, if it is longer than ``size``, excerpts that cover it to its last word."""
+    last = len(words) - size
+    starts = [*range(0, last, size // 2), last] if last > 0 else []
+    return [words, *(words[start : start + size] for start in starts)]
+
+
+class _Pattern(NamedTuple):
+    """The words of an item or of one of its excerpts, and the edits that a match may have."""
+
+    item: int
+    words: list[str]
+    budget: int
+
+
 class ItemIndex:
     """Benchmark items and an automaton over their pieces, which each worker builds once."""
 
-    def __init__(self, items: Sequence[tuple[int, str]], error_rate: float) -> None:
-        worded = ((item_id, split_words(fold(text))) for item_id, text in items)
+    def __init__(
+        self,
+        items: Sequence[tuple[int, str]],
+        error_rate: float,
+        excerpt_words: int = EXCERPT_WORDS,
+    ) -> None:
         rate = Fraction(str(error_rate))
-        self.items = [(key, words, int(rate * len(words))) for key, words in worded if words]
+        self.item_ids = [item_id for item_id, _ in items]
+        self.patterns = [
+            _Pattern(item, words, int(rate * len(words)))
+            for item, (_, text) in enumerate(items)
+            for words in _with_excerpts(split_words(fold(text)), excerpt_words)
+            if words
+        ]
 
     @cached_property
     def _automaton(self) -> ahocorasick.Automaton:
-        """Maps a piece to the items that hold it, and the word of each at which it ends."""
+        """Maps a piece to the patterns that hold it, and the word of each at which it ends."""
         holders = defaultdict(list)
-        for item, (_, words, budget) in enumerate(self.items):
+        for number, (_, words, budget) in enumerate(self.patterns):
             cuts = [len(words) * piece // (budget + 1) for piece in range(budget + 2)]
             for start, end in zip(cuts, cuts[1:]):
-                holders[f" {' '.join(words[start:end])} "].append((item, end))
+                holders[f" {' '.join(words[start:end])} "].append((number, end))
         automaton = ahocorasick.Automaton()
         for piece, places in holders.items():
             automaton.add_word(piece, places)
@@ -96,28 +134,29 @@ class ItemIndex:
         return automaton
 
     def find(self, text: str) -> list[tuple[int, int, int, int]]:
-        if not self.items:
+        if not self.patterns:
             return []
         folded = fold(text)
-        words, matches = split_words(folded), []
-        for item, starts in self._likely_starts(words).items():
-            item_id, pattern, budget = self.items[item]
+        words, matches = split_words(folded), defaultdict(list)
+        for number, starts in self._likely_starts(words).items():
+            item, pattern, budget = self.patterns[number]
             closest = min(
                 (edits, low + start, low + end)
                 for low, high in padded_ranges(starts, budget, len(pattern) + budget)
                 for edits, start, end in [closest_passage(pattern, words[low:high])]
             )
             if closest[0] <= budget:
-                matches.append((item_id, *closest))
+                matches[item].append((-len(pattern), *closest))
         spans = word_spans(folded) if matches else []
-        return [(key, edits, spans[a][0], spans[b - 1][1]) for key, edits, a, b in matches]
+        best = ((self.item_ids[item], *min(found)) for item, found in matches.items())
+        return [(key, edits, spans[a][0], spans[b - 1][1]) for key, _, edits, a, b in best]
 
     def _likely_starts(self, words: list[str]) -> dict[int, set[int]]:
-        """Per item, the words at which it would start according to each hit of a piece."""
+        """Per pattern, the words at which it would start according to each hit of a piece."""
         line, starts = f" {' '.join(words)} ", defaultdict(set)
         position = words_before = 0
         for last, places in self._automaton.iter(line):
             position, words_before = last, words_before + line.count(" ", position, last)
-            for item, piece_end in places:
-                starts[item].add(words_before - piece_end)
+            for number, piece_end in places:
+                starts[number].add(words_before - piece_end)
         return starts
