@@ -4,8 +4,11 @@ import numpy as np
 import pytest
 
 from tests.llm.support import assert_extras_untouched, least_reachable, with_clashing_columns
+from touchpoint.llm import similar_vectors
 from touchpoint.llm.binary_codes import fit_coder, learn_rotation, unit_vectors
+from touchpoint.llm.cliques import find_cliques
 from touchpoint.llm.similar_vectors import with_vector_components
+from touchpoint.llm.tiles import compare_in_tiles
 
 VECTORS = "vec_id long, embedding array<double>"
 
@@ -71,6 +74,45 @@ def test_a_crowd_copies_and_a_chain_match_brute_force(spark):
     assert [(r.component_id, r.kept) for r in rows] == [(v, k == v) for k, v in expected.items()]
 
 
+def test_touching_crowds_with_a_fringe_match_brute_force(spark):
+    rng = np.random.default_rng(4)
+    first = unit_vectors(rng.standard_normal((1, 32)))
+    centres = np.concatenate([first, turned(first, 0.96, rng)])[[0, 0, 1] * 25]
+    vectors = np.concatenate([turned(centres, cosine, rng) for cosine in (0.999, 0.9874, 0.975)])
+    rows, is_link = linked(spark, vectors, recall=1.0, block_load=30)
+    assert 0.5 < is_link.mean() < 0.9
+    assert [row.n_links for row in rows] == is_link.sum(axis=1).tolist()
+
+
+def test_the_members_of_a_tight_crowd_are_never_paired(spark, monkeypatch):
+    tiled_rows = []
+
+    def counting(tiled, *others):
+        tiled_rows.append(tiled.count())
+        return compare_in_tiles(tiled, *others)
+
+    monkeypatch.setattr(similar_vectors, "compare_in_tiles", counting)
+    crowd = turned(unit_vectors(np.ones((600, 32))), 0.995, np.random.default_rng(5))
+    rows, _ = linked(spark, crowd, block_load=2)
+    assert {(row.n_links, row.component_id) for row in rows} == {(599, 0)}
+    assert tiled_rows == [0]
+
+
+@pytest.mark.parametrize(
+    "embeddings, members",
+    [
+        ([[1.0, 0.15], [1e200, -1.5e199], [1e-300, 0.0], [1.0, 0.17], [1.0, -0.17]], [0, 1, 2]),
+        ([[1.0, 0.0], [2.0, 0.0], [1.0, 0.0, 0.0]], [0, 1]),
+        ([[1.0, 0.0], [-1.0, 0.0]], []),
+    ],
+    ids=["half the angle", "another length", "no direction"],
+)
+def test_a_clique_takes_only_vectors_close_to_its_centre(spark, embeddings, members):
+    vectors = spark.createDataFrame(list(enumerate(embeddings)), VECTORS).toDF("key", "embedding")
+    crowds = vectors.selectExpr("0 AS band", "0L AS bucket", "9 AS count", "key")
+    assert sorted(row.key for row in find_cliques(crowds, vectors, 0.95).collect()) == members
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], *([1.0, v] for v in (None, math.nan, math.inf, -math.inf))]
     alone = [*enumerate(unusable * 2), (None, [1.0, 0.0]), (20, [1.0, 0.0, 0.0]), (21, [-1.0, 0.0])]

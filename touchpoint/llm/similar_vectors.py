@@ -3,7 +3,8 @@
 Equal vectors are collapsed first. Every distinct one is coded (see ``binary_codes``) and entered in
 all Hamming tables. Within a table's buckets (see ``tiles``) codes are compared, and only vectors
 with a close code are fetched for the exact cosine. A tile returns link counts and a spanning
-forest, never its pairs.
+forest, never its pairs. A crowd of near-identical vectors is counted as a whole (see ``cliques``),
+and its members meet only the other vectors of their buckets.
 """
 
 from functools import partial
@@ -14,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchpoint.llm.binary_codes import BinaryCoder, fit_coder, unit_vectors
+from touchpoint.llm.cliques import find_cliques, largest_magnitude
 from touchpoint.llm.corpus import lookup_table, unused_name
 from touchpoint.llm.tiles import (
     BLOCK_LOAD,
@@ -32,6 +34,7 @@ SAMPLE_VECTORS = 10_000
 
 # Two independent hashes name a vector's content.
 _CONTENT = ["key", "check"]
+_FOUND = [*_CONTENT, "links", "id", "partner"]
 
 
 def with_vector_components(
@@ -80,8 +83,7 @@ def with_vector_components(
 
 
 def _is_usable() -> Column:
-    # NaN sorts above infinity, so it is the maximum of any array that holds it.
-    largest = F.greatest(F.abs(F.array_max("embedding")), F.abs(F.array_min("embedding")))
+    largest = largest_magnitude(F.col("embedding"))
     is_whole = F.size(F.array_compact("embedding")) == F.size("embedding")
     return F.col("vec_id").isNotNull() & is_whole & (largest > 0) & (largest < float("inf"))
 
@@ -93,13 +95,35 @@ def _search(
     sample = distinct.orderBy("key").limit(sample_vectors).toArrow()["embedding"].combine_chunks()
     units = _units(sample) if len(sample) else np.ones((1, 1))
     coder = fit_coder(units, distinct.count(), threshold, recall)
-    coded = map_batches(distinct, partial(_encode, coder), "key long, sketch binary")
-    entries = in_buckets(materialize(coded), coder.tables)
+    coded = materialize(map_batches(distinct, partial(_encode, coder), "key long, sketch binary"))
+    entries = in_buckets(coded, coder.tables).select(*BUCKET, "key")
     crowded = lookup_table(entries.groupBy(*BUCKET).count().where(F.col("count") > block_load))
-    sized, load = entries.join(crowded, BUCKET, "left"), F.coalesce("count", F.lit(block_load))
-    tiled = in_tiles(sized, load, F.lit(0), F.lit(False), block_load)
-    names = [*_CONTENT, "links", "id", "partner"]
-    return compare_in_tiles(tiled, coder, distinct, partial(_rerank, threshold), names)
+    crowds = materialize(entries.join(crowded, BUCKET))
+    cliques = lookup_table(find_cliques(crowds, distinct, threshold))
+
+    members = in_buckets(coded.join(cliques, "key", "left"), coder.tables)
+    tiled = _open_tiles(members, crowds.join(cliques, "key", "left"), block_load)
+    contents = distinct.join(cliques, "key", "left")
+    contents = contents.withColumn("clique", F.coalesce("clique", "key"))
+    between = compare_in_tiles(tiled, coder, contents, partial(_rerank, threshold), _FOUND)
+    return between.union(_links_within(distinct.join(cliques, "key")))
+
+
+def _open_tiles(members: DataFrame, crowds: DataFrame, block_load: int) -> DataFrame:
+    """Tiles in which all members of a bucket meet, but for two of its largest clique."""
+    shares = crowds.groupBy(*BUCKET, "clique").agg(F.count("*").alias("load"))
+    largest = F.max(F.when(F.col("clique").isNotNull(), F.struct("load", "clique")))
+    loads = shares.groupBy(*BUCKET).agg(F.sum("load").alias("total"), largest.alias("largest"))
+    load, settled = F.coalesce("total", F.lit(block_load)), F.coalesce("largest.load", F.lit(0))
+    mixed = members.join(lookup_table(loads), BUCKET, "left").where(settled < load)
+    return in_tiles(mixed, load, settled, F.col("clique") == F.col("largest.clique"), block_load)
+
+
+def _links_within(members: DataFrame) -> DataFrame:
+    """Each member of a clique links with the rows of all others, and is tied to the least id."""
+    figures = F.sum("rows").alias("total"), F.min("id").alias("partner")
+    counted = members.join(lookup_table(members.groupBy("clique").agg(*figures)), "clique")
+    return counted.withColumn("links", F.col("total") - F.col("rows")).select(_FOUND)
 
 
 def _units(embeddings: pa.Array, least_width: int = 0) -> np.ndarray:
@@ -119,8 +143,9 @@ def _encode(coder: BinaryCoder, batches: Batches) -> Batches:
 
 def _rerank(threshold: float, tile: pa.RecordBatch, pairs: np.ndarray) -> np.ndarray:
     units, lengths = _units(tile["embedding"]), tile["embedding"].value_lengths().to_numpy()
-    left, right = pairs.T
-    pairs = pairs[((units @ units.T)[left, right] >= threshold) & (lengths[left] == lengths[right])]
+    (left, right), cliques = pairs.T, tile["clique"].to_numpy()
+    is_open = (lengths[left] == lengths[right]) & (cliques[left] != cliques[right])
+    pairs = pairs[is_open & ((units @ units.T)[left, right] >= threshold)]
     keys, checks, ids, rows = (tile[name].to_numpy() for name in (*_CONTENT, "id", "rows"))
     links = np.zeros(len(tile), np.int64)
     np.add.at(links, pairs, rows[pairs[:, ::-1]])
