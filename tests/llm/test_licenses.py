@@ -5,6 +5,9 @@ from touchpoint.llm.license_templates import CUES, PERMISSIVE, TEMPLATES, Templa
 from touchpoint.llm.licenses import MAX_DIFFERENCE, LicenseScanner, with_licenses
 
 MIT_GRANT = max((t.wording for t in TEMPLATES if t.license == "MIT"), key=len)
+UNKNOWN_GNU_HEADER = """This library is free software; you can redistribute it and/or modify it
+    under the terms of the GNU Library General Public License as published by the Free Software
+    Foundation; either version 2 of the License, or (at your option) any later version."""
 
 
 @pytest.fixture(scope="module")
@@ -57,6 +60,20 @@ def test_all_notices_of_a_crowded_text_are_found_once(scanner):
     assert [notice.license for notice in scanner.notices(text)] == ["MIT", "CC-BY-SA-4.0"] * 60
 
 
+def test_a_rejected_header_hides_no_notice_beside_it(scanner):
+    assert scanner.notices(UNKNOWN_GNU_HEADER) == []
+    (notice,) = scanner.notices(f"{UNKNOWN_GNU_HEADER} Licensed under CC BY-NC 4.0.")
+    assert (notice.license, notice.terms) == ("CC-BY-NC-4.0", "restricted")
+
+
+def test_every_wording_is_found_beside_a_rejected_header(scanner):
+    for template in TEMPLATES:
+        parts = [UNKNOWN_GNU_HEADER, template.wording]
+        for text in ("\n".join(parts), "\n".join(reversed(parts))):
+            found = [(n.license, text[n.start : n.end]) for n in scanner.notices(text)]
+            assert found == [(template.license, template.wording.rstrip("."))]
+
+
 def test_the_strictest_granted_terms_count(spark):
     texts = [
         "All rights reserved.",

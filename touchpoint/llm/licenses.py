@@ -1,8 +1,8 @@
 """Finding license notices by conditional compression.
 
 Blocks of words around cues such as "licensed" are compressed once alone, and once with each known
-wording as a zstandard raw dictionary. A wording that the block holds makes it much smaller. The
-wordings that save most are then aligned with the block word by word, and the exact differences
+wording as a zstandard raw dictionary. A wording that the block holds makes it much smaller. All
+wordings that save enough are then aligned with the block word by word, and the exact differences
 decide. Case, punctuation and line breaks do not count. The corpus is never shuffled.
 """
 
@@ -32,7 +32,6 @@ from touchpoint.llm.workers import text_function
 
 MAX_DIFFERENCE = 0.2
 
-_WINNERS = 8
 _LEAST_SAVED_SHARE = 0.2
 _NEGATION_WORDS, _NEGATION_CHARACTERS = 3, 80
 # In a wording longer than this, a missing number is that of a list item and not a version.
@@ -141,7 +140,7 @@ class LicenseScanner:
         return [zstandard.ZstdCompressor(_LEVEL, dictionary) for dictionary in dictionaries]
 
     def _best_notice(self, block: list[str]) -> Notice | None:
-        """The confirmed winner that explains most words of the block, placed in words."""
+        """The confirmed wording that explains most words of the block, placed in words."""
         if not self._cued(block):
             return None
         content = _content(block)
@@ -151,7 +150,7 @@ class LicenseScanner:
             for number, saved in enumerate(alone - size for size in sizes)
             if (share := saved / len(" ".join(self.wordings[number]))) >= _LEAST_SAVED_SHARE
         )
-        checked = (self._confirm(number, saved, block) for _, number, saved in ranking[:_WINNERS])
+        checked = (self._confirm(number, saved, block) for _, number, saved in ranking)
         return max(filter(None, checked), key=_explained_words, default=None)
 
     def _confirm(self, number: int, saved: int, block: list[str]) -> Notice | None:
