@@ -78,6 +78,29 @@ def test_a_quotation_from_anywhere_in_a_long_item_is_found_but_a_phrase_is_not()
     assert found(20) == {()}
 
 
+def test_a_quotation_counts_alike_wherever_it_starts_in_the_item():
+    item = prose(2, 75).split()
+    index = ItemIndex([(3, " ".join(item))], 0.2)
+    for length in range(22, 32):
+        expected = [(3, max(28 - length, 0))] if length >= 23 else []
+        for start in range(len(item) - length + 1):
+            text = " ".join(["before", *item[start : start + length], "after"])
+            assert [match[:2] for match in index.find(text)] == expected
+
+
+@settings(deadline=None, max_examples=300)
+@given(words(1, 30), words(1, 40), st.sampled_from([0, 0.25, 0.5, 0.75]), st.integers(2, 12))
+def test_the_pieces_lose_no_excerpt(item, text, error_rate, size):
+    def within_budget(patterns: list[list[str]]) -> list[int]:
+        distances = ((min(table_distances(pattern, text)), len(pattern)) for pattern in patterns)
+        return [edits for edits, length in distances if edits <= error_rate * length]
+
+    excerpts = [item[start : start + size] for start in range(len(item) - size + 1)]
+    edits = within_budget([item]) or within_budget(excerpts)
+    found = ItemIndex([(7, " ".join(item))], error_rate, size).find(" ".join(text))
+    assert [match[:2] for match in found] == ([(7, min(edits))] if edits else [])
+
+
 def test_an_item_that_is_found_whole_is_placed_whole():
     item = prose(2, 200).split()
     text = " ".join([*item[:100], "other", *item[100:]])

@@ -3,14 +3,15 @@
 An item that may differ by k edits is split into k + 1 pieces. However the edits fall, one piece
 stays whole, so one pass of an Aho-Corasick automaton over a text finds every place worth a closer
 look. Those places are verified with Myers' bit-parallel edit distance. The unit is the word; case,
-punctuation and spacing do not count. A long item is also sought as overlapping excerpts, since a
+punctuation and spacing do not count. Every excerpt of a long item is sought as well, since a
 text may quote only a part of it. The corpus is never shuffled.
 """
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from fractions import Fraction
 from functools import cached_property
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import ahocorasick
@@ -24,7 +25,6 @@ from touchpoint.llm.workers import text_function
 
 ERROR_RATE = 0.2
 BLOCK_BYTES = 4 << 20
-# At the default rate this gives six pieces, so overlapping excerpts share theirs in the automaton.
 EXCERPT_WORDS = 28
 
 _MATCHES = "array<struct<item_id: long, edits: int, start: int, end: int>>"
@@ -45,8 +45,8 @@ def with_benchmark_matches(
     that passage. Of equally good passages the one that ends first, then the shortest, is taken.
 
     An item that is not found whole is still listed if one of its excerpts is found by the same
-    rule, with the edits and place of the closest. Excerpts have ``excerpt_words`` words and overlap
-    by half, so no exact quotation of one and a half times that length is missed.
+    rule, with the edits and place of the closest. Any ``excerpt_words`` words in a row are an
+    excerpt, so it does not matter where in the item a quotation starts.
 
     Texts and items that are null or have no word match nothing, and nothing matches an empty
     benchmark. Repeated items count once. Each row of ``docs`` is judged alone and whole. The
@@ -86,17 +86,10 @@ def _matches(benchmark: DataFrame, error_rate: float, block_bytes: int, excerpt_
     return F.sort_array(F.concat(*map(search, range(blocks))))
 
 
-def _with_excerpts(words: list[str], size: int) -> list[list[str]]:
-    """An item and, if it is longer than ``size``, excerpts that cover it to its last word."""
-    last = len(words) - size
-    starts = [*range(0, last, size // 2), last] if last > 0 else []
-    return [words, *(words[start : start + size] for start in starts)]
+class _Item(NamedTuple):
+    """The words of an item, and the edits that a match of all of them may have."""
 
-
-class _Pattern(NamedTuple):
-    """The words of an item or of one of its excerpts, and the edits that a match may have."""
-
-    item: int
+    item_id: int
     words: list[str]
     budget: int
 
@@ -111,22 +104,27 @@ class ItemIndex:
         excerpt_words: int = EXCERPT_WORDS,
     ) -> None:
         rate = Fraction(str(error_rate))
-        self.item_ids = [item_id for item_id, _ in items]
-        self.patterns = [
-            _Pattern(item, words, int(rate * len(words)))
-            for item, (_, text) in enumerate(items)
-            for words in _with_excerpts(split_words(fold(text)), excerpt_words)
-            if words
+        self.items = [
+            _Item(item_id, words, int(rate * len(words)))
+            for item_id, text in items
+            if (words := split_words(fold(text)))
         ]
+        self.excerpt_words, self.excerpt_budget = excerpt_words, int(rate * excerpt_words)
+        # The excerpts of an item share one row of pieces. At this length, an excerpt spans more
+        # whole pieces than it may have edits, wherever it starts.
+        self.piece_words = (excerpt_words + 1) // (self.excerpt_budget + 2)
 
     @cached_property
     def _automaton(self) -> ahocorasick.Automaton:
-        """Maps a piece to the patterns that hold it, and the word of each at which it ends."""
+        """Maps a piece to its items, the word at which it ends, and whether it serves excerpts."""
         holders = defaultdict(list)
-        for number, (_, words, budget) in enumerate(self.patterns):
-            cuts = [len(words) * piece // (budget + 1) for piece in range(budget + 2)]
-            for start, end in zip(cuts, cuts[1:]):
-                holders[f" {' '.join(words[start:end])} "].append((number, end))
+        for number, (_, words, budget) in enumerate(self.items):
+            whole = [len(words) * piece // (budget + 1) for piece in range(budget + 2)]
+            is_long = len(words) > self.excerpt_words
+            shared = range(0, len(words) + 1, self.piece_words) if is_long else []
+            for of_excerpt, cuts in ((False, whole), (True, shared)):
+                for start, end in pairwise(cuts):
+                    holders[f" {' '.join(words[start:end])} "].append((number, end, of_excerpt))
         automaton = ahocorasick.Automaton()
         for piece, places in holders.items():
             automaton.add_word(piece, places)
@@ -134,29 +132,61 @@ class ItemIndex:
         return automaton
 
     def find(self, text: str) -> list[tuple[int, int, int, int]]:
-        if not self.patterns:
+        if not self.items:
             return []
         folded = fold(text)
-        words, matches = split_words(folded), defaultdict(list)
-        for number, starts in self._likely_starts(words).items():
-            item, pattern, budget = self.patterns[number]
-            closest = min(
-                (edits, low + start, low + end)
-                for low, high in padded_ranges(starts, budget, len(pattern) + budget)
-                for edits, start, end in [closest_passage(pattern, words[low:high])]
-            )
-            if closest[0] <= budget:
-                matches[item].append((-len(pattern), *closest))
+        words, matches = split_words(folded), []
+        for number, (whole_hits, excerpt_hits) in self._hits(words).items():
+            item_id, item, budget = self.items[number]
+            whole = _closest(item, budget, words, (start for start, _ in whole_hits))
+            if closest := whole or self._closest_excerpt(item, words, excerpt_hits):
+                matches.append((item_id, *closest))
         spans = word_spans(folded) if matches else []
-        best = ((self.item_ids[item], *min(found)) for item, found in matches.items())
-        return [(key, edits, spans[a][0], spans[b - 1][1]) for key, _, edits, a, b in best]
+        return [(key, edits, spans[a][0], spans[b - 1][1]) for key, edits, a, b in matches]
 
-    def _likely_starts(self, words: list[str]) -> dict[int, set[int]]:
-        """Per pattern, the words at which it would start according to each hit of a piece."""
-        line, starts = f" {' '.join(words)} ", defaultdict(set)
+    def _hits(self, words: list[str]) -> dict[int, tuple[list, list]]:
+        """Per item, the hits of its own pieces and of those of its excerpts.
+
+        A hit is the word of the text at which the item would start, and the word of the item at
+        which the piece ends.
+        """
+        line, hits = f" {' '.join(words)} ", defaultdict(lambda: ([], []))
         position = words_before = 0
         for last, places in self._automaton.iter(line):
             position, words_before = last, words_before + line.count(" ", position, last)
-            for number, piece_end in places:
-                starts[number].add(words_before - piece_end)
-        return starts
+            for number, piece_end, of_excerpt in places:
+                hits[number][of_excerpt].append((words_before - piece_end, piece_end))
+        return hits
+
+    def _closest_excerpt(
+        self, item: list[str], words: list[str], hits: list[tuple[int, int]]
+    ) -> tuple[int, int, int] | None:
+        """The best match among all excerpts that hold a piece that was hit."""
+        size, budget, starts = self.excerpt_words, self.excerpt_budget, defaultdict(set)
+        for start, piece_end in hits:
+            first = max(piece_end - size, 0)
+            around = item[first : piece_end - self.piece_words + size]
+            # A word that the text lacks near its expected place costs an edit in any alignment.
+            is_absent = (
+                word not in words[max(place - budget, 0) : max(place + budget + 1, 0)]
+                for place, word in enumerate(around, start + first)
+            )
+            absent = [0, *accumulate(is_absent)]
+            for offset, (before, through) in enumerate(zip(absent, absent[size:]), first):
+                if through - before <= budget:
+                    starts[offset].add(start + offset)
+        found = (_closest(item[at : at + size], budget, words, starts[at]) for at in starts)
+        return min(filter(None, found), default=None)
+
+
+def _closest(
+    pattern: list[str], budget: int, words: list[str], starts: Iterable[int]
+) -> tuple[int, int, int] | None:
+    """The edits, start and end of the best passage near ``starts``, if one is within ``budget``."""
+    passages = (
+        (edits, low + start, low + end)
+        for low, high in padded_ranges(starts, budget, len(pattern) + budget)
+        for edits, start, end in [closest_passage(pattern, words[low:high])]
+        if edits <= budget
+    )
+    return min(passages, default=None)
