@@ -51,6 +51,21 @@ def test_row_counts_are_at_most_one_apart_however_the_input_is_partitioned(descr
     assert set(assign_shards(described.repartition(3), 7).collect()) == set(rows)
 
 
+@pytest.mark.parametrize("kind", ["long", "string"])
+def test_levels_hold_equal_row_counts_among_many_distinct_values(spark, kind):
+    docs = spark.range(6400).select(F.col("id").alias("doc_id"), F.col("id").cast(kind).alias("x"))
+    rows = assign_shards(docs, dimensions=["x"]).collect()
+    assert Counter(row.curve_index for row in rows) == dict.fromkeys(range(64), 100)
+
+
+def test_levels_end_at_the_exact_quantiles_of_repeated_values(spark):
+    values = sorted([*range(5000), *range(0, 5000, 7), *[2500] * 901])
+    cuts = np.quantile(values, np.arange(1, 64) / 64, method="inverted_cdf")
+    docs = spark.createDataFrame(list(enumerate([None, *values])), "doc_id long, x long")
+    levels = {row.x: row.curve_index for row in assign_shards(docs, dimensions=["x"]).collect()}
+    assert levels == {None: 0} | dict(zip(values, np.searchsorted(cuts, values)))
+
+
 def test_sizes_are_within_one_row_of_equal(described):
     rows = assign_shards(described, 5, size=F.col("n_chars")).collect()
     assert_runs_of_the_curve(rows)

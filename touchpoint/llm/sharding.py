@@ -34,8 +34,10 @@ def assign_shards(
     """Add ``curve_index``, ``shard`` and ``slot``, a row's gapless place in its shard from 0.
 
     Each of the ``dimensions``, which may be of any ordered type, is quantised into ``2 ** bits``
-    levels of equal row counts. Shards are consecutive runs of the curve. Their row counts are at
-    most one apart or, given a whole-number ``size``, their sizes are within one row of equal.
+    levels at the exact quantiles of its values. Levels have equal row counts, except that equal
+    values share one and nulls join the lowest. Shards are consecutive runs of the curve. Their row
+    counts are at most one apart or, given a whole-number ``size``, their sizes are within one row
+    of equal.
 
     Null is the lowest value of a dimension, and a null or negative size counts as 0. Rows on one
     point of the curve are ordered by a hash of their id, so a crowded point spreads over tasks and
@@ -129,22 +131,65 @@ def _hilbert_table(dimensions: int) -> list[int]:
 
 
 def _cuts(rows: DataFrame, value: Column, parts: int) -> Column:
-    """An array of the ``parts - 1`` values that cut ``rows`` into parts of about equal counts.
+    """An array of the ``parts - 1`` exact quantiles of ``value``, without its nulls.
+
+    They are read off running totals over the counts of all values. Where the summary cannot hold
+    them all, it only splits that ranking into sections.
+    """
+    counts, sections = _value_counts(rows, value), _section_count(rows)
+    summary, is_complete = _summary(counts, max(parts, sections))
+    if is_complete:
+        return _value_array(counts, _quantiles(summary, parts))
+
+    borders = _value_array(counts, _quantiles(summary, sections))
+    counts = counts.withColumn("section", _level(F.col("value"), borders))
+    totals = dict(counts.groupBy("section").agg(F.sum("count")).collect())
+    before = [0, *accumulate(totals.get(section, 0) for section in range(sections))]
+    ranks = [-(-before[-1] * part // parts) for part in range(1, parts)]
+    so_far = F.sum("count").over(Window.partitionBy("section").orderBy("value"))
+    ranked = counts.withColumn("last", _long_array(before)[F.col("section")] + so_far)
+
+    def ranks_up_to(place: Column) -> Column:
+        return _level(place + 1, _long_array(ranks))
+
+    holds_rank = ranks_up_to(F.col("last")) > ranks_up_to(F.col("last") - F.col("count"))
+    found = dict(ranked.where(holds_rank).select("last", "value").collect())
+    lasts = sorted(found)
+    return _value_array(counts, [found[lasts[bisect_left(lasts, rank)]] for rank in ranks])
+
+
+def _value_counts(rows: DataFrame, value: Column) -> DataFrame:
+    return rows.groupBy(value.alias("value")).count().where("value IS NOT NULL")
+
+
+def _section_count(rows: DataFrame) -> int:
+    return min(4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SECTIONS)
+
+
+def _summary(counts: DataFrame, parts: int) -> tuple[list[tuple], bool]:
+    """Sorted values with the rows that each stands for, and whether those are all the values.
 
     Exact counts of all values are reduced to a priority summary of fixed size (Duffield, Lund and
     Thorup, 2007). Unlike a quantile sketch it takes any type and does not depend on partitioning.
     """
-    counts = rows.groupBy(value.alias("value")).count().where("value IS NOT NULL")
     uniform = (F.shiftrightunsigned(F.xxhash64("value"), 11) + 1) / float(1 << 53)
     ranked = counts.withColumn("priority", F.col("count") / uniform)
     size = parts * _SUMMARY_VALUES_PER_PART
     summary = ranked.orderBy(F.desc("priority"), "value").limit(size).orderBy("value").collect()
     floor = min(row["priority"] for row in summary) if len(summary) == size else 0
-    totals = list(accumulate(max(row["count"], floor) for row in summary))
+    return [(row["value"], max(row["count"], floor)) for row in summary], len(summary) < size
+
+
+def _quantiles(summary: list[tuple], parts: int) -> list:
+    """The ``parts - 1`` values that cut a summary into parts of equal weight."""
+    totals = list(accumulate(weight for _, weight in summary))
     shares = [totals[-1] * part / parts for part in range(1, parts)] if summary else []
-    found = [summary[bisect_left(totals, share)]["value"] for share in shares]
+    return [summary[bisect_left(totals, share)][0] for share in shares]
+
+
+def _value_array(counts: DataFrame, values: list) -> Column:
     kind = counts.schema["value"].dataType.simpleString()
-    return _long_array(found) if kind == "bigint" else F.lit(found).cast(f"array<{kind}>")
+    return _long_array(values) if kind == "bigint" else F.lit(values).cast(f"array<{kind}>")
 
 
 def _level(value: Column, cuts: Column) -> Column:
@@ -164,10 +209,11 @@ def _level(value: Column, cuts: Column) -> Column:
 
 def _cut_runs(rows: DataFrame, key: str, weight: str, shards: int, by_rows: bool) -> DataFrame:
     """Rank rows within sections of the curve, and add the totals of the sections before."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sections = min(4 * partitions, MAX_SECTIONS)
+    keys, sections = _value_counts(rows, F.col(key)), _section_count(rows)
+    summary, _ = _summary(keys, sections)
+    borders = _value_array(keys, _quantiles(summary, sections))
     section, rank = unused_name(rows, "section"), unused_name(rows, "rank")
-    rows = rows.withColumn(section, _level(F.col(key), _cuts(rows, F.col(key), sections)))
+    rows = rows.withColumn(section, _level(F.col(key), borders))
     counts, weights = [0] * sections, [0] * sections
     for number, count, total in rows.groupBy(section).agg(F.count("*"), F.sum(weight)).collect():
         counts[number], weights[number] = count, total
