@@ -17,6 +17,7 @@ from touchpoint.events.registrations import (
     read_published,
     register_app_day,
     register_web_day,
+    upsert_app_users,
 )
 from touchpoint.events.web import WEB_PURCHASE, WEBSITE, load_web_table_day, load_web_tables
 from touchpoint.parallel import RunFailedError, run_together
@@ -152,6 +153,21 @@ def test_a_failed_platform_job_is_rerun_without_touching_the_other(
     assert_as_defined(platforms.count_stored_rows(lake), awkward_source, "parallel_platform_run")
 
 
+def test_publishing_catches_up_from_the_newest_version_alone(lake_of):
+    def line(user: int, offset: int, source: str) -> dict:
+        sent = dict(game_code="a", report="r", platform="pc", report_date=day(offset))
+        value = f'{{"af_fid": {user}}}'
+        return dict(sent, event_name="af_login", event_value=value, media_source=source)
+
+    lake = lake_of(app_events=[line(1, 0, "unknown"), line(1, 7, "net_a"), line(2, 14, "net_b")])
+    register_app_day(lake, "a", day(0))
+    upsert_app_users(lake, Scope.on(day(7), game_code="a"))
+    Path(lake.store.path, APP_USER_STATE.name, "versions", "00000001.json").unlink()
+    register_app_day(lake, "a", day(14))
+    published = rows_of(read_published(lake.store, APP_USER_STATE), "report_date", "media_source")
+    assert sorted(published) == [(day(7), "net_a"), (day(14), "net_b")]
+
+
 def test_a_day_writes_only_the_weeks_in_which_a_registration_changes(lake_of):
     def line(user: int, offset: int) -> dict:
         sent = dict(game_code="a", report="r", platform="pc", report_date=day(offset))

@@ -10,6 +10,7 @@ A state is stored by the week of each user's line. A day's inserts land in its o
 that week, and those in which a user is upgraded, are written again.
 """
 
+import json
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,7 +32,7 @@ from touchpoint.operators.ranking import first_per_key
 from touchpoint.scope import EVERYTHING, Scope
 from touchpoint.sources.folder import Folder
 from touchpoint.sources.keyed_table import IS_INCOMING, KeyedTable
-from touchpoint.sources.partitioned_table import PartitionedTable
+from touchpoint.sources.partitioned_table import PartitionedTable, folder_labels
 from touchpoint.sources.raw import APP_EVENTS, GAMES, GEO_CODES, WEB_EVENTS
 from touchpoint.sources.schema import Schema
 
@@ -147,19 +148,23 @@ def read_published(store: Folder, state: KeyedTable) -> DataFrame:
 def publish(lake: Lake, state: KeyedTable, game: str | None = None) -> None:
     """Make the published copy of one game, or of all games, equal to the whole current state.
 
-    Weeks that have not changed since they were last published are left as they are.
+    Weeks that have not changed since they were last published are left as they are. Each run
+    notes the writes that it copied, so the next also catches up on merges that were not published.
     """
-    copy, number = published_copy(state), state.version(lake.store).number
+    copy, version = published_copy(state), state.version(lake.store)
     whose = "all" if game is None else f"game-{game.encode().hex()}"
     notes = lake.store / "progress" / copy.name / whose
-    changes = state.changes_since(lake.store, int(notes.last_match("[0-9]*") or 0))
+    note = notes.last_match("*.json")
+    then, now = json.loads(notes.read_text(note)) if note else {}, version.writes
+    changes = [folder_labels(part) for part in then | now if then.get(part) != now.get(part)]
     if changes := [labels for labels in changes if game in (None, labels["game_code"])]:
         games, weeks = ({labels[name] for labels in changes} for name in copy.partition_by)
         since = Scope.between(date.fromisoformat(min(weeks)), None, game_code=games)
         rows = state.read(lake.store, since).withColumn("week", F.trunc(state.day_column, "week"))
-        changed = Scope.of(game_code=games, week=weeks)
+        # Without a note, the copy may hold weeks that the state no longer has.
+        changed = Scope.of(game_code=games, week=weeks) if note else Scope.of(game_code=game)
         copy.replace(lake.store, rows.where(changed.condition()), changed)
-        notes.create_text(f"{number:08d}", "")
+        notes.create_text(f"{version.number:08d}.json", json.dumps(now))
 
 
 def upsert_app_users(

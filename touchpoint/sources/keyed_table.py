@@ -69,10 +69,10 @@ class KeyedTable:
     def exists(self, store: Folder) -> bool:
         return (store / self.name / "versions").last_match("*.json") is not None
 
-    def version(self, store: Folder, number: int | None = None) -> Version:
-        """The newest version, or the one with that ``number``."""
+    def version(self, store: Folder) -> Version:
+        """The newest version, which points to the last good write of each partition."""
         versions = store / self.name / "versions"
-        found = versions.last_match("*.json" if number is None else f"{number:08d}.json")
+        found = versions.last_match("*.json")
         return Version(**json.loads(versions.read_text(found))) if found else Version()
 
     def read(self, store: Folder, scope: Scope = EVERYTHING) -> DataFrame:
@@ -124,11 +124,6 @@ class KeyedTable:
         kept = self._read(store, base, touched).join(keys, list(self.key), "left_anti")
         self._commit(store, base, kept.unionByName(self.schema.conform(rows)), touched, batch_id)
 
-    def changes_since(self, store: Folder, number: int) -> list[dict[str, str]]:
-        """The labels of the partitions that differ from those of version ``number``."""
-        then, now = self.version(store, number).writes, self.version(store).writes
-        return [folder_labels(part) for part in then | now if then.get(part) != now.get(part)]
-
     def superseded_folders(self, store: Folder) -> list[str]:
         """The folders that the newest version no longer uses, for a retention policy to expire."""
         data = store / self.name / "data"
