@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.awkward import awkward_tables
 from tests.support import write_source
@@ -53,3 +54,24 @@ def lake_of(spark, tmp_path_factory, store):
         return Lake.open(spark, write_source(tmp_path_factory.mktemp("raw"), **tables), store.path)
 
     return make
+
+
+@pytest.fixture
+def plans_of_writes(monkeypatch, capsys):
+    """Gives the physical plans of the writes so far to the paths with a given ending."""
+    writes = []
+
+    def recording(write):
+        def record(writer, path, **options):
+            writes.append((path, writer._df))
+            write(writer, path, **options)
+
+        return record
+
+    def plan(rows) -> str:
+        rows.explain()
+        return capsys.readouterr().out
+
+    for name in ("save", "parquet"):
+        monkeypatch.setattr(DataFrameWriter, name, recording(getattr(DataFrameWriter, name)))
+    return lambda ending: [plan(rows) for path, rows in writes if path.endswith(ending)]

@@ -30,7 +30,7 @@ from touchpoint.ingest.reports import (
 )
 from touchpoint.scope import Scope
 from touchpoint.settings import SettingsError
-from touchpoint.sources.exports import ExportError, ExportSource
+from touchpoint.sources.exports import MAX_COLUMNS, ExportError, Exports, ExportSource
 from touchpoint.sources.folder import Folder
 from touchpoint.sources.raw import APP_EVENTS, APP_INSTALLS, PARTNER_REPORTS
 
@@ -196,3 +196,35 @@ def test_exported_records_keep_distinct_ids_through_reruns(lake_of, tmp_path):
     assert len(set(before)) == 4 and {row[1:] for row in before} == {("two\nlines", at(6, hours=2))}
     load_export(lake, folder, "a", "ios", organic, day(1))
     assert stored() == before
+
+
+def test_exports_are_loaded_without_padding_and_without_a_shuffle(
+    spark, lake_of, tmp_path, plans_of_writes
+):
+    text = f'Device Id,Event Name,Event Time\nshort\n,,\n\nlong,,{at(0)},"x\n""y"""\nlast,install,'
+    folder, lake = exported(tmp_path, {install_export(0, "organic_installs"): text}), lake_of()
+    lines = Exports.parse(Folder(spark, folder) / "app_installs", APP_INSTALLS).lines
+    assert [len(line.cells) for line in lines.orderBy("line").collect()] == [3, 1, 0, 4, 2]
+
+    assert rows_of(load_exports(lake, folder), "records", "stored_ids") == [(4, 4)]
+    stored = LOADED_EXPORTS[APP_INSTALLS].read(lake.store)
+    assert rows_of(stored, "device_id", "event_name", "event_time") == [
+        (None, None, None),
+        ("last", "install", None),
+        ("long", None, at(0)),
+        ("short", None, None),
+    ]
+    (plan,) = plans_of_writes("exports/app_installs")
+    assert "Exchange hashpartitioning" not in plan
+
+
+def test_the_widest_export_is_read_whole_and_a_wider_one_is_named(spark, tmp_path):
+    def parse(width: int) -> Exports:
+        text = "X," * (width - 3) + "Event Name,Event Time,Device Id\n"
+        text += ("," * (width - 1) + 'phone,"one\ntoo","""many"",\ncells"\n') * 2
+        folder = exported(tmp_path, {install_export(0, "organic_installs"): text})
+        return Exports.parse(Folder(spark, folder) / "app_installs", APP_INSTALLS)
+
+    assert rows_of(parse(MAX_COLUMNS).records(), "device_id") == [("phone",)] * 2
+    with pytest.raises(ExportError, match="x.csv has more than"):
+        parse(MAX_COLUMNS + 5)

@@ -1,11 +1,12 @@
 """Where intermediate results go, and that the caller's session is left as it was."""
 
+from contextlib import ExitStack
 from types import SimpleNamespace
 
 import pytest
 
 from touchpoint.operators.lineage import materialize
-from touchpoint.session import session_settings
+from touchpoint.session import session_settings, wide_row_settings
 from touchpoint.sources.folder import shared_folder
 from touchpoint.streaming.app_events import stream_app_event_routing
 
@@ -43,6 +44,16 @@ def test_settings_are_put_back_even_after_an_error(spark):
     assert spark.conf.getAll == before
 
 
+def test_overlapping_blocks_keep_the_wide_row_settings_until_the_last_ends(spark):
+    before = spark.conf.getAll
+    with ExitStack() as first, ExitStack() as second:
+        first.enter_context(wide_row_settings(spark))
+        second.enter_context(wide_row_settings(spark))
+        first.close()
+        assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "16m"
+    assert spark.conf.getAll == before
+
+
 def test_a_stream_leaves_the_session_unchanged(spark, awkward_source):
     before = spark.conf.getAll
     stream_app_event_routing(spark, awkward_source)

@@ -11,6 +11,7 @@ from touchpoint.ingest.reports import REPORTS
 from touchpoint.lake import Lake
 from touchpoint.parallel import run_together
 from touchpoint.scope import Scope
+from touchpoint.session import wide_row_settings
 from touchpoint.sources.exports import NEEDED_COLUMNS, ExportError, Exports
 from touchpoint.sources.folder import Folder
 from touchpoint.sources.partitioned_table import PartitionedTable
@@ -19,8 +20,11 @@ from touchpoint.sources.raw import APP_EVENTS, APP_INSTALLS, RawTable
 # The folders of one export, below that of its table.
 EXPORT = ("game_code", "platform", "report", "report_date")
 
+# The records of an export come from one file, so they lie together without a shuffle.
 LOADED_EXPORTS = {
-    table: PartitionedTable(f"exports/{table.name}", table.schema, EXPORT, "report_date")
+    table: PartitionedTable(
+        f"exports/{table.name}", table.schema, EXPORT, "report_date", gathers=False
+    )
     for table in (APP_EVENTS, APP_INSTALLS)
 }
 
@@ -57,7 +61,8 @@ def load_exports(lake: Lake, folder: str, needed: Needed = NEEDED_COLUMNS) -> Da
     root = Folder(lake.spark, folder)
     delivered = [table for table in LOADED_EXPORTS if (root / table.name).names()]
     loads = (partial(_load_table, lake.store, root, table, needed) for table in delivered)
-    outcomes = run_together(lake.spark, *loads)
+    with wide_row_settings(lake.spark):
+        outcomes = run_together(lake.spark, *loads)
     return reduce(DataFrame.union, outcomes, lake.spark.createDataFrame([], _OUTCOMES))
 
 
