@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
 
@@ -9,13 +10,13 @@ from tests.awkward import GAMES
 from tests.support import assert_as_defined, assert_same_rows, at, day, defined_rows, rows_of
 from touchpoint.analytics.cohorts import cohort_retention
 from touchpoint.analytics.gameplay import login_failure_rates
-from touchpoint.events.app import APP_TABLES, load_app_tables
+from touchpoint.events.app import APP, APP_TABLES, load_app_tables
 from touchpoint.events.installs import INSTALLS, load_installs
 from touchpoint.events.registrations import APP_USERS, WEB_USERS, read_published, upsert_app_users
 from touchpoint.events.web import WEB_TABLES
 from touchpoint.ingest.feeds import STORED_FEEDS
 from touchpoint.ingest.logs import LOGIN_LOG, TOPUP_LOG, load_login_day, load_logins
-from touchpoint.ingest.reports import LANDED_FILES, LandedSource
+from touchpoint.ingest.reports import LANDED_FILES, LandedSource, land_report
 from touchpoint.models.catalog import MODELS
 from touchpoint.models.devices import FACT_DEVICE
 from touchpoint.models.loading import LAST_RUN_DATE, load_model
@@ -29,6 +30,7 @@ from touchpoint.plans.daily import daily_master_run, resolve_run_date, run_daily
 from touchpoint.quality.corrections import audit_model
 from touchpoint.scope import Scope
 from touchpoint.sources.folder import Folder
+from touchpoint.sources.raw import APP_EVENTS
 
 PER_DAY = ("login_date", "number_login")
 
@@ -142,6 +144,29 @@ def test_a_failed_daily_run_is_finished_by_running_it_again(
     assert_as_defined(from_stored_tables, awkward_source, "cohort_retention")
 
 
+def test_one_shuffle_serves_the_gzipped_landing_and_the_event_tables(lake_of, plans_of_writes):
+    line = dict(game_code="alpha", platform="ios", report="in_app_events_report")
+    line |= dict(event_value='{"user_id":\n"7"}', campaign="")
+    events = [
+        dict(line, report_date=day(offset), event_name=name)
+        for offset in (0, 1)
+        for name in ("af_login", "in_no_table", None)
+    ]
+    lake = lake_of(games=GAMES[:1], app_events=events)
+    run_daily(lake, "all")
+    for table in ("landing/app_events", "events/app"):
+        (plan,) = plans_of_writes(table)
+        assert "Exchange hashpartitioning" not in plan
+    stored = APP.all_tables().read(lake.store)
+    assert rows_of(stored, "line_id", "user_id") == [(1, "7"), (4, "7")]
+
+    land_report(lake, "alpha", "ios", line["report"], day(0))
+    files = sorted(Path(lake.store.path, "landing/app_events").rglob("part-*"))
+    assert [file.suffix for file in files] == [".csv", ".gz"]
+    landed = LandedSource(lake.store, lake.source).read(APP_EVENTS, Scope())
+    assert rows_of(landed) == rows_of(lake.raw(APP_EVENTS))
+
+
 def test_a_backfill_resumes_without_redoing_finished_dates(lake, awkward_source, monkeypatch):
     assert backfill_logins(lake, day(12), day(16)) == [(day(12), day(16))]
 
