@@ -6,9 +6,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support import at, day, rows_of
+from touchpoint.operators import sizing
 from touchpoint.plans.erasure import ARCHIVE, archive_tables, erase_accounts, erasure_report
+from touchpoint.session import session_settings
 from touchpoint.sources.partitioned_table import PartitionedTable
-from touchpoint.sources.raw import APP_INSTALLS
+from touchpoint.sources.raw import APP_EVENTS, APP_INSTALLS
 
 
 def test_a_stopped_erasure_is_finished_and_no_file_keeps_an_erased_row(
@@ -55,3 +57,29 @@ def test_a_stopped_erasure_is_finished_and_no_file_keeps_an_erased_row(
     files = Path(lake.store.path).rglob("*.parquet")
     everything = repr([pq.ParquetFile(path).read().to_pylist() for path in files])
     assert "shared" in everything and "7007" not in everything and "8008" not in everything
+
+
+@pytest.mark.parametrize("lists_are_small", [True, False])
+def test_kept_rows_are_shuffled_only_if_a_list_is_too_large_to_broadcast(
+    spark, lake_of, monkeypatch, plans_of_writes, lists_are_small
+):
+    line = dict(game_code="a", report="r", platform="ios", report_date=day(0))
+    lake = lake_of(
+        app_events=[
+            dict(line, customer_user_id="7"),
+            dict(line, customer_user_id="9", event_value='{"user_id": 7}'),
+            dict(line, customer_user_id="07", event_value='{"user_id": 9}'),
+            line,
+        ]
+    )
+    if not lists_are_small:
+        monkeypatch.setattr(sizing, "BROADCAST_LIMIT_BYTES", 0)
+    archive_tables(lake)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        erase_accounts(lake, spark.createDataFrame([(7,)], "account_id long"))
+
+    assert rows_of(ARCHIVE[APP_EVENTS].read(lake.store)) == rows_of(lake.raw(APP_EVENTS))[2:]
+    archiving, replacing = plans_of_writes("personal/app_events")
+    setting_aside, _ = plans_of_writes("kept/app_events")
+    shuffles = ["hashpartitioning" in plan for plan in (archiving, setting_aside, replacing)]
+    assert shuffles == [True, not lists_are_small, False]

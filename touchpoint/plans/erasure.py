@@ -4,6 +4,9 @@ The archive is plain Parquet by day and keeps no versions, so a row that is over
 erasure first writes what each affected day keeps to a folder of its own. Only then does it replace
 those days, and at last it empties that folder. A stop at any point therefore loses nothing, and
 the next call finishes the erasure, although the events that named its devices may be gone by then.
+
+Rows are brought together by day when they are archived. An erasure leaves them so, and shuffles
+them only if a list of what it erases is too large to broadcast.
 """
 
 from collections.abc import Callable
@@ -18,11 +21,13 @@ from touchpoint.functions.numbers import total
 from touchpoint.ingest.characters import newest_reads
 from touchpoint.lake import Lake
 from touchpoint.operators.lineage import materialize
-from touchpoint.operators.sizing import broadcast_if_small
+from touchpoint.operators.sizing import broadcast_if_small, is_small
 from touchpoint.parallel import run_together
 from touchpoint.scope import Scope
+from touchpoint.session import wide_row_settings
 from touchpoint.sources.folder import Folder
-from touchpoint.sources.partitioned_table import PartitionedTable
+from touchpoint.sources.formats import PARQUET_CODEC
+from touchpoint.sources.partitioned_table import PartitionedTable, gather_partitions
 from touchpoint.sources.raw import (
     ACCOUNT_LOGINS,
     APP_EVENTS,
@@ -35,7 +40,9 @@ from touchpoint.sources.raw import (
 from touchpoint.sources.schema import Schema
 
 ARCHIVE = {
-    raw: PartitionedTable(f"personal/{raw.name}", raw.schema, (raw.day_column,), raw.day_column)
+    raw: PartitionedTable(
+        f"personal/{raw.name}", raw.schema, (raw.day_column,), raw.day_column, gathers=False
+    )
     for raw in (ACCOUNT_LOGINS, TOPUPS, CMS_CHARACTERS, APP_EVENTS, WEB_EVENTS, APP_INSTALLS)
 }
 
@@ -43,12 +50,16 @@ _PAYLOAD_READERS = {APP_EVENTS: with_app_fields, WEB_EVENTS: with_web_fields}
 _COUNTS = Schema("table_name string, day date, erased_rows bigint")
 _PLANNED, _APPLIED, _FINISHED = "planned", "applied", "finished"
 
+# A value of a row, and the one-column list of the values for which the row is erased.
+_Match = tuple[Column, DataFrame]
+
 
 def archive_tables(lake: Lake) -> None:
     """Copy the six tables that name accounts or their devices into the archive."""
 
     def copy(table: RawTable) -> None:
-        ARCHIVE[table].replace(lake.store, lake.raw(table))
+        stored = ARCHIVE[table]
+        stored.replace(lake.store, gather_partitions(lake.raw(table), stored.partition_by))
 
     _for_each_table(lake.store, copy)
 
@@ -87,30 +98,38 @@ def erasure_report(store: Folder) -> DataFrame:
 
 
 def _plan(store: Folder, erasure: Folder, accounts: DataFrame) -> None:
-    ids = materialize(accounts.select(F.col("account_id").cast("string")).dropna().distinct())
+    stored = {table: ARCHIVE[table].read(store) for table in ARCHIVE}
+    ids = _listed(accounts.select(F.col("account_id").cast("string")).dropna().distinct())
 
-    def by_account(table: RawTable) -> DataFrame:
-        rows = ARCHIVE[table].read(store)
+    def by_account(table: RawTable) -> list[_Match]:
         if table not in _PAYLOAD_READERS:
-            return _marked(rows, ids, F.col("account_id").cast("string"))
-        # The rows are read several times, but their payloads are parsed only here.
-        lines = _PAYLOAD_READERS[table](rows, "user_id")
-        theirs = _marked(lines, ids, F.col("customer_user_id"), F.col("user_id")).where("is_erased")
-        return _marked(rows, materialize(theirs.select("line_id")), F.col("line_id"))
-
-    marked = {table: by_account(table) for table in ARCHIVE if table is not APP_INSTALLS}
+            return [(F.col("account_id").cast("string"), ids)]
+        # The rows are read several times, but their payloads are parsed only here. Lines that a
+        # broadcast of the accounts finds again need not be listed, which keeps the list small.
+        named = (F.col("customer_user_id"), ids)
+        direct = [named] if is_small(ids) else []
+        others = _marked(stored[table], *direct).where(~F.col("is_erased"))
+        lines = _PAYLOAD_READERS[table](others, "user_id")
+        theirs = _marked(lines, named, (F.col("user_id"), ids)).where("is_erased")
+        return [*direct, (F.col("line_id"), _listed(theirs.select("line_id")))]
+
+    matches = {table: by_account(table) for table in ARCHIVE if table is not APP_INSTALLS}
     is_claimed = ~F.col("is_erased") & is_filled("customer_user_id")
     is_own = (F.bool_or("is_erased") & ~F.bool_or(is_claimed)).alias("is_own")
-    devices = marked[APP_EVENTS].where(is_filled("device_id")).groupBy("device_id").agg(is_own)
-    own = materialize(devices.where("is_own").select("device_id"))
-    marked[APP_INSTALLS] = _marked(ARCHIVE[APP_INSTALLS].read(store), own, F.col("device_id"))
+    events = _marked(stored[APP_EVENTS], *matches[APP_EVENTS])
+    devices = events.where(is_filled("device_id")).groupBy("device_id").agg(is_own)
+    own = _listed(devices.where("is_own").select("device_id"))
+    matches[APP_INSTALLS] = [(F.col("device_id"), own)]
 
     def set_aside(table: RawTable) -> None:
-        rows = marked[table]
+        rows = _marked(stored[table], *matches[table])
         erased = rows.where("is_erased").groupBy(F.lit(table.name), table.day_column).count()
         erased.toDF(*_COUNTS.names).write.parquet((erasure / "counts" / table.name).path)
         kept = rows.where(_affected_days(erasure, table).condition() & ~F.col("is_erased"))
-        table.schema.conform(kept).write.parquet((erasure / "kept" / table.name).path)
+        kept = table.schema.conform(kept)
+        if not all(is_small(listed) for _, listed in matches[table]):
+            kept = gather_partitions(kept, ARCHIVE[table].partition_by)
+        kept.write.parquet((erasure / "kept" / table.name).path, compression=PARQUET_CODEC)
 
     _for_each_table(store, set_aside)
     erasure.create_text(_PLANNED, "")
@@ -136,10 +155,15 @@ def _finish(store: Folder, erasure: Folder) -> None:
         erasure.create_text(_FINISHED, "")
 
 
-def _marked(rows: DataFrame, listed: DataFrame, *values: Column) -> DataFrame:
-    """Add ``is_erased``: whether any of ``values`` is in the one column of ``listed``."""
+def _listed(values: DataFrame) -> DataFrame:
+    """Store a list in as few files as its size needs, however many tasks found it."""
+    return materialize(values.hint("rebalance"))
+
+
+def _marked(rows: DataFrame, *matches: _Match) -> DataFrame:
+    """Add ``is_erased``: whether any of the values is in its list."""
     rows = rows.withColumn("is_erased", F.lit(False))
-    for value in values:
+    for value, listed in matches:
         rows = rows.join(broadcast_if_small(listed.toDF("found")), value == F.col("found"), "left")
         rows = rows.withColumn("is_erased", F.expr("is_erased OR found IS NOT NULL")).drop("found")
     return rows
@@ -155,7 +179,8 @@ def _affected_days(erasure: Folder, table: RawTable) -> Scope:
 
 
 def _for_each_table(store: Folder, job: Callable[[RawTable], None]) -> None:
-    run_together(store.spark, *(partial(job, table) for table in ARCHIVE))
+    with wide_row_settings(store.spark):
+        run_together(store.spark, *(partial(job, table) for table in ARCHIVE))
 
 
 def account_erasure(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
